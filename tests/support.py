@@ -35,7 +35,8 @@ def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of the rows. ``schema`` is an input table's name or a column list in DDL."""
-    return spark.createDataFrame(arrow_table(rows, SCHEMAS.get(schema) or StructType.fromDDL(schema)))
+    columns = SCHEMAS.get(schema) or StructType.fromDDL(schema)
+    return spark.createDataFrame(arrow_table(rows, columns))
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:

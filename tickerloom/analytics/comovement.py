@@ -106,6 +106,7 @@ def _with_cosines(pairs: DataFrame, axis: np.ndarray) -> DataFrame:
         for batch in batches:
             a, b = (dense_matrix(batch[f"dates_{s}"], batch[f"returns_{s}"], axis) for s in "ab")
             cosines = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
-            yield batch.select(["stock_a", "stock_b"]).append_column("similarity", pa.array(cosines))
+            names = batch.select(["stock_a", "stock_b"])
+            yield names.append_column("similarity", pa.array(cosines))
 
     return pairs.mapInArrow(measure, "stock_a string, stock_b string, similarity double")

@@ -154,11 +154,12 @@ def price_change_attribution(prices: DataFrame, yearly: DataFrame) -> DataFrame:
     """Each fiscal year's price change, split into earnings growth and a change of the P/E."""
     priced = valuation.meaningful_pe_ratios(prices, yearly)
     paired = asof_join(priced, priced, "prior", **A_YEAR_EARLIER).dropna(subset="prior")
-    factors = {"price_factor": "average_value", "eps_factor": "diluted_eps", "pe_factor": "pe_ratio"}
     return paired.select(
         *STOCK_DAY,
         F.col("prior.date").alias("prior_date"),
-        *[(F.col(of) / F.col("prior")[of]).alias(name) for name, of in factors.items()],
+        (F.col("average_value") / F.col("prior.average_value")).alias("price_factor"),
+        (F.col("diluted_eps") / F.col("prior.diluted_eps")).alias("eps_factor"),
+        (F.col("pe_ratio") / F.col("prior.pe_ratio")).alias("pe_factor"),
     )
 
 

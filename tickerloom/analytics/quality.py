@@ -3,7 +3,7 @@
 import string
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import by_stock_and_date, good_closes
@@ -78,7 +78,7 @@ def price_spikes(
     """Closes that are off the median of the closes around them by more than ``factor``."""
     in_order = by_stock_and_date()
     offsets = [offset for offset in range(-reach, reach + 1) if offset]
-    around = {f"close_{index}": F.lag("close", by).over(in_order) for index, by in enumerate(offsets)}
+    around = {f"close_{reach + by}": F.lag("close", by).over(in_order) for by in offsets}
     close, ratio = F.col("close"), F.col("ratio")
     # The median lies between the extremes, so only the few rows far from one need a sort.
     stands_out = (close / F.least(*around) > factor) | (close / F.greatest(*around) < 1 / factor)

@@ -89,6 +89,7 @@ def rolling_price_stats(prices: DataFrame) -> DataFrame:
 
     sum_10 = F.sum("close").over(in_order.rowsBetween(-9, 0))
     deviation = F.stddev_samp("daily_return").over(in_order.rowsBetween(-19, 0))
+    volatility = deviation * math.sqrt(TRADING_DAYS_PER_YEAR)
     return (
         daily_returns(prices)
         .withColumn("sum_10", F.when(n_rows >= 10, sum_10))
@@ -99,7 +100,7 @@ def rolling_price_stats(prices: DataFrame) -> DataFrame:
             "daily_return",
             (F.col("sum_50") / 50).alias("sma_50"),
             (joined_sums("sum_50", 50, 4) / 200).alias("sma_200"),
-            F.when(n_rows > 20, deviation * math.sqrt(TRADING_DAYS_PER_YEAR)).alias("volatility_20"),
+            F.when(n_rows > 20, volatility).alias("volatility_20"),
         )
     )
 
@@ -152,7 +153,8 @@ def max_drawdowns(prices: DataFrame) -> DataFrame:
         "date",
         "peak",
     )
-    recovered = (F.col("date") > F.col("worst.date")) & (F.col("close") >= F.col("worst.peak.close"))
+    after_trough = F.col("date") > F.col("worst.date")
+    recovered = after_trough & (F.col("close") >= F.col("worst.peak.close"))
     fell = F.col("worst.depth") > 0
     return (
         good_closes(prices)

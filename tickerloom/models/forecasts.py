@@ -161,7 +161,8 @@ def predict_quarterly_loss(quarterly: DataFrame, cutoff: dt.date) -> DataFrame:
     }
     for name, span in spans.items():
         features[f"loss_share_{name}"] = F.avg((eps < 0).cast("double")).over(span)
-        features[f"balance_{name}"] = F.try_divide(F.sum(eps).over(span), F.sum(F.abs(eps)).over(span))
+        net, gross = F.sum(eps).over(span), F.sum(F.abs(eps)).over(span)
+        features[f"balance_{name}"] = F.try_divide(net, gross)
 
     cases = quarterly.where(is_finite(eps)).select(
         *STOCK_DAY,

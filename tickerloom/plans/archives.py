@@ -27,7 +27,8 @@ def combine_ticker_files(folder: str, combined: Table) -> DataFrame:
 
 def price_export_history(reports: ReportFolder) -> DataFrame:
     """What each exported price report held for each stock, and which export is the newest."""
-    types = StructType([*schemas.SCHEMAS[schemas.HISTORY], StructField("formatted_date", DateType())])
+    staged = schemas.SCHEMAS[schemas.HISTORY]
+    types = StructType([*staged, StructField("formatted_date", DateType())])
     exports = reports.read_archive(PRICE_REPORT, types).groupBy("run_ts", "stock")
     return exports.agg(
         F.count("*").alias("n_rows"),

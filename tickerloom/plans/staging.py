@@ -73,10 +73,10 @@ def load_tables(
 
 
 def load_database(database: Database, store: TableStore, tables: Mapping[str, DataFrame]) -> None:
-    """Replace tables in a relational database. Rows that do not fit are quarantined in the store."""
+    """Replace tables in a database. Rows that do not fit are quarantined in the store."""
     sifted = {name: conform_schema(rows, schemas.SCHEMAS[name]) for name, rows in tables.items()}
     store.replace_all({quarantined_name(name): rows.rejected for name, rows in sifted.items()})
-    map_concurrently(store.spark, lambda name: database.replace(name, sifted[name].accepted), sifted)
+    database.replace_all({name: rows.accepted for name, rows in sifted.items()})
 
 
 def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

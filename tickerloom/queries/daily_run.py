@@ -149,7 +149,9 @@ WITH {sql.PRICES} SELECT stock, open, high, low, close, date AS formatted_date F
 """
 
 
-def report_current_pe(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+def report_current_pe(
+    spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS
+) -> DataFrame:
     """Export the cleaned snapshots: the scraped P/E, and market cap and dividend as displayed."""
     quotes = MarketData(spark, data_dir).quotes
     return new_report_folder(spark).export(csv_reports.CURRENT_PE_REPORT, quotes, run_ts)
@@ -209,7 +211,9 @@ WHERE stock IS NOT NULL
 """
 
 
-def _load(spark: SparkSession, data_dir: str, table: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+def _load(
+    spark: SparkSession, data_dir: str, table: str, run_ts: dt.datetime = RUN_TS
+) -> DataFrame:
     store = new_store(spark)
     staging.load_tables(MarketData(spark, data_dir), store, run_ts, [table])
     return store.read(table)

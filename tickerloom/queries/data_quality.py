@@ -116,7 +116,9 @@ def price_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return impossible.select("id", "stock", "date", F.explode("rules").alias("rule"))
 
 
-_FINITE_FIGURES = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in schemas.OHLCV)
+_FINITE_FIGURES = ", ".join(
+    f"if(isfinite({name}), {name}, NULL) AS {name}" for name in schemas.OHLCV
+)
 _PRICE_RULES = {
     "missing_price": "open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL",
     "non_positive_price": "open <= 0 OR high <= 0 OR low <= 0 OR close <= 0",
@@ -174,8 +176,8 @@ def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading_days.trading_gaps(MarketData(spark, data_dir).prices)
 
 
-TRADING_GAPS_SQL = """
-WITH days AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM stocks_history GROUP BY date),
+TRADING_GAPS_SQL = f"""
+WITH {sql.MARKET_DAYS},
 lives AS (SELECT stock, min(date) AS listed, max(date) AS ended FROM stocks_history GROUP BY stock),
 missed AS (
     SELECT stock, date, n - row_number() OVER (PARTITION BY stock ORDER BY date) AS gap
@@ -206,7 +208,8 @@ reached AS (
 )
 SELECT stock, min(other) AS group_stock, count(*) AS group_size,
        first(other ORDER BY last_date DESC, other) AS current_stock
-FROM reached JOIN (SELECT stock AS other, max(date) AS last_date FROM prices GROUP BY 1) USING (other)
+FROM reached
+JOIN (SELECT stock AS other, max(date) AS last_date FROM prices GROUP BY 1) USING (other)
 GROUP BY stock
 """
 

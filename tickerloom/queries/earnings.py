@@ -26,7 +26,8 @@ WITH {sql.QUARTERLY}
 SELECT stock, date, min(date) OVER w AS first_date,
        if(count(gross_profit) OVER w = 4, round(sum(gross_profit) OVER w, 4), NULL)
            AS ttm_gross_profit,
-       if(count(total_revenue) OVER w = 4, round(sum(total_revenue) OVER w, 4), NULL) AS ttm_revenue,
+       if(count(total_revenue) OVER w = 4, round(sum(total_revenue) OVER w, 4), NULL)
+           AS ttm_revenue,
        if(count(diluted_eps) OVER w = 4, round(sum(diluted_eps) OVER w, 4), NULL) AS ttm_eps
 FROM quarterly WINDOW w AS (PARTITION BY stock ORDER BY date ROWS 3 PRECEDING)
 QUALIFY count(*) OVER w = 4 AND date - first_date BETWEEN 250 AND 300

@@ -32,8 +32,7 @@ def forward_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORWARD_FILLED_CLOSES_SQL = f"""
-WITH {sql.CLOSES},
-days AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM stocks_history GROUP BY date),
+WITH {sql.CLOSES}, {sql.MARKET_DAYS},
 lives AS (SELECT stock, min(date) AS listed, max(date) AS ended FROM closes GROUP BY stock),
 grid AS (SELECT stock, date, n FROM lives JOIN days ON date BETWEEN listed AND ended)
 SELECT g.stock, g.date, close, c.date AS source_date, (g.n - c.n)::INT AS days_stale

@@ -29,7 +29,9 @@ QUARTERLY = f"quarterly AS (SELECT * FROM {STAGED_QUARTERLY} WHERE {HAS_A_METRIC
 QUOTES = f"quotes AS (SELECT * FROM {STAGED_QUOTES} {FIRST_LOADED})"
 
 STATEMENTS = f"""{YEARLY}, {QUARTERLY},
-statements AS (SELECT 'yearly' AS freq, * FROM yearly UNION ALL SELECT 'quarterly', * FROM quarterly)
+statements AS (
+    SELECT 'yearly' AS freq, * FROM yearly UNION ALL SELECT 'quarterly', * FROM quarterly
+)
 """
 
 CLOSES = f"""{PRICES},
@@ -43,6 +45,10 @@ returns AS (
 )
 """
 
+MARKET_DAYS = """
+days AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM stocks_history GROUP BY date)
+"""
+
 MONTH_ENDS = """
 month_ends AS (
     SELECT last_day(date) AS month, max(date) AS last_trading_day FROM stocks_history GROUP BY 1

@@ -3,11 +3,18 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.operators import cleaning, conform, dedupe, ingest, ordering, quotes, reshape
-from tickerloom.operators import valuation
+from tickerloom.operators import (
+    cleaning,
+    conform,
+    dedupe,
+    ingest,
+    ordering,
+    quotes,
+    reshape,
+    valuation,
+)
 from tickerloom.plans.staging import stage_tables
 from tickerloom.queries import shared_sql as sql
 from tickerloom.queries.sandbox import RUN_TS, new_report_folder, new_store
@@ -142,7 +149,8 @@ def add_quote_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ADD_QUOTE_URL_SQL = """
-SELECT pos, stock_symbol AS stock, 'https://quotes.example/quote/' || stock_symbol || ':NASDAQ' AS url
+SELECT pos, stock_symbol AS stock,
+       'https://quotes.example/quote/' || stock_symbol || ':NASDAQ' AS url
 FROM watchlist WHERE stock_symbol IS NOT NULL
 """
 
@@ -198,8 +206,8 @@ def ingest_quotes(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging's verdict on each row of the snapshot: a ``reason`` if it is refused, else null."""
     sifted = conform.conform_schema(ingest_quotes(spark, data_dir), schemas.SCHEMAS[schemas.QUOTES])
-    verdicts = [sifted.accepted.select("id", "stock"), sifted.rejected.select("id", "stock", "reason")]
-    return reshape.union_aligned(verdicts)
+    refused = sifted.rejected.select("id", "stock", "reason")
+    return reshape.union_aligned([sifted.accepted.select("id", "stock"), refused])
 
 
 def stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +298,7 @@ DEDUPE_KEEP_FIRST_SQL = f"WITH {sql.PRICES} SELECT * FROM prices"
 
 
 def exclude_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged price rows, in full, that are left once the survivors of cleaning are taken out."""
+    """The staged price rows that cleaning deletes, in full: all but the surviving ids."""
     staged = normalize_missing(spark, data_dir)
     return dedupe.exclude_ids(staged, dedupe.keep_first(staged))
 
@@ -300,7 +308,9 @@ WITH {sql.PRICES} SELECT * FROM {sql.STAGED_PRICES} WHERE id NOT IN (SELECT id F
 """
 
 
-def clean_table(spark: SparkSession, data_dir: str, table: str = schemas.YEARLY_INCOME) -> DataFrame:
+def clean_table(
+    spark: SparkSession, data_dir: str, table: str = schemas.YEARLY_INCOME
+) -> DataFrame:
     """One staged table after all cleaning steps."""
     return cleaning.clean_table(MarketData(spark, data_dir).read(table))
 
@@ -438,6 +448,8 @@ EXPORT_CSV_SQL = "SELECT * FROM fetch_errors"
 
 def _restage(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     data, store = MarketData(spark, data_dir), new_store(spark)
-    sifted = {name: conform.conform_schema(data.read(name), schemas.SCHEMAS[name]) for name in tables}
+    sifted = {
+        name: conform.conform_schema(data.read(name), schemas.SCHEMAS[name]) for name in tables
+    }
     stage_tables(store, sifted)
     return [store.read(name) for name in tables]

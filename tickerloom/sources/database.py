@@ -1,7 +1,9 @@
 """Staging tables in a relational database over JDBC."""
 
+import math
+import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -9,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from tickerloom.schemas import MAX_LENGTHS
+from tickerloom.session import map_concurrently
 from tickerloom.sources.scratch import runs_on_one_machine
 
 # Session settings: <prefix>url, <prefix>user, <prefix>password and <prefix>connections.
 SETTING_PREFIX = "spark.tickerloom.jdbc."
 DEFAULT_CONNECTIONS = 8
 _ROWS_PER_TRIP = 10_000
+_LOAD_ATTEMPTS = 3
 
 _SQL_TYPES = {"bigint": "BIGINT", "date": "DATE", "double": "DOUBLE PRECISION"}
 _KEY_COLUMNS = ("id", "date", "stock")
+# Derby has no infinity, so there the largest double stands in for it.
+_DERBY_STAND_INS = {math.inf: sys.float_info.max, -math.inf: -sys.float_info.max}
 
 
 @dataclass(frozen=True)
@@ -42,50 +48,69 @@ class Database:
         connections = int(given["connections"] or DEFAULT_CONNECTIONS)
         return cls(spark, given["url"] or _embedded_url(spark), credentials, connections)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows``, which must fit the staged widths, the content of a typed table.
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace typed tables, all or none, by rows that fit the staged widths.
 
-        Spark commits each task's rows on their own, so they go to a side table that takes the
-        real name in one transaction. A task that is retried after it has committed breaks the
-        primary key: the load then fails instead of doubling rows.
+        Spark commits each task's rows on their own, so they go to side tables that take the real
+        names in one transaction.
         """
-        incoming = f"{table}_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(self._column_sql(column) for column in rows.schema)
+        load_id = uuid.uuid4().hex[:12]
+        incoming = {table: f"{table}_{load_id}" for table in tables}
         with self._transaction() as connection:
-            _execute(connection, f'CREATE TABLE "{incoming}" ({columns}, PRIMARY KEY ("id"))')
+            for table, rows in tables.items():
+                columns = ", ".join(map(self._column_sql, rows.schema))
+                _execute(connection, f'CREATE TABLE "{incoming[table]}" ({columns})')
         try:
-            writer = rows.write.format("jdbc").options(**self._options(), dbtable=f'"{incoming}"')
-            writer.save(mode="append", batchsize=_ROWS_PER_TRIP, numPartitions=self.connections)
+            map_concurrently(self.spark, lambda it: self._insert(incoming[it], tables[it]), tables)
             with self._transaction() as connection:
-                _drop_if_present(connection, table)
-                _execute(connection, self._rename_sql(incoming, table))
+                for table in tables:
+                    _execute(connection, f'ALTER TABLE "{incoming[table]}" ADD PRIMARY KEY ("id")')
+                    _drop_if_present(connection, table)
+                    _execute(connection, self._rename_sql(incoming[table], table))
         finally:
             with self._transaction() as connection:
-                _drop_if_present(connection, incoming)
+                for side_table in incoming.values():
+                    _drop_if_present(connection, side_table)
 
     def read(self, table: str) -> DataFrame:
         """The whole table, fetched over several connections by ranges of ``id``."""
         with self._transaction() as connection:
-            query = f'SELECT MIN("id"), MAX("id") FROM "{table}"'
-            bounds = connection.createStatement().executeQuery(query)
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        return self.spark.read.format("jdbc").load(
-            **self._options(),
-            dbtable=f'"{table}"',
+            lowest = _single_number(connection, f'SELECT MIN("id") FROM "{table}"')
+            highest = _single_number(connection, f'SELECT MAX("id") FROM "{table}"')
+        rows = self.spark.read.format("jdbc").load(
+            **self._options(table),
             partitionColumn="id",
             lowerBound=lowest,
             upperBound=highest,
-            numPartitions=self.connections,
             fetchsize=_ROWS_PER_TRIP,
         )
+        restored = {stand_in: value for value, stand_in in _DERBY_STAND_INS.items()}
+        return rows.replace(restored, subset=_doubles(rows)) if self._is_derby else rows
 
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def _options(self) -> dict[str, str]:
-        return {"url": self.url, **self.credentials}
+    def _insert(self, table: str, rows: DataFrame) -> None:
+        """Fill an empty side table.
+
+        If an executor is lost between a task's commit and its report, Spark repeats the task and
+        doubles its rows. The count shows that, and the table is then emptied and filled again.
+        """
+        if self._is_derby:
+            rows = rows.replace(_DERBY_STAND_INS, subset=_doubles(rows))
+        writer, expected = rows.write.format("jdbc").mode("append"), rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            writer.save(**self._options(table), batchsize=_ROWS_PER_TRIP)
+            with self._transaction() as connection:
+                if _single_number(connection, f'SELECT COUNT(*) FROM "{table}"') == expected:
+                    return
+                _execute(connection, f'DELETE FROM "{table}"')
+        raise RuntimeError(f"{table} never held exactly the {expected} rows that were sent")
+
+    def _options(self, table: str) -> dict[str, str]:
+        address = {"url": self.url, "dbtable": f'"{table}"', "numPartitions": str(self.connections)}
+        return address | self.credentials
 
     def _column_sql(self, column: StructField) -> str:
         name, kind = column.name, column.dataType.simpleString()
@@ -128,10 +153,23 @@ def _embedded_url(spark: SparkSession) -> str:
     return "jdbc:derby:memory:tickerloom;create=true"
 
 
+def _doubles(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "double"]
+
+
 def _execute(connection, sql: str) -> None:
     connection.createStatement().executeUpdate(sql)
 
 
+def _single_number(connection, sql: str) -> int:
+    answer = connection.createStatement().executeQuery(sql)
+    try:
+        answer.next()
+        return answer.getLong(1)
+    finally:
+        answer.close()
+
+
 def _drop_if_present(connection, table: str) -> None:
     matches = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
     names = []

@@ -53,8 +53,8 @@ class StreamJob(ABC):
             with scratch_scope():
                 self.apply(batch, batch_id)
 
-        writer = self.prepare(*streams).writeStream.foreachBatch(apply_batch)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.prepare(*streams).writeStream.foreachBatch(apply_batch).trigger(**trigger)
         return writer.option("checkpointLocation", (self.store.root / "_progress").uri).start()
 
     def catch_up(self, *streams: DataFrame) -> None:

@@ -37,7 +37,9 @@ class FetchHealth(StreamJob):
     def __init__(self, store: TableStore):
         super().__init__(store)
         self.ledger = DeliveryLedger(store.table("answers", Periods("fetched_at")))
-        self.windows = MergedTable(store.table("fetch_health", Periods("window_start")), _add_counts)
+        self.windows = MergedTable(
+            store.table("fetch_health", Periods("window_start")), _add_counts
+        )
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         return pages.select("seq", "status", "fetched_at")
