@@ -1,19 +1,26 @@
 """Helpers for building small tables and comparing results."""
 
 import datetime as dt
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickerloom.schemas import SCHEMAS
+from tickerloom.operators.cleaning import clean_table
+from tickerloom.queries import shared_sql
+from tickerloom.schemas import HISTORY, SCHEMAS
 
 NAN, INF = math.nan, math.inf
+FIRST_DAY = dt.date(2015, 1, 1)
 
 
 def day(text: str) -> dt.date:
@@ -36,7 +43,51 @@ def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of the rows. ``schema`` is an input table's name or a column list in DDL."""
     columns = SCHEMAS.get(schema) or StructType.fromDDL(schema)
-    return spark.createDataFrame(arrow_table(rows, columns))
+    return spark.createDataFrame(arrow_table(rows, columns), columns)
+
+
+def staged(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A staged table from rows of stock, ISO date and figures. Ids follow the rows' order."""
+    numbered = [(at, day(date), *rest, stock) for at, (stock, date, *rest) in enumerate(rows)]
+    return frame(spark, numbered, table)
+
+
+def cleaned(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
+    return clean_table(staged(spark, table, rows))
+
+
+def price_series(spark: SparkSession, closes: Mapping[str, Iterable[float | None]]) -> DataFrame:
+    """Cleaned prices on consecutive days from ``FIRST_DAY``. ``None`` leaves a day out."""
+    bars = [
+        (stock, str(FIRST_DAY + dt.timedelta(offset)), *[float(close)] * 4, 100.0)
+        for stock, series in closes.items()
+        for offset, close in enumerate(series)
+        if close is not None
+    ]
+    return cleaned(spark, HISTORY, bars)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same table, except that computing any row of it fails."""
+    return rows.where(F.assert_true(F.rand() < 0, F.lit("planned failure")).isNull())
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set otherwise unset session settings for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -52,6 +103,16 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def return_matrix(data_dir: str) -> pd.DataFrame:
+    """Plausible daily returns by stock and date, for the stocks that have 120; 0 where missing."""
+    statement = f"""
+        WITH {shared_sql.RETURNS} SELECT * FROM returns WHERE abs(daily_return) <= 0.5
+        QUALIFY count(*) OVER (PARTITION BY stock) >= 120
+    """
+    returns = run_sql(statement, data_dir).to_pandas()
+    return returns.pivot(index="stock", columns="date", values="daily_return").fillna(0)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as bags of rows, with floating-point numbers equal up to rounding."""
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)

@@ -37,15 +37,14 @@ def renamed_symbol_groups(prices: DataFrame, min_shared_days: int = 10) -> DataF
 def _shared_bars(prices: DataFrame, min_shared_days: int) -> DataFrame:
     """Per stock, the ``bars`` that another stock has too, rarest first, if there are enough.
 
-    A stock has one bar a day, so a bar's date and least holder name it exactly.
+    A bar is named by the least ``id`` among its copies, which is exact where a hash would not be.
     """
     identity = ["date", *OHLCV]
-    bars = prices.where(is_finite_positive(*OHLCV)).select(*STOCK_DAY, *OHLCV)
-    holders = bars.groupBy(*identity).agg(F.count("*").alias("n"), F.min("stock").alias("least"))
+    bars = materialize(prices.where(is_finite_positive(*OHLCV)).select("id", *STOCK_DAY, *OHLCV))
+    holders = bars.groupBy(*identity).agg(F.count("*").alias("n"), F.min("id").alias("bar"))
     shared = join_skewed(bars, materialize(holders.where(F.col("n") > 1)), identity)
-    rarest_first = F.sort_array(F.collect_list(F.struct("n", "date", "least")))
-    names = F.transform(rarest_first, lambda bar: F.concat_ws(" ", bar["date"], bar["least"]))
-    stocks = shared.groupBy("stock").agg(names.alias("bars"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n", "bar")))
+    stocks = shared.groupBy("stock").agg(rarest_first["bar"].alias("bars"))
     return materialize(stocks.where(F.size("bars") >= min_shared_days))
 
 

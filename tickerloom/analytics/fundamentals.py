@@ -128,7 +128,7 @@ def statement_versions(facts: DataFrame) -> DataFrame:
     Fetches count in the order they were made, not the order they landed. A cell may have been
     fetched any number of times, so both steps use :func:`scan_groups`.
     """
-    fetches = facts.dropna(subset="value").distinct()
+    fetches = materialize(facts.dropna(subset="value").distinct())
     fetch = F.struct(*FETCH_ORDER, "value")
     compared = scan_groups(
         fetches,

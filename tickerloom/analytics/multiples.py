@@ -27,10 +27,9 @@ _NEWTON_STEPS = 8
 
 def unpriced_statements(prices: DataFrame, yearly: DataFrame) -> DataFrame:
     """The yearly statements that get no historical P/E, each with the first reason why."""
-    own_last_bars = add_year_month(valuation.month_end_prices(prices, per_stock=True)).select(
-        *STOCK_MONTH, F.col("date").alias("own_last_day"), "high", "low"
-    )
     calendar = valuation.last_trading_day(prices).withColumnRenamed("date", "last_trading_day")
+    own_last_days = valuation.last_trading_day(prices, per_stock=True)
+    closing = add_year_month(valuation.month_end_prices(prices)).select(*STOCK_MONTH, "high", "low")
     traded = prices.select("stock", F.lit(True).alias("traded")).distinct()
     reason = (
         F.when(F.col("traded").isNull(), "no_prices")
@@ -44,7 +43,8 @@ def unpriced_statements(prices: DataFrame, yearly: DataFrame) -> DataFrame:
     return (
         add_year_month(yearly)
         .join(F.broadcast(calendar), list(YEAR_MONTH), "left")
-        .join(own_last_bars, list(STOCK_MONTH), "left")
+        .join(own_last_days.withColumnRenamed("date", "own_last_day"), list(STOCK_MONTH), "left")
+        .join(closing, list(STOCK_MONTH), "left")
         .join(traded, "stock", "left")
         .select(*STOCK_DAY, "last_trading_day", reason.alias("reason"))
         .dropna(subset="reason")
@@ -60,12 +60,9 @@ def daily_trailing_pe(prices: DataFrame, quarterly: DataFrame) -> DataFrame:
 def scraped_vs_computed_pe(quotes: DataFrame, prices: DataFrame, quarterly: DataFrame) -> DataFrame:
     """Each scraped P/E beside one computed from the provider's closes and quarterly earnings."""
     scraped = F.when(F.col("pe_ratio") > 0, F.col("pe_ratio")).alias("scraped_pe")
-    # Snapshots cover few days, so prices are cut to the dates in reach: a calendar-sized list.
-    days_in_reach = quotes.select("date").distinct()
-    days_in_reach = days_in_reach.select(
-        F.explode(F.sequence(F.date_sub("date", MAX_CLOSE_AGE_DAYS), "date")).alias("date")
-    )
-    closes = prices.join(F.broadcast(days_in_reach), "date", "left_semi").where(F.col("close") > 0)
+    # Snapshots cover far fewer days than prices do, and the scan skips the prices out of reach.
+    first, last = quotes.agg(F.date_sub(F.min("date"), MAX_CLOSE_AGE_DAYS), F.max("date")).first()
+    closes = prices.where(F.col("date").between(first, last) & (F.col("close") > 0))
     priced = asof_join(
         quotes.select(*STOCK_DAY, scraped),
         closes.select(*STOCK_DAY, "close"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import by_stock_and_date, good_closes
-from tickerloom.functions.numbers import all_of, array_median, is_finite, is_finite_positive
+from tickerloom.functions.numbers import any_true, array_median, is_finite, is_finite_positive
 from tickerloom.operators import quotes as scraping
 from tickerloom.operators.conform import Sifted, schema_problems
 from tickerloom.operators.ingest import latest_bars
@@ -61,15 +61,16 @@ def check_price_rules(prices: DataFrame) -> Sifted:
     """Split cleaned bars into sound ones and ones with the list of ``rules`` that they break."""
     opening, high, low, close, volume = (F.when(is_finite(name), F.col(name)) for name in OHLCV)
     beyond_range = (F.greatest(opening, close) > high) | (F.least(opening, close) < low)
-    broken = _names_where(
-        missing_price=~all_of(price.isNotNull() for price in (opening, high, low, close)),
-        non_positive_price=F.least(opening, high, low, close) <= 0,
-        high_below_low=high < low,
-        outside_range=(high >= low) & beyond_range,
-        bad_volume=volume.isNull() | (volume < 0),
-    )
-    rejected = prices.withColumn("rules", broken).where(F.size("rules") > 0)
-    return Sifted(prices.where(F.size(broken) == 0), rejected)
+    rules = {
+        "missing_price": any_true(price.isNull() for price in (opening, high, low, close)),
+        "non_positive_price": F.least(opening, high, low, close) <= 0,
+        "high_below_low": high < low,
+        "outside_range": (high >= low) & beyond_range,
+        "bad_volume": volume.isNull() | (volume < 0),
+    }
+    impossible = any_true(rules.values())
+    rejected = prices.where(impossible).withColumn("rules", _names_where(**rules))
+    return Sifted(prices.where(~impossible), rejected)
 
 
 def price_spikes(

@@ -54,7 +54,10 @@ def plausible_returns(prices: DataFrame) -> DataFrame:
 
 
 def resample_bars(prices: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:
-    """One bar per stock and calendar period, from the days whose four prices are all usable."""
+    """One bar per stock and calendar period, from the days whose four prices are all usable.
+
+    Gathering each stock's days first lets one shuffle serve all periods.
+    """
     starts = [
         F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("period_start"))
         for period in periods
@@ -62,6 +65,7 @@ def resample_bars(prices: DataFrame, periods: Sequence[str] = PERIODS) -> DataFr
     traded = F.when(is_finite("volume") & (F.col("volume") >= 0), F.col("volume")).otherwise(0.0)
     return (
         prices.where(is_finite_positive(*OHLC))
+        .repartition("stock")
         .select("*", F.inline(F.array(*starts)))
         .groupBy("stock", "period", "period_start")
         .agg(

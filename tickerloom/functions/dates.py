@@ -11,6 +11,22 @@ from tickerloom.functions.numbers import ColumnOrName, as_column
 # IANA zones that Spark understands although Java does not list them.
 _FIXED_OFFSET_ZONES = ("EST", "HST", "MST")
 
+# The zones of the largest exchanges. Being listed here changes only speed, never a result.
+_BUSY_ZONES = (
+    "America/New_York",
+    "America/Toronto",
+    "Asia/Hong_Kong",
+    "Asia/Kolkata",
+    "Asia/Shanghai",
+    "Asia/Tokyo",
+    "Australia/Sydney",
+    "Europe/Berlin",
+    "Europe/London",
+    "Europe/Paris",
+)
+_EPOCH = dt.datetime(1970, 1, 1)
+_SECONDS_PER_DAY = 86_400
+
 
 @cache
 def _iana_zones_sql() -> str:
@@ -26,11 +42,28 @@ def is_known_zone(zone: str) -> Column:
     return F.expr(f"(`{zone}` IN ({_iana_zones_sql()})) IS TRUE")
 
 
-def local_time(utc: ColumnOrName, zone: str) -> Column:
+def local_time(utc: str, zone: str) -> Column:
     """The wall-clock time in each row's zone; null, not an error, for an unknown zone."""
     return F.when(is_known_zone(zone), F.convert_timezone(F.lit("UTC"), F.col(zone), utc))
 
 
+def local_date(utc: str, zone: str) -> Column:
+    """The calendar day of :func:`local_time`, but faster.
+
+    Spark parses a zone's name anew for every row unless it is a constant, which takes longer
+    than the conversion itself. So each busy zone gets a branch of its own.
+    """
+    seconds = whole_seconds_between(timestamp_literal(_EPOCH), utc)
+    instant = F.timestamp_seconds(seconds)
+    shifted = F.coalesce(
+        *[F.when(F.col(zone) == name, F.from_utc_timestamp(instant, name)) for name in _BUSY_ZONES]
+    )
+    days = F.floor(F.unix_seconds(shifted) / _SECONDS_PER_DAY).cast("int")
+    # Before 1970, whole seconds are cut towards the next day instead of the previous one.
+    quickly = F.when(F.col(utc) >= timestamp_literal(_EPOCH), F.date_from_unix_date(days))
+    return F.coalesce(quickly, local_time(utc, zone).cast("date"))
+
+
 def timestamp_literal(moment: dt.datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 

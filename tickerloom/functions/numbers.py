@@ -36,6 +36,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_true(conditions: Iterable[Column]) -> Column:
+    """Whether some condition holds. Never null, so it and its negation split a table in two."""
+    return reduce(operator.or_, conditions).eqNullSafe(True)
+
+
 def total_of(values: Iterable[Column]) -> Column:
     """The sum of several columns; null if any of them is."""
     return reduce(operator.add, values)

@@ -3,22 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import ColumnOrName
+from tickerloom.functions.numbers import ColumnOrName, as_column
 
 # Powers of ten behind the suffixes of an amount such as 1.25B.
 _EXPONENTS = {"K": 3, "M": 6, "B": 9, "T": 12}
 
 # Patterns end in \z because $ would also match in front of a final line break.
-_NUMBER = r"((?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})++)(?:\.[0-9]+)?)"
-_ANY_AMOUNT = rf"(?i)^{_NUMBER}([KMBT]?)(?: ([A-Z]{{3}}))?\z"
-_DOLLAR_AMOUNT = rf"^{_NUMBER}([KMBT]?) USD\z"
+_NUMBER = r"(?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]+)(?:\.[0-9]+)?"
+_ANY_AMOUNT = rf"(?i)^{_NUMBER}[KMBT]?(?: [A-Z]{{3}})?\z"
+_DOLLAR_AMOUNT = rf"^{_NUMBER}[KMBT]? USD\z"
 _PERCENTAGE = rf"^{_NUMBER}%\z"
 _SIGNED_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_ratio(text: ColumnOrName) -> Column:
     """A decimal such as ``1,234.56``; null for anything else, ``NaN`` and ``1e3`` included."""
-    bare = F.trim(F.translate(text, ",", ""))
+    bare = F.trim(_replace(text, ",", ""))
     return F.when(bare.rlike(_SIGNED_DECIMAL), bare.try_cast("double"))
 
 
@@ -32,34 +32,34 @@ def parse_amount(text: ColumnOrName) -> Column:
 
 def parse_currency(text: ColumnOrName) -> Column:
     """The upper-case currency of an amount that :func:`parse_amount` accepts, if it has one."""
-    letters = F.upper(F.regexp_extract(_tidy(text), _ANY_AMOUNT, 3))
-    return F.when(parse_amount(text).isNotNull(), F.nullif(letters, F.lit("")))
+    tidy = _tidy(text)
+    has_currency = tidy.contains(" ") & parse_amount(text).isNotNull()
+    return F.when(has_currency, F.upper(F.substring_index(tidy, " ", -1)))
 
 
 def parse_dollars(text: ColumnOrName) -> Column:
     """A positive amount written exactly like ``1.25B USD``, so that it is safe to add up."""
-    return _scaled_amount(text, _DOLLAR_AMOUNT)
+    return _scaled_amount(as_column(text), _DOLLAR_AMOUNT)
 
 
 def parse_yield(text: ColumnOrName) -> Column:
     """A percentage such as ``0.75%`` as a fraction. A bare ``0`` means no dividend."""
     tidy = _tidy(text)
-    percent = _digits(tidy, _PERCENTAGE).try_cast("double")
-    return F.when(tidy == "0", 0.0).otherwise(percent / 100)
+    percent = _replace(F.substring_index(tidy, "%", 1), ",", "").try_cast("double")
+    return F.when(tidy == "0", 0.0).when(tidy.rlike(_PERCENTAGE), percent / 100)
 
 
-def _tidy(text: ColumnOrName) -> Column:
-    return F.trim(F.translate(text, "\N{NO-BREAK SPACE}", " "))
+def _replace(text: ColumnOrName, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
 
 
-def _digits(text: ColumnOrName, pattern: str) -> Column:
-    return F.translate(F.regexp_extract(text, pattern, 1), ",", "")
+def _tidy(text: ColumnOrName) -> Column:
+    return F.trim(_replace(text, "\N{NO-BREAK SPACE}", " "))
 
 
-def _scaled_amount(text: ColumnOrName, pattern: str) -> Column:
-    """Reads ``1.1B`` as ``1.1E9``, which rounds once where multiplying would round twice."""
-    exponents = F.create_map(*[F.lit(part) for entry in _EXPONENTS.items() for part in entry])
-    suffix = F.upper(F.regexp_extract(text, pattern, 2))
-    exponent = F.coalesce(F.try_element_at(exponents, suffix), F.lit(0)).cast("string")
-    amount = F.concat(_digits(text, pattern), F.lit("E"), exponent).try_cast("double")
-    return F.nullif(amount, F.lit(0.0))
+def _scaled_amount(text: Column, pattern: str) -> Column:
+    """Reads ``1.1B`` as ``1.1E9``, which is rounded once where a product would be twice."""
+    number = F.upper(_replace(F.substring_index(text, " ", 1), ",", ""))
+    for suffix, exponent in _EXPONENTS.items():
+        number = _replace(number, suffix, f"E{exponent}")
+    return F.nullif(F.when(text.rlike(pattern), number.try_cast("double")), F.lit(0.0))

@@ -6,8 +6,7 @@ each page's tags, inside Spark tasks and fed by Arrow batches.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -24,13 +23,15 @@ ship_with_tasks(__name__)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Anything left open runs to the end of the page and nothing backtracks, so time is linear.
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
-_MARKUP = re.compile(
-    rf"""<(?:
-        (?P<raw>script|style)(?=[\s/>]){_ATTRIBUTES}>(?P<content>.*?)(?:</(?P=raw)\s*+>|\Z)
-      | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?P<finished>>?)
-      | !--.*?(?:-->|\Z)
-      | [!?/][^>]*+>?
+_ATTRIBUTES = r"""(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_TOKENS = re.compile(
+    rf"""(?P<text>(?:[^<]++|<(?![a-z!?/]))*+)
+    (?:
+        <(?P<raw_tag>script|style)(?=[\s/>]){_ATTRIBUTES}>(?P<raw>.*?)(?:</(?P=raw_tag)\s*+>|\Z)
+      | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?P<ending>/?>)?
+      | <!--.*?(?:-->|\Z)
+      | <[^>]*+>?
+      | \Z
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -61,88 +62,63 @@ def read_panel(page: str, css_class: str) -> list[tuple[str, str]] | None:
     A row is a ``div`` with at least three ``div`` elements anywhere inside it. The first holds
     the label, the second a tooltip and the third the value.
     """
-    markup = _MARKUP.finditer(page)
-    nesting = _Nesting()
-    for match in markup:
-        depth = nesting.depth
-        if nesting.follow(match) and _has_class(match["attributes"], css_class):
-            return _read_rows(page, match.end(), markup, nesting) if nesting.depth > depth else []
-    return None
-
-
-class _Nesting:
-    """The elements that are open at the current place in a page."""
-
-    def __init__(self):
-        self.depth = 0
-        self._tags: list[str] = []
-        self._open_counts: Counter[str] = Counter()
-
-    def follow(self, match: re.Match) -> str | None:
-        """Move past one piece of markup and return its tag if it starts an element.
-
-        An end tag also ends all that was left open inside its element; a stray one is ignored.
-        """
-        slash, tag, attributes, finished = match.group("slash", "tag", "attributes", "finished")
-        if not finished:
-            return None
+    open_tags: list[str] = []
+    open_counts: dict[str, int] = defaultdict(int)
+    panel_depth = 0
+    texts: list[str] = []
+    divs: list[_Div] = []
+    open_divs: list[_Div] = []
+
+    for text, _, raw, slash, tag, attributes, ending in _TOKENS.findall(page):
+        if panel_depth and (text or raw):
+            texts.append(unescape(text) + raw)
+        if not ending:
+            continue
         tag = tag.lower()
         if not slash:
-            if tag not in _VOID_TAGS and not attributes.endswith("/"):
-                self._tags.append(tag)
-                self._open_counts[tag] += 1
-                self.depth += 1
-            return tag
-        closed = None if self._open_counts[tag] else tag
-        while closed != tag:
-            closed = self._tags.pop()
-            self._open_counts[closed] -= 1
-            self.depth -= 1
-        return None
+            stays_open = ending == ">" and tag not in _VOID_TAGS
+            if stays_open:
+                open_tags.append(tag)
+                open_counts[tag] += 1
+            if panel_depth and tag == "div":
+                divs.append(_Div(len(texts)))
+                if stays_open:
+                    open_divs.append(divs[-1])
+                else:
+                    divs[-1].end(texts, divs)
+            elif not panel_depth and _has_class(attributes, css_class):
+                if not stays_open:
+                    return []
+                panel_depth = len(open_tags)
+        elif open_counts[tag]:
+            # An end tag also ends all that was left open inside its element.
+            ended = None
+            while ended != tag:
+                ended = open_tags.pop()
+                open_counts[ended] -= 1
+                if ended == "div" and open_divs:
+                    open_divs.pop().end(texts, divs)
+            if len(open_tags) < panel_depth:
+                break
+
+    rows = [at for at, div in enumerate(divs) if at + 3 < (div.end_div or len(divs))]
+    pairs = [(divs[at + 1].text(texts), divs[at + 3].text(texts)) for at in rows]
+    return pairs if panel_depth else None
 
 
 @dataclass(slots=True)
 class _Div:
     """Where a ``div`` starts and ends among the panel's pieces of text and its other divs."""
 
-    depth: int
     first_text: int
     end_text: int | None = None
     end_div: int | None = None
 
+    def end(self, texts: list[str], divs: list["_Div"]) -> None:
+        self.end_text, self.end_div = len(texts), len(divs)
 
-def _read_rows(
-    page: str, position: int, markup: Iterator[re.Match], nesting: _Nesting
-) -> list[tuple[str, str]]:
-    panel_depth = nesting.depth
-    texts: list[str] = []
-    divs: list[_Div] = []
-    open_divs: list[_Div] = []
-    for match in markup:
-        if match.start() > position:
-            texts.append(unescape(page[position : match.start()]))
-        if match["content"]:
-            texts.append(match["content"])
-        position, depth = match.end(), nesting.depth
-        if nesting.follow(match) == "div":
-            divs.append(_Div(depth + 1, len(texts)))
-            open_divs.append(divs[-1])
-        while open_divs and open_divs[-1].depth > nesting.depth:
-            ended = open_divs.pop()
-            ended.end_text, ended.end_div = len(texts), len(divs)
-        if nesting.depth < panel_depth:
-            break
-    else:
-        texts.append(unescape(page[position:]))
-
-    def text_of(div: _Div) -> str:
-        return "".join(texts[div.first_text : div.end_text])
-
-    return [
-        (text_of(divs[index + 1]), text_of(divs[index + 3]))
-        for index, div in enumerate(divs)
-        if index + 3 < (div.end_div or len(divs))
-    ]
+    def text(self, texts: list[str]) -> str:
+        return "".join(texts[self.first_text : self.end_text])
 
 
 def _has_class(attributes: str, css_class: str) -> bool:

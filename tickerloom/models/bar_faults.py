@@ -1,16 +1,20 @@
 """Scoring landed bars for provider faults that fixed rules miss.
 
-A bar is described by a few signals on a logarithmic scale, such as how far its close is from the
-closes around it. What is normal is learned per stock as each signal's median and quartile spread,
-which the faults themselves hardly move. A 10% jump thus stands out in a utility but not in a
-penny stock. Stocks with little history lean on the whole market's figures.
+A bar is described by a few signals on a logarithmic scale that are near 0 when all is well, such
+as how far its close is from the closes around it. How far each signal normally strays is learned
+per stock, so a 10% jump stands out in a utility but not in a penny stock. Stocks with little
+history lean on the whole market's figures.
+
+The spread is learned from the mean square root of a signal's size. That is a plain aggregate,
+and unlike a standard deviation it is hardly moved by the very faults that are being looked for.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import by_stock_and_date
-from tickerloom.functions.numbers import array_median, is_finite, is_finite_positive
+from tickerloom.functions.numbers import is_finite, is_finite_positive, total_of
+from tickerloom.operators.dedupe import keep_last
 from tickerloom.operators.ingest import to_exchange_time
 from tickerloom.operators.skew import join_skewed
 from tickerloom.schemas import OHLC, OHLCV, STOCK_DAY
@@ -22,42 +26,34 @@ UNUSABLE, CONTRADICTORY = "unusable_figure", "contradictory_prices"
 # Scores count standard deviations up to this, which is also what an impossible bar gets.
 MAX_SCORE = 1000.0
 
-_QUARTILES = (0.25, 0.5, 0.75)
-# The distance between the quartiles of a normal distribution, in standard deviations.
-_NORMAL_QUARTILE_SPREAD = 1.349
+# The mean square root of the size of a standard normal variable.
+_NORMAL_MEAN_ROOT = 0.8222
 # The market's figures weigh as much as this many of a stock's own days.
 _MARKET_WEIGHT = 30
-# No signal counts as steadier than this, or one tick in a frozen price would be a fault.
-_MIN_DEVIATION = 1e-3
-_NEIGHBOUR_DAYS = 3
+# No stock counts as steadier than this share of the market's spread. Otherwise one tick in a
+# frozen price would look like a fault.
+_MIN_SHARE_OF_MARKET = 0.25
 
 
 def bad_bar_scores(bars: DataFrame, threshold: float = 15.0) -> DataFrame:
     """One row per delivered bar: its ``score``, the ``signal`` behind it, and ``is_suspect``."""
     # A bar without a usable zone is still scored, on its UTC day.
     dated = to_exchange_time(bars).withColumn("date", F.coalesce("date", F.col("ts").cast("date")))
-    deliveries = materialize(dated.select("seq", *STOCK_DAY, *OHLCV).distinct())
+    deliveries = dated.select("seq", *STOCK_DAY, *OHLCV)
     days = materialize(_days_in_context(deliveries))
 
     expected = days.select(*STOCK_DAY, "usual_price", "usual_volume").join(_learn(days), "stock")
-    described = join_skewed(deliveries, expected, STOCK_DAY, "left")
-    deviations = [
-        F.struct(
-            (F.abs(value - F.col(f"{name}.centre")) / F.col(f"{name}.deviation")).alias("score"),
-            F.lit(name).alias("signal"),
-        )
-        for name, value in _signals().items()
-    ]
+    described = join_skewed(deliveries, expected, STOCK_DAY, "left").withColumns(
+        {name: F.try_divide(F.abs(value), F.col(name)) for name, value in _signals().items()}
+    )
+    worst = F.greatest(*SIGNALS, F.lit(0.0))
+    strongest = F.coalesce(*[F.when(F.col(name) == worst, name) for name in SIGNALS])
     impossible = F.when(~_is_usable(), UNUSABLE).when(~_is_consistent(), CONTRADICTORY)
-    judged = described.withColumns({"worst": F.greatest(*deviations), "impossible": impossible})
-    score = F.least(F.when(F.col("impossible").isNull(), F.col("worst.score")), F.lit(MAX_SCORE))
-    return judged.select(
-        "seq",
-        *STOCK_DAY,
-        score.alias("score"),
-        F.coalesce("impossible", "worst.signal").alias("signal"),
-        (score > threshold).alias("is_suspect"),
+    score = F.least(F.when(impossible.isNull(), worst), F.lit(MAX_SCORE))
+    scored = described.select(
+        "seq", *STOCK_DAY, score.alias("score"), F.coalesce(impossible, strongest).alias("signal")
     )
+    return scored.distinct().withColumn("is_suspect", F.col("score") > threshold)
 
 
 def _is_usable() -> Column:
@@ -72,38 +68,44 @@ def _is_consistent() -> Column:
 def _signals() -> dict[str, Column]:
     values = (
         F.log("close") - F.col("usual_price"),
-        F.log("open") - F.log("close"),
-        F.log("high") - F.log(F.greatest("open", "close")),
-        F.log(F.least("open", "close")) - F.log("low"),
-        F.log1p("volume") - F.col("usual_volume"),
+        F.log(F.try_divide("open", "close")),
+        F.log(F.try_divide("high", F.greatest("open", "close"))),
+        F.log(F.try_divide(F.least("open", "close"), "low")),
+        # Null for a day without trades, which is no fault.
+        F.log("volume") - F.col("usual_volume"),
     )
     return dict(zip(SIGNALS, values))
 
 
 def _days_in_context(deliveries: DataFrame) -> DataFrame:
-    """One sound bar per stock and day, so that refetching adds no weight, with local medians."""
-    sound = deliveries.where(_is_usable() & _is_consistent())
-    days = sound.groupBy(*STOCK_DAY).agg(*[F.max_by(name, "seq").alias(name) for name in OHLCV])
-    around = by_stock_and_date().rowsBetween(-_NEIGHBOUR_DAYS, _NEIGHBOUR_DAYS)
-    nearby = {"usual_price": F.log("close"), "usual_volume": F.log1p("volume")}
-    days = days.withColumns({name: F.collect_list(of).over(around) for name, of in nearby.items()})
-    return days.withColumns({name: array_median(name) for name in nearby})
+    """One sound bar per stock and day, so that refetching adds no weight, with its usual levels."""
+    days = keep_last(deliveries.where(_is_usable() & _is_consistent()), order=["seq"]).drop("seq")
+    levels = {"usual_price": F.log("close"), "usual_volume": F.log("volume")}
+    return days.withColumns(levels).withColumns({name: _level_around(name) for name in levels})
+
+
+def _level_around(name: str) -> Column:
+    """The median of the two days before and the two after. Near an end, it reaches further in."""
+
+    def shifted(by: int) -> Column:
+        return F.lag(name, by).over(by_stock_and_date())
+
+    stand_ins = {-2: 3, -1: 4, 1: -4, 2: -3}
+    around = [F.coalesce(shifted(by), shifted(other), name) for by, other in stand_ins.items()]
+    return (total_of(around) - F.greatest(*around) - F.least(*around)) / 2
 
 
 def _learn(days: DataFrame) -> DataFrame:
-    """Per stock, a ``struct<centre, deviation>`` for each signal."""
-    signals = days.select("stock", *[value.alias(name) for name, value in _signals().items()])
-    quartiles = [F.percentile_approx(name, _QUARTILES, 1000).alias(name) for name in SIGNALS]
-    market = signals.agg(*quartiles).first()
-    own_share = F.col("n_days") / (F.col("n_days") + _MARKET_WEIGHT)
-
-    def blended(name: str) -> Column:
-        lower, centre, upper = (
-            own_share * F.col(name)[index] + (1 - own_share) * overall
-            for index, overall in enumerate(market[name] or [0.0] * len(_QUARTILES))
-        )
-        deviation = F.greatest((upper - lower) / _NORMAL_QUARTILE_SPREAD, F.lit(_MIN_DEVIATION))
-        return F.struct(centre.alias("centre"), deviation.alias("deviation")).alias(name)
-
-    stocks = signals.groupBy("stock").agg(F.count("*").alias("n_days"), *quartiles)
-    return stocks.select("stock", *map(blended, SIGNALS))
+    """Per stock, the standard deviation of each signal."""
+    roots = [F.sqrt(F.abs(value)).alias(name) for name, value in _signals().items()]
+    signals = days.select("stock", *roots)
+    market = signals.agg(*[F.avg(name).alias(name) for name in SIGNALS]).first()
+
+    def deviation(name: str) -> Column:
+        usual = market[name] or 0.0
+        total = F.zeroifnull(F.sum(name)) + _MARKET_WEIGHT * usual
+        mean_root = total / (F.count(name) + _MARKET_WEIGHT)
+        spread = F.greatest(mean_root**2, F.lit(_MIN_SHARE_OF_MARKET * usual**2))
+        return (spread / _NORMAL_MEAN_ROOT**2).alias(name)
+
+    return signals.groupBy("stock").agg(*map(deviation, SIGNALS))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from tickerloom.functions.numbers import nan_to_null
+from tickerloom.functions.numbers import any_true, nan_to_null
 from tickerloom.functions.quote_text import parse_ratio
 from tickerloom.schemas import MAX_LENGTHS
 
@@ -39,22 +39,15 @@ def conform_schema(rows: DataFrame, schema: StructType) -> Sifted:
         value = F.col(name).cast(schema[name].dataType)
         return nan_to_null(value) if schema[name].dataType == DoubleType() else value
 
-    accepted = rows.where(F.size(problems) == 0)
-    rejected = rows.where(F.size(problems) > 0)
+    misfit = any_true(fails for _, _, fails in _checks(rows, schema))
     return Sifted(
-        accepted.select(*[typed(name).alias(name) for name in schema.names]),
-        rejected.withColumn("reason", F.array_join(reasons, ", ")),
+        rows.where(~misfit).select(*[typed(name).alias(name) for name in schema.names]),
+        rows.where(misfit).withColumn("reason", F.array_join(reasons, ", ")),
     )
 
 
 def schema_problems(rows: DataFrame, schema: StructType) -> Column:
     """An ``array<struct<field, raw_value, reason>>`` of the row's values that do not fit."""
-    present = [name for name in schema.names if name in rows.columns]
-    checks = [(name, TOO_LONG, ~fits_width(name)) for name in present if name in MAX_LENGTHS]
-    checks += [
-        (name, NOT_A_NUMBER, (F.col(name) != NO_FIGURE) & parse_ratio(name).isNull())
-        for name in _numeric_texts(rows, schema)
-    ]
     found = [
         F.when(
             fails,
@@ -64,7 +57,7 @@ def schema_problems(rows: DataFrame, schema: StructType) -> Column:
                 F.lit(reason).alias("reason"),
             ),
         )
-        for name, reason, fails in checks
+        for name, reason, fails in _checks(rows, schema)
     ]
     return F.array_compact(F.array(*found))
 
@@ -74,6 +67,15 @@ def fits_width(name: str) -> Column:
     return F.length(name) <= MAX_LENGTHS[name]
 
 
+def _checks(rows: DataFrame, schema: StructType) -> list[tuple[str, str, Column]]:
+    """Each check as the column that it looks at, its reason, and the condition of failing it."""
+    limited = [name for name in schema.names if name in rows.columns and name in MAX_LENGTHS]
+    return [(name, TOO_LONG, ~fits_width(name)) for name in limited] + [
+        (name, NOT_A_NUMBER, (F.col(name) != NO_FIGURE) & parse_ratio(name).isNull())
+        for name in _numeric_texts(rows, schema)
+    ]
+
+
 def _numeric_texts(rows: DataFrame, schema: StructType) -> list[str]:
     texts = {field.name for field in rows.schema if field.dataType == StringType()}
     return [f.name for f in schema if f.dataType == DoubleType() and f.name in texts]

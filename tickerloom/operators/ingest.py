@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import is_known_zone, local_time, timestamp_literal
+from tickerloom.functions.dates import is_known_zone, local_date, local_time, timestamp_literal
 from tickerloom.functions.numbers import nan_to_null
 from tickerloom.operators.cleaning import normalize_missing
 from tickerloom.operators.conform import TOO_LONG, Sifted, fits_width
@@ -39,8 +39,9 @@ def to_exchange_time(bars: DataFrame) -> DataFrame:
 
     The UTC day will not do: midnight in Tokyo still belongs to the day before in UTC.
     """
-    located = bars.withColumn("local_ts", local_time("ts", "exchange_tz"))
-    return located.withColumn("date", F.col("local_ts").cast("date"))
+    return bars.withColumns(
+        {"local_ts": local_time("ts", "exchange_tz"), "date": local_date("ts", "exchange_tz")}
+    )
 
 
 def in_date_range(start: dt.date, end: dt.date | None = None) -> Column:

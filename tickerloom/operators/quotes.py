@@ -12,7 +12,7 @@ from tickerloom.operators.conform import NO_FIGURE
 from tickerloom.operators.dedupe import keep_last
 from tickerloom.operators.ingest import watchlist_entries
 from tickerloom.operators.ordering import assign_ids
-from tickerloom.operators.skew import join_skewed
+from tickerloom.operators.skew import join_skewed, spread_over_cores
 from tickerloom.schemas import FETCH_ORDER, QUOTE_FIELDS, QUOTE_LABELS
 from tickerloom.sources.scratch import materialize
 
@@ -53,9 +53,9 @@ def filter_ok_pages(pages: DataFrame) -> DataFrame:
 
 
 def detect_stats_panel(pages: DataFrame, site: QuoteSite = DEFAULT_SITE) -> DataFrame:
-    """Replace ``html`` by ``has_panel`` and the panel's ``pairs``, so it is never shuffled."""
-    parsed = pages.withColumn("pairs", stat_pairs("html", site.panel_class)).drop("html")
-    return parsed.withColumn("has_panel", F.col("pairs").isNotNull())
+    """Replace ``html`` by ``has_panel`` and the panel's ``pairs``, a small fraction of its size."""
+    parsed = spread_over_cores(pages).withColumn("pairs", stat_pairs("html", site.panel_class))
+    return parsed.drop("html").withColumn("has_panel", F.col("pairs").isNotNull())
 
 
 def extract_stat_pairs(pages: DataFrame, site: QuoteSite = DEFAULT_SITE) -> DataFrame:

@@ -52,23 +52,48 @@ def join_salted(
     if not hot:
         return rows.join(lookup, list(keys), how)
 
-    listed = rows.sparkSession.createDataFrame(
-        pa.table({_HASH: list(hot), _PARTS: list(hot.values())})
-    )
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1)).alias(_SALT)
+    copied = _with_parts(lookup, keys, hot).select(*lookup.columns, every_salt)
+    return _salted(rows, keys, hot).join(copied, [*keys, _SALT], how).drop(_SALT)
 
-    def with_parts(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn(_HASH, F.xxhash64(*keys))
-        return hashed.join(F.broadcast(listed), _HASH, "left").fillna({_PARTS: 1})
 
-    # The input partition spreads identical rows too, and it is the same when a task is retried.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col(_PARTS))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1))
-    salted = with_parts(rows).select(*rows.columns, salt.alias(_SALT))
-    copied = with_parts(lookup).select(*lookup.columns, every_salt.alias(_SALT))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+def repartition_skewed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together in one task, but a hot key's in as many as it needs."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = _salted(rows, keys, hot_groups(rows, keys))
+    return salted.repartition(n_tasks, *keys, _SALT).drop(_SALT)
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Ahead of costly per-row work, deal out an input whose files are too small to fill the cores.
+
+    Spark splits files by their compressed size, and web pages compress about twentyfold.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    fills_cores = _estimated_bytes(rows) >= cores * _sql_settings(rows).filesOpenCostInBytes()
+    return rows if fills_cores else rows.repartition(cores)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def _with_parts(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
+    columns = {_HASH: pa.array(hot, pa.int64()), _PARTS: pa.array(hot.values(), pa.int64())}
+    listed = F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns)))
+    return rows.withColumn(_HASH, F.xxhash64(*keys)).join(listed, _HASH, "left").fillna({_PARTS: 1})
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
+    """The input partition spreads identical rows too, and is the same when a task is retried."""
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col(_PARTS))
+    return _with_parts(rows, keys, hot).select(*rows.columns, salt.alias(_SALT))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -27,13 +27,14 @@ def last_trading_day(prices: DataFrame, per_stock: bool = False) -> DataFrame:
 def month_end_prices(prices: DataFrame, per_stock: bool = False) -> DataFrame:
     """The bars on the market's last trading day of each month, or on each stock's own.
 
-    The market's calendar has twelve rows a year, so it is broadcast. Spark applies it below the
-    deduplication of ``prices``, and only about one bar in twenty is ever shuffled.
+    The market has twelve such days a year, so they are collected into a plain filter. Unlike a
+    join, that always reaches the scan, ahead of the deduplication of ``prices``, and only about
+    one bar in twenty is ever shuffled.
     """
     if per_stock:
         return keep_last(add_year_month(prices), STOCK_MONTH, ["date"]).select(*prices.columns)
-    calendar = F.broadcast(last_trading_day(prices).select("date"))
-    return prices.join(calendar, "date", "left_semi").select(*prices.columns)
+    last_days = [month.date for month in last_trading_day(prices).collect()]
+    return prices.where(F.col("date").isin(last_days))
 
 
 def join_prices_income(prices: DataFrame, statements: DataFrame) -> DataFrame:

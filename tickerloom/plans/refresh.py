@@ -37,6 +37,7 @@ class RefreshSettings:
     input_folder: str
     output_folder: str
     run_ts: dt.datetime
+    watchlist_file: str | None = None
     single_file: bool = False
     site: QuoteSite = DEFAULT_SITE
 
@@ -106,8 +107,9 @@ class Refresh:
         return self.reports.read(REPORTS[table], types, self.settings.run_ts)
 
     def _stage(self) -> dict[str, int]:
-        inputs = MarketData(self.store.spark, self.settings.input_folder)
-        return load_tables(inputs, self.store, self.settings.run_ts, site=self.settings.site)
+        settings = self.settings
+        inputs = MarketData(self.store.spark, settings.input_folder, settings.watchlist_file)
+        return load_tables(inputs, self.store, settings.run_ts, site=settings.site)
 
     def _clean(self) -> dict[str, int]:
         return clean_tables(self.store, self._staged())

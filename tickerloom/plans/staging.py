@@ -5,7 +5,7 @@ not be staged and why. If it fails it raises and leaves both as they were.
 """
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,21 +34,6 @@ def cleaned_name(table: str) -> str:
     return f"cleaned_{table}"
 
 
-def extract_table(
-    inputs: MarketData, table: str, run_ts: dt.datetime, site: QuoteSite = DEFAULT_SITE
-) -> Sifted:
-    """The rows that one staged table gets from the landed inputs, and those it cannot take."""
-    schema, watchlist = schemas.SCHEMAS[table], inputs.watchlist
-    if table == schemas.HISTORY:
-        prices = conform_schema(ingest.ingest_prices(inputs.bars, watchlist), schema)
-        undatable = ingest.undatable_bars(inputs.bars, watchlist)
-        return Sifted(prices.accepted, union_aligned([prices.rejected, undatable]))
-    if table == schemas.QUOTES:
-        return conform_schema(ingest_quotes(inputs.pages, watchlist, run_ts, site), schema)
-    statements = ingest.ingest_income(inputs.facts, watchlist, _FREQUENCIES[table])
-    return conform_schema(statements, schema)
-
-
 def stage_tables(store: TableStore, tables: Mapping[str, Sifted]) -> dict[str, int]:
     """Replace tables together with their quarantines, and return the new version numbers."""
     rejected = {quarantined_name(name): rows.rejected for name, rows in tables.items()}
@@ -60,16 +45,26 @@ def load_tables(
     inputs: MarketData,
     store: TableStore,
     run_ts: dt.datetime,
-    tables: Iterable[str] = schemas.STAGED_TABLES,
+    tables: Sequence[str] = schemas.STAGED_TABLES,
     site: QuoteSite = DEFAULT_SITE,
 ) -> dict[str, int]:
     """Extract and stage tables side by side, and return their new version numbers."""
-
-    def extract(table: str) -> tuple[str, Sifted]:
-        return table, extract_table(inputs, table, run_ts, site)
+    watchlist = inputs.watchlist
+
+    def extract(table: str) -> Sifted:
+        schema = schemas.SCHEMAS[table]
+        if table == schemas.HISTORY:
+            prices = conform_schema(ingest.ingest_prices(inputs.bars, watchlist), schema)
+            undatable = ingest.undatable_bars(inputs.bars, watchlist)
+            return Sifted(prices.accepted, union_aligned([prices.rejected, undatable]))
+        if table == schemas.QUOTES:
+            return conform_schema(ingest_quotes(inputs.pages, watchlist, run_ts, site), schema)
+        statements = ingest.ingest_income(inputs.facts, watchlist, _FREQUENCIES[table])
+        return conform_schema(statements, schema)
 
     with scratch_scope():
-        return stage_tables(store, dict(map_concurrently(store.spark, extract, tables)))
+        extracted = map_concurrently(store.spark, extract, tables)
+        return stage_tables(store, dict(zip(tables, extracted)))
 
 
 def load_database(database: Database, store: TableStore, tables: Mapping[str, DataFrame]) -> None:

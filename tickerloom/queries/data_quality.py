@@ -10,6 +10,7 @@ from tickerloom.plans.staging import quarantined_name, stage_tables
 from tickerloom.queries import shared_sql as sql
 from tickerloom.queries.sandbox import new_store
 from tickerloom.sources.inputs import MarketData
+from tickerloom.sources.scratch import materialize
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +111,8 @@ PROFILE_STAGED_COLUMNS_SQL = " UNION ALL ".join(
 
 def price_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound and impossible bars apart, and list the rules that the latter break."""
-    store = new_store(spark)
-    stage_tables(store, {"prices": quality.check_price_rules(MarketData(spark, data_dir).prices)})
+    store, prices = new_store(spark), materialize(MarketData(spark, data_dir).prices)
+    stage_tables(store, {"prices": quality.check_price_rules(prices)})
     impossible = store.read(quarantined_name("prices"))
     return impossible.select("id", "stock", "date", F.explode("rules").alias("rule"))
 

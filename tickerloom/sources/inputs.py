@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schemas
 from tickerloom.operators.cleaning import clean_table
+from tickerloom.sources.watchlist_file import read_watchlist
 
 
 @dataclass(frozen=True)
 class MarketData:
-    """A folder that holds each landed and staged table as ``<table>.parquet``."""
+    """A folder that holds each landed and staged table as ``<table>.parquet``.
+
+    ``watchlist_file`` names a CSV file of symbols to use instead of the folder's watchlist.
+    """
 
     spark: SparkSession
     folder: str
+    watchlist_file: str | None = None
 
     def read(self, table: str) -> DataFrame:
         """A table exactly as it is stored."""
@@ -22,6 +27,8 @@ class MarketData:
 
     @property
     def watchlist(self) -> DataFrame:
+        if self.watchlist_file:
+            return read_watchlist(self.spark, self.watchlist_file)
         return self.read(schemas.WATCHLIST)
 
     @property

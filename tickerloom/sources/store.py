@@ -8,6 +8,7 @@ that make up the table. Nothing is deleted. Each table takes one writer at a tim
 import datetime as dt
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ class TableVersion:
     number: int = 0
     schema: dict | None = None
     folders: dict[str, str | None] = field(default_factory=dict)
+    periods: dict | None = None
     batch_id: int | None = None
 
 
@@ -84,7 +86,15 @@ class Table:
 
     def __init__(self, folder: Location, periods: Periods | None = None):
         self.folder = folder
-        self.periods = periods
+        self._declared_periods = periods
+
+    @cached_property
+    def periods(self) -> Periods | None:
+        """The periods that the table was opened with, or else those it was last written with."""
+        if self._declared_periods:
+            return self._declared_periods
+        recorded = self.version().periods
+        return Periods(**recorded) if recorded else None
 
     def exists(self) -> bool:
         return self._newest_number() > 0
@@ -92,7 +102,12 @@ class Table:
     def version(self, number: int | None = None) -> TableVersion:
         """The given or else the newest version; number 0 if the table was never written."""
         number = number or self._newest_number()
-        return TableVersion(**self._record(number).read_json()) if number else TableVersion()
+        if not number:
+            return TableVersion()
+        state, declared = TableVersion(**self._record(number).read_json()), self._declared_periods
+        if declared and state.periods not in (None, asdict(declared)):
+            raise ValueError(f"{self.folder.uri} is partitioned by {state.periods}, not {declared}")
+        return state
 
     def read(
         self, periods: Collection[dt.date] | None = None, version: int | None = None
@@ -137,11 +152,11 @@ class Table:
         used = {name.split("/")[0] for name in self.version().folders} | {_RECORDS}
         return [(self.folder / name).uri for name in self.folder.names() if name not in used]
 
-    def write_folders(self, rows: DataFrame) -> dict[str, str | None]:
+    def write_folders(self, rows: DataFrame, by_period: bool = True) -> dict[str, str | None]:
         """Write ``rows`` to new folders, which readers ignore until :meth:`commit` names them."""
         target = self.folder.unique_child("data")
         name = target.uri.rpartition("/")[2]
-        if self.periods is None:
+        if not (by_period and self.periods):
             rows.write.parquet(target.uri)
             return {name: None}
         # Rebalancing gives a period as many tasks as its size needs and avoids tiny files.
@@ -158,9 +173,10 @@ class Table:
         self, schema: StructType, folders: dict[str, str | None], batch_id: int | None = None
     ) -> int:
         """Switch readers over to the given folders and return the new version number."""
-        state = TableVersion(self._newest_number() + 1, schema.jsonValue(), folders, batch_id)
-        self._record(state.number).write_json(asdict(state))
-        return state.number
+        number, periods = self._newest_number() + 1, self.periods and asdict(self.periods)
+        state = TableVersion(number, schema.jsonValue(), folders, periods, batch_id)
+        self._record(number).write_json(asdict(state))
+        return number
 
     def _record(self, number: int) -> Location:
         return self.folder / _RECORDS / f"{number:010d}.json"

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerloom.operators.skew import repartition_skewed
+
 
 def write_ticker_folders(rows: DataFrame, path: str) -> None:
     """Lay rows out by ticker in a new folder. A large ticker is written by several tasks."""
-    rows.hint("rebalance", "stock").write.partitionBy("stock").parquet(path)
+    repartition_skewed(rows, ["stock"]).write.partitionBy("stock").parquet(path)
 
 
 def read_ticker_folders(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

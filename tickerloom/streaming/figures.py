@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.operators.cleaning import drop_empty_statements
 from tickerloom.operators.dedupe import keep_last
 from tickerloom.operators.ingest import STATEMENT_KEY, latest_cells
-from tickerloom.operators.quotes import DEFAULT_SITE, QuoteSite, scrape_quotes
+from tickerloom.operators.quotes import DEFAULT_SITE, QuoteSite, filter_ok_pages, scrape_quotes
 from tickerloom.schemas import INCOME_FACTS, METRIC_LABELS, METRICS, QUOTE_PAGES
 from tickerloom.sources.store import BY_YEAR, TableStore
 from tickerloom.streaming.job import StreamJob
@@ -54,10 +54,10 @@ class LatestQuotes(StreamJob):
         )
 
     def prepare(self, pages: DataFrame) -> DataFrame:
-        return scrape_quotes(pages, self.site)
+        return filter_ok_pages(pages)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.quotes.add(batch, batch_id)
+        self.quotes.add(scrape_quotes(batch, self.site), batch_id)
 
     def result(self) -> DataFrame:
         return self.quotes.read().drop("seq")

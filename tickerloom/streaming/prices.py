@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import resample_bars
-from tickerloom.functions.numbers import is_finite
+from tickerloom.functions.numbers import is_finite, is_finite_positive
 from tickerloom.operators import valuation
 from tickerloom.operators.dedupe import keep_first, keep_last
 from tickerloom.operators.ingest import filter_date_range, only_listed, sift_bars
-from tickerloom.schemas import FETCH_ORDER, OHLCV, PE_RATIOS, PRICE_BARS, STOCK_DAY
+from tickerloom.schemas import FETCH_ORDER, OHLC, OHLCV, PE_RATIOS, PRICE_BARS, STOCK_DAY
 from tickerloom.session import map_concurrently
 from tickerloom.sources.store import BY_MONTH, Periods, TableStore
 from tickerloom.streaming.job import StreamJob
@@ -104,10 +104,12 @@ class WeeklyBars(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.days.add(batch, batch_id)
-        touched = self.days.last_added().select(*self._KEY).distinct()
-        weeks = resample_bars(self.days.read_matching(touched), ["week"])
-        weeks = weeks.drop("period").withColumnRenamed("period_start", "week_start")
-        self.weeks.revise(touched, weeks, batch_id)
+        landed = self.days.last_added()
+        days = self.days.read_matching(landed.select(*self._KEY).distinct())
+        weeks = resample_bars(days, ["week"]).withColumnRenamed("period_start", "week_start")
+        # Only an unusable bar can take away a week's last good day.
+        at_risk = landed.where(~is_finite_positive(*OHLC).eqNullSafe(True))
+        self.weeks.revise(at_risk, weeks.drop("period"), batch_id)
 
     def result(self) -> DataFrame:
         return self.weeks.read()

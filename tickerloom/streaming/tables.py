@@ -40,7 +40,7 @@ class MergedTable:
         limit = int(rows.sparkSession.conf.get(FOLD_SETTING, None) or DEFAULT_BATCHES_PER_FOLD)
         folders = self._fold(state) if len(_additions(state)) >= limit else state.folders
         merged = self.merge(rows)
-        added = Table(self.table.folder).write_folders(merged)
+        added = self.table.write_folders(merged, by_period=False)
         self.table.commit(merged.schema, folders | added, batch_id)
 
     def last_added(self) -> DataFrame:
