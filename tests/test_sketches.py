@@ -129,3 +129,13 @@ def test_share_classes_of_the_sample_market_are_found(spark):
     moving = matrix[matrix.any(axis=1)]
     found = markets.approx_correlated_pairs(spark, folder)
     assert_finds_most_true_pairs(found, list(moving.index), moving.to_numpy())
+
+
+def test_a_crowd_of_look_alikes_is_measured_across_several_tiles(spark, as_if_large):
+    source = np.random.default_rng(1)
+    returns = 0.01 * source.standard_normal((900, 120))
+    returns[:300] = returns[0] + returns[:300] / 20
+    stocks = [f"S{number}" for number in range(len(returns))]
+    closes = {stock: np.cumprod([10, *(1 + row)]) for stock, row in zip(stocks, returns)}
+    found = comovement.approx_correlated_pairs(price_series(spark, closes))
+    assert_finds_most_true_pairs(found, stocks, returns)

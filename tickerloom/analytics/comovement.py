@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.return_vectors import MIN_RETURNS, ReturnVectors, dense_matrix
 from tickerloom.functions.numbers import total_of
-from tickerloom.operators.skew import join_salted, join_skewed
+from tickerloom.operators.skew import join_salted
 from tickerloom.session import ship_with_tasks
 from tickerloom.sources.scratch import materialize
 
@@ -29,6 +30,10 @@ _SIGNATURE_BITS = 64 * _SIGNATURE_WORDS
 _RECALL = 0.99
 # Work in a bucket grows with the square of its size, so buckets are split early.
 _MAX_BUCKET_ROWS = 2_000
+# Exact cosines are computed between blocks of about this many stocks.
+_STOCKS_PER_BLOCK = 400
+
+_PAIR = ("stock_a", "stock_b")
 
 
 @dataclass(frozen=True)
@@ -60,14 +65,11 @@ def approx_correlated_pairs(
         raise ValueError("min_similarity must be from 0.5 up to 1, or most pairs would be compared")
     vectors = ReturnVectors.from_prices(prices, min_returns)
     moving = vectors.stocks.where(F.exists("returns", lambda value: value != 0))
-    banding = Banding.tuned(vectors.stocks.count(), min_similarity)
+    n_stocks = vectors.stocks.count()
+    banding = Banding.tuned(n_stocks, min_similarity)
     signatures = materialize(_sign(moving, vectors.axis, banding, seed))
-
-    pairs = materialize(_candidates(signatures, banding))
-    for side in "ab":
-        named = moving.toDF(*[f"{name}_{side}" for name in moving.columns])
-        pairs = join_skewed(pairs, named, [f"stock_{side}"])
-    return _with_cosines(pairs, vectors.axis).where(F.col("similarity") >= min_similarity)
+    measured = _with_cosines(_candidates(signatures, banding), vectors, n_stocks)
+    return measured.where(F.col("similarity") >= min_similarity)
 
 
 def _sign(vectors: DataFrame, axis: np.ndarray, banding: Banding, seed: int) -> DataFrame:
@@ -98,15 +100,27 @@ def _candidates(signatures: DataFrame, banding: Banding) -> DataFrame:
     )
     close = (F.col("stock_a") < F.col("stock_b")) & (differing_bits <= banding.max_differing_bits)
     meetings = join_salted(left, right, bucket, max_rows=_MAX_BUCKET_ROWS)
-    return meetings.where(close).select("stock_a", "stock_b").distinct()
+    return meetings.where(close).select(*_PAIR).distinct()
 
 
-def _with_cosines(pairs: DataFrame, axis: np.ndarray) -> DataFrame:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (dense_matrix(batch[f"dates_{s}"], batch[f"returns_{s}"], axis) for s in "ab")
-            cosines = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
-            names = batch.select(["stock_a", "stock_b"])
-            yield names.append_column("similarity", pa.array(cosines))
+def _with_cosines(pairs: DataFrame, vectors: ReturnVectors, n_stocks: int) -> DataFrame:
+    """Measure the pairs tile by tile, where a tile holds the pairs between two blocks of stocks.
 
-    return pairs.mapInArrow(measure, "stock_a string, stock_b string, similarity double")
+    A vector travels once to each tile that needs it, not once for each pair. A crowd of
+    look-alikes, such as funds that track one index, then costs a few matrix products.
+    """
+    axis, n_blocks = vectors.axis, n_stocks // _STOCKS_PER_BLOCK + 1
+    block_a, block_b = (F.pmod(F.xxhash64(stock), n_blocks) for stock in _PAIR)
+    tiled = materialize(pairs.withColumn("tile", block_a * n_blocks + block_b))
+    needed = tiled.select(F.col("tile").alias("tile"), F.explode(F.array(*_PAIR)).alias("stock"))
+    sent = needed.distinct().join(vectors.stocks, "stock")
+
+    def measure(wanted: pa.Table, members: pa.Table) -> pa.Table:
+        dates, returns = (members[name].combine_chunks() for name in ("dates", "returns"))
+        matrix = dense_matrix(dates, returns, axis)
+        unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        a, b = (pc.index_in(wanted[stock], members["stock"]).to_numpy() for stock in _PAIR)
+        return wanted.select(_PAIR).append_column("similarity", pa.array((unit @ unit.T)[a, b]))
+
+    tiles = tiled.groupBy("tile").cogroup(sent.groupBy("tile"))
+    return tiles.applyInArrow(measure, "stock_a string, stock_b string, similarity double")

@@ -8,10 +8,9 @@ from tickerloom.functions.numbers import ratio_to_positive, total_of
 from tickerloom.operators.asof import asof_join
 from tickerloom.operators.cleaning import normalize_missing
 from tickerloom.operators.dedupe import keep_last
-from tickerloom.operators.ordering import Running, scan_groups
-from tickerloom.operators.reshape import union_tagged
+from tickerloom.operators.ordering import OrderedGroups, Running, split_by_group_size
+from tickerloom.operators.reshape import union_all, union_tagged
 from tickerloom.schemas import FETCH_ORDER, METRICS, STOCK_DAY
-from tickerloom.sources.scratch import materialize
 
 # Fiscal periods need not end on the same day each time, so distances are ranges of days.
 THREE_QUARTERS_DAYS = (250, 300)
@@ -126,35 +125,10 @@ def statement_versions(facts: DataFrame) -> DataFrame:
     """The point-in-time history of every statement cell: each value and when it was current.
 
     Fetches count in the order they were made, not the order they landed. A cell may have been
-    fetched any number of times, so both steps use :func:`scan_groups`.
+    fetched any number of times.
     """
-    fetches = materialize(facts.dropna(subset="value").distinct())
-    fetch = F.struct(*FETCH_ORDER, "value")
-    compared = scan_groups(
-        fetches,
-        _CELL,
-        FETCH_ORDER,
-        before={"previous": Running.max(fetch)},
-        after={"n_later": Running.count()},
-    )
-    changes = compared.where(~F.col("previous.value").eqNullSafe(F.col("value"))).select(
-        *_CELL, *FETCH_ORDER, "value", (F.zeroifnull("n_later") + 1).alias("n_left")
-    )
-    numbered = scan_groups(
-        materialize(changes),
-        _CELL,
-        FETCH_ORDER,
-        before={"n_earlier": Running.count()},
-        after={"next": Running.min(F.struct(*FETCH_ORDER, "n_left"))},
-    )
-    return numbered.select(
-        *_CELL,
-        (F.zeroifnull("n_earlier") + 1).cast("int").alias("version"),
-        "value",
-        F.col("fetched_at").alias("valid_from"),
-        F.col("next.fetched_at").alias("valid_to"),
-        (F.col("n_left") - F.zeroifnull("next.n_left")).alias("n_fetches"),
-    )
+    parts = split_by_group_size(facts.dropna(subset="value"), _CELL, FETCH_ORDER)
+    return union_all(_versions(part, cells) for part, cells in parts)
 
 
 def align_statements(facts: DataFrame) -> DataFrame:
@@ -184,6 +158,26 @@ def metric_coverage(aligned: DataFrame) -> DataFrame:
     )
 
 
+def _versions(facts: DataFrame, cells: OrderedGroups) -> DataFrame:
+    compared = cells.scan(facts, before={"previous": Running.max(F.struct(*FETCH_ORDER, "value"))})
+    is_copy = F.col("previous.seq").eqNullSafe(F.col("seq"))
+    is_change = ~F.col("previous.value").eqNullSafe(F.col("value"))
+    fetches = compared.where(~is_copy).withColumn("change", is_change.cast("int")).drop("previous")
+    counted = cells.scan(fetches, before={"n_changes": Running.sum("change")})
+
+    # A fetch that changes the value is listed twice: it opens one version and ends another.
+    earlier = F.zeroifnull("n_changes").cast("int")
+    versions = F.sequence(earlier + F.col("change"), F.greatest(earlier, F.lit(1)))
+    listed = counted.select(*facts.columns, F.posexplode(versions).alias("ends", "version"))
+    own = F.col("ends") == 0
+    return listed.groupBy(*_CELL, "version").agg(
+        F.min(F.when(own, F.col("value"))).alias("value"),
+        F.min(F.when(own, F.col("fetched_at"))).alias("valid_from"),
+        F.min(F.when(~own, F.col("fetched_at"))).alias("valid_to"),
+        F.count_if(own).alias("n_fetches"),
+    )
+
+
 def _figures(statements: DataFrame, date_name: str, value_name: str) -> DataFrame:
     """One row per reported figure of each statement."""
     long = statements.unpivot(list(STOCK_DAY), list(METRICS), "metric", value_name)

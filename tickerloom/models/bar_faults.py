@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import by_stock_and_date
+from tickerloom.functions.dates import local_date
 from tickerloom.functions.numbers import is_finite, is_finite_positive, total_of
-from tickerloom.operators.dedupe import keep_last
-from tickerloom.operators.ingest import to_exchange_time
 from tickerloom.operators.skew import join_skewed
 from tickerloom.schemas import OHLC, OHLCV, STOCK_DAY
 from tickerloom.sources.scratch import materialize
@@ -38,22 +37,38 @@ _MIN_SHARE_OF_MARKET = 0.25
 def bad_bar_scores(bars: DataFrame, threshold: float = 15.0) -> DataFrame:
     """One row per delivered bar: its ``score``, the ``signal`` behind it, and ``is_suspect``."""
     # A bar without a usable zone is still scored, on its UTC day.
-    dated = to_exchange_time(bars).withColumn("date", F.coalesce("date", F.col("ts").cast("date")))
-    deliveries = dated.select("seq", *STOCK_DAY, *OHLCV)
+    date = F.coalesce(local_date("ts", "exchange_tz"), F.col("ts").cast("date"))
+    deliveries = bars.select("seq", "stock", date.alias("date"), *OHLCV)
+    defect = F.when(~_is_usable(), UNUSABLE).when(~_is_consistent(), CONTRADICTORY)
+    impossible = deliveries.where(defect.isNotNull()).select(
+        "seq", *STOCK_DAY, F.lit(MAX_SCORE).alias("score"), defect.alias("signal")
+    )
+    scored = _score(_with_expectations(deliveries.where(defect.isNull())))
+    everything = scored.unionByName(impossible.distinct())
+    return everything.withColumn("is_suspect", F.col("score") > threshold)
+
+
+def _with_expectations(deliveries: DataFrame) -> DataFrame:
+    """Each delivery once, with its day's usual levels and its stock's spread of each signal.
+
+    A day's last delivery gets them on the way. Only the earlier ones have to look them up.
+    """
     days = materialize(_days_in_context(deliveries))
+    last = days.join(materialize(_learn(days)), "stock")
+    refetched = last.where("refetched").drop(*OHLCV).withColumnRenamed("seq", "last_seq")
+    joined = join_skewed(deliveries, materialize(refetched), STOCK_DAY)
+    earlier = joined.where(F.col("seq") < F.col("last_seq")).drop("last_seq")
+    return last.unionByName(earlier.distinct())
 
-    expected = days.select(*STOCK_DAY, "usual_price", "usual_volume").join(_learn(days), "stock")
-    described = join_skewed(deliveries, expected, STOCK_DAY, "left").withColumns(
+
+def _score(expected: DataFrame) -> DataFrame:
+    deviations = expected.withColumns(
         {name: F.try_divide(F.abs(value), F.col(name)) for name, value in _signals().items()}
     )
     worst = F.greatest(*SIGNALS, F.lit(0.0))
     strongest = F.coalesce(*[F.when(F.col(name) == worst, name) for name in SIGNALS])
-    impossible = F.when(~_is_usable(), UNUSABLE).when(~_is_consistent(), CONTRADICTORY)
-    score = F.least(F.when(impossible.isNull(), worst), F.lit(MAX_SCORE))
-    scored = described.select(
-        "seq", *STOCK_DAY, score.alias("score"), F.coalesce(impossible, strongest).alias("signal")
-    )
-    return scored.distinct().withColumn("is_suspect", F.col("score") > threshold)
+    score = F.least(worst, F.lit(MAX_SCORE))
+    return deviations.select("seq", *STOCK_DAY, score.alias("score"), strongest.alias("signal"))
 
 
 def _is_usable() -> Column:
@@ -78,8 +93,12 @@ def _signals() -> dict[str, Column]:
 
 
 def _days_in_context(deliveries: DataFrame) -> DataFrame:
-    """One sound bar per stock and day, so that refetching adds no weight, with its usual levels."""
-    days = keep_last(deliveries.where(_is_usable() & _is_consistent()), order=["seq"]).drop("seq")
+    """Each day's last bar, so that refetching adds no weight, with the usual levels around it."""
+    days = deliveries.groupBy(*STOCK_DAY).agg(
+        F.max("seq").alias("seq"),
+        (F.min("seq") < F.max("seq")).alias("refetched"),
+        *[F.max_by(name, "seq").alias(name) for name in OHLCV],
+    )
     levels = {"usual_price": F.log("close"), "usual_volume": F.log("volume")}
     return days.withColumns(levels).withColumns({name: _level_around(name) for name in levels})
 

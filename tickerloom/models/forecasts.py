@@ -8,9 +8,8 @@ logarithmic scale, so that companies of any size and currency can share a model.
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ MIN_RETURNS_PER_MONTH = 15
 TYPICAL_PE = 20.0
 
 # A light ridge penalty keeps the fit stable when features are collinear or cases are few.
-_RIDGE = 1e-3
+_RIDGE, _LOSS_RIDGE = 1e-3, 3e-2
 # The exponential of anything within this is finite and positive.
 _MAX_LOG = 700.0
 
@@ -173,11 +172,12 @@ def predict_quarterly_loss(quarterly: DataFrame, cutoff: dt.date) -> DataFrame:
     train, test = _split(cases.where("is_case"), F.col("is_loss").cast("double"), cutoff)
     loss_share = train.agg(F.avg("label")).first()[0]
     if loss_share in (None, 0, 1):
-        probability = F.lit(0.5 if loss_share is None else loss_share)
+        scored = test.withColumn("prediction", F.lit(0.5 if loss_share is None else loss_share))
     else:
-        test = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(train).transform(test)
-        probability = vector_to_array("probability")[1]
-    return test.select(*STOCK_DAY, "is_loss", probability.alias("loss_probability"))
+        # A logistic regression by reweighted least squares, which needs few passes over the cases.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=_LOSS_RIDGE, tol=1e-2)
+        scored = logistic.fit(train).transform(test)
+    return scored.select(*STOCK_DAY, "is_loss", F.col("prediction").alias("loss_probability"))
 
 
 def _feature_array(features: Mapping[str, Column], limit: float) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import ColumnOrName
-from tickerloom.operators.skew import MAX_LISTED_GROUPS, hot_groups
+from tickerloom.operators.reshape import union_all
+from tickerloom.operators.skew import MAX_LISTED_GROUPS, hot_groups, spread_by
 from tickerloom.sources.scratch import materialize
 
 _SLICE, _ROW = "_slice", "_row"
@@ -43,6 +44,28 @@ class Running:
         return cls(value, F.max, F.greatest)
 
 
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Groups of rows with an order inside each, which either all fit a task or may not."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    oversized: bool = False
+
+    def scan(
+        self,
+        rows: DataFrame,
+        before: Mapping[str, Running] | None = None,
+        after: Mapping[str, Running] | None = None,
+    ) -> DataFrame:
+        """Do what :func:`scan_groups` describes, with a plain window or else slice by slice."""
+        scans = [_Scan(name, running, True) for name, running in (before or {}).items()]
+        scans += [_Scan(name, running, False) for name, running in (after or {}).items()]
+        if self.oversized:
+            return _scan_slices(rows, self.keys, self.order, scans)
+        return rows.withColumns({scan.name: scan.within(self.keys, self.order) for scan in scans})
+
+
 def assign_ids(
     rows: DataFrame, order: Sequence[ColumnOrName], start: int = 0, name: str = "id"
 ) -> DataFrame:
@@ -64,21 +87,29 @@ def scan_groups(
 ) -> DataFrame:
     """Add aggregates over the rows before, and over the rows after, each row of its group.
 
-    Both exclude the row itself and are null where there are no such rows. ``order`` must be
-    unique within a group. Groups that fit a task take a plain window; the others are sliced.
+    Both exclude the row itself and are null where there are no such rows. Rows may tie in
+    ``order`` only if they are identical and just one direction is asked for.
     """
-    scans = [_Scan(name, running, True) for name, running in (before or {}).items()]
-    scans += [_Scan(name, running, False) for name, running in (after or {}).items()]
-    whole_groups = {scan.name: scan.within(keys, order) for scan in scans}
+    parts = split_by_group_size(rows, keys, order)
+    return union_all(groups.scan(part, before, after) for part, groups in parts)
+
 
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> list[tuple[DataFrame, OrderedGroups]]:
+    """The rows of ordinary groups and those of oversized ones, each with the way to scan them.
+
+    A job that scans the same groups twice handles each part to its end before it appends them.
+    The ordinary groups are then shuffled and sorted only once.
+    """
+    whole, sliced = OrderedGroups(keys, order), OrderedGroups(keys, order, oversized=True)
     hot = hot_groups(rows, keys)
     if not hot:
-        return rows.withColumns(whole_groups)
+        return [(rows, whole)]
     if len(hot) == MAX_LISTED_GROUPS:
-        return _scan_slices(rows, keys, order, scans)
+        return [(rows, sliced)]
     is_hot = F.xxhash64(*keys).isin(list(hot))
-    sliced = _scan_slices(rows.where(is_hot), keys, order, scans)
-    return rows.where(~is_hot).withColumns(whole_groups).unionByName(sliced)
+    return [(rows.where(~is_hot), whole), (rows.where(is_hot), sliced)]
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -112,16 +143,11 @@ class _Scan:
 def _scan_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Sequence[_Scan]
 ) -> DataFrame:
+    """A *piece* is the part of a group in one slice. Keys go in a struct so that nulls match."""
     sliced = _sorted_slices(rows, [*keys, *order]).withColumn("_group", F.struct(*keys))
     piece = ["_group", _SLICE]
-
-    # Only a slice's first and last group can reach into another slice.
-    edges = sliced.groupBy(_SLICE).agg(F.array(F.min("_group"), F.max("_group")).alias("ends"))
-    edge_pieces = edges.select(_SLICE, F.explode("ends").alias("_group"))
-    totals = (
-        sliced.join(F.broadcast(edge_pieces), piece, "left_semi")
-        .groupBy(*piece)
-        .agg(*[scan.running.aggregate(scan.running.value).alias(scan.name) for scan in scans])
+    totals = sliced.groupBy(*piece).agg(
+        *[scan.running.aggregate(scan.running.value).alias(scan.name) for scan in scans]
     )
     from_other_slices = totals.withColumns(
         {
@@ -133,8 +159,7 @@ def _scan_slices(
         scan.running.merge(F.col(scan.name), scan.within(piece, [_ROW])).alias(scan.name)
         for scan in scans
     ]
-    joined = sliced.join(F.broadcast(from_other_slices), piece, "left")
-    return joined.select(*rows.columns, *results)
+    return spread_by(sliced, piece).join(from_other_slices, piece).select(*rows.columns, *results)
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -59,9 +59,16 @@ def join_salted(
 
 def repartition_skewed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows together in one task, but a hot key's in as many as it needs."""
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = _salted(rows, keys, hot_groups(rows, keys))
-    return salted.repartition(n_tasks, *keys, _SALT).drop(_SALT)
+    return spread_by(_salted(rows, keys, hot_groups(rows, keys)), [*keys, _SALT]).drop(_SALT)
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by the keys into a fixed number of tasks.
+
+    Adaptive execution merges partitions by their compressed size, so it would put the nearly
+    identical rows of a hot group back into one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import is_finite_positive, mid_price
-from tickerloom.operators.dedupe import keep_last
+from tickerloom.schemas import STOCK_DAY
+from tickerloom.sources.scratch import materialize
 
 YEAR_MONTH = ("year", "month")
 STOCK_MONTH = ("stock", *YEAR_MONTH)
@@ -24,19 +25,28 @@ def last_trading_day(prices: DataFrame, per_stock: bool = False) -> DataFrame:
     return add_year_month(prices).groupBy(*keys).agg(F.max("date").alias("date"))
 
 
-def month_end_prices(prices: DataFrame, per_stock: bool = False) -> DataFrame:
-    """The bars on the market's last trading day of each month, or on each stock's own.
+def month_end_prices(prices: DataFrame) -> DataFrame:
+    """The bars on the market's last trading day of each month.
 
     The market has twelve such days a year, so they are collected into a plain filter. Unlike a
     join, that always reaches the scan, ahead of the deduplication of ``prices``, and only about
     one bar in twenty is ever shuffled.
     """
-    if per_stock:
-        return keep_last(add_year_month(prices), STOCK_MONTH, ["date"]).select(*prices.columns)
     last_days = [month.date for month in last_trading_day(prices).collect()]
     return prices.where(F.col("date").isin(last_days))
 
 
+def own_month_end_prices(prices: DataFrame, statements: DataFrame) -> DataFrame:
+    """Each stock's own last bar of the months in which it has a statement.
+
+    The wanted days are stored to give Spark their true size. If they are few enough to broadcast,
+    it picks them out ahead of the deduplication of ``prices``.
+    """
+    last_days = last_trading_day(prices, per_stock=True)
+    wanted = last_days.join(add_year_month(statements), list(STOCK_MONTH), "left_semi")
+    return prices.join(materialize(wanted.select(*STOCK_DAY)), list(STOCK_DAY), "left_semi")
+
+
 def join_prices_income(prices: DataFrame, statements: DataFrame) -> DataFrame:
     """Pair each statement, under ``statement_date``, with its stock's bars of the same month."""
     figures = add_year_month(statements).drop("id", "formatted_date")
@@ -58,8 +68,8 @@ def price_statements(prices: DataFrame, yearly: DataFrame, per_stock: bool = Fal
 
     The bar may follow the statement by a few days, and no other month ever stands in for it.
     """
-    paired = join_prices_income(month_end_prices(prices, per_stock), yearly)
-    return add_pe_ratio(add_mid_price(paired))
+    closing = own_month_end_prices(prices, yearly) if per_stock else month_end_prices(prices)
+    return add_pe_ratio(add_mid_price(join_prices_income(closing, yearly)))
 
 
 def pe_ratios(prices: DataFrame, yearly: DataFrame, per_stock: bool = False) -> DataFrame:

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.analytics.series import resample_bars
-from tickerloom.functions.numbers import is_finite, is_finite_positive
+from tickerloom.analytics.series import combine_bars
+from tickerloom.functions.numbers import is_finite
 from tickerloom.operators import valuation
 from tickerloom.operators.dedupe import keep_first, keep_last
 from tickerloom.operators.ingest import filter_date_range, only_listed, sift_bars
-from tickerloom.schemas import FETCH_ORDER, OHLC, OHLCV, PE_RATIOS, PRICE_BARS, STOCK_DAY
+from tickerloom.schemas import FETCH_ORDER, OHLCV, PE_RATIOS, PRICE_BARS, STOCK_DAY
 from tickerloom.session import map_concurrently
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import BY_MONTH, Periods, TableStore
 from tickerloom.streaming.job import StreamJob
-from tickerloom.streaming.tables import MergedTable, RevisedTable
+from tickerloom.streaming.tables import MergedTable
+
+_STOCK_WEEK = ("stock", "week_start")
+_WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
 class CleanPrices(StreamJob):
@@ -88,31 +92,30 @@ class PeRatios(StreamJob):
 
 
 class WeeklyBars(StreamJob):
-    """Weekly bars from the newest fetch of each day. A batch recomputes the weeks it touches."""
+    """Weekly bars from the newest fetch of each day.
+
+    A stored week keeps its seven days apart, each with the fetch that it came from. So a
+    correction replaces its day without a trace, and a batch never has to read what is stored.
+    """
 
     inputs = (PRICE_BARS,)
-    _KEY = ("stock", "week_start")
 
     def __init__(self, store: TableStore):
         super().__init__(store)
-        self.days = MergedTable(store.table("daily_bars", Periods("week_start")), keep_last)
-        self.weeks = RevisedTable(store.table("weekly_bars", Periods("week_start")), self._KEY)
+        self.weeks = MergedTable(store.table("weekly_bars", Periods("week_start")), _newest_days)
 
     def prepare(self, bars: DataFrame) -> DataFrame:
+        bar = F.struct(*FETCH_ORDER, "date", *OHLCV)
+        days = [F.when(F.weekday("date") == at, bar).alias(day) for at, day in enumerate(_WEEKDAYS)]
         week_start = F.trunc("date", "week").alias("week_start")
-        return filter_date_range(bars).select(*STOCK_DAY, week_start, *OHLCV, *FETCH_ORDER)
+        return filter_date_range(bars).select("stock", week_start, *days)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.add(batch, batch_id)
-        landed = self.days.last_added()
-        days = self.days.read_matching(landed.select(*self._KEY).distinct())
-        weeks = resample_bars(days, ["week"]).withColumnRenamed("period_start", "week_start")
-        # Only an unusable bar can take away a week's last good day.
-        at_risk = landed.where(~is_finite_positive(*OHLC).eqNullSafe(True))
-        self.weeks.revise(at_risk, weeks.drop("period"), batch_id)
+        self.weeks.add(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.weeks.read()
+        days = self.weeks.read().select(*_STOCK_WEEK, F.inline(F.array(*_WEEKDAYS)))
+        return combine_bars(days, _STOCK_WEEK)
 
 
 class PriceCorrections(StreamJob):
@@ -136,7 +139,11 @@ class PriceCorrections(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.closes.add(batch, batch_id)
         touched = self.closes.last_added().select(*STOCK_DAY).distinct()
-        self.corrections.add(conflicting_closes(self.closes.read_matching(touched)), batch_id)
+        # Comparing each day's extremes first leaves the few days that need counting.
+        days = self.closes.read_periods_of(touched).groupBy(*STOCK_DAY)
+        disputed = days.agg((F.min("close") < F.max("close")).alias("differ")).where("differ")
+        wanted = materialize(disputed.drop("differ").join(touched, list(STOCK_DAY), "left_semi"))
+        self.corrections.add(conflicting_closes(self.closes.read_matching(wanted)), batch_id)
 
     def result(self) -> DataFrame:
         return self.corrections.read()
@@ -160,3 +167,7 @@ def conflicting_closes(deliveries: DataFrame) -> DataFrame:
 
 def _first_arrivals(bars: DataFrame) -> DataFrame:
     return keep_first(bars, order=["seq"])
+
+
+def _newest_days(weeks: DataFrame) -> DataFrame:
+    return weeks.groupBy(*_STOCK_WEEK).agg(*[F.max(day).alias(day) for day in _WEEKDAYS])

@@ -54,8 +54,11 @@ class MergedTable:
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys``. Only their periods are scanned."""
-        stored = self.table.read(self.table.periods.of(keys))
-        return self.merge(join_skewed(stored, keys, keys.columns, "left_semi"))
+        return self.merge(join_skewed(self.read_periods_of(keys), keys, keys.columns, "left_semi"))
+
+    def read_periods_of(self, keys: DataFrame) -> DataFrame:
+        """All that was added to the periods of ``keys``, with the batches not yet merged."""
+        return self.table.read(self.table.periods.of(keys))
 
     def _fold(self, state: TableVersion) -> dict[str, str | None]:
         if self.table.periods is None:
