@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, frame, moment, plan_of, rows_of, run
 from tickerloom import schemas
 from tickerloom.functions import quote_text
 from tickerloom.operators import quotes
-from tickerloom.plans.staging import load_tables, quarantined_name
+from tickerloom.plans.staging import load_tables
 from tickerloom.queries import daily_run, data_quality, steps, upkeep
 from tickerloom.queries.sandbox import RUN_TS
 from tickerloom.sources.inputs import MarketData
@@ -138,7 +138,7 @@ def test_one_bad_figure_costs_one_row_and_leaves_its_id_unused(spark, store, tmp
         ],
     )
     assert_same_rows(
-        store.read(quarantined_name(schemas.QUOTES)).select("id", "pe_ratio", "reason"),
+        store.read(schemas.quarantined_name(schemas.QUOTES)).select("id", "pe_ratio", "reason"),
         [(2, "n/a", "dividend: too_long, pe_ratio: not_a_number")],
     )
 

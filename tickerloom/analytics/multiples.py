@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.fundamentals import A_YEAR_EARLIER, trailing_sums
 from tickerloom.functions.dates import month_start
 from tickerloom.functions.numbers import is_finite_positive, mid_price, ratio_to_positive
+from tickerloom.functions.quote_text import parse_amount
 from tickerloom.operators import valuation
 from tickerloom.operators.asof import asof_join
 from tickerloom.operators.dedupe import keep_last
@@ -60,16 +61,8 @@ def daily_trailing_pe(prices: DataFrame, quarterly: DataFrame) -> DataFrame:
 def scraped_vs_computed_pe(quotes: DataFrame, prices: DataFrame, quarterly: DataFrame) -> DataFrame:
     """Each scraped P/E beside one computed from the provider's closes and quarterly earnings."""
     scraped = F.when(F.col("pe_ratio") > 0, F.col("pe_ratio")).alias("scraped_pe")
-    # Snapshots cover far fewer days than prices do, and the scan skips the prices out of reach.
-    first, last = quotes.agg(F.date_sub(F.min("date"), MAX_CLOSE_AGE_DAYS), F.max("date")).first()
-    closes = prices.where(F.col("date").between(first, last) & (F.col("close") > 0))
-    priced = asof_join(
-        quotes.select(*STOCK_DAY, scraped),
-        closes.select(*STOCK_DAY, "close"),
-        "bar",
-        max_days=MAX_CLOSE_AGE_DAYS,
-    )
-    computed = ratio_to_positive("bar.close", "ttm_eps").alias("computed_pe")
+    priced = _with_recent_close(quotes.select(*STOCK_DAY, scraped), prices)
+    computed = ratio_to_positive("close", "ttm_eps").alias("computed_pe")
     return (
         _with_trailing_eps(priced, quarterly)
         .select(*STOCK_DAY, "scraped_pe", computed)
@@ -78,6 +71,54 @@ def scraped_vs_computed_pe(quotes: DataFrame, prices: DataFrame, quarterly: Data
     )
 
 
+def implied_share_counts(quotes: DataFrame, prices: DataFrame, factor: float = 1.25) -> DataFrame:
+    """Each scraped market cap over the provider's close, against the stock's median of that.
+
+    The number of shares hardly changes from day to day. So where it is off by more than
+    ``factor``, either the page was misread or the close is a bad tick.
+    """
+    caps = quotes.select(*STOCK_DAY, parse_amount("market_cap").alias("cap"))
+    shares = F.col("shares")
+    counted = _with_recent_close(caps, prices).select(
+        *STOCK_DAY, (F.col("cap") / F.col("close")).alias("shares")
+    )
+    return (
+        counted.where(is_finite_positive(shares))
+        .withColumn("usual_shares", F.median(shares).over(Window.partitionBy("stock")))
+        .withColumn("is_outlier", ~(shares / F.col("usual_shares")).between(1 / factor, factor))
+    )
+
+
+def pe_report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The statements whose P/E row differs between two results of ``price_statements``.
+
+    ``change`` is ``added``, ``dropped``, or what moved: ``price``, ``earnings`` or ``both``.
+    """
+
+    def side(priced: DataFrame, name: str) -> DataFrame:
+        figures = F.struct("average_value", "diluted_eps", "pe_ratio")
+        return priced.select("stock", "statement_date", figures.alias(name))
+
+    def moved(figure: str) -> Column:
+        return ~F.col("old")[figure].eqNullSafe(F.col("new")[figure])
+
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "dropped")
+        .when(moved("average_value") & moved("diluted_eps"), "both")
+        .when(moved("average_value"), "price")
+        .when(moved("diluted_eps"), "earnings")
+    )
+    both = side(old, "old").join(side(new, "new"), ["stock", "statement_date"], "full")
+    return both.select(
+        "stock",
+        "statement_date",
+        change.alias("change"),
+        F.col("old.pe_ratio").alias("old_pe_ratio"),
+        F.col("new.pe_ratio").alias("new_pe_ratio"),
+    ).dropna(subset="change")
+
+
 def current_vs_historical_pe(quotes: DataFrame, prices: DataFrame, yearly: DataFrame) -> DataFrame:
     """Each stock's latest scraped P/E against the range of its own yearly ones."""
     current = quotes.groupBy("stock").agg(F.max_by("pe_ratio", "date").alias("current_pe"))
@@ -225,3 +266,13 @@ def _with_trailing_eps(rows: DataFrame, quarterly: DataFrame) -> DataFrame:
     matched = asof_join(rows, earnings, "quarter", max_days=MAX_QUARTER_AGE_DAYS)
     quarter_date = F.col("quarter.date").alias("quarter_date")
     return matched.select(*rows.columns, quarter_date, "quarter.ttm_eps")
+
+
+def _with_recent_close(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the stock's latest positive ``close``, or null if it has no recent one."""
+    # Snapshots cover far fewer days than prices do, and the scan skips the prices out of reach.
+    reach = snapshots.agg(F.date_sub(F.min("date"), MAX_CLOSE_AGE_DAYS), F.max("date")).first()
+    closes = prices.where(F.col("date").between(*reach) & (F.col("close") > 0))
+    closes = closes.select(*STOCK_DAY, "close")
+    matched = asof_join(snapshots, closes, "bar", max_days=MAX_CLOSE_AGE_DAYS)
+    return matched.select(*snapshots.columns, "bar.close")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import day_number, month_start
 from tickerloom.functions.numbers import is_finite, is_finite_positive, total_of
-from tickerloom.operators.ingest import latest_bars
 from tickerloom.schemas import OHLC, STOCK_DAY
 from tickerloom.session import ship_with_tasks
 
@@ -22,6 +21,7 @@ ship_with_tasks(__name__)
 PERIODS = ("week", "month", "quarter", "year")
 TRADING_DAYS_PER_YEAR = 252
 DAYS_IN_52_WEEKS = 364
+_BLOCK_DAYS = 28
 
 # A one-day move beyond this is taken for a bad tick rather than a return.
 MAX_PLAUSIBLE_RETURN = 0.5
@@ -54,7 +54,7 @@ def plausible_returns(prices: DataFrame) -> DataFrame:
 
 
 def resample_bars(prices: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:
-    """One bar per stock and calendar period, from the days whose four prices are all usable.
+    """One bar per stock and calendar period.
 
     Gathering each stock's days first lets one shuffle serve all periods.
     """
@@ -62,12 +62,16 @@ def resample_bars(prices: DataFrame, periods: Sequence[str] = PERIODS) -> DataFr
         F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("period_start"))
         for period in periods
     ]
+    days = prices.repartition("stock").select("*", F.inline(F.array(*starts)))
+    return combine_bars(days, ["stock", "period", "period_start"])
+
+
+def combine_bars(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One bar per key, made from its days whose four prices are all usable."""
     traded = F.when(is_finite("volume") & (F.col("volume") >= 0), F.col("volume")).otherwise(0.0)
     return (
-        prices.where(is_finite_positive(*OHLC))
-        .repartition("stock")
-        .select("*", F.inline(F.array(*starts)))
-        .groupBy("stock", "period", "period_start")
+        days.where(is_finite_positive(*OHLC))
+        .groupBy(*keys)
         .agg(
             F.min_by("open", "date").alias("open"),
             F.max("high").alias("high"),
@@ -112,37 +116,48 @@ def rolling_price_stats(prices: DataFrame) -> DataFrame:
 def year_highs_and_lows(prices: DataFrame) -> DataFrame:
     """The days on which a stock closed beyond every close of the 52 weeks before.
 
-    Time is cut into blocks of 52 weeks. A look-back is then the end of one block plus the start
-    of the next, and two running extremes answer it without rescanning a year for every row.
+    A sliding window would rescan a year for every row. Instead time is cut into blocks of four
+    weeks. A look-back is twelve whole blocks plus parts of two more, and only the few days that
+    beat the whole blocks are compared with the single days of those two.
     """
-    day, span = day_number(), DAYS_IN_52_WEEKS
-    own_block = F.floor(day / span)
-    listed = F.min("date").over(Window.partitionBy("stock"))
-    placed = (
+    n_blocks = DAYS_IN_52_WEEKS // _BLOCK_DAYS
+    close, sign = F.col("close"), F.col("sign")
+    blocks = (
         good_closes(prices)
-        .withColumns({"age": F.datediff("date", listed), "offset": F.pmod(day, span)})
-        .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-        .withColumn("own", F.col("block") == own_block)
+        .repartition("stock")
+        .groupBy("stock", F.floor(day_number() / _BLOCK_DAYS).alias("block"))
+        .agg(F.collect_list(F.struct("date", "close")).alias("days"), F.min("date").alias("first"))
     )
-    block, own = Window.partitionBy("stock", "block"), F.col("own")
-    block_start = block.orderBy("offset", "own").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_end = block.orderBy(F.desc("offset"), "own").rowsBetween(Window.unboundedPreceding, -1)
-
-    def extreme(sign: int) -> Column:
-        mark = F.struct((sign * F.col("close")).alias("level"), "date")
-        return F.greatest(
-            F.max(F.when(own, mark)).over(block_start), F.max(F.when(~own, mark)).over(earlier_end)
+
+    def extreme(days: Column) -> Column:
+        """A low is a high of the negated closes. Of equal levels, the latest is the greatest."""
+        return F.array_max(
+            F.transform(days, lambda day: F.struct((sign * day.close).alias("level"), day.date))
         )
 
-    judged = placed.withColumns({"top": extreme(1), "bottom": extreme(-1)})
-    is_high, is_low = F.col("close") > F.col("top.level"), -F.col("close") > F.col("bottom.level")
-    beaten = F.when(is_high, F.col("top")).otherwise(F.col("bottom"))
-    return judged.where(own & (F.col("age") >= span) & (is_high | is_low)).select(
+    in_order = Window.partitionBy("stock", "sign").orderBy("block")
+    spans = blocks.withColumn("sign", F.explode(F.lit([1, -1]))).withColumns(
+        {
+            "listed": F.min("first").over(in_order),
+            "whole": F.max(extreme(F.col("days"))).over(in_order.rangeBetween(1 - n_blocks, -1)),
+            "oldest": F.first("days").over(in_order.rangeBetween(-n_blocks, -n_blocks)),
+        }
+    )
+    beats_whole_blocks = F.col("whole").isNull() | (sign * close > F.col("whole.level"))
+    candidates = spans.select("*", F.inline("days")).where(
+        beats_whole_blocks & (F.datediff("date", "listed") >= DAYS_IN_52_WEEKS)
+    )
+    partial_blocks = F.filter(
+        F.coalesce(F.concat("oldest", "days"), "days"),
+        lambda day: F.datediff("date", day.date).between(1, DAYS_IN_52_WEEKS),
+    )
+    judged = candidates.withColumn("beaten", F.greatest("whole", extreme(partial_blocks)))
+    return judged.where(sign * close > F.col("beaten.level")).select(
         *STOCK_DAY,
-        F.when(is_high, "high").otherwise("low").alias("kind"),
-        "close",
-        F.abs(beaten["level"]).alias("previous_extreme"),
-        beaten["date"].alias("previous_date"),
+        F.when(sign > 0, "high").otherwise("low").alias("kind"),
+        close,
+        F.abs("beaten.level").alias("previous_extreme"),
+        F.col("beaten.date").alias("previous_date"),
     )
 
 
@@ -212,28 +227,23 @@ def _smooth(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["stock", "date"]].assign(**trend)
 
 
-def trailing_dividend_yield(bars: DataFrame) -> DataFrame:
-    """Each stock's payouts of the past year over its last good close of every month.
+def monthly_liquidity(prices: DataFrame) -> DataFrame:
+    """How easily each stock trades in each month, which tells how far its prices can be trusted.
 
-    Takes landed bars, because staging drops the dividends. Only the newest fetch of a day
-    counts, so no payout is added twice.
+    ``price_impact`` is the mean size of a day's return per million traded (Amihud, "Illiquidity
+    and Stock Returns", 2002). An idle day has a price but no trades.
     """
-    priced_day = F.when(is_finite_positive("close"), F.col("date"))
-    payout = F.when(is_finite_positive("dividends"), F.col("dividends"))
-    month = Window.partitionBy("stock", month_start())
-    past_year = Window.partitionBy("stock").orderBy(day_number()).rangeBetween(-DAYS_IN_52_WEEKS, 0)
+    usable = is_finite_positive("close") & is_finite("volume") & (F.col("volume") >= 0)
+    move = F.abs(F.col("close") / F.lag("close").over(by_stock_and_date()) - 1)
+    traded = F.col("close") * F.col("volume")
     return (
-        latest_bars(bars, "close", "dividends")
-        .withColumns({"payout": payout, "ends_month": F.max(priced_day).over(month) == priced_day})
-        .where(F.col("ends_month") | F.col("payout").isNotNull())
-        .select(
-            *STOCK_DAY,
-            "close",
-            "ends_month",
-            F.count("payout").over(past_year).alias("n_payouts"),
-            F.coalesce(F.sum("payout").over(past_year), F.lit(0.0)).alias("trailing_dividends"),
+        prices.where(usable)
+        .withColumn("move", move)
+        .groupBy("stock", month_start().alias("month_start"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(F.col("volume") == 0).alias("n_idle_days"),
+            F.sum(traded).alias("traded_value"),
+            F.avg(F.try_divide("move", traded / 1e6)).alias("price_impact"),
         )
-        .where("ends_month")
-        .drop("ends_month")
-        .withColumn("dividend_yield", F.try_divide("trailing_dividends", "close"))
     )

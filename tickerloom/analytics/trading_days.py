@@ -4,28 +4,20 @@ A market day is a date on which any stock has a bar. The calendar has 366 rows a
 however many stocks there are, so it is ordered in one task and broadcast.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import by_stock_and_date, good_closes
-from tickerloom.operators.valuation import STOCK_MONTH, YEAR_MONTH, add_year_month
+from tickerloom.operators.ingest import filter_date_range
+from tickerloom.operators.valuation import STOCK_MONTH, YEAR_MONTH, add_year_month, last_trading_day
 from tickerloom.schemas import STOCK_DAY
+from tickerloom.sources.scratch import materialize
 
 
 def market_days(prices: DataFrame) -> DataFrame:
-    """Each market ``date`` with its running ``day`` number and its two neighbours."""
-    in_order = Window.orderBy("date")
-    return (
-        prices.select("date")
-        .distinct()
-        .withColumns(
-            {
-                "day": F.row_number().over(in_order),
-                "day_before": F.lag("date").over(in_order),
-                "day_after": F.lead("date").over(in_order),
-            }
-        )
-    )
+    """Each market ``date`` with its running ``day`` number."""
+    dates = prices.select("date").distinct()
+    return dates.withColumn("day", F.row_number().over(Window.orderBy("date")))
 
 
 def month_end_calendar(prices: DataFrame) -> DataFrame:
@@ -53,14 +45,21 @@ def month_end_calendar(prices: DataFrame) -> DataFrame:
 
 def trading_gaps(prices: DataFrame) -> DataFrame:
     """Runs of market days that a listed stock missed: halts, local holidays and lost data."""
-    present = prices.select(*STOCK_DAY).join(F.broadcast(market_days(prices)), "date")
-    in_order = by_stock_and_date()
-    return present.select(
-        "stock",
-        F.lag("day_after").over(in_order).alias("gap_start"),
-        F.col("day_before").alias("gap_end"),
-        (F.col("day") - F.lag("day").over(in_order) - 1).cast("long").alias("n_days"),
-    ).where(F.col("n_days") > 0)
+    stocks = prices.groupBy("stock").agg(F.collect_set("date").alias("dates"))
+    absent = stocks.select("stock", _dates_between("dates"))
+    # Within a run, the market's count of days and the stock's count of missed ones rise together.
+    run = F.col("day") - F.row_number().over(by_stock_and_date())
+    return (
+        absent.join(F.broadcast(market_days(prices)), "date")
+        .withColumn("run", run)
+        .groupBy("stock", "run")
+        .agg(
+            F.min("date").alias("gap_start"),
+            F.max("date").alias("gap_end"),
+            F.count("*").alias("n_days"),
+        )
+        .drop("run")
+    )
 
 
 def forward_filled_closes(prices: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def forward_filled_closes(prices: DataFrame) -> DataFrame:
 
     Each close expands into the days that it covers, so no stock-by-calendar grid is built.
     """
-    calendar = F.broadcast(market_days(prices).select("date", "day"))
+    calendar = F.broadcast(market_days(prices))
     covers_until = F.coalesce(F.lead("day").over(by_stock_and_date()) - 1, "day")
     spans = good_closes(prices).join(calendar, "date").withColumn("until", covers_until)
     filled = spans.select(
@@ -78,3 +77,23 @@ def forward_filled_closes(prices: DataFrame) -> DataFrame:
         F.posexplode(F.sequence("day", "until")).alias("days_stale", "day"),
     )
     return filled.join(calendar, "day").select(*STOCK_DAY, "close", "source_date", "days_stale")
+
+
+def exchange_holidays(bars: DataFrame) -> DataFrame:
+    """The weekdays on which no stock of an exchange's zone has a landed bar.
+
+    They tell a harmless gap from lost data. On one that ``ends_month`` for the rest of the
+    market, all of the zone's statements of that month lose their historical P/E.
+    """
+    open_days = materialize(filter_date_range(bars).select("exchange_tz", "date").distinct())
+    zones = open_days.groupBy("exchange_tz").agg(F.collect_set("date").alias("dates"))
+    closed = zones.select("exchange_tz", _dates_between("dates")).where(F.weekday("date") < 5)
+    month_ends = last_trading_day(open_days).select("date", F.lit(True).alias("ends_month"))
+    marked = closed.join(F.broadcast(month_ends), "date", "left").fillna(False)
+    return marked.select("exchange_tz", "date", "ends_month")
+
+
+def _dates_between(dates: str) -> Column:
+    """A row for each ``date`` that an array lacks between its first and its last."""
+    span = F.sequence(F.array_min(dates), F.array_max(dates))
+    return F.explode(F.array_except(span, dates)).alias("date")

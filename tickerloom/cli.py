@@ -2,19 +2,24 @@
 
 import argparse
 import datetime as dt
+import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.plans import maintenance, staging
 from tickerloom.plans.refresh import STEPS, Refresh, RefreshSettings
 from tickerloom.queries.catalog import all_queries
 from tickerloom.session import build_session
+from tickerloom.sources.database import Database
 from tickerloom.sources.files import Location
 from tickerloom.sources.inputs import MarketData
 from tickerloom.sources.store import TableStore
 from tickerloom.streaming import figures, monitoring, prices
 from tickerloom.streaming.job import StreamJob, read_landing
 
+Action = Callable[[SparkSession, argparse.Namespace], None]
+
 STREAM_JOBS: dict[str, Callable[[TableStore, MarketData], StreamJob]] = {
     "clean-prices": lambda store, data: prices.CleanPrices(store, data.watchlist),
     "pe-ratios": lambda store, data: prices.PeRatios(store, data.yearly),
@@ -27,6 +32,13 @@ STREAM_JOBS: dict[str, Callable[[TableStore, MarketData], StreamJob]] = {
     "quote-recovery": lambda store, _: monitoring.QuoteRecovery(store),
 }
 
+# The options that several commands share.
+_OPTIONS = {
+    "--data": {"required": True, "help": "folder of input tables named <table>.parquet"},
+    "--store": {"required": True, "help": "folder of the tables that the jobs keep"},
+    "--watchlist": {"help": "CSV file of symbols, used instead of the watchlist table"},
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A failure raises, so a scheduler sees a non-zero exit code."""
@@ -34,11 +46,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name:30}{query.__doc__.splitlines()[0]}")
-    else:
-        options.action(spark or build_session(options.master), options)
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    options.action(spark or build_session(options.master), options)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Do the daily run and publish its five reports."""
     run_ts = options.run_time or dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
     settings = RefreshSettings(
         options.data, options.output, run_ts, options.watchlist, options.single_file
@@ -47,19 +62,60 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Finish the latest run after a stop or a failure."""
     _show_run(Refresh.latest(_store(spark, options)).run())
 
 
+def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the store's staged tables to the database that spark.tickerloom.jdbc.url names."""
+    staged = MarketData(spark, options.store).staged
+    staging.load_database(Database.from_session(spark), _store(spark, options), staged)
+
+
+def _merge_prices(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the landed bars into the table price_history."""
+    stored, bars = _histories(spark, options), _data(spark, options).bars
+    _show_actions(maintenance.upsert_prices(stored.prices(), stored.quarantined_prices(), bars))
+
+
+def _merge_statements(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the landed statement cells into the table statement_history."""
+    stored, facts = _histories(spark, options).statements(), _data(spark, options).facts
+    _show_actions(maintenance.upsert_statements(stored, facts))
+
+
+def _append_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the new days of the landed pages to the table quote_history."""
+    maintenance.append_quotes(_histories(spark, options).quotes(), _data(spark, options).pages)
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Reload one date range of the table price_history from the landed bars."""
+    stored, data = _histories(spark, options).prices(), _data(spark, options)
+    maintenance.backfill_prices(stored, data.bars, data.watchlist, options.start, options.end)
+
+
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take the stocks that have left the watchlist out of the named tables."""
+    watchlist = _data(spark, options).watchlist
+    report = maintenance.purge_unlisted(_store(spark, options), options.tables, watchlist)
+    report.show(truncate=False)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a stored table up to date while files land. Each job needs a store of its own."""
     data = MarketData(spark, options.data or options.landing, options.watchlist)
     job = STREAM_JOBS[options.job](_store(spark, options), data)
     streams = [
         read_landing(spark, options.landing, table, options.files_per_batch) for table in job.inputs
     ]
     job.start(*streams, every=options.every).awaitTermination()
+    if options.output:
+        job.result().write.parquet(options.output)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one ready-made query on a data folder or on the store of the daily run."""
     result = all_queries()[options.name](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
@@ -67,54 +123,82 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List a store's tables, and under each the folders that only older versions use."""
+    store = _store(spark, options)
+    for name in store.names():
+        table = store.table(name)
+        print(f"{name}: version {table.version().number}", *table.superseded_folders(), sep="\n  ")
+
+
 def _store(spark: SparkSession, options: argparse.Namespace) -> TableStore:
     return TableStore(Location(spark, options.store))
 
 
+def _data(spark: SparkSession, options: argparse.Namespace) -> MarketData:
+    return MarketData(spark, options.data, options.watchlist)
+
+
+def _histories(spark: SparkSession, options: argparse.Namespace) -> maintenance.Histories:
+    return maintenance.Histories(_store(spark, options), seed=MarketData(spark, options.store))
+
+
 def _show_run(run: Refresh) -> None:
     finished = run.finished_steps()
     print(f"Run of {run.settings.run_ts} has finished: {', '.join(finished)}")
+    print("Quarantined rows")
+    run.quarantined().show(truncate=False)
     if "clean" in finished:
+        print("Row counts")
         run.audit().show(truncate=False)
 
 
+def _show_actions(merged: DataFrame) -> None:
+    merged.groupBy("action").count().show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerloom", description="Stock data jobs on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    commands = parser.add_subparsers(dest="command", required=True)
-    data_help = "folder of input tables named <table>.parquet"
-    watchlist_help = "CSV file of symbols, used instead of the watchlist table"
+    parser.set_defaults(watchlist=None)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, action: Callable | None, purpose: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose)
+    def command(name: str, action: Action, *shared: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
+        for option in shared:
+            added.add_argument(option, **_OPTIONS[option])
         return added
 
-    refresh = command("refresh", _refresh, "do the daily run and publish its five reports")
-    refresh.add_argument("--data", required=True, help=data_help)
-    refresh.add_argument("--store", required=True, help="folder for the run's tables")
+    refresh = command("refresh", _refresh, "--data", "--store", "--watchlist")
     refresh.add_argument("--output", required=True, help="folder for the CSV reports")
-    refresh.add_argument("--watchlist", help=watchlist_help)
     refresh.add_argument("--run-time", type=dt.datetime.fromisoformat, help="default: now, in UTC")
     refresh.add_argument("--single-file", action="store_true", help="one file for each report")
     refresh.add_argument("--stop-after", choices=STEPS, default=STEPS[-1])
-
-    resume = command("resume", _resume, "finish the latest run after a stop or a failure")
-    resume.add_argument("--store", required=True, help="the store of that run")
-
-    stream = command("stream", _stream, "keep a stored table up to date while files land")
+    command("resume", _resume, "--store")
+    command("load-database", _load_database, "--store")
+
+    command("merge-prices", _merge_prices, "--data", "--store")
+    command("merge-statements", _merge_statements, "--data", "--store")
+    command("append-quotes", _append_quotes, "--data", "--store")
+    backfill = command("backfill", _backfill, "--data", "--store", "--watchlist")
+    backfill.add_argument("start", type=dt.date.fromisoformat, help="first day to reload")
+    backfill.add_argument("end", type=dt.date.fromisoformat, help="first day after the range")
+    purge = command("purge", _purge, "--data", "--store", "--watchlist")
+    purge.add_argument("tables", nargs="+", metavar="table")
+
+    stream = command("stream", _stream, "--store", "--watchlist")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="folder with a subfolder for each table")
-    stream.add_argument("--store", required=True, help="folder for this job alone")
-    stream.add_argument("--data", help=f"{data_help}; default: the landing folder")
-    stream.add_argument("--watchlist", help=watchlist_help)
-    stream.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
+    stream.add_argument("--data", help="folder of the tables that do not stream; default: landing")
     stream.add_argument("--files-per-batch", type=int)
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
+    ending.add_argument("--output", help="new Parquet folder for the table once caught up")
 
-    query = command("query", _query, "run one ready-made query")
+    query = command("query", _query, "--data")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--data", required=True, help=data_help)
     query.add_argument("--output", help="new Parquet folder; default: print the first rows")
-
-    command("list", None, "list the ready-made queries")
+    commands.add_parser("list", help="List the ready-made queries.")
+    command("tables", _tables, "--store")
     return parser

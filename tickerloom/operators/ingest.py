@@ -10,7 +10,7 @@ from tickerloom.functions.dates import is_known_zone, local_date, local_time, ti
 from tickerloom.functions.numbers import nan_to_null
 from tickerloom.operators.cleaning import normalize_missing
 from tickerloom.operators.conform import TOO_LONG, Sifted, fits_width
-from tickerloom.operators.dedupe import keep_last
+from tickerloom.operators.dedupe import keep_first, keep_last
 from tickerloom.operators.ordering import assign_ids
 from tickerloom.operators.skew import join_skewed
 from tickerloom.schemas import FETCH_ORDER, INCOME_TABLES, METRIC_LABELS, METRICS, OHLCV, STOCK_DAY
@@ -67,8 +67,9 @@ def filter_date_range(
     possibly, surely = ts >= midnight(start, -1), ts >= midnight(start, 1)
     if end is not None:
         possibly, surely = possibly & (ts < midnight(end, 1)), surely & (ts < midnight(end, -1))
-    dated = to_exchange_time(bars.where(possibly & is_known_zone("exchange_tz")))
-    return normalize_missing(dated.where(surely | in_date_range(start, end)).drop("local_ts"))
+    datable = bars.where(possibly & is_known_zone("exchange_tz"))
+    dated = datable.withColumn("date", local_date("ts", "exchange_tz"))
+    return normalize_missing(dated.where(surely | in_date_range(start, end)))
 
 
 def sift_bars(
@@ -88,6 +89,17 @@ def latest_bars(bars: DataFrame, *figures: str) -> DataFrame:
     return keep_last(filter_date_range(bars).select(*STOCK_DAY, *figures, *FETCH_ORDER))
 
 
+def first_listed_bars(
+    bars: DataFrame,
+    watchlist: DataFrame,
+    start: dt.date = HISTORY_START,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """The prices that staging and cleaning would leave of the landed bars, without their ids."""
+    landed = sift_bars(bars, start, end).accepted.select(*STOCK_DAY, *OHLCV, "seq")
+    return only_listed(keep_first(landed, order=["seq"]).drop("seq"), watchlist)
+
+
 def ingest_prices(
     bars: DataFrame,
     watchlist: DataFrame,

@@ -6,10 +6,12 @@ that is stopped leaves the old table whole, and running one twice changes no fig
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.analytics.fundamentals import all_statements
 from tickerloom.functions.numbers import all_of
 from tickerloom.operators import ingest
 from tickerloom.operators.conform import fits_width
@@ -17,11 +19,46 @@ from tickerloom.operators.dedupe import keep_first, keep_last
 from tickerloom.operators.quotes import DEFAULT_SITE, QuoteSite, scrape_quotes
 from tickerloom.operators.reshape import union_tagged
 from tickerloom.schemas import FETCH_ORDER, METRIC_LABELS, METRICS, OHLCV, QUOTE_FIELDS, STOCK_DAY
-from tickerloom.sources.store import Table, TableStore
+from tickerloom.sources.inputs import MarketData
+from tickerloom.sources.store import BY_MONTH, BY_YEAR, Periods, Table, TableStore
 
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
 
+@dataclass(frozen=True)
+class Histories:
+    """The long-lived tables of a store, which the jobs below change and no daily run replaces.
+
+    When one is first needed, it starts as a copy of the cleaned tables of ``seed``.
+    """
+
+    store: TableStore
+    seed: MarketData
+
+    def prices(self) -> Table:
+        columns = [*STOCK_DAY, *OHLCV]
+        return self._open("price_history", BY_MONTH, lambda: self.seed.prices.select(columns))
+
+    def quarantined_prices(self) -> Table:
+        return self.store.table("quarantined_price_history")
+
+    def statements(self) -> Table:
+        def both_kinds() -> DataFrame:
+            return all_statements(self.seed.yearly, self.seed.quarterly)
+
+        return self._open("statement_history", BY_YEAR, both_kinds)
+
+    def quotes(self) -> Table:
+        columns = [*STOCK_DAY, *QUOTE_FIELDS]
+        return self._open("quote_history", BY_MONTH, lambda: self.seed.quotes.select(columns))
+
+    def _open(self, name: str, periods: Periods, first_rows: Callable[[], DataFrame]) -> Table:
+        table = self.store.table(name, periods)
+        if not table.exists():
+            table.replace(first_rows())
+        return table
+
+
 def upsert_prices(prices: Table, quarantine: Table, bars: DataFrame) -> DataFrame:
     """Merge the newest fetch of each bar into ``prices`` and return the table with an ``action``.
 
@@ -63,8 +100,7 @@ def backfill_prices(
     if start >= end:
         raise ValueError(f"the range from {start} up to {end} is empty")
     months = {(start + dt.timedelta(days)).replace(day=1) for days in range((end - start).days)}
-    landed = ingest.sift_bars(bars, start, end).accepted.select(*STOCK_DAY, *OHLCV, "seq")
-    reloaded = ingest.only_listed(keep_first(landed, order=["seq"]).drop("seq"), watchlist)
+    reloaded = ingest.first_listed_bars(bars, watchlist, start, end)
     around = prices.read(months).where(~ingest.in_date_range(start, end))
     prices.replace_periods(around.unionByName(reloaded, allowMissingColumns=True), months)
 

@@ -1,14 +1,19 @@
 """The daily run: stage four feeds, clean them, compute P/E ratios and publish five reports."""
 
 import datetime as dt
+import logging
+import time
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.operators.quotes import DEFAULT_SITE, QuoteSite
+from tickerloom.operators.reshape import union_tagged
 from tickerloom.operators.valuation import pe_ratios, sort_report
-from tickerloom.plans.staging import audit_cleaning, clean_tables, cleaned_name, load_tables
+from tickerloom.plans.staging import audit_cleaning, clean_tables, load_tables
+from tickerloom.schemas import cleaned_name, quarantined_name
 from tickerloom.session import map_concurrently
 from tickerloom.sources import csv_reports
 from tickerloom.sources.csv_reports import ReportFolder
@@ -16,6 +21,8 @@ from tickerloom.sources.files import Location
 from tickerloom.sources.inputs import MarketData
 from tickerloom.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 STEPS = ("stage", "clean", "value", "export", "publish")
 
 # The published reports, by the stored table that each is written from.
@@ -90,8 +97,12 @@ class Refresh:
         """Do the steps that are still open, up to and including ``stop_after``."""
         actions = (self._stage, self._clean, self._value, self._export, self._publish)
         for step, action in zip(STEPS[: STEPS.index(stop_after) + 1], actions):
-            if not self._record(step).exists():
-                self._record(step).write_json(action())
+            if self._record(step).exists():
+                log.info("Step %s was finished before", step)
+                continue
+            started = time.monotonic()
+            self._record(step).write_json(action())
+            log.info("Step %s took %.1f s", step, time.monotonic() - started)
         return self
 
     def finished_steps(self) -> list[str]:
@@ -101,6 +112,15 @@ class Refresh:
         """Row counts before and after each cleaning step of this run."""
         return audit_cleaning(self.store, self._staged(), self._record("clean").read_json())
 
+    def quarantined(self) -> DataFrame:
+        """How many rows this run could not stage, by table and reason."""
+        reasons = {
+            table: self._written_by("stage", quarantined_name(table)).select("reason")
+            for table in schemas.STAGED_TABLES
+        }
+        rows = union_tagged(reasons, "table_name")
+        return rows.groupBy("table_name", "reason").agg(F.count("*").alias("n_rows"))
+
     def published(self, table: str) -> DataFrame:
         """The report made from ``table``, read back from the output folder."""
         types = self._report_rows(table).schema

@@ -17,6 +17,7 @@ from tickerloom.operators.cleaning import clean_table, row_count_audit
 from tickerloom.operators.conform import Sifted, conform_schema
 from tickerloom.operators.quotes import DEFAULT_SITE, QuoteSite, ingest_quotes
 from tickerloom.operators.reshape import union_aligned, union_tagged
+from tickerloom.schemas import cleaned_name, quarantined_name
 from tickerloom.session import map_concurrently
 from tickerloom.sources.database import Database
 from tickerloom.sources.inputs import MarketData
@@ -26,14 +27,6 @@ from tickerloom.sources.store import TableStore
 _FREQUENCIES = {table: freq for freq, table in schemas.INCOME_TABLES.items()}
 
 
-def quarantined_name(table: str) -> str:
-    return f"quarantined_{table}"
-
-
-def cleaned_name(table: str) -> str:
-    return f"cleaned_{table}"
-
-
 def stage_tables(store: TableStore, tables: Mapping[str, Sifted]) -> dict[str, int]:
     """Replace tables together with their quarantines, and return the new version numbers."""
     rejected = {quarantined_name(name): rows.rejected for name, rows in tables.items()}
@@ -70,7 +63,9 @@ def load_tables(
 def load_database(database: Database, store: TableStore, tables: Mapping[str, DataFrame]) -> None:
     """Replace tables in a database. Rows that do not fit are quarantined in the store."""
     sifted = {name: conform_schema(rows, schemas.SCHEMAS[name]) for name, rows in tables.items()}
-    store.replace_all({quarantined_name(name): rows.rejected for name, rows in sifted.items()})
+    store.replace_all(
+        {quarantined_name(f"database_{name}"): rows.rejected for name, rows in sifted.items()}
+    )
     database.replace_all({name: rows.accepted for name, rows in sifted.items()})
 
 

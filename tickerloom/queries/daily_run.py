@@ -39,13 +39,7 @@ def resume_stopped_refresh(
 
 
 RESUME_STOPPED_REFRESH_SQL = f"""
-WITH {sql.FIRST_BARS}, {sql.LANDED_STATEMENTS},
-kept AS (SELECT * FROM first_bars WHERE {sql.IS_LISTED} AND length(stock) <= 10)
-SELECT b.stock, high, low, (high + low) / 2 AS average_value, diluted_eps,
-       (high + low) / 2 / nullif(diluted_eps, 0) AS pe_ratio, b.date AS formatted_date
-FROM landed_statements s JOIN kept b ON b.stock = s.stock AND last_day(b.date) = last_day(s.date)
-WHERE freq = 'yearly' AND {sql.HAS_A_METRIC}
-  AND b.date IN (SELECT max(date) FROM kept GROUP BY last_day(date))
+WITH {sql.PRICED_LANDED_STATEMENTS} SELECT * EXCLUDE (date) FROM newly_priced
 """
 
 

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.analytics import aliases, quality, sketches, trading_days
+from tickerloom.analytics import aliases, fetching, multiples, quality, sketches, trading_days
 from tickerloom.operators import cleaning, ingest
-from tickerloom.plans.staging import quarantined_name, stage_tables
+from tickerloom.plans.staging import stage_tables
 from tickerloom.queries import shared_sql as sql
+from tickerloom.queries.markets import PARSE_QUOTE_NUMBERS_SQL
 from tickerloom.queries.sandbox import new_store
+from tickerloom.schemas import quarantined_name
 from tickerloom.sources.inputs import MarketData
 from tickerloom.sources.scratch import materialize
 
@@ -247,6 +249,50 @@ FROM placed GROUP BY stock, market_cap, pe_ratio, dividend, run HAVING count(*)
 """
 
 
+def implied_share_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraped market caps checked against the provider's closes, by the shares that they imply."""
+    data = MarketData(spark, data_dir)
+    return multiples.implied_share_counts(data.quotes, data.prices)
+
+
+IMPLIED_SHARE_COUNTS_SQL = f"""
+WITH {sql.PRICES},
+counted AS (
+    SELECT s.stock, s.date, market_cap_value / arg_max(close, p.date) AS shares
+    FROM ({PARSE_QUOTE_NUMBERS_SQL}) s
+    JOIN prices p ON p.stock = s.stock AND close > 0 AND s.date - p.date BETWEEN 0 AND 7
+    GROUP BY s.stock, s.date, market_cap_value
+)
+SELECT *, median(shares) OVER (PARTITION BY stock) AS usual_shares,
+       shares / usual_shares NOT BETWEEN 0.8 AND 1.25 AS is_outlier
+FROM counted WHERE {sql.finite_positive("shares")}
+"""
+
+
+def late_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fetches of prices and statements landed after a newer one, and how late."""
+    data = MarketData(spark, data_dir)
+    return fetching.late_fetches({schemas.PRICE_BARS: data.bars, schemas.INCOME_FACTS: data.facts})
+
+
+LATE_FETCHES_SQL = """
+WITH fetches AS (
+    SELECT 'price_bars' AS table_name, fetched_at, min(seq) AS seq
+    FROM price_bars GROUP BY stock, fetched_at
+    UNION ALL
+    SELECT 'income_facts', fetched_at, min(seq) FROM income_facts GROUP BY stock, fetched_at
+),
+compared AS (
+    SELECT *, epoch_us(max(fetched_at) OVER w) - epoch_us(fetched_at) AS behind
+    FROM fetches WINDOW w AS (PARTITION BY table_name ORDER BY seq)
+)
+SELECT table_name, fetched_at::DATE AS fetch_date, count(*) AS n_fetches,
+       count(*) FILTER (behind > 0) AS n_late,
+       max(behind) FILTER (behind > 0) // 1000000 AS max_delay_seconds
+FROM compared GROUP BY ALL
+"""
+
+
 def approx_landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct stocks and bars per fetch day and so far, from stored daily sketches."""
     days = new_store(spark).table("landing_sketches")

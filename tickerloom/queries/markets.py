@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schemas
-from tickerloom.analytics import comovement, market, series, sketches, trading_days
+from tickerloom.analytics import (
+    comovement,
+    corporate_actions,
+    market,
+    series,
+    sketches,
+    trading_days,
+)
 from tickerloom.queries import shared_sql as sql
 from tickerloom.sources.inputs import MarketData
 
@@ -26,6 +33,25 @@ FROM stocks_history JOIN month_ends m ON m.month = last_day(date) GROUP BY 1, 2,
 """
 
 
+def exchange_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekdays on which each exchange was closed, and those that cost its stocks a P/E."""
+    return trading_days.exchange_holidays(MarketData(spark, data_dir).bars)
+
+
+EXCHANGE_HOLIDAYS_SQL = f"""
+WITH {sql.DATED_BARS},
+open_days AS (
+    SELECT DISTINCT exchange_tz, local_ts::DATE AS date FROM located WHERE year(local_ts) >= 2014
+),
+calendar AS (
+    SELECT exchange_tz, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    FROM open_days GROUP BY exchange_tz
+)
+SELECT *, date IN (SELECT max(date) FROM open_days GROUP BY last_day(date)) AS ends_month
+FROM calendar ANTI JOIN open_days USING (exchange_tz, date) WHERE isodow(date) <= 5
+"""
+
+
 def forward_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stocks on one calendar, with the last good close carried over missing days."""
     return trading_days.forward_filled_closes(MarketData(spark, data_dir).prices)
@@ -125,7 +151,7 @@ FROM troughs JOIN closes USING (stock) GROUP BY stock, depth
 
 def trailing_dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """A month-end history of each stock's dividend yield, from the provider's payouts."""
-    return series.trailing_dividend_yield(MarketData(spark, data_dir).bars)
+    return corporate_actions.trailing_dividend_yield(MarketData(spark, data_dir).bars)
 
 
 TRAILING_DIVIDEND_YIELD_SQL = f"""
@@ -143,6 +169,48 @@ GROUP BY e.stock, e.date, close
 """
 
 
+def total_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's daily worth from a start of 100, without and with its payouts reinvested."""
+    return corporate_actions.total_return_index(MarketData(spark, data_dir).bars)
+
+
+TOTAL_RETURN_INDEX_SQL = f"""
+WITH {sql.LATEST_BARS},
+closes AS (
+    SELECT stock, date, close, first(date) OVER w AS first_date, first(close) OVER w AS first_close
+    FROM latest_bars WHERE {sql.finite_positive("close")}
+    WINDOW w AS (PARTITION BY stock ORDER BY date)
+),
+purchases AS (
+    SELECT b.stock, b.date, 1 + dividends / c.close AS growth
+    FROM latest_bars b ASOF JOIN closes c ON c.stock = b.stock AND c.date <= b.date
+    WHERE {sql.finite_positive("dividends")} AND b.date > first_date
+)
+SELECT c.stock, c.date, 100 * (close / first_close) AS price_index,
+       price_index * coalesce(product(growth), 1) AS total_index
+FROM closes c LEFT JOIN purchases p ON p.stock = c.stock AND p.date <= c.date
+GROUP BY c.stock, c.date, close, first_close
+"""
+
+
+def monthly_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's traded value, idle days and price impact per month."""
+    return series.monthly_liquidity(MarketData(spark, data_dir).prices)
+
+
+MONTHLY_LIQUIDITY_SQL = f"""
+WITH {sql.PRICES},
+days AS (
+    SELECT *, abs(close / lag(close) OVER (PARTITION BY stock ORDER BY date) - 1) AS move
+    FROM prices WHERE {sql.finite_positive("close")} AND isfinite(volume) AND volume >= 0
+)
+SELECT stock, date_trunc('month', date)::DATE AS month_start, count(*) AS n_days,
+       count(*) FILTER (volume = 0) AS n_idle_days, sum(close * volume) AS traded_value,
+       avg(1e6 * move / nullif(close * volume, 0)) AS price_impact
+FROM days GROUP BY ALL
+"""
+
+
 def top_daily_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest gainers and losers of every trading day."""
     return market.top_daily_movers(MarketData(spark, data_dir).prices)

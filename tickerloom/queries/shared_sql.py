@@ -83,7 +83,8 @@ located AS (
     FROM price_bars b LEFT JOIN pg_timezone_names() z ON z.name = b.exchange_tz
 ),
 bars AS (
-    SELECT seq, stock, local_ts::DATE AS date, {without_nan(OHLCV)}, dividends, fetched_at
+    SELECT seq, stock, local_ts::DATE AS date, {without_nan(OHLCV)},
+           dividends, stock_splits, fetched_at
     FROM located WHERE local_ts >= DATE '2014-01-01'
 )
 """
@@ -121,3 +122,15 @@ landed_statements AS (
     SELECT stock, freq, period_end AS date, {METRIC_COLUMNS} FROM cells GROUP BY ALL
 )
 """
+
+PRICED_LANDED_STATEMENTS = f"""{FIRST_BARS}, {LANDED_STATEMENTS},
+kept AS (SELECT * FROM first_bars WHERE {IS_LISTED} AND length(stock) <= 10),
+newly_priced AS (
+    SELECT s.stock, s.date, high, low, (high + low) / 2 AS average_value, diluted_eps,
+           (high + low) / 2 / nullif(diluted_eps, 0) AS pe_ratio, b.date AS formatted_date
+    FROM landed_statements s
+    JOIN kept b ON b.stock = s.stock AND last_day(b.date) = last_day(s.date)
+    WHERE freq = 'yearly' AND {HAS_A_METRIC}
+      AND b.date IN (SELECT max(date) FROM kept GROUP BY last_day(date))
+)
+"""

@@ -47,7 +47,9 @@ def filter_date_range(
     return bars.select("seq", *STOCK_DAY, *OHLCV)
 
 
-FILTER_DATE_RANGE_SQL = f"WITH {sql.DATED_BARS} SELECT * EXCLUDE (dividends, fetched_at) FROM bars"
+FILTER_DATE_RANGE_SQL = f"""
+WITH {sql.DATED_BARS} SELECT seq, stock, date, open, high, low, close, volume FROM bars
+"""
 
 
 def union_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,24 +3,23 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.analytics import fundamentals
-from tickerloom.operators.ingest import in_date_range
+from tickerloom.analytics import corporate_actions, fetching, fundamentals, multiples
+from tickerloom.operators import cleaning, ingest, valuation
 from tickerloom.plans import maintenance
-from tickerloom.plans.staging import quarantined_name
 from tickerloom.queries import shared_sql as sql
-from tickerloom.queries.sandbox import BACKFILL_END, BACKFILL_START, new_store
-from tickerloom.schemas import METRICS, OHLCV, QUOTE_FIELDS, STOCK_DAY
+from tickerloom.queries.sandbox import BACKFILL_END, BACKFILL_START, RUN_TS, new_store
+from tickerloom.schemas import METRICS, OHLC, OHLCV
 from tickerloom.sources.inputs import MarketData
-from tickerloom.sources.store import BY_MONTH, BY_YEAR, Table, TableStore
 
 
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed bars into the stored prices, and show what happened to each row."""
-    data, store = MarketData(spark, data_dir), new_store(spark)
-    quarantine = store.table(quarantined_name(schemas.HISTORY))
-    return maintenance.upsert_prices(_store_prices(data, store), quarantine, data.bars)
+    data = MarketData(spark, data_dir)
+    stored = _new_histories(data)
+    return maintenance.upsert_prices(stored.prices(), stored.quarantined_prices(), data.bars)
 
 
 UPSERT_PRICES_SQL = f"""
@@ -37,9 +36,8 @@ FROM prices o FULL JOIN (SELECT * FROM latest_bars WHERE length(stock) <= 10) n
 
 def upsert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed cells into the stored statements without erasing any figure."""
-    data, statements = MarketData(spark, data_dir), new_store(spark).table("statements", BY_YEAR)
-    statements.replace(fundamentals.all_statements(data.yearly, data.quarterly))
-    return maintenance.upsert_statements(statements, data.facts)
+    data = MarketData(spark, data_dir)
+    return maintenance.upsert_statements(_new_histories(data).statements(), data.facts)
 
 
 _CHANGED_METRICS = [f"coalesce(n.{name}, o.{name}) IS DISTINCT FROM o.{name}" for name in METRICS]
@@ -64,8 +62,8 @@ FROM statements o FULL JOIN landed n USING (stock, freq, date)
 
 def append_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each new day's quotes to the stored snapshots instead of replacing them."""
-    data, history = MarketData(spark, data_dir), new_store(spark).table(schemas.QUOTES, BY_MONTH)
-    history.replace(data.quotes.select(*STOCK_DAY, *QUOTE_FIELDS))
+    data = MarketData(spark, data_dir)
+    history = _new_histories(data).quotes()
     maintenance.append_quotes(history, data.pages)
     return history.read()
 
@@ -75,9 +73,9 @@ def backfill_price_range(
 ) -> DataFrame:
     """Reload one date range of the stored prices and return the whole table."""
     data = MarketData(spark, data_dir)
-    prices = _store_prices(data, new_store(spark))
+    prices = _new_histories(data).prices()
     maintenance.backfill_prices(prices, data.bars, data.watchlist, start, end)
-    return prices.read().withColumn("reloaded", in_date_range(start, end))
+    return prices.read().withColumn("reloaded", ingest.in_date_range(start, end))
 
 
 _IN_RANGE = f"(date >= DATE '{BACKFILL_START}' AND date < DATE '{BACKFILL_END}')"
@@ -154,7 +152,80 @@ GROUP BY freq, metric
 """
 
 
-def _store_prices(data: MarketData, store: TableStore) -> Table:
-    prices = store.table(schemas.HISTORY, BY_MONTH)
-    prices.replace(data.prices.select(*STOCK_DAY, *OHLCV))
-    return prices
+def fetch_plan(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Which feeds of each listed symbol are due, and from which day to fetch them."""
+    data = MarketData(spark, data_dir)
+    stored = {ingest.PRICE_FEED: data.prices, "yearly": data.yearly, "quarterly": data.quarterly}
+    return fetching.fetch_plan(data.watchlist, stored, run_ts.date())
+
+
+FETCH_PLAN_SQL = f"""
+WITH {sql.STATEMENTS},
+stored AS (
+    SELECT stock, 'prices' AS feed, date FROM stocks_history
+    UNION ALL SELECT stock, freq, date FROM statements
+),
+expected AS (
+    SELECT stock_symbol AS stock, unnest(['prices', 'quarterly', 'yearly']) AS feed,
+           unnest([1, 92, 366]) AS period
+    FROM watchlist WHERE length(stock_symbol) <= 10
+)
+SELECT stock, feed, max(date) AS stored_until,
+       CASE WHEN stored_until IS NULL THEN 'new'
+            WHEN stored_until + period >= DATE '{RUN_TS:%Y-%m-%d}' THEN 'current'
+            WHEN stored_until + period + 180 >= DATE '{RUN_TS:%Y-%m-%d}' THEN 'due'
+            ELSE 'dormant' END AS status,
+       if(status = 'current', NULL, coalesce(stored_until + 1, DATE '2014-01-01')) AS fetch_from
+FROM expected LEFT JOIN stored USING (stock, feed) GROUP BY stock, feed, period
+"""
+
+
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prices rescaled by the splits that have landed since they were fetched."""
+    data = MarketData(spark, data_dir)
+    return corporate_actions.split_adjusted_prices(data.prices, data.bars)
+
+
+SPLIT_ADJUSTED_PRICES_SQL = f"""
+WITH {sql.PRICES}, {sql.LATEST_BARS},
+factors AS (
+    SELECT s.stock, coalesce(product(stock_splits), 1) AS split_factor
+    FROM (SELECT stock, max(date) AS stored_until FROM prices GROUP BY stock) s
+    LEFT JOIN latest_bars b
+           ON b.stock = s.stock AND date > stored_until AND {sql.finite_positive("stock_splits")}
+    GROUP BY s.stock
+)
+SELECT stock, date, {", ".join(f"{name} / split_factor AS {name}" for name in OHLC)},
+       volume * split_factor AS volume, split_factor
+FROM prices JOIN factors USING (stock)
+"""
+
+
+def pe_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new run on the landed feeds would change in the P/E report, before it is published."""
+    data = MarketData(spark, data_dir)
+    prices = ingest.first_listed_bars(data.bars, data.watchlist)
+    yearly = ingest.transpose_statements(data.facts.where(F.col("freq") == "yearly"))
+    return multiples.pe_report_changes(
+        valuation.price_statements(data.prices, data.yearly),
+        valuation.price_statements(prices, cleaning.drop_empty_statements(yearly)),
+    )
+
+
+PE_REPORT_CHANGES_SQL = f"""
+WITH {sql.PRICED_STATEMENTS}, {sql.PRICED_LANDED_STATEMENTS}
+SELECT stock, date AS statement_date,
+       CASE WHEN o.stock IS NULL THEN 'added'
+            WHEN n.stock IS NULL THEN 'dropped'
+            WHEN o.diluted_eps IS NOT DISTINCT FROM n.diluted_eps THEN 'price'
+            WHEN o.average_value IS NOT DISTINCT FROM n.average_value THEN 'earnings'
+            ELSE 'both' END AS change,
+       o.pe_ratio AS old_pe_ratio, n.pe_ratio AS new_pe_ratio
+FROM priced o FULL JOIN newly_priced n USING (stock, date)
+WHERE (o.stock, o.average_value, o.diluted_eps)
+      IS DISTINCT FROM (n.stock, n.average_value, n.diluted_eps)
+"""
+
+
+def _new_histories(data: MarketData) -> maintenance.Histories:
+    return maintenance.Histories(new_store(data.spark), seed=data)

@@ -110,3 +110,13 @@ SCHEMAS = {
     QUARTERLY_INCOME: _staged(**_doubles(*METRICS)),
     QUOTES: _staged(market_cap=StringType(), pe_ratio=DoubleType(), dividend=StringType()),
 }
+
+
+def cleaned_name(table: str) -> str:
+    """The name of a staged table's cleaned copy."""
+    return f"cleaned_{table}"
+
+
+def quarantined_name(table: str) -> str:
+    """The name of the table that holds the rows which ``table`` could not take."""
+    return f"quarantined_{table}"

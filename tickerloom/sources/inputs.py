@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schemas
 from tickerloom.operators.cleaning import clean_table
+from tickerloom.sources.files import Location
+from tickerloom.sources.store import Table, TableStore
 from tickerloom.sources.watchlist_file import read_watchlist
 
 
@@ -13,6 +15,7 @@ from tickerloom.sources.watchlist_file import read_watchlist
 class MarketData:
     """A folder that holds each landed and staged table as ``<table>.parquet``.
 
+    The folder may also be the store of the daily run, whose tables then take precedence.
     ``watchlist_file`` names a CSV file of symbols to use instead of the folder's watchlist.
     """
 
@@ -22,9 +25,17 @@ class MarketData:
 
     def read(self, table: str) -> DataFrame:
         """A table exactly as it is stored."""
+        stored = self._stored(table)
+        if stored.exists():
+            return stored.read()
         path = f"{self.folder}/{table}.parquet"
         return self.spark.read.schema(schemas.SCHEMAS[table]).parquet(path)
 
+    def cleaned(self, table: str) -> DataFrame:
+        """A staged table's stored cleaned copy, or else the table cleaned as it is read."""
+        stored = self._stored(schemas.cleaned_name(table))
+        return stored.read() if stored.exists() else clean_table(self.read(table))
+
     @property
     def watchlist(self) -> DataFrame:
         if self.watchlist_file:
@@ -55,19 +66,22 @@ class MarketData:
     @property
     def prices(self) -> DataFrame:
         """Cleaned daily prices."""
-        return clean_table(self.read(schemas.HISTORY))
+        return self.cleaned(schemas.HISTORY)
 
     @property
     def yearly(self) -> DataFrame:
         """Cleaned yearly statements."""
-        return clean_table(self.read(schemas.YEARLY_INCOME))
+        return self.cleaned(schemas.YEARLY_INCOME)
 
     @property
     def quarterly(self) -> DataFrame:
         """Cleaned quarterly statements."""
-        return clean_table(self.read(schemas.QUARTERLY_INCOME))
+        return self.cleaned(schemas.QUARTERLY_INCOME)
 
     @property
     def quotes(self) -> DataFrame:
         """Cleaned quote snapshots."""
-        return clean_table(self.read(schemas.QUOTES))
+        return self.cleaned(schemas.QUOTES)
+
+    def _stored(self, table: str) -> Table:
+        return TableStore(Location(self.spark, self.folder)).table(table)

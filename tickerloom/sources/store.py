@@ -61,6 +61,10 @@ class TableStore:
     def table(self, name: str, periods: Periods | None = None) -> "Table":
         return Table(self.root / name, periods)
 
+    def names(self) -> list[str]:
+        """The tables that have been written, in alphabetical order."""
+        return [name for name in self.root.names() if self.table(name).exists()]
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         return self.table(name).read(version=version)
 

@@ -1,5 +1,6 @@
 """Reading landing folders as streams, and running a job over them with saved progress."""
 
+import logging
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -10,6 +11,8 @@ from tickerloom.schemas import SCHEMAS
 from tickerloom.sources.scratch import scratch_scope
 from tickerloom.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 
 def read_landing(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -52,6 +55,7 @@ class StreamJob(ABC):
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 self.apply(batch, batch_id)
+            log.info("%s has taken batch %d", type(self).__name__, batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(apply_batch).trigger(**trigger)
