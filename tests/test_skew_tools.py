@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import FIRST_DAY, assert_same_rows, frame, plan_of, rows_of
+from tests.support import FIRST_DAY, assert_same_rows, frame, plan_of, rows_of, session_settings
 from tickerloom.operators import ordering, skew
 from tickerloom.operators.asof import asof_join
 from tickerloom.operators.components import connected_components
@@ -102,6 +102,20 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
     assert largest_task_share(skew.repartition_skewed(rows, ["key"])) < 0.25
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_the_pairs_of_a_key_that_floods_the_lookup_are_spread_over_tasks(spark, broadcast_limit):
+    rows = spark.range(30, numPartitions=1).withColumn("key", F.col("id") % 10)
+    lookup = spark.range(3000).select(F.least("id", F.lit(5)).alias("key"), F.col("id").alias("n"))
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, limits):
+        pairs = skew.join_fanning_out(rows, lookup, ["key"])
+        assert_same_rows(pairs, rows_of(rows.join(lookup, "key")))
+        assert largest_task_share(pairs) < 0.33
+
+
 def test_only_a_small_lookup_is_broadcast(spark):
     rows = spark.range(2_000_000)
     assert "BroadcastHashJoin" in plan_of(skew.join_skewed(rows, spark.range(10), ["id"]))

@@ -221,6 +221,6 @@ class TestDatabase:
         assert "made-up" not in repr(configured)
 
     def test_a_cluster_must_name_its_database(self, spark, monkeypatch):
-        monkeypatch.setattr(database, "runs_on_one_machine", lambda _: False)
+        monkeypatch.setattr(database, "runs_in_one_process", lambda _: False)
         with pytest.raises(RuntimeError, match="jdbc.url"):
             database.Database.from_session(spark)

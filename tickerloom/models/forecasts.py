@@ -25,8 +25,8 @@ MIN_RETURNS_PER_MONTH = 15
 # The starting point for a stock that has no P/E history of its own.
 TYPICAL_PE = 20.0
 
-# A light ridge penalty keeps the fit stable when features are collinear or cases are few.
-_RIDGE, _LOSS_RIDGE = 1e-3, 3e-2
+# A ridge penalty that keeps the loss model finite when its features separate the cases.
+_LOSS_RIDGE = 0.03
 # The exponential of anything within this is finite and positive.
 _MAX_LOG = 700.0
 
@@ -198,12 +198,13 @@ def _scale_baseline(
 ) -> DataFrame:
     """Learn by what factor ``actual`` differs from ``baseline``, and add it as ``forecast``.
 
-    Without any training case the baseline itself is the forecast.
+    The ridge penalty weighs as much as one case, so it steadies a small market and leaves a large
+    one alone. Without any training case the baseline itself is the forecast.
     """
     train, test = _split(cases, clamp(F.log(actual) - F.log(baseline), limit), cutoff)
-    if train.isEmpty():
-        scored = test.withColumn("prediction", F.lit(0.0))
+    if n_cases := train.count():
+        scored = LinearRegression(regParam=1 / n_cases, solver="normal").fit(train).transform(test)
     else:
-        scored = LinearRegression(regParam=_RIDGE, solver="normal").fit(train).transform(test)
+        scored = test.withColumn("prediction", F.lit(0.0))
     forecast = F.exp(clamp(F.log(baseline) + F.col("prediction"), _MAX_LOG))
     return scored.withColumn("forecast", forecast).drop("features", "prediction")

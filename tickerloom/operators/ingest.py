@@ -12,7 +12,7 @@ from tickerloom.operators.cleaning import normalize_missing
 from tickerloom.operators.conform import TOO_LONG, Sifted, fits_width
 from tickerloom.operators.dedupe import keep_first, keep_last
 from tickerloom.operators.ordering import assign_ids
-from tickerloom.operators.skew import join_skewed
+from tickerloom.operators.skew import join_fanning_out, join_skewed
 from tickerloom.schemas import FETCH_ORDER, INCOME_TABLES, METRIC_LABELS, METRICS, OHLCV, STOCK_DAY
 
 # The first day of the price history that is kept.
@@ -111,7 +111,7 @@ def ingest_prices(
     Repeated bars stay, and a symbol listed twice gets its bars twice; cleaning settles both.
     """
     dated = filter_date_range(bars, start, end).select("stock", "date", "seq", *OHLCV)
-    listed = join_skewed(dated, watchlist_entries(watchlist), ["stock"])
+    listed = join_fanning_out(dated, watchlist_entries(watchlist), ["stock"])
     return assign_ids(listed, ["pos", "date", "seq"]).select("id", "date", *OHLCV, "stock")
 
 

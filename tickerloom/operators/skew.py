@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.sources.scratch import materialize
+
 # Session setting: a group with more rows than this is spread over several tasks.
 MAX_GROUP_ROWS_SETTING = "spark.tickerloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
@@ -14,7 +16,10 @@ DEFAULT_MAX_GROUP_ROWS = 50_000
 MAX_LISTED_GROUPS = 1_000
 _MAX_PARTS_PER_GROUP = 100_000
 
-_HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
+# A join multiplies a row by about this much at most before the copies are spread over tasks.
+_MAX_FAN_OUT = 100
+
+_HASH, _PARTS, _SALT, _LOT = "_key_hash", "_parts", "_salt", "_lot"
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> dict[int, int]:
@@ -57,13 +62,27 @@ def join_salted(
     return _salted(rows, keys, hot).join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def join_fanning_out(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`join_skewed` in which ``lookup`` may repeat a key any number of times too.
+
+    The few tasks that hold such a key's rows would have to write all of its pairs. So its lookup
+    rows are dealt into lots, and the rows are copied once per lot and spread out first.
+    """
+    repeated = hot_groups(lookup, keys, _MAX_FAN_OUT)
+    if not repeated:
+        return join_skewed(rows, lookup, keys)
+    lots = materialize(_salted(lookup, keys, repeated).withColumnRenamed(_SALT, _LOT))
+    copies = join_skewed(rows, lots.select(*keys, _LOT).distinct(), keys)
+    return join_skewed(spread_by(copies, []), lots, [*keys, _LOT]).drop(_LOT)
+
+
 def repartition_skewed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows together in one task, but a hot key's in as many as it needs."""
     return spread_by(_salted(rows, keys, hot_groups(rows, keys)), [*keys, _SALT]).drop(_SALT)
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by the keys into a fixed number of tasks.
+    """Partition by the keys, or evenly if there are none, into a fixed number of tasks.
 
     Adaptive execution merges partitions by their compressed size, so it would put the nearly
     identical rows of a hot group back into one task.

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from tickerloom.schemas import MAX_LENGTHS
-from tickerloom.session import map_concurrently
-from tickerloom.sources.scratch import runs_on_one_machine
+from tickerloom.session import map_concurrently, runs_in_one_process
 
 # Session settings: <prefix>url, <prefix>user, <prefix>password and <prefix>connections.
 SETTING_PREFIX = "spark.tickerloom.jdbc."
@@ -40,7 +39,7 @@ class Database:
         """The database that the session's settings name.
 
         Without an address, a local session gets a Derby database inside its own process.
-        Executors on other machines could not reach that, so a cluster must name one.
+        Executors in other processes could not reach that, so a cluster must name one.
         """
         names = ("url", "user", "password", "connections")
         given = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in names}
@@ -145,7 +144,7 @@ class Database:
 
 
 def _embedded_url(spark: SparkSession) -> str:
-    if not runs_on_one_machine(spark):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
     # Derby would otherwise drop a log file into the working directory.
     silent = "java.io.OutputStream.nullOutputStream"

@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.session import runs_on_one_machine
 from tickerloom.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -14,10 +15,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def new_work_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused folder that every executor can reach and that outlives any of them."""
     context = spark.sparkContext
