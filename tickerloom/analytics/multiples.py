@@ -1,6 +1,8 @@
 """What the P/E ratios say: daily ratios, cross-checks, screens and market averages."""
 
 import math
+from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -205,36 +207,35 @@ def clipped_market_pe(prices: DataFrame, yearly: DataFrame, sigmas: float = 3.0)
     """Each year's mean P/E after clipping outliers again and again until none is left.
 
     What remains of a year is always an interval of values. So each pass is one aggregate over
-    the same stored ratios, and only the intervals, one row per year, are collected and broadcast.
+    the same stored ratios, and only the intervals that shrink, one per year, are collected.
     """
     if sigmas <= 1:
         raise ValueError("clipping at one standard deviation or less could remove every value")
     ratios = valuation.meaningful_pe_ratios(prices, yearly)
-    ratios = materialize(ratios.select(F.year("date").alias("year"), "pe_ratio"))
+    years = materialize(ratios.select(F.year("date").alias("year"), "pe_ratio")).groupBy("year")
 
-    mean, deviation = F.avg("pe_ratio"), F.stddev_pop("pe_ratio")
-    least, greatest = F.min("pe_ratio"), F.max("pe_ratio")
-    low, high = mean - sigmas * deviation, mean + sigmas * deviation
-    clips = (least < greatest) & ((least < low) | (greatest > high))
-
-    kept = ratios.withColumns({"n_ratios": F.lit(0), "n_rounds": F.lit(0)})
+    lows, highs, passes = {}, {}, Counter()
     while True:
-        state = kept.groupBy("year").agg(
-            F.greatest(F.max("n_ratios"), F.count("*")).alias("n_ratios"),
-            F.count("*").alias("n_kept"),
-            (F.max("n_rounds") + clips.cast("int")).alias("n_rounds"),
-            mean.alias("mean_pe"),
-            deviation.alias("stddev_pe"),
-            clips.alias("clips"),
-            F.greatest(least, F.when(clips, low)).alias("low"),
-            F.least(greatest, F.when(clips, high)).alias("high"),
-        )
-        state = state.toArrow()
-        years = ratios.sparkSession.createDataFrame(state)
-        if not any(state["clips"].to_pylist()):
-            return years.drop("clips", "low", "high")
-        kept = ratios.join(F.broadcast(years), "year")
-        kept = kept.where(F.col("pe_ratio").between(F.col("low"), F.col("high")))
+        inside = F.col("pe_ratio").between(_of_year(lows, 0.0), _of_year(highs, math.inf))
+        kept = F.when(inside, F.col("pe_ratio"))
+        mean, deviation, least, greatest = F.avg(kept), F.stddev_pop(kept), F.min(kept), F.max(kept)
+        low, high = mean - sigmas * deviation, mean + sigmas * deviation
+        clips = (least < greatest) & ((least < low) | (greatest > high))
+        intervals = years.agg(F.greatest(least, low), F.least(greatest, high), clips.alias("clips"))
+        shrunk = intervals.where("clips").drop("clips").collect()
+        if not shrunk:
+            break
+        for year, new_low, new_high in shrunk:
+            lows[year], highs[year] = new_low, new_high
+            passes[year] += 1
+
+    return years.agg(
+        F.count("*").alias("n_ratios"),
+        F.count(kept).alias("n_kept"),
+        _of_year(passes, 0).alias("n_rounds"),
+        mean.alias("mean_pe"),
+        deviation.alias("stddev_pe"),
+    )
 
 
 def implied_eps_growth(
@@ -260,6 +261,14 @@ def implied_eps_growth(
     return solved.select(*STOCK_DAY, pe, (x * (1 + discount_rate)).alias("growth_factor"))
 
 
+def _of_year(values: Mapping[int, float], default: float) -> Column:
+    """The value for the row's ``year``."""
+    if not values:
+        return F.lit(default)
+    listed = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return F.coalesce(listed[F.col("year")], F.lit(default))
+
+
 def _with_trailing_eps(rows: DataFrame, quarterly: DataFrame) -> DataFrame:
     """Add ``quarter_date`` and ``ttm_eps`` of the latest recent quarter, even if it has none."""
     earnings = trailing_sums(quarterly).select(*STOCK_DAY, "ttm_eps")

@@ -1,8 +1,8 @@
 """Order-dependent work, such as numbering and medians, on groups of any size.
 
 A Spark window puts each group into one task. The operators here instead sort large inputs across
-the cluster into *slices*, work inside each slice, and add what the earlier slices contribute from
-a summary that has a row or two per slice.
+the cluster into *slices*, work inside each slice, and add what the other slices contribute from
+their totals.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import ColumnOrName
 from tickerloom.operators.reshape import union_all
-from tickerloom.operators.skew import MAX_LISTED_GROUPS, hot_groups, spread_by
+from tickerloom.operators.skew import MAX_LISTED_GROUPS, hot_groups, shuffle_tasks, spread_by
 from tickerloom.sources.scratch import materialize
 
 _SLICE, _ROW = "_slice", "_row"
@@ -44,33 +44,12 @@ class Running:
         return cls(value, F.max, F.greatest)
 
 
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Groups of rows with an order inside each, which either all fit a task or may not."""
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    oversized: bool = False
-
-    def scan(
-        self,
-        rows: DataFrame,
-        before: Mapping[str, Running] | None = None,
-        after: Mapping[str, Running] | None = None,
-    ) -> DataFrame:
-        """Do what :func:`scan_groups` describes, with a plain window or else slice by slice."""
-        scans = [_Scan(name, running, True) for name, running in (before or {}).items()]
-        scans += [_Scan(name, running, False) for name, running in (after or {}).items()]
-        if self.oversized:
-            return _scan_slices(rows, self.keys, self.order, scans)
-        return rows.withColumns({scan.name: scan.within(self.keys, self.order) for scan in scans})
-
-
 def assign_ids(
     rows: DataFrame, order: Sequence[ColumnOrName], start: int = 0, name: str = "id"
 ) -> DataFrame:
     """Put a gapless running number, in the given order, in front of the other columns."""
     sliced = _sorted_slices(rows, order)
+    # There is one row for each shuffle partition, so a single window holds them.
     sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(_ROW).alias("first"))
     rows_before = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("size")
     shifts = sizes.select(_SLICE, (rows_before - F.col("first") + start).alias("_shift"))
@@ -94,34 +73,74 @@ def scan_groups(
     return union_all(groups.scan(part, before, after) for part, groups in parts)
 
 
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's median of the non-null values: the mean of the middle two for an even count.
+
+    Spark's ``median`` gathers a group's values in memory, so it only suits small groups.
+    """
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    weight = Running.sum("count")
+    placed = scan_groups(counted, keys, [value], {"below": weight}, {"above": weight})
+    imbalance = F.abs(F.zeroifnull("below") - F.zeroifnull("above"))
+    return placed.where(imbalance <= F.col("count")).groupBy(*keys).agg(F.avg(value).alias(name))
+
+
 def split_by_group_size(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> list[tuple[DataFrame, OrderedGroups]]:
+) -> list[tuple[DataFrame, "OrderedGroups"]]:
     """The rows of ordinary groups and those of oversized ones, each with the way to scan them.
 
     A job that scans the same groups twice handles each part to its end before it appends them.
     The ordinary groups are then shuffled and sorted only once.
     """
-    whole, sliced = OrderedGroups(keys, order), OrderedGroups(keys, order, oversized=True)
-    hot = hot_groups(rows, keys)
+    hot, whole = hot_groups(rows, keys), OrderedGroups(keys, order)
     if not hot:
         return [(rows, whole)]
     if len(hot) == MAX_LISTED_GROUPS:
-        return [(rows, sliced)]
+        return [(rows, OrderedGroups(keys, order, shuffle_tasks(rows)))]
+    sliced = OrderedGroups(keys, order, min(sum(hot.values()), shuffle_tasks(rows)))
     is_hot = F.xxhash64(*keys).isin(list(hot))
     return [(rows.where(~is_hot), whole), (rows.where(is_hot), sliced)]
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's median of the non-null values: the mean of the middle two for an even count.
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Groups of rows with an order inside each, and into how many slices to cut them, if any."""
 
-    Spark's ``median`` gathers a group's values in memory, so it only suits small groups.
-    """
-    counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    weight = Running.sum("count")
-    placed = scan_groups(counted, keys, [value], {"below": weight}, {"above": weight})
-    imbalance = F.abs(F.zeroifnull("below") - F.zeroifnull("above"))
-    return placed.where(imbalance <= F.col("count")).groupBy(*keys).agg(F.avg(value).alias(name))
+    keys: Sequence[str]
+    order: Sequence[str]
+    n_slices: int | None = None
+
+    def scan(
+        self,
+        rows: DataFrame,
+        before: Mapping[str, Running] | None = None,
+        after: Mapping[str, Running] | None = None,
+    ) -> DataFrame:
+        """Do what :func:`scan_groups` describes, with a plain window or else slice by slice."""
+        scans = [_Scan(name, running, True) for name, running in (before or {}).items()]
+        scans += [_Scan(name, running, False) for name, running in (after or {}).items()]
+        if self.n_slices:
+            return self._scan_slices(rows, scans)
+        return rows.withColumns({scan.name: scan.within(self.keys, self.order) for scan in scans})
+
+    def _scan_slices(self, rows: DataFrame, scans: Sequence["_Scan"]) -> DataFrame:
+        """A *piece* is a group's part of one slice. Keys go in a struct so that nulls match."""
+        sliced = _sorted_slices(rows, [*self.keys, *self.order], self.n_slices)
+        sliced, piece = sliced.withColumn("_group", F.struct(*self.keys)), ["_group", _SLICE]
+        totals = sliced.groupBy(*piece).agg(*[scan.total.alias(scan.name) for scan in scans])
+        from_other_slices = totals.withColumns(
+            {
+                scan.name: scan.running.aggregate(scan.name).over(scan.frame(["_group"], [_SLICE]))
+                for scan in scans
+            }
+        )
+        results = [
+            scan.running.merge(F.col(scan.name), scan.within(piece, [_ROW])).alias(scan.name)
+            for scan in scans
+        ]
+        joined = spread_by(sliced, piece).join(from_other_slices, piece)
+        return joined.select(*rows.columns, *results)
 
 
 @dataclass(frozen=True)
@@ -130,8 +149,12 @@ class _Scan:
     running: Running
     looks_back: bool
 
+    @property
+    def total(self) -> Column:
+        return self.running.aggregate(self.running.value)
+
     def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
-        return self.running.aggregate(self.running.value).over(self.frame(keys, order))
+        return self.total.over(self.frame(keys, order))
 
     def frame(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         """Looks ahead by reversing the order: a frame that shrinks takes quadratic time."""
@@ -140,34 +163,18 @@ class _Scan:
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _scan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Sequence[_Scan]
+def _sorted_slices(
+    rows: DataFrame, order: Sequence[ColumnOrName], n_slices: int | None = None
 ) -> DataFrame:
-    """A *piece* is the part of a group in one slice. Keys go in a struct so that nulls match."""
-    sliced = _sorted_slices(rows, [*keys, *order]).withColumn("_group", F.struct(*keys))
-    piece = ["_group", _SLICE]
-    totals = sliced.groupBy(*piece).agg(
-        *[scan.running.aggregate(scan.running.value).alias(scan.name) for scan in scans]
-    )
-    from_other_slices = totals.withColumns(
-        {
-            scan.name: scan.running.aggregate(scan.name).over(scan.frame(["_group"], [_SLICE]))
-            for scan in scans
-        }
-    )
-    results = [
-        scan.running.merge(F.col(scan.name), scan.within(piece, [_ROW])).alias(scan.name)
-        for scan in scans
-    ]
-    return spread_by(sliced, piece).join(from_other_slices, piece).select(*rows.columns, *results)
-
-
-def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Range-sort the rows and pin each one's slice and rising row number in a written table.
 
     Spark picks the range bounds from a sample, so two passes over an unwritten sort could
     disagree. The input partition is the last sort key, which splits even a flood of equal rows.
     """
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
+    marked, keys = rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    if n_slices:
+        ordered = marked.repartitionByRange(n_slices, *keys).sortWithinPartitions(*keys)
+    else:
+        ordered = marked.orderBy(*keys)
     places = {_SLICE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
     return materialize(ordered.withColumns(places).drop("_origin"))

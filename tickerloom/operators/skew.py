@@ -87,7 +87,11 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution merges partitions by their compressed size, so it would put the nearly
     identical rows of a hot group back into one task.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_tasks(rows), *keys)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:

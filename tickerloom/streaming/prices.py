@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.analytics.series import combine_bars
 from tickerloom.functions.numbers import is_finite
 from tickerloom.operators import valuation
+from tickerloom.operators.cleaning import add_formatted_date
 from tickerloom.operators.dedupe import keep_first, keep_last
 from tickerloom.operators.ingest import filter_date_range, only_listed, sift_bars
 from tickerloom.schemas import FETCH_ORDER, OHLCV, PE_RATIOS, PRICE_BARS, STOCK_DAY
@@ -53,7 +54,7 @@ class PeRatios(StreamJob):
     """The historical P/E of each cleaned yearly statement.
 
     A month's last trading day only ever moves forward, so a bar on any earlier day can never
-    matter again. The calendar and the ratios themselves are all that has to be kept.
+    matter again. The calendar, twelve rows a year, and the ratios are all that has to be kept.
     """
 
     inputs = (PRICE_BARS,)
@@ -71,20 +72,18 @@ class PeRatios(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.calendar.add(batch, batch_id)
-        last_days = F.broadcast(self.calendar.read().select(F.col("date").alias("formatted_date")))
+        last_days = {month.date for month in self.calendar.read().collect()}
+        landed = last_days & {month.date for month in self.calendar.last_added().collect()}
 
-        def on_last_days(rows: DataFrame) -> DataFrame:
-            return rows.join(last_days, "formatted_date", "left_semi")
-
-        closing = _first_arrivals(on_last_days(batch.withColumn("formatted_date", F.col("date"))))
+        closing = add_formatted_date(_first_arrivals(batch.where(F.col("date").isin(landed))))
         paired = valuation.join_prices_income(closing, self.yearly)
         ratios = valuation.add_pe_ratio(valuation.add_mid_price(paired))
         ratios = ratios.select(*self._KEY, *self._FIGURES, "seq")
 
-        landed_days = self.calendar.last_added().withColumnRenamed("date", "formatted_date")
-        years = self.ratios.periods.of(on_last_days(landed_days))
+        years = {day.replace(month=1, day=1) for day in landed}
         if self.ratios.exists():
-            ratios = ratios.unionByName(on_last_days(self.ratios.read(years)))
+            still_valid = self.ratios.read(years).where(F.col("formatted_date").isin(last_days))
+            ratios = ratios.unionByName(still_valid)
         self.ratios.replace_periods(keep_first(ratios, self._KEY, ["seq"]), years)
 
     def result(self) -> DataFrame:
