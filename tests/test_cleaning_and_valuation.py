@@ -20,7 +20,7 @@ from tests.support import (
     staged,
 )
 from tickerloom import schemas
-from tickerloom.analytics.multiples import unpriced_statements
+from tickerloom.analytics.cross_checks import unpriced_statements
 from tickerloom.operators import cleaning, dedupe, ingest, valuation
 from tickerloom.sources.inputs import MarketData
 

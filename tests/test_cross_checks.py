@@ -2,7 +2,7 @@
 
 from tests.support import assert_same_rows, cleaned, day, frame, moment, price_series, rows_of
 from tickerloom import schemas
-from tickerloom.analytics import fetching, multiples, series, trading_days
+from tickerloom.analytics import cross_checks, fetching, series, trading_days
 from tickerloom.operators.valuation import price_statements
 
 
@@ -47,7 +47,7 @@ def test_a_misread_cap_and_a_bad_tick_both_move_the_share_count(spark):
     caps = ["10M USD", "20M USD", "20B USD", "20M USD", "0", "30M USD"]
     snapshots = [("A", f"2015-01-0{at + 1}", cap, None, None) for at, cap in enumerate(caps)]
     prices = price_series(spark, {"A": [10, 20, 20, 2000, 30]})
-    counts = multiples.implied_share_counts(cleaned(spark, schemas.QUOTES, snapshots), prices)
+    counts = cross_checks.implied_share_counts(cleaned(spark, schemas.QUOTES, snapshots), prices)
     assert_same_rows(
         counts.select("shares", "is_outlier"), [(1e9, True), (1e4, True), *[(1e6, False)] * 3]
     )
@@ -62,7 +62,7 @@ def test_each_change_of_the_pe_report_is_named(spark):
     old = dict.fromkeys(["price", "earnings", "both", "dropped"], (10, 1.0))
     new = {"price": (20, 1.0), "earnings": (10, None), "both": (20, 2.0), "added": (10, 1.0)}
     same = {"same": (10, None)}
-    changes = multiples.pe_report_changes(priced(old | same), priced(new | same))
+    changes = cross_checks.pe_report_changes(priced(old | same), priced(new | same))
     assert_same_rows(changes.select("stock", "change"), [(name, name) for name in old | new])
 
 

@@ -92,15 +92,20 @@ def _sign(vectors: DataFrame, axis: np.ndarray, banding: Banding, seed: int) ->
 
 def _candidates(signatures: DataFrame, banding: Banding) -> DataFrame:
     bucket = ["band", "bucket"]
-    entries = signatures.select(F.posexplode("buckets"), "stock", "words")
-    left, right = (entries.toDF(*bucket, f"stock_{side}", f"words_{side}") for side in "ab")
+    entries = signatures.select(F.posexplode("buckets").alias(*bucket), "*").select(
+        *bucket, "stock", "words", F.get("buckets", F.col("band") - 1)
+    )
+    left, right = (entries.toDF(*bucket, f"stock_{s}", f"words_{s}", f"before_{s}") for s in "ab")
+    # Look-alikes agree on nearly every band. A pair that met in the band before is known already.
+    is_new = F.col("before_a").isNull() | (F.col("before_a") != F.col("before_b"))
     differing_bits = total_of(
         F.bit_count(F.col("words_a")[word].bitwiseXOR(F.col("words_b")[word]))
         for word in range(_SIGNATURE_WORDS)
     )
     close = (F.col("stock_a") < F.col("stock_b")) & (differing_bits <= banding.max_differing_bits)
-    meetings = join_salted(left, right, bucket, max_rows=_MAX_BUCKET_ROWS)
-    return meetings.where(close).select(*_PAIR).distinct()
+    # Spark's size estimate overlooks the row per band, and would have the entries broadcast.
+    meetings = join_salted(left, right.hint("merge"), bucket, max_rows=_MAX_BUCKET_ROWS)
+    return meetings.where(is_new & close).select(*_PAIR).distinct()
 
 
 def _with_cosines(pairs: DataFrame, vectors: ReturnVectors, n_stocks: int) -> DataFrame:

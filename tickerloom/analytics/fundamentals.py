@@ -16,6 +16,8 @@ from tickerloom.schemas import FETCH_ORDER, METRICS, STOCK_DAY
 THREE_QUARTERS_DAYS = (250, 300)
 A_YEAR_EARLIER = {"min_days": 350, "max_days": 380}
 FISCAL_YEAR_REACH_DAYS = 330
+# How old a quarter's earnings may be and still count as current.
+MAX_QUARTER_AGE_DAYS = 180
 
 # Sums of reported figures are cut to this many decimals, to drop floating-point dust.
 DECIMALS = 4
@@ -50,6 +52,14 @@ def trailing_year_income(quarterly: DataFrame) -> DataFrame:
     return trailing_sums(quarterly).dropna(subset="first_date")
 
 
+def with_trailing_eps(rows: DataFrame, quarterly: DataFrame) -> DataFrame:
+    """Add ``quarter_date`` and ``ttm_eps`` of the latest recent quarter, even if it has none."""
+    earnings = trailing_sums(quarterly).select(*STOCK_DAY, "ttm_eps")
+    matched = asof_join(rows, earnings, "quarter", max_days=MAX_QUARTER_AGE_DAYS)
+    quarter_date = F.col("quarter.date").alias("quarter_date")
+    return matched.select(*rows.columns, quarter_date, "quarter.ttm_eps")
+
+
 def all_statements(yearly: DataFrame, quarterly: DataFrame) -> DataFrame:
     """Both kinds of statement in one table, told apart by ``freq``."""
     both = union_tagged({"yearly": yearly, "quarterly": quarterly}, "freq")

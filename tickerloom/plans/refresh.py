@@ -24,6 +24,7 @@ from tickerloom.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 STEPS = ("stage", "clean", "value", "export", "publish")
+INPUTS = (schemas.WATCHLIST, schemas.PRICE_BARS, schemas.INCOME_FACTS, schemas.QUOTE_PAGES)
 
 # The published reports, by the stored table that each is written from.
 REPORTS = {
@@ -129,6 +130,7 @@ class Refresh:
     def _stage(self) -> dict[str, int]:
         settings = self.settings
         inputs = MarketData(self.store.spark, settings.input_folder, settings.watchlist_file)
+        map_concurrently(self.store.spark, inputs.check_columns, INPUTS)
         return load_tables(inputs, self.store, settings.run_ts, site=settings.site)
 
     def _clean(self) -> dict[str, int]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.analytics import aliases, fetching, multiples, quality, sketches, trading_days
+from tickerloom.analytics import aliases, cross_checks, fetching, quality, sketches, trading_days
 from tickerloom.operators import cleaning, ingest
 from tickerloom.plans.staging import stage_tables
 from tickerloom.queries import shared_sql as sql
@@ -252,7 +252,7 @@ FROM placed GROUP BY stock, market_cap, pe_ratio, dividend, run HAVING count(*)
 def implied_share_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraped market caps checked against the provider's closes, by the shares that they imply."""
     data = MarketData(spark, data_dir)
-    return multiples.implied_share_counts(data.quotes, data.prices)
+    return cross_checks.implied_share_counts(data.quotes, data.prices)
 
 
 IMPLIED_SHARE_COUNTS_SQL = f"""

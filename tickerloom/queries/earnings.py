@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.analytics import fundamentals, multiples, sketches
+from tickerloom.analytics import cross_checks, fundamentals, multiples, sketches
 from tickerloom.operators import valuation
 from tickerloom.queries import shared_sql as sql
 from tickerloom.sources.inputs import MarketData
@@ -116,7 +116,7 @@ QUALIFY row_number() OVER (PARTITION BY y.stock, y.date ORDER BY p.date DESC) =
 def unpriced_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a yearly statement has no value in the historical P/E report."""
     data = MarketData(spark, data_dir)
-    return multiples.unpriced_statements(data.prices, data.yearly)
+    return cross_checks.unpriced_statements(data.prices, data.yearly)
 
 
 UNPRICED_STATEMENTS_SQL = f"""
@@ -158,7 +158,7 @@ QUALIFY row_number() OVER (PARTITION BY p.stock, p.date ORDER BY q.date DESC) =
 def scraped_vs_computed_pe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scraped P/E agrees with the provider's prices and quarterly EPS."""
     data = MarketData(spark, data_dir)
-    return multiples.scraped_vs_computed_pe(data.quotes, data.prices, data.quarterly)
+    return cross_checks.scraped_vs_computed_pe(data.quotes, data.prices, data.quarterly)
 
 
 SCRAPED_VS_COMPUTED_PE_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.analytics import corporate_actions, fetching, fundamentals, multiples
+from tickerloom.analytics import corporate_actions, cross_checks, fetching, fundamentals
 from tickerloom.operators import cleaning, ingest, valuation
 from tickerloom.plans import maintenance
 from tickerloom.queries import shared_sql as sql
@@ -206,7 +206,7 @@ def pe_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MarketData(spark, data_dir)
     prices = ingest.first_listed_bars(data.bars, data.watchlist)
     yearly = ingest.transpose_statements(data.facts.where(F.col("freq") == "yearly"))
-    return multiples.pe_report_changes(
+    return cross_checks.pe_report_changes(
         valuation.price_statements(data.prices, data.yearly),
         valuation.price_statements(prices, cleaning.drop_empty_statements(yearly)),
     )

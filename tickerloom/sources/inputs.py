@@ -28,8 +28,15 @@ class MarketData:
         stored = self._stored(table)
         if stored.exists():
             return stored.read()
-        path = f"{self.folder}/{table}.parquet"
-        return self.spark.read.schema(schemas.SCHEMAS[table]).parquet(path)
+        return self.spark.read.schema(schemas.SCHEMAS[table]).parquet(self._path(table))
+
+    def check_columns(self, table: str) -> None:
+        """Fail if a landed table's files lack a column, which would otherwise read as all null."""
+        if table == schemas.WATCHLIST and self.watchlist_file:
+            return
+        found = {name.lower() for name in self.spark.read.parquet(self._path(table)).columns}
+        if missing := [name for name in schemas.SCHEMAS[table].names if name not in found]:
+            raise ValueError(f"{self._path(table)} lacks the columns {missing}")
 
     def cleaned(self, table: str) -> DataFrame:
         """A staged table's stored cleaned copy, or else the table cleaned as it is read."""
@@ -83,5 +90,8 @@ class MarketData:
         """Cleaned quote snapshots."""
         return self.cleaned(schemas.QUOTES)
 
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def _stored(self, table: str) -> Table:
         return TableStore(Location(self.spark, self.folder)).table(table)
