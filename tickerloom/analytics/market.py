@@ -113,7 +113,7 @@ def capped_index_weights(quotes: DataFrame, max_multiple: float = 10.0) -> DataF
     """
     if max_multiple <= 1:
         raise ValueError("weights can only add up to 1 if the ceiling is above an equal share")
-    caps = materialize(_dollar_caps(quotes).select("date", "stock", "market_cap_value"))
+    caps = _dollar_caps(quotes).select("date", "stock", "market_cap_value")
     cap, ceiling = F.col("market_cap_value"), F.col("ceiling")
     free_weight = cap * F.col("per_dollar")
     capped = free_weight > ceiling
@@ -140,5 +140,6 @@ def capped_index_weights(quotes: DataFrame, max_multiple: float = 10.0) -> DataF
 
 
 def _dollar_caps(quotes: DataFrame) -> DataFrame:
-    valued = quotes.withColumn("market_cap_value", parse_dollars("market_cap"))
-    return valued.dropna(subset="market_cap_value")
+    """The snapshots with a cap in dollars. Stored, so that several passes parse each text once."""
+    cap = parse_dollars("market_cap").alias("market_cap_value")
+    return materialize(quotes.select(*STOCK_DAY, "pe_ratio", cap)).dropna(subset="market_cap_value")

@@ -1,6 +1,5 @@
 """Checks that show bad input before cleaning hides it or a report publishes it."""
 
-import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import by_stock_and_date, good_closes
 from tickerloom.functions.numbers import any_true, array_median, is_finite, is_finite_positive
+from tickerloom.functions.quote_text import ascii_upper
 from tickerloom.operators import quotes as scraping
 from tickerloom.operators.conform import Sifted, schema_problems
 from tickerloom.operators.ingest import latest_bars
@@ -35,7 +35,7 @@ def watchlist_problems(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
     """Watchlist lines that waste a fetch or return nothing, with the symbol probably meant."""
     symbol = F.col("stock_symbol")
     unpadded = F.btrim(symbol, F.lit(_PADDING))
-    intended = F.translate(unpadded, string.ascii_lowercase, string.ascii_uppercase)
+    intended = ascii_upper(unpadded)
     known = bars.select("stock").distinct()
     symbols = (
         watchlist.groupBy(symbol)

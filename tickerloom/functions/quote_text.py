@@ -1,5 +1,7 @@
 """Turning the quote site's display texts into numbers."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def parse_currency(text: ColumnOrName) -> Column:
     """The upper-case currency of an amount that :func:`parse_amount` accepts, if it has one."""
     tidy = _tidy(text)
     has_currency = tidy.contains(" ") & parse_amount(text).isNotNull()
-    return F.when(has_currency, F.upper(F.substring_index(tidy, " ", -1)))
+    return F.when(has_currency, ascii_upper(F.substring_index(tidy, " ", -1)))
 
 
 def parse_dollars(text: ColumnOrName) -> Column:
@@ -49,6 +51,11 @@ def parse_yield(text: ColumnOrName) -> Column:
     return F.when(tidy == "0", 0.0).when(tidy.rlike(_PERCENTAGE), percent / 100)
 
 
+def ascii_upper(text: ColumnOrName) -> Column:
+    """The text with a to z in upper case. Other letters stay as they are."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def _replace(text: ColumnOrName, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
@@ -59,7 +66,7 @@ def _tidy(text: ColumnOrName) -> Column:
 
 def _scaled_amount(text: Column, pattern: str) -> Column:
     """Reads ``1.1B`` as ``1.1E9``, which is rounded once where a product would be twice."""
-    number = F.upper(_replace(F.substring_index(text, " ", 1), ",", ""))
+    number = ascii_upper(_replace(F.substring_index(text, " ", 1), ",", ""))
     for suffix, exponent in _EXPONENTS.items():
         number = _replace(number, suffix, f"E{exponent}")
     return F.nullif(F.when(text.rlike(pattern), number.try_cast("double")), F.lit(0.0))

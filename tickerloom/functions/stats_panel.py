@@ -46,8 +46,10 @@ def stat_pairs(html: ColumnOrName, css_class: str) -> Column:
 
     @F.arrow_udf("array<struct<label: string, value: string>>")
     def read_panels(pages: pa.Array) -> pa.Array:
-        panels = [read_panel(page, css_class) if page else None for page in pages.to_pylist()]
-        return pa.array(panels, _PAIRS_TYPE)
+        # A page that was delivered over and over is read once per batch.
+        encoded = pages.dictionary_encode()
+        panels = [read_panel(page, css_class) for page in encoded.dictionary.to_pylist()]
+        return pa.array(panels, _PAIRS_TYPE).take(encoded.indices)
 
     # Pages that cannot spell the class, plainly or by character codes, stay in the JVM.
     page = as_column(html)

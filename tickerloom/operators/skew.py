@@ -36,10 +36,11 @@ def join_skewed(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a few keys may hold most of ``rows``.
 
-    A lookup within the session's broadcast limit is broadcast. Beyond it the join is salted.
+    Spark broadcasts a lookup within the session's limit, and then no key can overload a task.
+    Beyond that limit the join is salted.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return rows.join(lookup, list(keys), how)
     return join_salted(rows, lookup, keys, how)
 
 
@@ -95,12 +96,13 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Ahead of costly per-row work, deal out an input whose files are too small to fill the cores.
+    """Ahead of costly per-row work, deal out an input that may be too small to fill the cores.
 
-    Spark splits files by their compressed size, and web pages compress about twentyfold.
+    A Parquet row group is read by one task. It can be as large as a full split, and web pages
+    compress so well that a few of those hold a great many.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    fills_cores = _estimated_bytes(rows) >= cores * _sql_settings(rows).filesOpenCostInBytes()
+    fills_cores = _estimated_bytes(rows) >= cores * _sql_settings(rows).filesMaxPartitionBytes()
     return rows if fills_cores else rows.repartition(cores)
 
 

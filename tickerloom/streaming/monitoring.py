@@ -15,6 +15,7 @@ from tickerloom.operators.quotes import (
     filter_ok_pages,
 )
 from tickerloom.schemas import FETCH_ERRORS, QUOTE_PAGES
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import BY_MONTH, Periods, TableStore
 from tickerloom.streaming.job import StreamJob
 from tickerloom.streaming.tables import DeliveryLedger, MergedTable, RevisedTable
@@ -134,7 +135,8 @@ class QuoteRecovery(StreamJob):
         reach = MAX_RECOVERY_WAIT.days
         nearby = F.explode(F.sequence(F.date_sub("date", reach), F.date_add("date", reach)))
         touched = self.attempts.last_added().select("stock", nearby.alias("date")).distinct()
-        self.recoveries.add(match_recoveries(self.attempts.read_matching(touched)), batch_id)
+        within_reach = materialize(self.attempts.read_matching(touched))
+        self.recoveries.add(match_recoveries(within_reach), batch_id)
 
     def result(self) -> DataFrame:
         wait = whole_seconds_between("failed_at", "recovered_at")
