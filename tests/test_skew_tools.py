@@ -49,8 +49,26 @@ def test_scans_equal_a_pass_over_each_whole_group(spark, as_if_large, keyed):
     assert_same_rows(scanned, expected)
 
 
-def test_all_groups_are_sliced_when_the_hot_ones_are_too_many_to_list(spark, as_if_large):
-    groups = skew.MAX_LISTED_GROUPS + 1
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_every_one_of_thousands_of_hot_keys_is_split(
+    spark, as_if_large, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_KEY_BYTES", broadcast_bytes)
+    rows = spark.range(60 * 2500).withColumn("key", F.col("id") % 2500)
+    dealt = skew.repartition_skewed(rows, ["key"]).withColumn("task", F.spark_partition_id())
+    assert ("Broadcast" in plan_of(dealt)) == bool(broadcast_bytes)
+    tasks = dealt.groupBy("key").agg(F.count_distinct("task").alias("n"))
+    assert tasks.where("n > 1").count() == 2500
+
+
+def test_group_sizes_are_estimated_closely_from_a_sample(spark):
+    rows = spark.range(300_000).select(F.greatest("id", F.lit(100_000)).alias("key"))
+    hot = skew.hot_groups(rows, ["key"], max_rows=10_000)
+    assert hot.table.count() == 1 and 9 <= hot.total_parts() <= 12
+
+
+def test_a_thousand_hot_groups_are_all_sliced(spark, as_if_large):
+    groups = 1001
     rows = spark.range(7 * groups).withColumn("key", F.col("id") % groups)
     scanned = ordering.scan_groups(rows, ["key"], ["id"], before={"n": Running.count()})
     expected = [(number, number % groups, number // groups or None) for number in range(7 * groups)]

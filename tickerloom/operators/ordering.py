@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import ColumnOrName
 from tickerloom.operators.reshape import union_all
-from tickerloom.operators.skew import MAX_LISTED_GROUPS, hot_groups, shuffle_tasks, spread_by
+from tickerloom.operators.skew import hot_groups, shuffle_tasks, spread_by
 from tickerloom.sources.scratch import materialize
 
 _SLICE, _ROW = "_slice", "_row"
@@ -94,13 +94,12 @@ def split_by_group_size(
     The ordinary groups are then shuffled and sorted only once.
     """
     hot, whole = hot_groups(rows, keys), OrderedGroups(keys, order)
-    if not hot:
+    if not hot.exist:
         return [(rows, whole)]
-    if len(hot) == MAX_LISTED_GROUPS:
-        return [(rows, OrderedGroups(keys, order, shuffle_tasks(rows)))]
-    sliced = OrderedGroups(keys, order, min(sum(hot.values()), shuffle_tasks(rows)))
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    return [(rows.where(~is_hot), whole), (rows.where(is_hot), sliced)]
+    sliced = OrderedGroups(keys, order, min(hot.total_parts(), shuffle_tasks(rows)))
+    sized, is_hot = hot.with_parts(rows, "_n_parts"), F.col("_n_parts") > 1
+    ordinary, oversized = (sized.where(side).drop("_n_parts") for side in (~is_hot, is_hot))
+    return [(ordinary, whole), (oversized, sliced)]
 
 
 @dataclass(frozen=True)

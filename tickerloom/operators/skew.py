@@ -1,8 +1,9 @@
 """Finding oversized groups, and joining when one key holds much of a table."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +13,11 @@ from tickerloom.sources.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.tickerloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
-# Only the largest hot groups are listed. Any further one holds under 0.1% of the rows.
-MAX_LISTED_GROUPS = 1_000
-_MAX_PARTS_PER_GROUP = 100_000
+# A group at the limit shows this many times in the sample, so its size is known to about a tenth.
+_SIGHTINGS_AT_LIMIT = 100
+
+# The table of hot keys is broadcast while its files are this small: about four million keys.
+_MAX_BROADCAST_KEY_BYTES = 32 * 2**20
 
 # A join multiplies a row by about this much at most before the copies are spread over tasks.
 _MAX_FAN_OUT = 100
@@ -22,13 +25,51 @@ _MAX_FAN_OUT = 100
 _HASH, _PARTS, _SALT, _LOT = "_key_hash", "_parts", "_salt", "_lot"
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> dict[int, int]:
-    """The ``xxhash64`` of each oversized group's keys, with the number of tasks it needs."""
+@dataclass(frozen=True)
+class HotGroups:
+    """A written table of oversized groups, however many, with the number of tasks each needs."""
+
+    keys: Sequence[str]
+    table: DataFrame
+
+    @cached_property
+    def exist(self) -> bool:
+        return not self.table.isEmpty()
+
+    def total_parts(self) -> int:
+        return self.table.agg(F.zeroifnull(F.sum(_PARTS))).first()[0]
+
+    def with_parts(self, rows: DataFrame, name: str = _PARTS) -> DataFrame:
+        """Add the number of parts of each row's group, which is 1 unless the group is hot.
+
+        If there are too many hot keys to broadcast, adaptive execution splits this one join.
+        """
+        if not self.exist:
+            return rows.withColumn(name, F.lit(1))
+        is_small = _estimated_bytes(self.table) <= _MAX_BROADCAST_KEY_BYTES
+        listed = F.broadcast(self.table) if is_small else self.table
+        joined = rows.withColumn(_HASH, F.xxhash64(*self.keys)).join(listed, _HASH, "left")
+        return joined.select(*rows.columns, F.coalesce(_PARTS, F.lit(1)).alias(name))
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """The input partition spreads identical rows too, and is the same in a retried task."""
+        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col(_PARTS))
+        return self.with_parts(rows).select(*rows.columns, salt.alias(_SALT))
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> HotGroups:
+    """Find the groups of more than about ``max_rows`` rows, in one pass over the key columns.
+
+    Sizes are estimated from a sample, so ordinary keys are hardly ever shuffled. The estimate
+    only decides how work is dealt out: no result depends on it.
+    """
     setting = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, None)
     limit = max_rows or int(setting or DEFAULT_MAX_GROUP_ROWS)
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_LISTED_GROUPS).collect()
-    return {key: min(size // limit + 1, _MAX_PARTS_PER_GROUP) for key, size in largest}
+    sightings = min(limit, _SIGHTINGS_AT_LIMIT)
+    sample = rows.select(*keys).sample(sightings / limit, seed=0)
+    sizes = sample.groupBy(F.xxhash64(*keys).alias(_HASH)).count()
+    parts = sizes.select(_HASH, F.ceil(F.col("count") / sightings).alias(_PARTS))
+    return HotGroups(keys, materialize(parts.where(F.col(_PARTS) > 1)))
 
 
 def join_skewed(
@@ -55,12 +96,12 @@ def join_salted(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     hot = hot_groups(rows, keys, max_rows)
-    if not hot:
+    if not hot.exist:
         return rows.join(lookup, list(keys), how)
 
     every_salt = F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1)).alias(_SALT)
-    copied = _with_parts(lookup, keys, hot).select(*lookup.columns, every_salt)
-    return _salted(rows, keys, hot).join(copied, [*keys, _SALT], how).drop(_SALT)
+    copied = hot.with_parts(lookup).select(*lookup.columns, every_salt)
+    return hot.salted(rows).join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def join_fanning_out(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,16 +111,16 @@ def join_fanning_out(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     rows are dealt into lots, and the rows are copied once per lot and spread out first.
     """
     repeated = hot_groups(lookup, keys, _MAX_FAN_OUT)
-    if not repeated:
+    if not repeated.exist:
         return join_skewed(rows, lookup, keys)
-    lots = materialize(_salted(lookup, keys, repeated).withColumnRenamed(_SALT, _LOT))
+    lots = materialize(repeated.salted(lookup).withColumnRenamed(_SALT, _LOT))
     copies = join_skewed(rows, lots.select(*keys, _LOT).distinct(), keys)
     return join_skewed(spread_by(copies, []), lots, [*keys, _LOT]).drop(_LOT)
 
 
 def repartition_skewed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows together in one task, but a hot key's in as many as it needs."""
-    return spread_by(_salted(rows, keys, hot_groups(rows, keys)), [*keys, _SALT]).drop(_SALT)
+    return spread_by(hot_groups(rows, keys).salted(rows), [*keys, _SALT]).drop(_SALT)
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,18 +152,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
-def _with_parts(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
-    columns = {_HASH: pa.array(hot, pa.int64()), _PARTS: pa.array(hot.values(), pa.int64())}
-    listed = F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns)))
-    return rows.withColumn(_HASH, F.xxhash64(*keys)).join(listed, _HASH, "left").fillna({_PARTS: 1})
-
-
-def _salted(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
-    """The input partition spreads identical rows too, and is the same when a task is retried."""
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col(_PARTS))
-    return _with_parts(rows, keys, hot).select(*rows.columns, salt.alias(_SALT))
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
