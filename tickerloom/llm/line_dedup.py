@@ -92,12 +92,16 @@ class LineIndex:
             merged = Run(full[0].level + 1, full[0].first, full[-1].last, self.buckets)
             self._write(self._merge(full), merged)
 
+    def counts(self) -> DataFrame:
+        """``hash`` and ``n_documents`` over all batches so far."""
+        return self._merge(self.runs())
+
     def rare_lines(self, lines: DataFrame, min_documents: int) -> DataFrame:
         """Merge the runs, and anti-join the lines to the hashes that are common in them.
 
         The join is a merge join, salted for the lines that a great many documents have.
         """
-        common = self._merge(self.runs()).where(F.col("n_documents") >= min_documents)
+        common = self.counts().where(F.col("n_documents") >= min_documents)
         return join_salted(lines, common.select("hash").hint("merge"), ["hash"], "left_anti")
 
     def _full_level(self) -> list[Run]:
@@ -106,7 +110,12 @@ class LineIndex:
         return newest if is_full else []
 
     def _merge(self, runs: Sequence[Run]) -> DataFrame:
-        rows = union_all(map(self._read, runs))
+        """Merge bucket by bucket.
+
+        The filter is needed: Spark 4.1 plans a union of bare scans as if it kept the buckets
+        together, but runs it without doing so.
+        """
+        rows = union_all(self._read(run).where("n_documents > 0") for run in runs)
         return rows.groupBy("hash").agg(F.sum("n_documents").alias("n_documents"))
 
     def _read(self, run: Run) -> DataFrame:
