@@ -7,9 +7,12 @@ Operators select the columns that they name, so no other column of an input can
 
 import string
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -23,6 +26,8 @@ ship_with_tasks(__name__)
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
+_BYTES_PER_STEP = 2 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -64,13 +69,23 @@ def map_texts(
     rows: DataFrame, column: str, function: Callable[[bytes], Any], result: str
 ) -> DataFrame:
     """Replace a text column by ``function`` of its UTF-8 bytes; ``result`` is ``"name type"``."""
+    return map_text_lists(rows, column, lambda texts: list(map(function, texts)), result)
+
+
+def map_text_lists(
+    rows: DataFrame, column: str, function: Callable[[list[bytes]], list], result: str
+) -> DataFrame:
+    """Like :func:`map_texts`, for a function that takes a few megabytes of texts at a time."""
     (field,) = StructType.fromDDL(result)
     schema = StructType([*rows.drop(column).schema, field])
     name, arrow_type = field.name, to_arrow_type(field.dataType)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.array([function(text.as_py()) for text in batch[column]], arrow_type)
+            steps = pc.binary_length(batch[column]).to_numpy().cumsum() // _BYTES_PER_STEP
+            edges = [0, *np.flatnonzero(np.diff(steps)) + 1, len(batch)]
+            lists = (batch[column][start:end].to_pylist() for start, end in pairwise(edges))
+            values = pa.array([value for texts in lists for value in function(texts)], arrow_type)
             yield batch.append_column(name, values).drop_columns(column)
 
     encoded = spread_over_cores(rows).withColumn(column, text_of(column).cast("binary"))

@@ -93,11 +93,9 @@ def pack_documents(
 
     def pack_group(rows: pa.Table) -> pa.Table:
         documents = set(zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()))
-        cut = [
-            piece
-            for doc_id, text in sorted(documents, key=lambda doc: (doc[0] is None, doc))
-            for piece in _cut(doc_id, tokenizer.encode(text) + end, capacity)
-        ]
+        doc_ids, contents = zip(*sorted(documents, key=lambda doc: (doc[0] is None, doc)))
+        encoded = zip(doc_ids, tokenizer.encode(contents))
+        cut = [piece for doc_id, ids in encoded for piece in _cut(doc_id, ids + end, capacity)]
         bins = first_fit_decreasing([piece.length for piece, _ in cut], capacity)
         sequences = [
             _sequence(number, [cut[index] for index in members], capacity, padding)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.documents import digest, document_key, map_texts, text_of
+from tickerloom.llm.documents import digest, document_key, map_text_lists, text_of
 from tickerloom.llm.tokenizer import ID_BYTES, SharedTokenizer
 from tickerloom.operators.skew import join_skewed
 from tickerloom.sources.files import Location
@@ -46,9 +46,9 @@ def _stored_counts(folder: Location) -> DataFrame:
 def _encode(docs: DataFrame, misses: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     texts = docs.select(document_key(), text_of().alias("text"))
     wanted = texts.join(misses, "document").dropDuplicates(["document"])
-    return map_texts(
+    return map_text_lists(
         wanted.select("content", "text"),
         "text",
-        lambda text: len(tokenizer.encode(text)) // ID_BYTES,
+        lambda texts: [len(ids) // ID_BYTES for ids in tokenizer.encode(texts)],
         "n_tokens long",
     )

@@ -5,18 +5,21 @@ import importlib.metadata
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm.documents import lower_ascii
+from tickerloom.llm.documents import ASCII_WHITE_SPACE, lower_ascii
 from tickerloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,11 +27,10 @@ ship_with_tasks(__name__)
 # Token ids travel as bytes: little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
-# The characters with Unicode's White_Space property. A word takes the white space before it.
-_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_WHITE_SPACE}]*+[^{_WHITE_SPACE}]*+")
+# In UTF-8, the last byte but one of every white-space character beyond ASCII.
+_WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
-# Steps of a tokenizer file that never look across the end of such a word.
+# Steps of a tokenizer file that never look across the end of a word.
 _LOWERCASE = {"type": "Lowercase"}
 _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _WORDWISE_NORMALIZERS = ({"type": "NFC"}, _LOWERCASE, _ONE_SPACE)
@@ -42,9 +44,11 @@ _WORD_SPLITTERS = (
     },
 )
 
-# A worker forgets the words that it has encoded once they take about this much memory.
-_MAX_MEMO_BYTES = 80 * 2**20
-_MEMO_ENTRY_BYTES = 130
+# A worker remembers the words that it has encoded in about this much memory.
+_MAX_MEMO_BYTES = 110 * 2**20
+_MEMO_ENTRY_BYTES = 120
+
+Encoder = Callable[[Sequence[bytes]], list[bytes]]
 
 
 @dataclass(frozen=True)
@@ -85,56 +89,91 @@ class SharedTokenizer:
             text = F.when(text.rlike(f"(?i){special}"), text).otherwise(lower_ascii(text))
         return text
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole UTF-8 text, with no tokens added, no truncation and no padding."""
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of whole UTF-8 texts, with no tokens added, no truncation and no padding."""
         # A worker keeps a broadcast value between tasks, and with it the encoder and its memo.
         state = self.shared.value
         if "encoder" not in state:
             state["encoder"] = _build_encoder(state["model"], state["is_json"])
-        return state["encoder"](text.decode(errors="replace"))
+        return state["encoder"](texts)
 
 
 class _WordwiseEncoder:
-    """Encodes a text word by word, and a word that it has met before not at all."""
-
-    def __init__(self, tokenizer: tokenizers.Tokenizer):
-        self.tokenizer = tokenizer
-        self.memo: dict[str, bytes] = {}
-        self.memo_bytes = 0
+    """Encodes each distinct word of some texts once, and a word that it remembers not at all.
 
-    def __call__(self, text: str) -> bytes:
-        if self.memo_bytes > _MAX_MEMO_BYTES:
-            self.memo, self.memo_bytes = {}, 0
-        words = _WORD.findall(text)
-        unknown = list(set(words).difference(self.memo))
-        encodings = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-        for word, encoding in zip(unknown, encodings):
-            self.memo[word] = ids = _packed(encoding.ids)
-            self.memo_bytes += _MEMO_ENTRY_BYTES + len(word) + len(ids)
-        return b"".join(map(self.memo.__getitem__, words))
+    A word ends where ASCII white space begins, or where ASCII punctuation follows a letter or
+    digit, but never inside a special string.
+    """
 
+    def __init__(self, encode: Encoder, specials: Sequence[str]):
+        self.encode = encode
+        self.memo: dict[bytes, bytes] = {}
+        self.memo_bytes = 0
 
-def _build_encoder(model: bytes, is_json: bool) -> Callable[[str], bytes]:
+        alphanumerics = string.ascii_letters + string.digits
+        self.ends_word = np.zeros((256, 256), bool)
+        self.ends_word[:, _codes(ASCII_WHITE_SPACE)] = True
+        self.ends_word[_codes(ASCII_WHITE_SPACE), :] = False
+        self.ends_word[np.ix_(_codes(alphanumerics), _codes(string.punctuation))] = True
+        for special in map(_codes, specials):
+            self.ends_word[special[:-1], special[1:]] = False
+
+    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
+        data, text_edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        word_edges = self._word_edges(np.frombuffer(data, np.uint8), text_edges)
+        words = _pieces(pa.py_buffer(data), word_edges).dictionary_encode()
+        known = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
+        _, id_edges, ids = known.take(words.indices).buffers()
+        words_before = np.searchsorted(word_edges, text_edges)
+        return _pieces(ids, np.frombuffer(id_edges, np.int64)[words_before]).to_pylist()
+
+    def _word_edges(self, data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[1:-1] = self.ends_word[data[:-1], data[1:]]
+        after_wide = np.flatnonzero(is_edge[1:] & (data >= 0x80)) + 1
+        is_edge[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
+        is_edge[text_edges] = True
+        return np.flatnonzero(is_edge)
+
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self.memo.get, words))
+        unknown = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(unknown, self.encode([words[place] for place in unknown])):
+            found[place] = self.memo[words[place]] = ids
+            self.memo_bytes += _MEMO_ENTRY_BYTES + len(words[place]) + len(ids)
+        # Common words are met early, so the newest are the ones to forget.
+        while self.memo_bytes > _MAX_MEMO_BYTES:
+            self.memo_bytes -= _MEMO_ENTRY_BYTES + sum(map(len, self.memo.popitem()))
+        return found
+
+
+def _build_encoder(model: bytes, is_json: bool) -> Encoder:
     if not is_json:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        return lambda text: _packed(pieces.encode(text))
+        return lambda texts: [_packed(pieces.encode(_decoded(text))) for text in texts]
 
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = tokenizers.Tokenizer.from_buffer(model)
+    tokenizer, config = tokenizers.Tokenizer.from_buffer(model), json.loads(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _works_wordwise(json.loads(model)):
-        return _WordwiseEncoder(tokenizer)
-    return lambda text: _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode(texts: Sequence[bytes]) -> list[bytes]:
+        encodings = tokenizer.encode_batch_fast([*map(_decoded, texts)], add_special_tokens=False)
+        return [_packed(encoding.ids) for encoding in encodings]
+
+    if not _works_wordwise(config):
+        return encode
+    return _WordwiseEncoder(encode, [token["content"] for token in config["added_tokens"]])
 
 
 def _works_wordwise(config: dict) -> bool:
     """Whether a text's ids are certain to be those of its words, one after another."""
     splitters = _steps(config["pre_tokenizer"])
     plain_specials = not any(
-        token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
+        token[option]
         for token in config["added_tokens"]
+        for option in ("lstrip", "rstrip", "single_word", "normalized")
     )
     return (
         plain_specials
@@ -152,3 +191,17 @@ def _steps(stage: dict | None) -> list[dict]:
 
 def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _decoded(text: bytes) -> str:
+    return text.decode(errors="replace")
+
+
+def _codes(text: str) -> list[int]:
+    return list(text.encode())
+
+
+def _pieces(data: pa.Buffer, edges: np.ndarray) -> pa.Array:
+    """The bytes between each two edges, without copying them."""
+    buffers = [None, pa.py_buffer(edges), data]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
