@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_market, write_tables
-from tests.support import session_settings
+from tests.support import plan_of, session_settings
 from tickerloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from tickerloom.session import build_session
 from tickerloom.sources.files import Location
@@ -31,6 +31,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -50,6 +51,24 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all frames that the test writes or fetches, intermediate ones included."""
+    plans, frames = [], type(spark.range(0))
+
+    def recording(action):
+        def record(rows):
+            plans.append(plan_of(rows))
+            return action(rows)
+
+        return record
+
+    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
+    return plans
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(Location(spark, str(tmp_path / "store")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, sample_folder
+from tests.support import assert_matches_sql, sample_folder
 from tickerloom.queries.catalog import all_queries, sql_of
 
 QUERIES = all_queries()
@@ -17,12 +17,13 @@ def test_matches_sql_on_the_sample_market(spark, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_rows_without_pairing_all_rows(spark, as_if_large, odd_folder, name):
-    result = QUERIES[name](spark, odd_folder)
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert "BatchEvalPython" not in plan
-    assert_matches_sql(result, sql_of(QUERIES[name]), odd_folder)
+def test_matches_sql_on_odd_rows_without_pairing_all_rows(
+    spark, as_if_large, executed_plans, odd_folder, name
+):
+    assert_matches_sql(QUERIES[name](spark, odd_folder), sql_of(QUERIES[name]), odd_folder)
+    for plan in executed_plans:
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert "BatchEvalPython" not in plan
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
