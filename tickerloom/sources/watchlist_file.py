@@ -1,48 +1,95 @@
-"""Reading the user's CSV file of symbols."""
+"""Reading the user's CSV file of symbols.
 
-import csv
+People edit this file by hand, so its records may end in LF or CRLF in any mix. Spark's CSV reader
+takes one line end per file, and reads a file with quoted line breaks in a single task. Here the
+lines are read in parallel instead, and those of one record are joined again by their quotes.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tickerloom.operators.ordering import assign_ids
-from tickerloom.sources.csv_reports import CSV_DIALECT
+from tickerloom.operators.ordering import Running, assign_ids, scan_groups
+from tickerloom.operators.skew import join_skewed
+from tickerloom.sources.scratch import materialize
 
 SYMBOL_HEADER = "stock_symbol"
 
-# A line of only white space that is not all spaces, which Spark's line reader would skip.
-_INVISIBLE_SYMBOL = r"^ *[\x00-\x1f][\x00-\x20]*\z"
+# A quote opens a field only at its very start. Inside, quotes are doubled; elsewhere they are text.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
-    """The file's symbols exactly as typed, with their place in it as ``pos``, counted from 0.
+    """The symbols exactly as typed, with their place as ``pos``, counted from 0.
 
-    Repeats stay, blank lines are skipped, and ``NA`` is a symbol like any other. The file may
-    have further columns, and LF or CRLF line ends. It is read in parallel pieces unless a record
-    spans lines, in which case only a reader that starts at the top can tell where records begin.
+    ``path`` is a file, or a folder of files that are read in the order of their names. Each file
+    starts with a header and may have further columns. Repeats stay, blank lines are skipped, and
+    ``NA`` is a symbol like any other. A quote that is never closed is an error.
     """
-    names, line_end = _read_header(spark, path)
-    if SYMBOL_HEADER not in names:
-        raise ValueError(f"{path} needs the header {SYMBOL_HEADER!r}, but it starts with {names}")
-
-    line = F.col("value")
-    open_quote = F.regexp_count(line, F.lit('"')) % 2 == 1
-    lines = spark.read.text(path, lineSep=line_end)
-    splittable = lines.where(open_quote | line.rlike(_INVISIBLE_SYMBOL)).isEmpty()
-
-    schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    records = reader.csv(path, lineSep=line_end, multiLine=not splittable).select(
-        SYMBOL_HEADER,
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("record"),
-    )
-    filled = records.where(F.trim(SYMBOL_HEADER) != "")
-    return assign_ids(filled, ["piece", "record"], name="pos").select("pos", SYMBOL_HEADER)
-
-
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    first = spark.read.text(path, lineSep="\n").where(F.col("value").rlike(r"\S")).first()
-    header = first.value if first else ""
-    return next(csv.reader([header])), "\r\n" if header.endswith("\r") else "\n"
+    records = _records(spark, path).where(F.trim("record") != "")
+    headers = records.groupBy("file").agg(F.min(F.struct("place", "record")).alias("header"))
+    column = F.array_position(_fields(F.col("header.record")), SYMBOL_HEADER).cast("int")
+    headers = materialize(headers.withColumn("column", column))
+    worst = headers.orderBy("column", "file").first()
+    if not (worst and worst.column):
+        found = f"{worst.file} starts with {worst.header.record!r}" if worst else "it is empty"
+        raise ValueError(f"{path} needs the header {SYMBOL_HEADER!r}, but {found}")
+
+    entries = join_skewed(records, headers, ["file"]).where("place > header.place")
+    symbol = F.try_element_at(_fields(F.col("record")), F.col("column")).alias(SYMBOL_HEADER)
+    filled = entries.select("file", "place", symbol).where(F.trim(SYMBOL_HEADER) != "")
+    return assign_ids(filled, ["file", "place"], name="pos").select("pos", SYMBOL_HEADER)
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` without its line end, with its ``file`` and its rising ``place`` there."""
+    piece, line = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    place = F.struct(piece.alias("piece"), line.alias("line"))
+    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", place, "value")
+    records = materialize(lines.toDF("file", "place", "record"))
+    if _first_unclosed(records):
+        records = materialize(_joined_lines(records))
+        if unclosed := _first_unclosed(records):
+            raise ValueError(f"{path} has a quote that is never closed: {unclosed!r}")
+    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+
+
+def _first_unclosed(records: DataFrame) -> str | None:
+    unclosed = records.where(F.col("record").rlike(_ENDS_INSIDE_QUOTES))
+    opening = unclosed.select(F.left("record", F.lit(40))).first()
+    return opening and opening[0]
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Join each line that starts inside quotes to the one before.
+
+    A line either settles whether its end is inside quotes, whatever its start was, or it flips
+    that state, or it leaves it alone. So a line's start follows from the last line that settled
+    the state and from the number of flips since, and both are running totals.
+    """
+    from_outside = F.col("record").rlike(_ENDS_INSIDE_QUOTES)
+    from_inside = F.concat(F.lit('"'), "record").rlike(_ENDS_INSIDE_QUOTES)
+
+    def with_earlier(rows: DataFrame, name: str, running: Running) -> DataFrame:
+        return materialize(scan_groups(rows, ["file"], ["place"], before={name: running}))
+
+    lines = with_earlier(lines, "flips", Running.sum((from_outside & ~from_inside).cast("int")))
+    settled = F.struct("place", (from_outside.cast("int") + F.zeroifnull("flips")).alias("state"))
+    lines = with_earlier(lines, "last", Running.max(F.when(from_outside == from_inside, settled)))
+    opens = F.when((F.zeroifnull("last.state") + F.zeroifnull("flips")) % 2 == 0, F.col("place"))
+    lines = with_earlier(lines, "opened", Running.max(opens))
+
+    in_order = F.sort_array(F.collect_list(F.struct("place", "record")))["record"]
+    records = lines.groupBy("file", F.coalesce(opens, "opened").alias("first"))
+    return records.agg(F.concat_ws("\n", in_order)).toDF("file", "place", "record")
+
+
+def _fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
+        undoubled = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), undoubled).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.transform(fields, unquoted)
