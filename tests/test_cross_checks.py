@@ -23,6 +23,21 @@ def test_a_feed_falls_due_once_its_next_period_is_over(spark):
     )
 
 
+def test_a_new_symbols_statements_are_fetched_without_a_first_day(spark):
+    known = frame(spark, [("OLD", day("2012-12-31"))], "stock string, date date")
+    watchlist = frame(spark, enumerate(["OLD", "NEW"]), schemas.WATCHLIST)
+    plan = fetching.fetch_plan(watchlist, {"yearly": known, "quarterly": known}, day("2014-04-01"))
+    assert_same_rows(
+        plan.drop("stored_until"),
+        [
+            ("OLD", "yearly", "due", day("2013-01-01")),
+            ("OLD", "quarterly", "dormant", day("2013-01-01")),
+            ("NEW", "yearly", "new", None),
+            ("NEW", "quarterly", "new", None),
+        ],
+    )
+
+
 def test_a_fetch_is_late_only_if_a_newer_one_landed_before_its_first_row(spark):
     arrivals = [("A", "10:00"), ("B", "10:05"), ("A", "10:00"), ("C", "10:01"), ("D", "10:05")]
     rows = [(seq, stock, moment(f"2017-03-01 {at}")) for seq, (stock, at) in enumerate(arrivals)]

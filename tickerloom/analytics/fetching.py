@@ -25,6 +25,8 @@ def fetch_plan(watchlist: DataFrame, stored: Mapping[str, DataFrame], today: dt.
     ``stored`` holds the table of each feed in :data:`PERIOD_DAYS`. A feed is ``new`` without any
     stored row, and ``current`` until another period has ended. Then it is ``due``, and in the end
     ``dormant``. Following the plan saves fetching everybody's whole history every day.
+
+    Only prices have a first day. A new statement feed has no ``fetch_from`` and is fetched whole.
     """
     symbols = watchlist_entries(watchlist).where(fits_width("stock")).select("stock").distinct()
     feeds = [
@@ -42,7 +44,8 @@ def fetch_plan(watchlist: DataFrame, stored: Mapping[str, DataFrame], today: dt.
         .when(days_due <= DORMANT_AFTER_DAYS, "due")
         .otherwise("dormant")
     )
-    next_day = F.coalesce(F.date_add("stored_until", 1), F.lit(HISTORY_START))
+    first_day = F.when(F.col("feed") == PRICE_FEED, F.lit(HISTORY_START))
+    next_day = F.coalesce(F.date_add("stored_until", 1), first_day)
     return (
         symbols.select("stock", F.inline(F.array(*feeds)))
         .join(union_tagged(newest, "feed"), ["stock", "feed"], "left")

@@ -175,7 +175,8 @@ SELECT stock, feed, max(date) AS stored_until,
             WHEN stored_until + period >= DATE '{RUN_TS:%Y-%m-%d}' THEN 'current'
             WHEN stored_until + period + 180 >= DATE '{RUN_TS:%Y-%m-%d}' THEN 'due'
             ELSE 'dormant' END AS status,
-       if(status = 'current', NULL, coalesce(stored_until + 1, DATE '2014-01-01')) AS fetch_from
+       CASE WHEN status IN ('due', 'dormant') THEN stored_until + 1
+            WHEN status = 'new' AND feed = 'prices' THEN DATE '2014-01-01' END AS fetch_from
 FROM expected LEFT JOIN stored USING (stock, feed) GROUP BY stock, feed, period
 """
 
