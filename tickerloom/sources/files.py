@@ -50,6 +50,10 @@ class Location:
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def delete(self) -> None:
+        """Remove this file or folder. Only for what the running job has written itself."""
+        self.file_system.delete(self.hadoop_path, True)
+
     def read_json(self) -> Any:
         stream = self.file_system.open(self.hadoop_path)
         try:

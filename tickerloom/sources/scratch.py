@@ -54,4 +54,4 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            folder.file_system.delete(folder.hadoop_path, True)
+            folder.delete()

@@ -2,7 +2,7 @@
 
 Spark's own overwrite deletes a table before it writes the new one, so a failed job would lose
 it. Here every write goes to a fresh folder, and a small numbered record then names the folders
-that make up the table. Nothing is deleted. Each table takes one writer at a time.
+that make up the table. Each table takes one writer at a time.
 """
 
 import datetime as dt
@@ -20,24 +20,49 @@ from tickerloom.sources.files import Location
 _PERIOD = "_period"
 _RECORDS = "_versions"
 
+# A period's first day. In a table with buckets, an underscore and the bucket's number follow.
+Period = dt.date | str
+
 
 @dataclass(frozen=True)
 class Periods:
-    """Partitions a table by the calendar month or year of a date column."""
+    """Partitions a table by the calendar month or year of a date column.
+
+    ``buckets`` cuts each period further by a hash of ``stock``, so that work on a few stocks
+    reads and rewrites only their share of it.
+    """
 
     column: str = "date"
     unit: str = "month"
+    buckets: int = 1
 
     @property
     def start(self) -> Column:
         return F.trunc(F.col(self.column).cast("date"), self.unit)
 
-    def of(self, rows: DataFrame) -> list[dt.date]:
-        """The first days of the periods that have rows: twelve a year at most."""
-        return sorted(row[0] for row in rows.select(self.start).distinct().collect())
+    @property
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("stock"), self.buckets)
+
+    @property
+    def period(self) -> Column:
+        return self.start if self.buckets == 1 else F.concat_ws("_", self.start, self.bucket)
+
+    def of(self, rows: DataFrame) -> list[Period]:
+        """The periods that have rows: twelve a year for each bucket at most."""
+        return sorted(row[0] for row in rows.select(self.period).distinct().collect())
+
+    def covering(self, start: dt.date, end: dt.date) -> set[Period]:
+        """The periods that have a day from ``start`` up to, but not including, ``end``."""
+        days = (start + dt.timedelta(offset) for offset in range((end - start).days))
+        firsts = {dt.date(day.year, day.month if self.unit == "month" else 1, 1) for day in days}
+        if self.buckets == 1:
+            return firsts
+        return {f"{first}_{bucket}" for first in firsts for bucket in range(self.buckets)}
 
 
 BY_MONTH, BY_YEAR = Periods("date", "month"), Periods("date", "year")
+BY_YEAR_AND_STOCK = Periods("date", "year", buckets=8)
 
 
 @dataclass(frozen=True)
@@ -50,6 +75,11 @@ class TableVersion:
     periods: dict | None = None
     batch_id: int | None = None
 
+    @property
+    def additions(self) -> list[str]:
+        """The folders that may hold any period, oldest first."""
+        return [name for name, period in self.folders.items() if period is None]
+
 
 class TableStore:
     """Named tables under one root folder."""
@@ -57,9 +87,10 @@ class TableStore:
     def __init__(self, root: Location):
         self.root = root
         self.spark = root.spark
+        self._written: set[str] = set()
 
     def table(self, name: str, periods: Periods | None = None) -> "Table":
-        return Table(self.root / name, periods)
+        return Table(self.root / name, periods, self._written)
 
     def names(self) -> list[str]:
         """The tables that have been written, in alphabetical order."""
@@ -68,29 +99,46 @@ class TableStore:
     def read(self, name: str, version: int | None = None) -> DataFrame:
         return self.table(name).read(version=version)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], periods: Mapping[str, Periods] | None = None
+    ) -> dict[str, int]:
         """Replace several tables and return their new version numbers.
 
         All are written before any is switched over, so a failing job leaves all of them as they
         were.
         """
+        opened = {name: self.table(name, (periods or {}).get(name)) for name in tables}
 
         def write(name: str) -> dict[str, str | None]:
-            return self.table(name).write_folders(tables[name])
+            return opened[name].write_folders(tables[name])
 
         written = map_concurrently(self.spark, write, tables)
         return {
-            name: self.table(name).commit(tables[name].schema, folders)
+            name: opened[name].commit(tables[name].schema, folders)
             for name, folders in zip(tables, written)
         }
 
+    def superseded_folders(self) -> list[str]:
+        return [uri for name in self.names() for uri in self.table(name).superseded_folders()]
+
+    def free_superseded(self) -> list[str]:
+        """Delete the superseded folders that were written through this object; return the others.
+
+        What earlier runs wrote may still have readers, so it is left to a retention policy.
+        """
+        superseded = self.superseded_folders()
+        for uri in self._written.intersection(superseded):
+            Location(self.spark, uri).delete()
+        return [uri for uri in superseded if uri not in self._written]
+
 
 class Table:
     """One stored table, optionally split into periods that can be read and replaced alone."""
 
-    def __init__(self, folder: Location, periods: Periods | None = None):
+    def __init__(self, folder: Location, periods: Periods | None, written: set[str]):
         self.folder = folder
         self._declared_periods = periods
+        self._written = written
 
     @cached_property
     def periods(self) -> Periods | None:
@@ -109,22 +157,25 @@ class Table:
         if not number:
             return TableVersion()
         state, declared = TableVersion(**self._record(number).read_json()), self._declared_periods
-        if declared and state.periods not in (None, asdict(declared)):
+        if declared and state.periods and Periods(**state.periods) != declared:
             raise ValueError(f"{self.folder.uri} is partitioned by {state.periods}, not {declared}")
         return state
 
     def read(
-        self, periods: Collection[dt.date] | None = None, version: int | None = None
+        self, periods: Collection[Period] | None = None, version: int | None = None
     ) -> DataFrame:
-        """The table's rows, or only those of the periods that start on the given days."""
+        """The table's rows, or only those of the given periods."""
         state = self.version(version)
         if not state.number:
             raise FileNotFoundError(f"no table at {self.folder.uri}")
         if periods is None:
             return self.read_folders(state, state.folders)
-        wanted = {None, *map(str, periods)}
-        folders = [name for name, period in state.folders.items() if period in wanted]
-        return self.read_folders(state, folders).where(self.periods.start.isin(list(periods)))
+        wanted = set(map(str, periods))
+        buckets = {"", *map(_bucket_of, wanted)}
+        whole = [name for name, period in state.folders.items() if period in wanted]
+        mixed = [name for name in state.additions if _bucket_of(name.partition("=")[2]) in buckets]
+        rows = self.read_folders(state, whole + mixed)
+        return rows.where(self.periods.period.isin(list(periods))) if mixed else rows
 
     def read_since(self, first_period: dt.date) -> DataFrame:
         """The rows of the period that starts on the given day and of all later ones."""
@@ -132,14 +183,16 @@ class Table:
         folders = [name for name, period in state.folders.items() if not period or period >= first]
         return self.read_folders(state, folders).where(self.periods.start >= first_period)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self.commit(rows.schema, self.write_folders(rows))
+        return self.commit(rows.schema, self.write_folders(rows), batch_id)
 
     def append(self, rows: DataFrame) -> int:
         return self.commit(rows.schema, self.version().folders | self.write_folders(rows))
 
-    def replace_periods(self, rows: DataFrame, periods: Collection[dt.date]) -> int:
+    def replace_periods(
+        self, rows: DataFrame, periods: Collection[Period], batch_id: int | None = None
+    ) -> int:
         """Make ``rows`` the content of the given periods; the files of all others stay put."""
         replaced = set(map(str, periods))
         stored = self.version().folders
@@ -149,25 +202,52 @@ class Table:
         if strays := set(written.values()) - replaced:
             raise ValueError(f"rows lie outside the periods being replaced: {sorted(strays)}")
         kept = {name: period for name, period in stored.items() if period not in replaced}
-        return self.commit(rows.schema, kept | written)
+        return self.commit(rows.schema, kept | written, batch_id)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> int:
+        """Put ``rows`` in place of those that match ``keys``, rewriting only the keys' periods."""
+        if not self.exists():
+            return self.replace(rows)
+        touched = self.periods.of(keys)
+        others = self.read(touched).join(keys, keys.columns, "left_anti")
+        return self.replace_periods(rows.unionByName(others, allowMissingColumns=True), touched)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the newest version took this batch. Batches come in order, and may come twice."""
+        newest = self.version().batch_id
+        if batch_id < (newest or 0):
+            raise ValueError(f"{self.folder.uri} is ahead of batch {batch_id}")
+        return batch_id == newest
 
     def superseded_folders(self) -> list[str]:
         """URIs of data folders that the newest version does not use, for a retention policy."""
-        used = {name.split("/")[0] for name in self.version().folders} | {_RECORDS}
-        return [(self.folder / name).uri for name in self.folder.names() if name not in used]
+        used, unused = self.version().folders, []
+        partly_used = {name.partition("/")[0] for name in used}
+        for name in self.folder.names():
+            if name in partly_used:
+                unused += [part for part in self._parts_of(name) if part not in used]
+            elif name != _RECORDS:
+                unused.append(name)
+        return [(self.folder / name).uri for name in unused]
 
     def write_folders(self, rows: DataFrame, by_period: bool = True) -> dict[str, str | None]:
         """Write ``rows`` to new folders, which readers ignore until :meth:`commit` names them."""
-        target = self.folder.unique_child("data")
+        target, periods = self.folder.unique_child("data"), self.periods
         name = target.uri.rpartition("/")[2]
-        if not (by_period and self.periods):
+        if periods is None or not by_period and periods.buckets == 1:
             rows.write.parquet(target.uri)
-            return {name: None}
-        # Rebalancing gives a period as many tasks as its size needs and avoids tiny files.
-        clustered = rows.withColumn(_PERIOD, self.periods.start).hint("rebalance", _PERIOD)
-        clustered.write.partitionBy(_PERIOD).parquet(target.uri)
-        parts = [part for part in target.names() if part.startswith(f"{_PERIOD}=")]
-        return {f"{name}/{part}": part.partition("=")[2] for part in parts}
+        else:
+            label = periods.period if by_period else F.concat(F.lit("any_"), periods.bucket)
+            labelled = rows.withColumn(_PERIOD, label)
+            # Rebalancing avoids tiny files. Whole years are too few to cause any.
+            clustered = labelled if periods == BY_YEAR else labelled.hint("rebalance", _PERIOD)
+            clustered.write.partitionBy(_PERIOD).parquet(target.uri)
+
+        parts = self._parts_of(name) if periods else []
+        self._written.update((self.folder / folder).uri for folder in [name, *parts])
+        if periods and by_period:
+            return {part: part.partition("=")[2] for part in parts}
+        return dict.fromkeys(parts or [name])
 
     def read_folders(self, state: TableVersion, names: Collection[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType.fromJson(state.schema))
@@ -182,6 +262,10 @@ class Table:
         self._record(number).write_json(asdict(state))
         return number
 
+    def _parts_of(self, name: str) -> list[str]:
+        inside = (self.folder / name).names()
+        return [f"{name}/{part}" for part in inside if part.startswith(f"{_PERIOD}=")]
+
     def _record(self, number: int) -> Location:
         return self.folder / _RECORDS / f"{number:010d}.json"
 
@@ -194,3 +278,7 @@ class Table:
             else:
                 stride //= 2
         return newest
+
+
+def _bucket_of(period: str) -> str:
+    return period.partition("_")[2]
