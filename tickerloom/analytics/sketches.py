@@ -1,13 +1,12 @@
 """Market-wide summaries from mergeable sketches, whose memory does not grow with the data."""
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import daily_returns
-from tickerloom.functions.dates import month_start, timestamp_literal
+from tickerloom.functions.dates import month_start
 from tickerloom.functions.numbers import is_finite_positive, mid_price
 from tickerloom.operators.asof import asof_join
 from tickerloom.operators.reshape import union_tagged
@@ -64,19 +63,23 @@ def approx_heavy_symbols(feeds: Mapping[str, DataFrame], min_share: float = 0.01
     return union_tagged({name: heavy(rows) for name, rows in feeds.items()}, "table_name")
 
 
-def update_landing_sketches(sketches: Table, bars: DataFrame, since: dt.date | None = None) -> None:
-    """Store a sketch of each fetch day. With ``since``, older days are neither read nor redone."""
-    if since is not None:
-        midnight = timestamp_literal(dt.datetime.combine(since, dt.time()))
-        bars = bars.where(F.col("fetched_at") >= midnight)
-    days = bars.groupBy(F.col("fetched_at").cast("date").alias("fetch_date")).agg(
+def update_landing_sketches(sketches: Table, arrivals: DataFrame, delivery: int = 0) -> None:
+    """Merge newly landed bars into the sketches of their fetch days, however old those are.
+
+    No earlier bar is read again. Deliveries have rising numbers, and a repeated one is skipped.
+    """
+    if sketches.has_batch(delivery):
+        return
+    days = arrivals.groupBy(F.col("fetched_at").cast("date").alias("fetch_date")).agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg(F.xxhash64("stock"), _DISTINCT_PRECISION).alias("stocks"),
         F.hll_sketch_agg(F.xxhash64("stock", "ts"), _DISTINCT_PRECISION).alias("bars"),
     )
-    if since is not None and sketches.exists():
-        days = days.unionByName(sketches.read().where(F.col("fetch_date") < since))
-    sketches.replace(days)
+    if sketches.exists():
+        unions = [F.hll_union_agg(name).alias(name) for name in ("stocks", "bars")]
+        both = days.unionByName(sketches.read()).groupBy("fetch_date")
+        days = both.agg(F.sum("n_rows").alias("n_rows"), *unions)
+    sketches.replace(days, delivery)
 
 
 def approx_landed_counts(sketches: DataFrame) -> DataFrame:

@@ -294,9 +294,16 @@ FROM compared GROUP BY ALL
 
 
 def approx_landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct stocks and bars per fetch day and so far, from stored daily sketches."""
-    days = new_store(spark).table("landing_sketches")
-    sketches.update_landing_sketches(days, MarketData(spark, data_dir).bars)
+    """Estimated distinct stocks and bars per fetch day and so far, from stored daily sketches.
+
+    All that has landed since the newest day's first bar, late rows of older days included, is
+    merged in as a delivery of its own, the way a daily job adds it.
+    """
+    days, bars = new_store(spark).table("landing_sketches"), MarketData(spark, data_dir).bars
+    first_arrivals = bars.groupBy(F.col("fetched_at").cast("date").alias("day")).min("seq")
+    is_new = F.col("seq") >= first_arrivals.agg(F.max_by("min(seq)", "day")).first()[0]
+    for delivery, arrivals in enumerate([bars.where(~is_new), bars.where(is_new)]):
+        sketches.update_landing_sketches(days, arrivals, delivery)
     return sketches.approx_landed_counts(days.read())
 
 
