@@ -15,6 +15,7 @@ from tests.support import (
     rows_of,
     run_sql,
     sample_folder,
+    session_settings,
 )
 from tickerloom.analytics import comovement, sketches
 from tickerloom.queries import data_quality, earnings, markets
@@ -73,7 +74,7 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
         assert estimated[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 
 
-def test_a_new_day_is_added_without_the_old_bars(spark, store):
+def test_a_new_day_and_a_late_bar_are_added_without_the_old_bars(spark, store):
     def bars(fetched: str, *stocks: str):
         rows = [(stock, moment("2017-01-03"), moment(fetched)) for stock in stocks]
         return frame(spark, rows, "stock string, ts timestamp_ntz, fetched_at timestamp_ntz")
@@ -81,11 +82,16 @@ def test_a_new_day_is_added_without_the_old_bars(spark, store):
     days, second = store.table("sketches"), day("2017-03-02")
     sketches.update_landing_sketches(days, bars("2017-03-01", "A", "A", ""))
     for _ in range(2):
-        sketches.update_landing_sketches(days, bars("2017-03-02", "A", "B"), since=second)
+        sketches.update_landing_sketches(days, bars("2017-03-02", "A", "B"), delivery=1)
     assert sorted(rows_of(sketches.approx_landed_counts(days.read()))) == [
         (second - dt.timedelta(1), 3, 2, 2, 2),
         (second, 2, 2, 2, 3),
     ]
+    sketches.update_landing_sketches(days, bars("2017-03-01", "LATE"), delivery=2)
+    assert sorted(rows_of(sketches.approx_landed_counts(days.read()))) == [
+        (second - dt.timedelta(1), 4, 3, 3, 3),
+        (second, 2, 2, 2, 4),
+    ]
 
 
 def test_heavy_symbols_are_found_among_far_more_than_the_sketch_can_hold(spark):
@@ -139,3 +145,22 @@ def test_a_crowd_of_look_alikes_is_measured_across_several_tiles(spark, as_if_la
     closes = {stock: np.cumprod([10, *(1 + row)]) for stock, row in zip(stocks, returns)}
     found = comovement.approx_correlated_pairs(price_series(spark, closes))
     assert_finds_most_true_pairs(found, stocks, returns)
+
+
+def test_recall_holds_at_the_band_width_of_a_market_of_a_billion_stocks(
+    spark, monkeypatch, executed_plans
+):
+    source = np.random.default_rng(2)
+    bases, _ = np.linalg.qr(source.standard_normal((150, 120, 2)))
+    first, across = bases[..., 0], bases[..., 1]
+    returns = 0.1 * np.vstack([first, 0.901 * first + np.sqrt(1 - 0.901**2) * across])
+    stocks = [f"S{number}" for number in range(len(returns))]
+    closes = {stock: np.cumprod([10, *(1 + row)]) for stock, row in zip(stocks, returns)}
+
+    wide = comovement.Banding.tuned(10**9, 0.9)
+    monkeypatch.setattr(comovement.Banding, "tuned", lambda *_: wide)
+    monkeypatch.setattr(comovement, "_STOCKS_PER_BLOCK", 20)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        found = comovement.approx_correlated_pairs(price_series(spark, closes))
+        assert_finds_most_true_pairs(found, stocks, returns)
+    assert wide.bits == 34 and not any("GroupsIn" in plan for plan in executed_plans)

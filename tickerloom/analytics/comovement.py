@@ -3,7 +3,8 @@
 A vector's signature records on which side of many random hyperplanes it lies (Charikar,
 "Similarity Estimation Techniques from Rounding Algorithms", 2002). Two vectors at angle ``a``
 agree on a bit with probability ``1 - a / pi``. Stocks meet only if they agree on a whole band of
-bits, and their vectors are fetched only if their full signatures are close as well.
+bits, and their vectors are fetched only if their long signatures are close as well. Every band has
+hyperplanes of its own, so bands fail independently and the recall holds for a market of any size.
 """
 
 import math
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.analytics.return_vectors import MIN_RETURNS, ReturnVectors, dense_matrix
 from tickerloom.functions.numbers import total_of
-from tickerloom.operators.skew import join_salted
+from tickerloom.operators.batches import whole_groups
+from tickerloom.operators.skew import join_salted, spread_by
 from tickerloom.session import ship_with_tasks
 from tickerloom.sources.scratch import materialize
 
@@ -32,6 +34,7 @@ _RECALL = 0.99
 _MAX_BUCKET_ROWS = 2_000
 # Exact cosines are computed between blocks of about this many stocks.
 _STOCKS_PER_BLOCK = 400
+_PAIRS_PER_STEP = 1_000
 
 _PAIR = ("stock_a", "stock_b")
 
@@ -48,7 +51,7 @@ class Banding:
     def tuned(cls, n_stocks: int, min_similarity: float) -> "Banding":
         """Bands widen with the market, so that a bucket's chance visitors stay few."""
         agree = 1 - math.acos(min_similarity) / math.pi
-        bits = min(math.ceil(math.log2(n_stocks + 1)) + 4, 48)
+        bits = math.ceil(math.log2(n_stocks + 1)) + 4
         bands = math.ceil(math.log(1 - _RECALL) / math.log1p(-(agree**bits)))
         spread = math.sqrt(_SIGNATURE_BITS * agree * (1 - agree))
         return cls(bits, bands, math.ceil(_SIGNATURE_BITS * (1 - agree) + 3.5 * spread))
@@ -74,16 +77,15 @@ def approx_correlated_pairs(
 
 def _sign(vectors: DataFrame, axis: np.ndarray, banding: Banding, seed: int) -> DataFrame:
     def sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(seed)
-        planes = random.standard_normal((len(axis), _SIGNATURE_BITS))
-        place_values = np.zeros((_SIGNATURE_BITS, banding.bands))
-        for band in range(banding.bands):
-            chosen = random.choice(_SIGNATURE_BITS, banding.bits, replace=False)
-            place_values[chosen, band] = 2.0 ** np.arange(banding.bits)
+        place_values = 2 ** np.arange(banding.bits)
         for batch in batches:
-            bits = dense_matrix(batch["dates"], batch["returns"], axis) @ planes > 0
-            words = np.packbits(bits, axis=1).view(np.int64)
-            buckets = (bits @ place_values).astype(np.int64)
+            # The planes are drawn anew from the seed, one band at a time, to bound their memory.
+            random = np.random.default_rng(seed)
+            matrix = dense_matrix(batch["dates"], batch["returns"], axis)
+            widths = [_SIGNATURE_BITS, *[banding.bits] * banding.bands]
+            sides = (matrix @ random.standard_normal((len(axis), width)) > 0 for width in widths)
+            words = np.packbits(next(sides), axis=1).view(np.int64)
+            buckets = np.column_stack([bits @ place_values for bits in sides])
             columns = {"stock": batch["stock"], "words": list(words), "buckets": list(buckets)}
             yield pa.record_batch(columns)
 
@@ -111,21 +113,27 @@ def _candidates(signatures: DataFrame, banding: Banding) -> DataFrame:
 def _with_cosines(pairs: DataFrame, vectors: ReturnVectors, n_stocks: int) -> DataFrame:
     """Measure the pairs tile by tile, where a tile holds the pairs between two blocks of stocks.
 
-    A vector travels once to each tile that needs it, not once for each pair. A crowd of
-    look-alikes, such as funds that track one index, then costs a few matrix products.
+    A vector travels once to each tile that needs it, not once for each pair, which matters for a
+    crowd of look-alikes such as funds that track one index. One Python call measures all the tiles
+    of a task.
     """
     axis, n_blocks = vectors.axis, n_stocks // _STOCKS_PER_BLOCK + 1
     block_a, block_b = (F.pmod(F.xxhash64(stock), n_blocks) for stock in _PAIR)
-    tiled = materialize(pairs.withColumn("tile", block_a * n_blocks + block_b))
-    needed = tiled.select(F.col("tile").alias("tile"), F.explode(F.array(*_PAIR)).alias("stock"))
-    sent = needed.distinct().join(vectors.stocks, "stock")
-
-    def measure(wanted: pa.Table, members: pa.Table) -> pa.Table:
-        dates, returns = (members[name].combine_chunks() for name in ("dates", "returns"))
-        matrix = dense_matrix(dates, returns, axis)
-        unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-        a, b = (pc.index_in(wanted[stock], members["stock"]).to_numpy() for stock in _PAIR)
-        return wanted.select(_PAIR).append_column("similarity", pa.array((unit @ unit.T)[a, b]))
-
-    tiles = tiled.groupBy("tile").cogroup(sent.groupBy("tile"))
-    return tiles.applyInArrow(measure, "stock_a string, stock_b string, similarity double")
+    tile = (block_a * n_blocks + block_b).alias("tile")
+    ends = pairs.select(tile, F.explode(F.array(*_PAIR)).alias("stock"), "stock_b")
+    partners = F.collect_list(F.nullif("stock_b", "stock")).alias("partners")
+    members = ends.groupBy("tile", "stock").agg(partners).join(vectors.stocks, "stock")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "tile"):
+            stocks, matrix = rows["stock"], dense_matrix(rows["dates"], rows["returns"], axis)
+            unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+            firsts = np.repeat(np.arange(len(rows)), rows["partners"].value_lengths().to_numpy())
+            seconds = pc.index_in(rows["partners"].flatten(), stocks).to_numpy()
+            for start in range(0, len(firsts), _PAIRS_PER_STEP):
+                a, b = (side[start : start + _PAIRS_PER_STEP] for side in (firsts, seconds))
+                columns = [stocks.take(a), stocks.take(b), np.einsum("ij,ij->i", unit[a], unit[b])]
+                yield pa.record_batch(columns, [*_PAIR, "similarity"])
+
+    tiles = spread_by(members, ["tile"]).sortWithinPartitions("tile")
+    return tiles.mapInArrow(measure, "stock_a string, stock_b string, similarity double")
