@@ -31,6 +31,18 @@ PE_RATIOS = "pe_ratios"
 
 STAGED_TABLES = (HISTORY, YEARLY_INCOME, QUARTERLY_INCOME, QUOTES)
 INCOME_TABLES = {"yearly": YEARLY_INCOME, "quarterly": QUARTERLY_INCOME}
+FREQUENCIES = {table: freq for freq, table in INCOME_TABLES.items()}
+
+# The long-lived tables that upkeep changes, and which of them carries each staged table on.
+PRICE_HISTORY = "price_history"
+STATEMENT_HISTORY = "statement_history"
+QUOTE_HISTORY = "quote_history"
+MAINTAINED_AS = {
+    HISTORY: PRICE_HISTORY,
+    YEARLY_INCOME: STATEMENT_HISTORY,
+    QUARTERLY_INCOME: STATEMENT_HISTORY,
+    QUOTES: QUOTE_HISTORY,
+}
 
 # The logical key of every staged table. Cleaning enforces it; staging does not.
 STOCK_DAY = ("stock", "date")
@@ -56,6 +68,22 @@ QUOTE_LABELS = {
 }
 QUOTE_FIELDS = tuple(QUOTE_LABELS)
 
+# The published names of the staged columns, in the database and in the reports' headers.
+PUBLISHED_NAMES = {
+    "id": "ID",
+    "date": "Date",
+    "stock": "Stock",
+    "open": "Open",
+    "high": "High",
+    "low": "Low",
+    "close": "Close",
+    "volume": "Volume",
+    **METRIC_LABELS,
+    "market_cap": "Market Cap",
+    "pe_ratio": "PEratio",
+    "dividend": "Dividend",
+}
+
 # Widths of the staged text columns, in characters.
 MAX_LENGTHS = {"stock": 10, "market_cap": 20, "dividend": 10}
 

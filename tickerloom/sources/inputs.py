@@ -3,14 +3,22 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.operators.cleaning import clean_table
+from tickerloom.operators.cleaning import add_formatted_date, clean_table
 from tickerloom.sources.files import Location
 from tickerloom.sources.store import Table, TableStore
 from tickerloom.sources.watchlist_file import read_watchlist
 
 
+def check_columns(found: DataFrame, table: str) -> None:
+    """Fail if a table's files lack a column, which its declared schema would read as all null."""
+    names = {name.lower() for name in found.columns}
+    if missing := [name for name in schemas.SCHEMAS[table].names if name not in names]:
+        raise ValueError(f"the files of {table} lack the columns {missing}")
+
+
 @dataclass(frozen=True)
 class MarketData:
     """A folder that holds each landed and staged table as ``<table>.parquet``.
@@ -24,22 +32,27 @@ class MarketData:
     watchlist_file: str | None = None
 
     def read(self, table: str) -> DataFrame:
-        """A table exactly as it is stored."""
+        """A table exactly as it is stored. Fails if its files lack a column."""
         stored = self._stored(table)
         if stored.exists():
             return stored.read()
-        return self.spark.read.schema(schemas.SCHEMAS[table]).parquet(self._path(table))
-
-    def check_columns(self, table: str) -> None:
-        """Fail if a landed table's files lack a column, which would otherwise read as all null."""
-        if table == schemas.WATCHLIST and self.watchlist_file:
-            return
-        found = {name.lower() for name in self.spark.read.parquet(self._path(table)).columns}
-        if missing := [name for name in schemas.SCHEMAS[table].names if name not in found]:
-            raise ValueError(f"{self._path(table)} lacks the columns {missing}")
+        path = f"{self.folder}/{table}.parquet"
+        check_columns(self.spark.read.parquet(path), table)
+        return self.spark.read.schema(schemas.SCHEMAS[table]).parquet(path)
 
     def cleaned(self, table: str) -> DataFrame:
-        """A staged table's stored cleaned copy, or else the table cleaned as it is read."""
+        """A staged table in its most current clean form.
+
+        That is the history which upkeep maintains, or else the stored cleaned copy, or else the
+        table cleaned as it is read. A history's rows get ids that are unique but mean nothing.
+        """
+        history = self._stored(schemas.MAINTAINED_AS[table])
+        if history.exists():
+            rows = history.read()
+            if table in schemas.FREQUENCIES:
+                rows = rows.where(F.col("freq") == schemas.FREQUENCIES[table])
+            numbered = rows.withColumn("id", F.monotonically_increasing_id())
+            return add_formatted_date(numbered.select(*schemas.SCHEMAS[table].names))
         stored = self._stored(schemas.cleaned_name(table))
         return stored.read() if stored.exists() else clean_table(self.read(table))
 
@@ -90,8 +103,5 @@ class MarketData:
         """Cleaned quote snapshots."""
         return self.cleaned(schemas.QUOTES)
 
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
     def _stored(self, table: str) -> Table:
         return TableStore(Location(self.spark, self.folder)).table(table)
