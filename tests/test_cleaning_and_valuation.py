@@ -156,7 +156,7 @@ def test_bars_are_numbered_by_entry_then_local_date(spark):
             (3, "JP", day("2014-01-01")),
         ],
     )
-    assert_same_rows(ingest.undatable_bars(landed, watchlist).select("seq"), [(5,)])
+    assert_same_rows(ingest.sift_prices(landed, watchlist).rejected.select("seq"), [(5,)])
 
 
 def test_the_newest_fetch_of_a_cell_wins_even_if_it_is_empty_or_landed_first(spark):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +12,20 @@ from tickerloom.functions.numbers import nan_to_null
 from tickerloom.operators.cleaning import normalize_missing
 from tickerloom.operators.conform import TOO_LONG, Sifted, fits_width
 from tickerloom.operators.dedupe import keep_first, keep_last
-from tickerloom.operators.ordering import assign_ids
-from tickerloom.operators.skew import join_fanning_out, join_skewed
+from tickerloom.operators.ordering import Running, assign_ids, running_totals, split_by_group_size
+from tickerloom.operators.reshape import union_aligned, union_all
+from tickerloom.operators.skew import HotGroups, counted_hot_groups, join_fanning_out, join_skewed
 from tickerloom.schemas import FETCH_ORDER, INCOME_TABLES, METRIC_LABELS, METRICS, OHLCV, STOCK_DAY
+from tickerloom.sources.scratch import materialize
 
 # The first day of the price history that is kept.
 HISTORY_START = dt.date(2014, 1, 1)
 
 UNKNOWN_ZONE = "exchange_tz: unknown_zone"
+LONG_SYMBOL = f"stock: {TOO_LONG}"
 PRICE_FEED = "prices"
 STATEMENT_KEY = ("stock", "freq", "date")
+_STOCK_YEAR = ("stock", "year")
 
 
 def watchlist_entries(watchlist: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def sift_bars(
 ) -> Sifted:
     """Split bars into dated ones that a price table can hold and those that it never could."""
     reason = F.when(~is_known_zone("exchange_tz"), UNKNOWN_ZONE)
-    reason = reason.when(~fits_width("stock"), f"stock: {TOO_LONG}")
+    reason = reason.when(~fits_width("stock"), LONG_SYMBOL)
     return Sifted(
         filter_date_range(bars.where(fits_width("stock")), start, end),
         bars.withColumn("reason", reason).dropna(subset="reason"),
@@ -110,15 +115,59 @@ def ingest_prices(
 
     Repeated bars stay, and a symbol listed twice gets its bars twice; cleaning settles both.
     """
-    dated = filter_date_range(bars, start, end).select("stock", "date", "seq", *OHLCV)
-    listed = join_fanning_out(dated, watchlist_entries(watchlist), ["stock"])
-    return assign_ids(listed, ["pos", "date", "seq"]).select("id", "date", *OHLCV, "stock")
+    return PriceNumbering.count(bars, watchlist, start, end).number(bars)
+
 
+@dataclass(frozen=True)
+class PriceNumbering:
+    """The ``first_id`` of each watchlist entry's bars of each ``year``.
+
+    With these offsets, bars get gapless ids from their rank within one stock and year. They are
+    never sorted as a whole or copied, and the bars of any set of stocks can be numbered alone.
+    """
 
-def undatable_bars(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The watchlist's bars that :func:`ingest_prices` skips for want of a zone."""
-    undatable = bars.where(~is_known_zone("exchange_tz"))
-    return only_listed(undatable, watchlist).withColumn("reason", F.lit(UNKNOWN_ZONE))
+    offsets: DataFrame
+    crowded: HotGroups
+    start: dt.date
+    end: dt.date | None
+
+    @classmethod
+    def count(
+        cls,
+        bars: DataFrame,
+        watchlist: DataFrame,
+        start: dt.date = HISTORY_START,
+        end: dt.date | None = None,
+    ) -> "PriceNumbering":
+        sizes = materialize(_dated_by_year(bars, start, end).groupBy(*_STOCK_YEAR).count())
+        years = join_skewed(watchlist_entries(watchlist), sizes, ["stock"])
+        offsets = running_totals(years, ["pos", "year"], "count", "first_id")
+        offsets = materialize(offsets.select(*_STOCK_YEAR, "first_id"))
+        return cls(offsets, counted_hot_groups(sizes, _STOCK_YEAR), start, end)
+
+    def number(self, bars: DataFrame) -> DataFrame:
+        """Number all bars, or all bars of some stocks."""
+        dated, earlier = _dated_by_year(bars, self.start, self.end), {"rank": Running.count()}
+        parts = split_by_group_size(dated, _STOCK_YEAR, ["date", "seq"], self.crowded)
+        ranked = union_all(groups.scan(part, before=earlier) for part, groups in parts)
+        listed = join_fanning_out(ranked, self.offsets, _STOCK_YEAR)
+        number = F.col("first_id") + F.zeroifnull("rank")
+        return listed.select(number.alias("id"), "date", *OHLCV, "stock")
+
+
+def sift_prices(bars: DataFrame, watchlist: DataFrame) -> Sifted:
+    """The rows of :func:`ingest_prices` that can be staged, and the listed bars that cannot.
+
+    A bar with too long a symbol uses up its id, while one without a known zone never gets any.
+    """
+    numbering, datable = PriceNumbering.count(bars, watchlist), is_known_zone("exchange_tz")
+    misfits = materialize(bars.where(~datable | ~fits_width("stock")))
+    rejected = {
+        LONG_SYMBOL: numbering.number(misfits),
+        UNKNOWN_ZONE: only_listed(misfits.where(~datable), watchlist),
+    }
+    explained = (rows.withColumn("reason", F.lit(reason)) for reason, rows in rejected.items())
+    return Sifted(numbering.number(bars.where(fits_width("stock"))), union_aligned(explained))
 
 
 def latest_cells(facts: DataFrame, labels: Mapping[str, str] = METRIC_LABELS) -> DataFrame:
@@ -178,3 +227,8 @@ def symbol_coverage(
         .withColumn("status", status.otherwise("empty"))
         .select(*feed_key, "n_rows", "n_errors", "status", "last_message")
     )
+
+
+def _dated_by_year(bars: DataFrame, start: dt.date, end: dt.date | None) -> DataFrame:
+    dated = filter_date_range(bars, start, end).select("stock", "date", "seq", *OHLCV)
+    return dated.withColumn("year", F.year("date"))

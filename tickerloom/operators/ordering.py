@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import ColumnOrName
 from tickerloom.operators.reshape import union_all
-from tickerloom.operators.skew import hot_groups, shuffle_tasks, spread_by
+from tickerloom.operators.skew import (
+    HotGroups,
+    hot_groups,
+    max_group_rows,
+    shuffle_tasks,
+    spread_by,
+)
 from tickerloom.sources.scratch import materialize
 
 _SLICE, _ROW = "_slice", "_row"
@@ -57,6 +63,14 @@ def assign_ids(
     return sliced.join(F.broadcast(shifts), _SLICE).select(number, *rows.columns)
 
 
+def running_totals(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows that come earlier in the whole table."""
+    n_slices = shuffle_tasks(rows) if rows.count() > max_group_rows(rows) else None
+    whole = OrderedGroups(["_table"], order, n_slices)
+    summed = whole.scan(rows.withColumn("_table", F.lit(0)), before={name: Running.sum(value)})
+    return summed.select(*rows.columns, F.zeroifnull(name).alias(name))
+
+
 def scan_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -86,14 +100,14 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 
 
 def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotGroups | None = None
 ) -> list[tuple[DataFrame, "OrderedGroups"]]:
     """The rows of ordinary groups and those of oversized ones, each with the way to scan them.
 
     A job that scans the same groups twice handles each part to its end before it appends them.
     The ordinary groups are then shuffled and sorted only once.
     """
-    hot, whole = hot_groups(rows, keys), OrderedGroups(keys, order)
+    hot, whole = hot or hot_groups(rows, keys), OrderedGroups(keys, order)
     if not hot.exist:
         return [(rows, whole)]
     sliced = OrderedGroups(keys, order, min(hot.total_parts(), shuffle_tasks(rows)))

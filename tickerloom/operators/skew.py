@@ -46,8 +46,7 @@ class HotGroups:
         """
         if not self.exist:
             return rows.withColumn(name, F.lit(1))
-        is_small = _estimated_bytes(self.table) <= _MAX_BROADCAST_KEY_BYTES
-        listed = F.broadcast(self.table) if is_small else self.table
+        listed = broadcast_within(self.table, _MAX_BROADCAST_KEY_BYTES)
         joined = rows.withColumn(_HASH, F.xxhash64(*self.keys)).join(listed, _HASH, "left")
         return joined.select(*rows.columns, F.coalesce(_PARTS, F.lit(1)).alias(name))
 
@@ -63,8 +62,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
     Sizes are estimated from a sample, so ordinary keys are hardly ever shuffled. The estimate
     only decides how work is dealt out: no result depends on it.
     """
-    setting = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, None)
-    limit = max_rows or int(setting or DEFAULT_MAX_GROUP_ROWS)
+    limit = max_rows or max_group_rows(rows)
     sightings = min(limit, _SIGHTINGS_AT_LIMIT)
     sample = rows.select(*keys).sample(sightings / limit, seed=0)
     sizes = sample.groupBy(F.xxhash64(*keys).alias(_HASH)).count()
@@ -72,6 +70,17 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
     return HotGroups(keys, materialize(parts.where(F.col(_PARTS) > 1)))
 
 
+def counted_hot_groups(sizes: DataFrame, keys: Sequence[str]) -> HotGroups:
+    """The oversized groups, where a written table has each group's ``count`` already."""
+    parts = F.ceil(F.col("count") / max_group_rows(sizes))
+    listed = sizes.select(F.xxhash64(*keys).alias(_HASH), parts.alias(_PARTS)).where(parts > 1)
+    return HotGroups(keys, listed.limit(0) if listed.isEmpty() else materialize(listed))
+
+
+def max_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, None) or DEFAULT_MAX_GROUP_ROWS)
+
+
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -152,6 +161,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def broadcast_within(table: DataFrame, max_bytes: int) -> DataFrame:
+    """Mark a written table for broadcast, unless its files are larger than ``max_bytes``."""
+    return F.broadcast(table) if _estimated_bytes(table) <= max_bytes else table
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

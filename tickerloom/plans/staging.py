@@ -16,22 +16,22 @@ from tickerloom.operators import ingest
 from tickerloom.operators.cleaning import clean_table, row_count_audit
 from tickerloom.operators.conform import Sifted, conform_schema
 from tickerloom.operators.quotes import DEFAULT_SITE, QuoteSite, ingest_quotes
-from tickerloom.operators.reshape import union_aligned, union_tagged
+from tickerloom.operators.reshape import union_tagged
 from tickerloom.schemas import cleaned_name, quarantined_name
 from tickerloom.session import map_concurrently
 from tickerloom.sources.database import Database
 from tickerloom.sources.inputs import MarketData
 from tickerloom.sources.scratch import scratch_scope
-from tickerloom.sources.store import TableStore
+from tickerloom.sources.store import BY_YEAR, TableStore
 
-_FREQUENCIES = {table: freq for freq, table in schemas.INCOME_TABLES.items()}
+_PERIODS = dict.fromkeys([schemas.HISTORY, cleaned_name(schemas.HISTORY)], BY_YEAR)
 
 
 def stage_tables(store: TableStore, tables: Mapping[str, Sifted]) -> dict[str, int]:
     """Replace tables together with their quarantines, and return the new version numbers."""
     rejected = {quarantined_name(name): rows.rejected for name, rows in tables.items()}
     accepted = {name: rows.accepted for name, rows in tables.items()}
-    return store.replace_all(rejected | accepted)
+    return store.replace_all(rejected | accepted, _PERIODS)
 
 
 def load_tables(
@@ -47,12 +47,10 @@ def load_tables(
     def extract(table: str) -> Sifted:
         schema = schemas.SCHEMAS[table]
         if table == schemas.HISTORY:
-            prices = conform_schema(ingest.ingest_prices(inputs.bars, watchlist), schema)
-            undatable = ingest.undatable_bars(inputs.bars, watchlist)
-            return Sifted(prices.accepted, union_aligned([prices.rejected, undatable]))
+            return ingest.sift_prices(inputs.bars, watchlist)
         if table == schemas.QUOTES:
             return conform_schema(ingest_quotes(inputs.pages, watchlist, run_ts, site), schema)
-        statements = ingest.ingest_income(inputs.facts, watchlist, _FREQUENCIES[table])
+        statements = ingest.ingest_income(inputs.facts, watchlist, schemas.FREQUENCIES[table])
         return conform_schema(statements, schema)
 
     with scratch_scope():
@@ -87,7 +85,8 @@ def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def clean_tables(store: TableStore, staged: Mapping[str, DataFrame]) -> dict[str, int]:
     """Replace ``cleaned_<table>`` for each staged table, and return the new version numbers."""
-    return store.replace_all({cleaned_name(name): clean_table(staged[name]) for name in staged})
+    cleaned = {cleaned_name(name): clean_table(rows) for name, rows in staged.items()}
+    return store.replace_all(cleaned, _PERIODS)
 
 
 def audit_cleaning(
