@@ -1,4 +1,8 @@
+import csv
+import io
 import os
+import random
+import sys
 from pathlib import Path
 
 import pytest
@@ -21,7 +25,7 @@ from tickerloom import schemas
 from tickerloom.sources import database, scratch
 from tickerloom.sources.csv_reports import Report, ReportFolder
 from tickerloom.sources.files import Location
-from tickerloom.sources.store import BY_MONTH, BY_YEAR
+from tickerloom.sources.store import BY_MONTH, BY_YEAR, TableStore
 from tickerloom.sources.ticker_folders import read_ticker_folders, write_ticker_folders
 from tickerloom.sources.watchlist_file import read_watchlist
 
@@ -51,6 +55,17 @@ class TestStore:
         assert rows_of(table.read(version=2)) == [(1,)]
         assert len(table.superseded_folders()) == 5
 
+    def test_only_superseded_folders_of_the_same_run_are_freed(self, spark, store):
+        store.table("days", BY_MONTH).replace(dated(spark, (JANUARY, 1), (FEBRUARY, 1)))
+        next_run = TableStore(store.root)
+        for n in (2, 3):
+            next_run.table("days").replace_periods(dated(spark, (FEBRUARY, n)), [FEBRUARY])
+        assert len(next_run.superseded_folders()) == 2
+        (left,) = next_run.free_superseded()
+        assert rows_of(spark.read.parquet(left)) == [(FEBRUARY, 1)]
+        assert store.free_superseded() == store.superseded_folders() == []
+        assert_same_rows(store.read("days"), [(JANUARY, 1), (FEBRUARY, 3)])
+
     def test_a_missing_table_is_an_error(self, store):
         with pytest.raises(FileNotFoundError):
             store.read("absent")
@@ -145,6 +160,11 @@ class TestWatchlistFile:
             ('stock_symbol\r\n"C\nD"\r\n"E\rF"\r\nstock_symbol', ["C\nD", "E\rF", "stock_symbol"]),
             ("\N{BYTE ORDER MARK}stock_symbol\nA\n", ["A"]),
             ("stock_symbol", []),
+            ("stock_symbol\r\nA\r\nB\nC\nD\n", ["A", "B", "C", "D"]),
+            ("stock_symbol\nA\r\nB\r\nC", ["A", "B", "C"]),
+            ('stock_symbol\r\nA"\r\nB\nC\nD\n', ['A"', "B", "C", "D"]),
+            ('stock_symbol\r\nA"\r\n"x\ny"\nB\nC\r\nD\n', ['A"', "x\ny", "B", "C", "D"]),
+            ('stock_symbol\nA\r\n"\n"\r\nB\r\nC', ["A", "\n", "B", "C"]),
         ],
     )
     def test_symbols_are_read_as_typed(self, spark, tmp_path, content, symbols):
@@ -159,6 +179,25 @@ class TestWatchlistFile:
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
             assert sorted(rows_of(read_watchlist(spark, str(path)))) == list(enumerate(symbols))
 
+    def test_files_of_any_mix_of_quotes_and_line_ends_are_read_in_order(
+        self, spark, as_if_large, tmp_path
+    ):
+        chance, symbols = random.Random(0), []
+        fields = ["A", 'B"', "", '"C,""c"""', '"\n"', '"D\r\n,""\n""d"', '",\n,"', '"E"e']
+        for name in "abc":
+            ends = chance.choices([",", ",", "\n", "\r\n"], k=200)
+            content = "stock_symbol,note\n" + "".join(chance.choice(fields) + end for end in ends)
+            (tmp_path / f"{name}.csv").write_bytes(content.encode())
+            _, *records = csv.reader(io.StringIO(content, newline=""))
+            symbols += [record[0] for record in records if record and record[0]]
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+            assert sorted(rows_of(read_watchlist(spark, str(tmp_path)))) == list(enumerate(symbols))
+
+    def test_an_unclosed_quote_is_an_error(self, spark, tmp_path):
+        (tmp_path / "symbols.csv").write_text('stock_symbol\nA\n"B\nC\n')
+        with pytest.raises(ValueError, match="never closed"):
+            read_watchlist(spark, str(tmp_path))
+
     @pytest.mark.parametrize("content", ["", "AAA\nBBB\n", "Stock_Symbol\nAAA\n"])
     def test_a_missing_header_is_an_error(self, spark, tmp_path, content):
         path = tmp_path / "symbols.csv"
@@ -200,6 +239,15 @@ class TestDatabase:
             embedded.replace_all({"first": quotes.limit(0), "second": too_long})
         assert embedded.read("first").count() == embedded.read("second").count() == 2
 
+    def test_columns_bear_their_published_names(self, spark, embedded, quotes):
+        embedded.replace_all({"quotes": quotes})
+        as_others_see_it = spark.read.jdbc(embedded.url, '"quotes"').columns
+        assert as_others_see_it == ["ID", "Date", "Market Cap", "PEratio", "Dividend", "Stock"]
+
+    def test_a_value_that_would_read_back_as_infinity_is_refused(self, embedded, quotes):
+        with pytest.raises(ValueError, match="largest double"):
+            embedded.replace_all({"quotes": quotes.replace(INF, sys.float_info.max, "pe_ratio")})
+
     def test_a_repeated_task_doubles_no_row(self, embedded, quotes, monkeypatch):
         save, repeats = DataFrameWriter.save, iter([2, 1])
 

@@ -8,9 +8,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tickerloom.schemas import MAX_LENGTHS
+from tickerloom.functions.numbers import any_true
+from tickerloom.schemas import MAX_LENGTHS, PUBLISHED_NAMES, SCHEMAS
 from tickerloom.session import map_concurrently, runs_in_one_process
 
 # Session settings: <prefix>url, <prefix>user, <prefix>password and <prefix>connections.
@@ -27,7 +29,10 @@ _DERBY_STAND_INS = {math.inf: sys.float_info.max, -math.inf: -sys.float_info.max
 
 @dataclass(frozen=True)
 class Database:
-    """A PostgreSQL or Derby database. Both can rename and drop tables inside a transaction."""
+    """A PostgreSQL or Derby database. Both can rename and drop tables inside a transaction.
+
+    Its columns bear the published names, such as ``"Gross Profit"``, so existing SQL keeps working.
+    """
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
@@ -63,7 +68,7 @@ class Database:
             map_concurrently(self.spark, lambda it: self._insert(incoming[it], tables[it]), tables)
             with self._transaction() as connection:
                 for table in tables:
-                    _execute(connection, f'ALTER TABLE "{incoming[table]}" ADD PRIMARY KEY ("id")')
+                    _execute(connection, f'ALTER TABLE "{incoming[table]}" ADD PRIMARY KEY ("ID")')
                     _drop_if_present(connection, table)
                     _execute(connection, self._rename_sql(incoming[table], table))
         finally:
@@ -72,17 +77,27 @@ class Database:
                     _drop_if_present(connection, side_table)
 
     def read(self, table: str) -> DataFrame:
-        """The whole table, fetched over several connections by ranges of ``id``."""
+        """The whole table, fetched over several connections by ranges of ``ID``.
+
+        A staged table gets its declared types, whatever tool made it, and must have every column.
+        """
         with self._transaction() as connection:
-            lowest = _single_number(connection, f'SELECT MIN("id") FROM "{table}"')
-            highest = _single_number(connection, f'SELECT MAX("id") FROM "{table}"')
-        rows = self.spark.read.format("jdbc").load(
+            lowest = _single_number(connection, f'SELECT MIN("ID") FROM "{table}"')
+            highest = _single_number(connection, f'SELECT MAX("ID") FROM "{table}"')
+        titled = self.spark.read.format("jdbc").load(
             **self._options(table),
-            partitionColumn="id",
+            partitionColumn="ID",
             lowerBound=lowest,
             upperBound=highest,
             fetchsize=_ROWS_PER_TRIP,
+            # A database may ignore trailing spaces when it compares text, and symbols must not.
+            pushDownPredicate=False,
         )
+        rows = titled.withColumnsRenamed({title: name for name, title in PUBLISHED_NAMES.items()})
+        if schema := SCHEMAS.get(table):
+            if missing := [PUBLISHED_NAMES[it] for it in schema.names if it not in rows.columns]:
+                raise ValueError(f"the database's table {table} lacks the columns {missing}")
+            rows = rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])
         restored = {stand_in: value for value, stand_in in _DERBY_STAND_INS.items()}
         return rows.replace(restored, subset=_doubles(rows)) if self._is_derby else rows
 
@@ -97,8 +112,9 @@ class Database:
         doubles its rows. The count shows that, and the table is then emptied and filled again.
         """
         if self._is_derby:
-            rows = rows.replace(_DERBY_STAND_INS, subset=_doubles(rows))
-        writer, expected = rows.write.format("jdbc").mode("append"), rows.count()
+            rows = _with_stand_ins(rows)
+        titled = rows.withColumnsRenamed(PUBLISHED_NAMES)
+        writer, expected = titled.write.format("jdbc").mode("append"), rows.count()
         for _ in range(_LOAD_ATTEMPTS):
             writer.save(**self._options(table), batchsize=_ROWS_PER_TRIP)
             with self._transaction() as connection:
@@ -120,7 +136,7 @@ class Database:
         else:
             # Derby counts UTF-16 units, and it takes Spark's null text only into a CLOB.
             sql_type = f"{'VARCHAR' if name in _KEY_COLUMNS else 'CLOB'}({2 * MAX_LENGTHS[name]})"
-        return f'"{name}" {sql_type}{" NOT NULL" if name in _KEY_COLUMNS else ""}'
+        return f'"{PUBLISHED_NAMES[name]}" {sql_type}{" NOT NULL" if name in _KEY_COLUMNS else ""}'
 
     def _rename_sql(self, old: str, new: str) -> str:
         if self._is_derby:
@@ -152,6 +168,12 @@ def _embedded_url(spark: SparkSession) -> str:
     return "jdbc:derby:memory:tickerloom;create=true"
 
 
+def _with_stand_ins(rows: DataFrame) -> DataFrame:
+    if not rows.where(any_true(F.abs(it) == sys.float_info.max for it in _doubles(rows))).isEmpty():
+        raise ValueError("Derby cannot hold the largest double, which stands for infinity there")
+    return rows.replace(_DERBY_STAND_INS, subset=_doubles(rows))
+
+
 def _doubles(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "double"]
 
