@@ -12,7 +12,7 @@ from tickerloom.functions.dates import day_number, month_start
 from tickerloom.functions.numbers import is_finite_positive
 from tickerloom.operators.ingest import latest_bars
 from tickerloom.operators.skew import join_skewed
-from tickerloom.schemas import OHLC, STOCK_DAY
+from tickerloom.schemas import OHLC, OHLCV, STOCK_DAY
 from tickerloom.sources.scratch import materialize
 
 
@@ -67,24 +67,30 @@ def split_adjusted_prices(prices: DataFrame, bars: DataFrame) -> DataFrame:
     The provider rescales a stock's whole history when it splits. Applying the splits that came
     after a stock's last stored day does the same, without fetching that history again.
     """
+    stored_until = prices.groupBy("stock").agg(F.max("date").alias("stored_until"))
+    factor = F.coalesce("split_factor", F.lit(1.0))
+    joined = prices.join(split_factors(stored_until, bars), "stock", "left")
+    return rescaled(joined, factor).select(*STOCK_DAY, *OHLCV, factor.alias("split_factor"))
+
+
+def split_factors(stored_until: DataFrame, bars: DataFrame) -> DataFrame:
+    """``split_factor`` and ``last_split`` of the stocks that split after their ``stored_until``."""
     ratio = "stock_splits"
     splitting = materialize(bars.where(is_finite_positive(ratio)).select("stock").distinct())
     splits = latest_bars(join_skewed(bars, splitting, ["stock"], "left_semi"), ratio)
-    stored_until = prices.groupBy("stock").agg(F.max("date").alias("stored_until"))
-    factors = (
+    return materialize(
         splits.join(stored_until, "stock")
         .where(is_finite_positive(ratio) & (F.col("date") > F.col("stored_until")))
         .groupBy("stock")
-        .agg(F.product(ratio).alias("split_factor"))
-    )
-    factor = F.coalesce("split_factor", F.lit(1.0))
-    return prices.join(materialize(factors), "stock", "left").select(
-        *STOCK_DAY,
-        *[F.try_divide(name, factor).alias(name) for name in OHLC],
-        (F.col("volume") * factor).alias("volume"),
-        factor.alias("split_factor"),
+        .agg(F.product(ratio).alias("split_factor"), F.max("date").alias("last_split"))
     )
 
 
+def rescaled(prices: DataFrame, factor: Column) -> DataFrame:
+    """The bars after each share has become ``factor`` shares."""
+    divided = {name: F.try_divide(name, factor) for name in OHLC}
+    return prices.withColumns(divided | {"volume": F.col("volume") * factor})
+
+
 def _if_positive(name: str) -> Column:
     return F.when(is_finite_positive(name), F.col(name))

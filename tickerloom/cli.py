@@ -2,19 +2,21 @@
 
 import argparse
 import datetime as dt
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.plans import maintenance, staging
+from tickerloom.plans import archives, maintenance, publishing, staging, update
 from tickerloom.plans.refresh import STEPS, Refresh, RefreshSettings
 from tickerloom.queries.catalog import all_queries
 from tickerloom.session import build_session
+from tickerloom.sources.csv_reports import PRICE_REPORT, ReportFolder
 from tickerloom.sources.database import Database
 from tickerloom.sources.files import Location
 from tickerloom.sources.inputs import MarketData
-from tickerloom.sources.store import TableStore
+from tickerloom.sources.store import BY_YEAR, Table, TableStore
 from tickerloom.streaming import figures, monitoring, prices
 from tickerloom.streaming.job import StreamJob, read_landing
 
@@ -37,6 +39,8 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables named <table>.parquet"},
     "--store": {"required": True, "help": "folder of the tables that the jobs keep"},
     "--watchlist": {"help": "CSV file of symbols, used instead of the watchlist table"},
+    "--output": {"required": True, "help": "folder of the CSV reports"},
+    "--run-time": {"type": dt.datetime.fromisoformat, "help": "default: now, in UTC"},
 }
 
 
@@ -54,9 +58,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Do the daily run and publish its five reports."""
-    run_ts = options.run_time or dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
     settings = RefreshSettings(
-        options.data, options.output, run_ts, options.watchlist, options.single_file
+        options.data, options.output, _run_time(options), options.watchlist, options.single_file
     )
     _show_run(Refresh.begin(_store(spark, options), settings).run(options.stop_after))
 
@@ -66,6 +69,33 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_run(Refresh.latest(_store(spark, options)).run())
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rescale, merge and purge the store's histories, and publish the five reports from them."""
+    store, reports = _store(spark, options), _reports(spark, options)
+    update.incremental_refresh(_data(spark, options), store, reports, _run_time(options))
+    if options.free:
+        _print_lines(store.free_superseded())
+
+
+def _publish_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Clean the staged tables of the database into the store, and publish the five reports."""
+    database, store = Database.from_session(spark), _store(spark, options)
+    publishing.publish_from_database(database, store, _reports(spark, options), _run_time(options))
+
+
+def _fold_exports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold the price reports into the table price_versions, and list those that can now go."""
+    reports, versions = _reports(spark, options), _price_versions(spark, options)
+    archives.fold_price_exports(reports, versions)
+    _print_lines(archives.retire_price_exports(reports, versions.read()))
+
+
+def _rebuild_export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a folded price report again."""
+    rows = archives.rebuild_price_export(_price_versions(spark, options).read(), options.run_time)
+    _reports(spark, options).export(PRICE_REPORT, rows, options.run_time)
+
+
 def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the store's staged tables to the database that spark.tickerloom.jdbc.url names."""
     staged = MarketData(spark, options.store).staged
@@ -96,10 +126,10 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Take the stocks that have left the watchlist out of the named tables."""
-    watchlist = _data(spark, options).watchlist
-    report = maintenance.purge_unlisted(_store(spark, options), options.tables, watchlist)
-    report.show(truncate=False)
+    """Take the stocks that have left the watchlist out of the store's tables."""
+    store, watchlist = _store(spark, options), _data(spark, options).watchlist
+    tables = options.tables or maintenance.market_tables(store)
+    maintenance.purge_unlisted(store, tables, watchlist).show(truncate=False)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,7 +146,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one ready-made query on a data folder or on the store of the daily run."""
-    result = all_queries()[options.name](spark, options.data)
+    query = all_queries()[options.name]
+    is_timed = "run_ts" in inspect.signature(query).parameters
+    result = query(spark, options.data, **({"run_ts": _run_time(options)} if is_timed else {}))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -131,6 +163,33 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{name}: version {table.version().number}", *table.superseded_folders(), sep="\n  ")
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a stored table as plain Parquet, also while a stream is keeping it."""
+    _store(spark, options).read(options.table).write.parquet(options.target)
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List, one to a line, the folders that no current table uses and that may be deleted."""
+    _print_lines(_store(spark, options).superseded_folders())
+
+
+def _run_time(options: argparse.Namespace) -> dt.datetime:
+    return options.run_time or dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
+
+
+def _reports(spark: SparkSession, options: argparse.Namespace) -> ReportFolder:
+    return ReportFolder(Location(spark, options.output))
+
+
+def _price_versions(spark: SparkSession, options: argparse.Namespace) -> Table:
+    return _store(spark, options).table("price_versions", BY_YEAR)
+
+
+def _print_lines(lines: Sequence[str]) -> None:
+    for line in lines:
+        print(line)
+
+
 def _store(spark: SparkSession, options: argparse.Namespace) -> TableStore:
     return TableStore(Location(spark, options.store))
 
@@ -170,13 +229,20 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, **_OPTIONS[option])
         return added
 
-    refresh = command("refresh", _refresh, "--data", "--store", "--watchlist")
-    refresh.add_argument("--output", required=True, help="folder for the CSV reports")
-    refresh.add_argument("--run-time", type=dt.datetime.fromisoformat, help="default: now, in UTC")
+    publishes = "--store", "--output", "--run-time"
+    refresh = command("refresh", _refresh, "--data", "--watchlist", *publishes)
     refresh.add_argument("--single-file", action="store_true", help="one file for each report")
     refresh.add_argument("--stop-after", choices=STEPS, default=STEPS[-1])
     command("resume", _resume, "--store")
+    incremental = command("update", _update, "--data", "--watchlist", *publishes)
+    incremental.add_argument(
+        "--free", action="store_true", help="delete what this run wrote and no longer needs"
+    )
     command("load-database", _load_database, "--store")
+    command("publish-database", _publish_database, *publishes)
+    command("fold-exports", _fold_exports, "--store", "--output")
+    rebuild = command("rebuild-export", _rebuild_export, "--store", "--output")
+    rebuild.add_argument("run_time", type=dt.datetime.fromisoformat, help="time of its run")
 
     command("merge-prices", _merge_prices, "--data", "--store")
     command("merge-statements", _merge_statements, "--data", "--store")
@@ -185,7 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("start", type=dt.date.fromisoformat, help="first day to reload")
     backfill.add_argument("end", type=dt.date.fromisoformat, help="first day after the range")
     purge = command("purge", _purge, "--data", "--store", "--watchlist")
-    purge.add_argument("tables", nargs="+", metavar="table")
+    purge.add_argument("tables", nargs="*", metavar="table", help="default: all that reports read")
 
     stream = command("stream", _stream, "--store", "--watchlist")
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -196,9 +262,13 @@ def _parser() -> argparse.ArgumentParser:
     ending.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
     ending.add_argument("--output", help="new Parquet folder for the table once caught up")
 
-    query = command("query", _query, "--data")
+    query = command("query", _query, "--data", "--run-time")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--output", help="new Parquet folder; default: print the first rows")
     commands.add_parser("list", help="List the ready-made queries.")
     command("tables", _tables, "--store")
+    command("superseded", _superseded, "--store")
+    export = command("export", _export, "--store")
+    export.add_argument("table")
+    export.add_argument("target", help="new Parquet folder")
     return parser

@@ -1,14 +1,23 @@
 """Jobs over files that have piled up: per-ticker downloads and earlier exports."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tickerloom import schemas
+from tickerloom.functions.dates import timestamp_literal
+from tickerloom.operators.reshape import union_all
+from tickerloom.schemas import OHLC, STOCK_DAY
 from tickerloom.sources.csv_reports import PRICE_REPORT, ReportFolder
 from tickerloom.sources.store import Table
 from tickerloom.sources.ticker_folders import read_ticker_folders
 
+_PRICE_TYPES = StructType(
+    [*schemas.SCHEMAS[schemas.HISTORY], StructField("formatted_date", DateType())]
+)
+
 
 def combine_ticker_files(folder: str, combined: Table) -> DataFrame:
     """Replace ``combined`` by all tickers' price files, and return control totals per stock."""
@@ -27,12 +36,81 @@ def combine_ticker_files(folder: str, combined: Table) -> DataFrame:
 
 def price_export_history(reports: ReportFolder) -> DataFrame:
     """What each exported price report held for each stock, and which export is the newest."""
-    staged = schemas.SCHEMAS[schemas.HISTORY]
-    types = StructType([*staged, StructField("formatted_date", DateType())])
-    exports = reports.read_archive(PRICE_REPORT, types).groupBy("run_ts", "stock")
+    exports = reports.read_archive(PRICE_REPORT, _PRICE_TYPES).groupBy("run_ts", "stock")
     return exports.agg(
         F.count("*").alias("n_rows"),
         F.max("formatted_date").alias("last_date"),
         F.max_by("close", "formatted_date").alias("last_close"),
         F.bool_or("is_latest").alias("is_latest"),
     )
+
+
+def fold_price_exports(reports: ReportFolder, versions: Table) -> None:
+    """Fold the price reports that are newer than any folded before into a table of row versions.
+
+    A version is a stock's prices of one date, with the ``first_run`` and ``last_run`` of the
+    consecutive exports that held them. Exports that were folded earlier need not exist any more.
+    """
+    folded_until = versions.version().batch_id
+    folded = [] if folded_until is None else [dt.datetime.min + dt.timedelta(seconds=folded_until)]
+    runs = [run for run in reports.run_times(PRICE_REPORT) if not folded or run > folded[0]]
+    if not runs:
+        return
+    exported = reports.read_archive(PRICE_REPORT, _PRICE_TYPES, *runs)
+    spans = exported.selectExpr(
+        "stock", "formatted_date AS date", *OHLC, "run_ts AS first_run", "run_ts AS last_run"
+    )
+    if folded:
+        spans = spans.unionByName(versions.read())
+    # The table's record notes the newest run, since an export without rows leaves no other trace.
+    newest = (runs[-1] - dt.datetime.min) // dt.timedelta(seconds=1)
+    versions.replace(_joined_spans(spans, folded + runs), batch_id=newest)
+
+
+def rebuild_price_export(versions: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The rows that a folded price report had."""
+    held = versions.where(timestamp_literal(run_ts).between(F.col("first_run"), F.col("last_run")))
+    return held.withColumnRenamed("date", "formatted_date").select(*PRICE_REPORT.headers)
+
+
+def retire_price_exports(reports: ReportFolder, versions: DataFrame) -> list[str]:
+    """Give up the price reports, but for the newest, that ``versions`` rebuilds exactly.
+
+    Those that ``reports`` wrote itself are deleted. The others may still have readers, so their
+    URIs are returned for a retention policy to delete.
+    """
+    older = reports.run_times(PRICE_REPORT)[:-1]
+    if not older:
+        return []
+    exported = reports.read_archive(PRICE_REPORT, _PRICE_TYPES, *older).drop("is_latest")
+    runs = F.array(*map(timestamp_literal, older))
+    own_runs = F.filter(runs, lambda run: run.between(F.col("first_run"), F.col("last_run")))
+    rebuilt = versions.select(F.explode(own_runs), "stock", *OHLC, "date").toDF(*exported.columns)
+
+    sides = [(exported, 1), (rebuilt, -1)]
+    signed = union_all(rows.withColumn("sign", F.lit(sign)) for rows, sign in sides)
+    balances = signed.groupBy(*exported.columns).agg(F.sum("sign").alias("balance"))
+    differing = balances.where("balance != 0").agg(F.collect_set("run_ts")).first()[0]
+    exact = [run for run in older if run not in differing]
+    left = [run for run in exact if not reports.withdraw(PRICE_REPORT, run)]
+    return [reports.location(PRICE_REPORT, run).uri for run in left]
+
+
+def _joined_spans(spans: DataFrame, runs: list[dt.datetime]) -> DataFrame:
+    """Join the spans that have the same prices in neighbouring ``runs``.
+
+    An export has one row for each stock and date, so a window is bounded by the number of runs.
+    """
+    in_order, prices = Window.partitionBy(*STOCK_DAY).orderBy("first_run"), F.struct(*OHLC)
+    all_runs = F.array(*map(timestamp_literal, runs))
+    run_before = F.get(all_runs, F.array_position(all_runs, F.col("first_run")).cast("int") - 2)
+    goes_on = (F.lag("last_run").over(in_order) == run_before) & (
+        F.lag(prices).over(in_order) == prices
+    )
+    opened = F.max(F.when(~F.col("goes_on").eqNullSafe(True), F.col("first_run"))).over(in_order)
+    return (
+        spans.withColumn("goes_on", goes_on)
+        .withColumn("first_run", opened)
+        .groupBy(*STOCK_DAY, *OHLC, "first_run")
+        .agg(F.max("last_run").alias("last_run"))
+    )

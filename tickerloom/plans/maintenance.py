@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom import schemas
+from tickerloom.analytics.corporate_actions import rescaled, split_factors
 from tickerloom.analytics.fundamentals import all_statements
 from tickerloom.functions.numbers import all_of
 from tickerloom.operators import ingest
@@ -18,16 +20,26 @@ from tickerloom.operators.conform import fits_width
 from tickerloom.operators.dedupe import keep_first, keep_last
 from tickerloom.operators.quotes import DEFAULT_SITE, QuoteSite, scrape_quotes
 from tickerloom.operators.reshape import union_tagged
+from tickerloom.operators.skew import join_skewed
 from tickerloom.schemas import FETCH_ORDER, METRIC_LABELS, METRICS, OHLCV, QUOTE_FIELDS, STOCK_DAY
+from tickerloom.session import map_concurrently
 from tickerloom.sources.inputs import MarketData
-from tickerloom.sources.store import BY_MONTH, BY_YEAR, Periods, Table, TableStore
+from tickerloom.sources.scratch import materialize
+from tickerloom.sources.store import BY_MONTH, BY_YEAR, BY_YEAR_AND_STOCK, Table, TableStore
 
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
+# Each history's partitions, and its key.
+_LAYOUTS = {
+    schemas.PRICE_HISTORY: (BY_YEAR_AND_STOCK, STOCK_DAY),
+    schemas.STATEMENT_HISTORY: (BY_YEAR, ingest.STATEMENT_KEY),
+    schemas.QUOTE_HISTORY: (BY_MONTH, STOCK_DAY),
+}
+
 
 @dataclass(frozen=True)
 class Histories:
-    """The long-lived tables of a store, which the jobs below change and no daily run replaces.
+    """The long-lived tables of a store, which the jobs below change and all its reports read.
 
     When one is first needed, it starts as a copy of the cleaned tables of ``seed``.
     """
@@ -36,38 +48,66 @@ class Histories:
     seed: MarketData
 
     def prices(self) -> Table:
-        columns = [*STOCK_DAY, *OHLCV]
-        return self._open("price_history", BY_MONTH, lambda: self.seed.prices.select(columns))
+        return self._open(schemas.PRICE_HISTORY)[0]
 
     def quarantined_prices(self) -> Table:
-        return self.store.table("quarantined_price_history")
+        return self.store.table(schemas.quarantined_name(schemas.PRICE_HISTORY))
 
     def statements(self) -> Table:
-        def both_kinds() -> DataFrame:
-            return all_statements(self.seed.yearly, self.seed.quarterly)
-
-        return self._open("statement_history", BY_YEAR, both_kinds)
+        return self._open(schemas.STATEMENT_HISTORY)[0]
 
     def quotes(self) -> Table:
-        columns = [*STOCK_DAY, *QUOTE_FIELDS]
-        return self._open("quote_history", BY_MONTH, lambda: self.seed.quotes.select(columns))
+        return self._open(schemas.QUOTE_HISTORY)[0]
+
+    def all(self) -> list[Table]:
+        """Prices, statements and quotes. If one cannot be started, none is."""
+        return self._open(*_LAYOUTS)
+
+    def _open(self, *names: str) -> list[Table]:
+        new = [name for name in names if not self.store.table(name).exists()]
+        first_rows = {name: _history_rows(name, self.seed.cleaned) for name in new}
+        self.store.replace_all(first_rows, {name: _LAYOUTS[name][0] for name in new})
+        return [self.store.table(name) for name in names]
+
 
-    def _open(self, name: str, periods: Periods, first_rows: Callable[[], DataFrame]) -> Table:
-        table = self.store.table(name, periods)
-        if not table.exists():
-            table.replace(first_rows())
-        return table
+def follow_full_load(store: TableStore, cleaned: Callable[[str], DataFrame]) -> None:
+    """Put a full run's cleaned rows into the histories that exist, so that none falls behind it."""
+    for name, (_, key) in _LAYOUTS.items():
+        if (history := store.table(name)).exists():
+            rows = _history_rows(name, cleaned)
+            history.replace_keys(rows.select(*key), rows)
 
 
-def upsert_prices(prices: Table, quarantine: Table, bars: DataFrame) -> DataFrame:
+def apply_splits(prices: Table, bars: DataFrame) -> None:
+    """Rescale each stock's stored prices by the splits that have landed after its last stored day.
+
+    Rescaled rows note their ``last_split``, so no split is applied twice, even if the job stops
+    before the bar that carries it has been merged.
+    """
+    stored = prices.read()
+    known = F.greatest("date", "last_split") if "last_split" in stored.columns else F.col("date")
+    factors = split_factors(stored.groupBy("stock").agg(F.max(known).alias("stored_until")), bars)
+    if factors.isEmpty():
+        return
+    splitting = stored.drop("last_split").join(factors, "stock")
+    adjusted = materialize(rescaled(splitting, F.col("split_factor")).drop("split_factor"))
+    prices.replace_keys(adjusted.select(*STOCK_DAY), adjusted)
+
+
+def upsert_prices(
+    prices: Table, quarantine: Table, bars: DataFrame, watchlist: DataFrame | None = None
+) -> DataFrame:
     """Merge the newest fetch of each bar into ``prices`` and return the table with an ``action``.
 
     A bar replaces all five figures at once, nulls included. ``quarantine`` is replaced by the
-    bars that have no usable zone or too long a symbol.
+    bars that have no usable zone or too long a symbol. With a ``watchlist``, no other stock's
+    bars are merged.
     """
     sifted = ingest.sift_bars(bars)
     quarantine.replace(sifted.rejected)
     newest = keep_last(sifted.accepted.select(*STOCK_DAY, *OHLCV, *FETCH_ORDER))
+    if watchlist is not None:
+        newest = ingest.only_listed(newest, watchlist)
 
     def whole_bar(stored: Column, landed: Column, name: str) -> Column:
         return F.coalesce(landed, stored)[name]
@@ -99,10 +139,10 @@ def backfill_prices(
     """Replace all stored prices from ``start`` up to ``end`` by the watchlist's landed bars."""
     if start >= end:
         raise ValueError(f"the range from {start} up to {end} is empty")
-    months = {(start + dt.timedelta(days)).replace(day=1) for days in range((end - start).days)}
+    periods = prices.periods.covering(start, end)
     reloaded = ingest.first_listed_bars(bars, watchlist, start, end)
-    around = prices.read(months).where(~ingest.in_date_range(start, end))
-    prices.replace_periods(around.unionByName(reloaded, allowMissingColumns=True), months)
+    around = prices.read(periods).where(~ingest.in_date_range(start, end))
+    prices.replace_periods(around.unionByName(reloaded, allowMissingColumns=True), periods)
 
 
 def append_quotes(history: Table, pages: DataFrame, site: QuoteSite = DEFAULT_SITE) -> None:
@@ -114,14 +154,44 @@ def append_quotes(history: Table, pages: DataFrame, site: QuoteSite = DEFAULT_SI
     history.append(added.select(*STOCK_DAY, *QUOTE_FIELDS))
 
 
+def market_tables(store: TableStore) -> list[str]:
+    """The store's staged, cleaned and maintained tables: all that a report may be made from."""
+    cleaned = map(schemas.cleaned_name, schemas.STAGED_TABLES)
+    known = {*schemas.STAGED_TABLES, *cleaned, *_LAYOUTS, schemas.PE_RATIOS}
+    return [name for name in store.names() if name in known]
+
+
 def purge_unlisted(store: TableStore, tables: Iterable[str], watchlist: DataFrame) -> DataFrame:
     """Delete the stocks that have left the watchlist, and report what went from each table."""
     before = {name: store.read(name) for name in tables}
-    store.replace_all({name: ingest.only_listed(before[name], watchlist) for name in before})
+    listed = materialize(ingest.watchlist_entries(watchlist).select("stock").distinct())
+    map_concurrently(store.spark, lambda name: _purge(store.table(name), listed), before)
     reports = {name: _purge_report(before[name], store.read(name)) for name in before}
     return union_tagged(reports, "table_name")
 
 
+def _history_rows(name: str, cleaned: Callable[[str], DataFrame]) -> DataFrame:
+    if name == schemas.PRICE_HISTORY:
+        return cleaned(schemas.HISTORY).select(*STOCK_DAY, *OHLCV)
+    if name == schemas.QUOTE_HISTORY:
+        return cleaned(schemas.QUOTES).select(*STOCK_DAY, *QUOTE_FIELDS)
+    return all_statements(cleaned(schemas.YEARLY_INCOME), cleaned(schemas.QUARTERLY_INCOME))
+
+
+def _purge(table: Table, listed: DataFrame) -> None:
+    """Only the periods that hold an unlisted stock are rewritten."""
+    unlisted = join_skewed(table.read(), listed, ["stock"], "left_anti")
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        return join_skewed(rows, listed, ["stock"], "left_semi").select(*rows.columns)
+
+    if table.periods is None or table.version().additions:
+        if not unlisted.isEmpty():
+            table.replace(remaining(table.read()))
+    elif touched := table.periods.of(unlisted):
+        table.replace_periods(remaining(table.read(touched)), touched)
+
+
 def _purge_report(before: DataFrame, after: DataFrame) -> DataFrame:
     sides = {"before": before.select("stock"), "after": after.select("stock")}
     counts = [F.count_if(F.col("side") == side).alias(side) for side in sides]
@@ -141,23 +211,23 @@ def _merge(
     figures: Sequence[str],
     resolve: Callable[[Column, Column, str], Column],
 ) -> DataFrame:
-    """Rewrite the periods that have landed rows. Both sides have one row per key."""
+    """Rewrite only the periods in which a row is new or differs. Each side has one row per key."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*keys, F.struct(*figures).alias(name))
 
-    touched = table.periods.of(landed)
-    both = side(table.read(touched), "old").join(side(landed, "new"), list(keys), "full")
+    source = materialize(landed.select(*keys, *figures))
+    stored = table.read(table.periods.of(source))
+    both = side(source, "new").join(side(stored, "old"), list(keys), "left")
     old, new = F.col("old"), F.col("new")
     merged = {name: resolve(old, new, name) for name in figures}
-    action = (
-        F.when(old.isNull(), INSERTED)
-        .when(new.isNull(), KEPT)
-        .when(all_of(old[name].eqNullSafe(value) for name, value in merged.items()), UNCHANGED)
-        .otherwise(UPDATED)
-    )
-    table.replace_periods(both.withColumns(merged | {"action": action}).drop(old, new), touched)
-
-    # Periods that were not rewritten still carry the actions of an earlier merge, or none.
-    this_merge = F.when(table.periods.start.isin(touched), F.col("action")).otherwise(KEPT)
-    return table.read().withColumn("action", this_merge)
+    is_same = all_of(old[name].eqNullSafe(value) for name, value in merged.items())
+    action = F.when(old.isNull(), INSERTED).when(~is_same, UPDATED)
+    changed = both.withColumns(merged | {"action": action}).dropna(subset="action")
+    changes = materialize(changed.drop(old, new))
+    if not changes.isEmpty():
+        table.replace_keys(changes.select(*keys), changes.drop("action"))
+
+    actions = source.select(*keys).join(changes.select(*keys, "action"), list(keys), "left")
+    rows = table.read().select(*keys, *figures)
+    return rows.join(actions.fillna(UNCHANGED, "action"), list(keys), "left").fillna(KEPT, "action")

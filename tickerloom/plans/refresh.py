@@ -12,10 +12,11 @@ from tickerloom import schemas
 from tickerloom.operators.quotes import DEFAULT_SITE, QuoteSite
 from tickerloom.operators.reshape import union_tagged
 from tickerloom.operators.valuation import pe_ratios, sort_report
+from tickerloom.plans.maintenance import follow_full_load
+from tickerloom.plans.publishing import REPORTS
 from tickerloom.plans.staging import audit_cleaning, clean_tables, load_tables
 from tickerloom.schemas import cleaned_name, quarantined_name
 from tickerloom.session import map_concurrently
-from tickerloom.sources import csv_reports
 from tickerloom.sources.csv_reports import ReportFolder
 from tickerloom.sources.files import Location
 from tickerloom.sources.inputs import MarketData
@@ -24,16 +25,6 @@ from tickerloom.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 STEPS = ("stage", "clean", "value", "export", "publish")
-INPUTS = (schemas.WATCHLIST, schemas.PRICE_BARS, schemas.INCOME_FACTS, schemas.QUOTE_PAGES)
-
-# The published reports, by the stored table that each is written from.
-REPORTS = {
-    cleaned_name(schemas.HISTORY): csv_reports.PRICE_REPORT,
-    schemas.PE_RATIOS: csv_reports.PE_REPORT,
-    cleaned_name(schemas.QUOTES): csv_reports.CURRENT_PE_REPORT,
-    cleaned_name(schemas.YEARLY_INCOME): csv_reports.YEARLY_REPORT,
-    cleaned_name(schemas.QUARTERLY_INCOME): csv_reports.QUARTERLY_REPORT,
-}
 
 _RUNS, _SETTINGS = "_runs", "settings.json"
 
@@ -130,11 +121,12 @@ class Refresh:
     def _stage(self) -> dict[str, int]:
         settings = self.settings
         inputs = MarketData(self.store.spark, settings.input_folder, settings.watchlist_file)
-        map_concurrently(self.store.spark, inputs.check_columns, INPUTS)
         return load_tables(inputs, self.store, settings.run_ts, site=settings.site)
 
     def _clean(self) -> dict[str, int]:
-        return clean_tables(self.store, self._staged())
+        versions = clean_tables(self.store, self._staged())
+        follow_full_load(self.store, lambda table: self.store.read(cleaned_name(table)))
+        return versions
 
     def _value(self) -> dict[str, int]:
         prices = self._written_by("clean", cleaned_name(schemas.HISTORY))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom import schemas
 from tickerloom.analytics import dashboard
 from tickerloom.operators import valuation
-from tickerloom.plans import refresh, staging
+from tickerloom.plans import publishing, refresh, staging, update
 from tickerloom.queries import shared_sql as sql
 from tickerloom.queries.sandbox import RUN_TS, new_report_folder, new_store
 from tickerloom.queries.steps import (
@@ -43,6 +43,16 @@ WITH {sql.PRICED_LANDED_STATEMENTS} SELECT * EXCLUDE (date) FROM newly_priced
 """
 
 
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS
+) -> DataFrame:
+    """Rescale, merge and purge a store, publish its five reports and return their totals."""
+    inputs, store = MarketData(spark, data_dir), new_store(spark)
+    reports = update.incremental_refresh(inputs, store, new_report_folder(spark), run_ts)
+    store.free_superseded()
+    return publishing.summarise_reports(reports)
+
+
 def load_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the staged prices by the watchlist's landed bars since 2014, and read them back."""
     return _load(spark, data_dir, schemas.HISTORY)
@@ -119,6 +129,28 @@ FROM loaded WHERE length(stock) <= 10 GROUP BY ALL
 """
 
 
+def reports_from_database(
+    spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS
+) -> DataFrame:
+    """Load the session's database, publish the five reports from it and return their totals."""
+    database, store = Database.from_session(spark), new_store(spark)
+    staging.load_database(database, store, MarketData(spark, data_dir).staged)
+    reports = publishing.publish_from_database(database, store, new_report_folder(spark), run_ts)
+    return publishing.summarise_reports(reports)
+
+
+REPORTS_FROM_DATABASE_SQL = f"""
+WITH stocks_history AS (FROM stocks_history WHERE length(stock) <= 10),
+stocks_yearly_income AS (FROM stocks_yearly_income WHERE length(stock) <= 10),
+stocks_quarterly_income AS (FROM stocks_quarterly_income WHERE length(stock) <= 10),
+stocks_data_web AS (
+    FROM stocks_data_web WHERE length(stock) <= 10
+    AND coalesce(length(market_cap), 0) <= 20 AND coalesce(length(dividend), 0) <= 10
+)
+SELECT * FROM ({sql.REPORT_TOTALS})
+"""
+
+
 def report_pe_ratios(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Export the P/E of every yearly statement, priced on its month's last trading day."""
     data, table = MarketData(spark, data_dir), new_store(spark).table(schemas.PE_RATIOS)

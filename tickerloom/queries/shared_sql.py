@@ -134,3 +134,18 @@ newly_priced AS (
       AND b.date IN (SELECT max(date) FROM kept GROUP BY last_day(date))
 )
 """
+
+REPORT_TOTALS = f"""
+WITH {PRICED_STATEMENTS}, {QUARTERLY}, {QUOTES},
+reports(report, stock, date, figure) AS (
+    SELECT 'pe_ratios_table', stock, formatted_date, pe_ratio FROM priced
+    UNION ALL SELECT 'stocks_price_history_table', stock, date, close FROM prices
+    UNION ALL SELECT 'stocks_current_pe_ratio_table', stock, date, pe_ratio FROM quotes
+    UNION ALL SELECT 'stocks_yearly_income_table', stock, date, diluted_eps FROM yearly
+    UNION ALL SELECT 'stocks_quarterly_income_table', stock, date, diluted_eps FROM quarterly
+)
+SELECT report, stock, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date,
+       count(*) FILTER (isfinite(figure)) AS n_figures,
+       coalesce(sum(abs(figure)) FILTER (isfinite(figure)), 0) AS figure_total
+FROM reports GROUP BY ALL
+"""
