@@ -23,22 +23,21 @@ class Statements(StreamJob):
     inputs = (INCOME_FACTS,)
 
     def __init__(self, store: TableStore):
-        super().__init__(store)
-        self.statements = MergedTable(store.table("statements", BY_YEAR), _newest_figures)
+        super().__init__(store, "statements", BY_YEAR)
+        self.cells = MergedTable(store.table("latest_cells", BY_YEAR), _newest_figures)
 
     def prepare(self, facts: DataFrame) -> DataFrame:
         return facts.where(F.col("metric").isin(*METRIC_LABELS.values()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.statements.add(latest_cells(batch), batch_id)
-
-    def result(self) -> DataFrame:
+        self.cells.add(latest_cells(batch), batch_id)
+        touched = self.cells.last_added().select(*STATEMENT_KEY)
         values = [F.col(metric)["value"].alias(metric) for metric in METRICS]
         updated_at = F.greatest(*[F.col(metric)["fetched_at"] for metric in METRICS])
-        current = self.statements.read().select(
+        current = self.cells.read_matching(touched).select(
             *STATEMENT_KEY, *values, updated_at.alias("updated_at")
         )
-        return drop_empty_statements(current)
+        self.output.replace_keys(touched, drop_empty_statements(current))
 
 
 class LatestQuotes(StreamJob):
@@ -47,10 +46,10 @@ class LatestQuotes(StreamJob):
     inputs = (QUOTE_PAGES,)
 
     def __init__(self, store: TableStore, site: QuoteSite = DEFAULT_SITE):
-        super().__init__(store)
+        super().__init__(store, "latest_quotes")
         self.site = site
         self.quotes = MergedTable(
-            store.table("latest_quotes"), lambda rows: keep_last(rows, ["stock"])
+            store.table("latest_fetches"), lambda rows: keep_last(rows, ["stock"])
         )
 
     def prepare(self, pages: DataFrame) -> DataFrame:
@@ -58,9 +57,7 @@ class LatestQuotes(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quotes.add(scrape_quotes(batch, self.site), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.quotes.read().drop("seq")
+        self.output.replace(self.quotes.read().drop("seq"))
 
 
 def _newest_figures(statements: DataFrame) -> DataFrame:

@@ -2,14 +2,17 @@
 
 import logging
 from abc import ABC, abstractmethod
+from contextlib import suppress
 from typing import ClassVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.schemas import SCHEMAS
+from tickerloom.sources.inputs import check_columns
 from tickerloom.sources.scratch import scratch_scope
-from tickerloom.sources.store import TableStore
+from tickerloom.sources.store import Periods, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -17,7 +20,12 @@ log = logging.getLogger(__name__)
 def read_landing(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land under ``<folder>/<table>``, as a stream of that table's rows."""
+    """The Parquet files that land under ``<folder>/<table>``, as a stream of that table's rows.
+
+    Fails if those that are there already lack a column.
+    """
+    with suppress(AnalysisException):  # No file has landed yet.
+        check_columns(spark.read.parquet(f"{folder}/{table}", recursiveFileLookup=True), table)
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -27,6 +35,7 @@ def read_landing(
 class StreamJob(ABC):
     """A job that owns one store, which holds its tables and its progress.
 
+    After every batch the table ``output`` holds the finished result, which anyone can read.
     Spark repeats the last batch after a crash. :meth:`apply` must be safe to repeat, and then no
     row is lost or counted twice.
     """
@@ -34,8 +43,9 @@ class StreamJob(ABC):
     # The landed tables that the job reads, in the order that prepare() takes them.
     inputs: ClassVar[tuple[str, ...]]
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, output: str, periods: Periods | None = None):
         self.store = store
+        self.output = store.table(output, periods)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -45,9 +55,9 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of prepared rows into the stored tables."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The maintained table as of the last finished batch."""
+        return self.output.read()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress, at intervals like ``"5 minutes"`` or until caught up."""

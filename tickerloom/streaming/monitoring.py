@@ -18,7 +18,7 @@ from tickerloom.schemas import FETCH_ERRORS, QUOTE_PAGES
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import BY_MONTH, Periods, TableStore
 from tickerloom.streaming.job import StreamJob
-from tickerloom.streaming.tables import DeliveryLedger, MergedTable, RevisedTable
+from tickerloom.streaming.tables import DeliveryLedger, MergedTable, RevisedTable, merge_batch
 
 HEALTH_WINDOW, HEALTH_SLIDE = "1 hour", "15 minutes"
 # Errors at most this far apart belong to one burst.
@@ -36,11 +36,8 @@ class FetchHealth(StreamJob):
     inputs = (QUOTE_PAGES,)
 
     def __init__(self, store: TableStore):
-        super().__init__(store)
+        super().__init__(store, "fetch_health", Periods("window_start"))
         self.ledger = DeliveryLedger(store.table("answers", Periods("fetched_at")))
-        self.windows = MergedTable(
-            store.table("fetch_health", Periods("window_start")), _add_counts
-        )
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         return pages.select("seq", "status", "fetched_at")
@@ -53,12 +50,7 @@ class FetchHealth(StreamJob):
             status.eqNullSafe(HTTP_OK).cast("int").alias("n_ok"),
             status.eqNullSafe(HTTP_TOO_MANY_REQUESTS).cast("int").alias("n_throttled"),
         )
-        self.windows.add(counts, batch_id)
-
-    def result(self) -> DataFrame:
-        pages, ok = F.col("n_pages"), F.col("n_ok")
-        derived = {"n_failed": pages - ok - F.col("n_throttled"), "ok_share": ok / pages}
-        return self.windows.read().withColumns(derived)
+        merge_batch(self.output, counts, _add_counts, batch_id)
 
 
 class ErrorBursts(StreamJob):
@@ -70,10 +62,10 @@ class ErrorBursts(StreamJob):
     inputs = (FETCH_ERRORS,)
 
     def __init__(self, store: TableStore):
-        super().__init__(store)
+        super().__init__(store, "error_bursts", Periods("last_failed_at"))
         self.ledger = DeliveryLedger(store.table("errors", Periods("failed_at")))
         self.bursts = RevisedTable(
-            store.table("error_bursts", Periods("last_failed_at")), (*_STOCK_FEED, "last_failed_at")
+            store.table("burst_revisions", self.output.periods), (*_STOCK_FEED, "last_failed_at")
         )
 
     def prepare(self, errors: DataFrame) -> DataFrame:
@@ -91,8 +83,9 @@ class ErrorBursts(StreamJob):
         reopened = self._within_reach(errors) if self.bursts.exists() else singles.limit(0)
         self.bursts.revise(reopened, merge_bursts(singles.unionByName(reopened)), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.bursts.read().withColumn("last_message", F.col("latest.message")).drop("latest")
+        touched, bursts = self.bursts.last_revision()
+        described = bursts.withColumn("last_message", F.col("latest.message")).drop("latest")
+        self.output.replace_keys(touched, described)
 
     def _within_reach(self, errors: DataFrame) -> DataFrame:
         opens, closes = F.min("failed_at") - BURST_GAP, F.max("failed_at") + BURST_GAP
@@ -113,12 +106,9 @@ class QuoteRecovery(StreamJob):
     inputs = (FETCH_ERRORS, QUOTE_PAGES)
 
     def __init__(self, store: TableStore, site: QuoteSite = DEFAULT_SITE):
-        super().__init__(store)
+        super().__init__(store, "quote_recovery", Periods("failed_at"))
         self.site = site
         self.attempts = MergedTable(store.table("attempts", BY_MONTH), lambda rows: rows.distinct())
-        self.recoveries = MergedTable(
-            store.table("quote_recovery", Periods("failed_at")), _earliest_recovery
-        )
 
     def prepare(self, errors: DataFrame, pages: DataFrame) -> DataFrame:
         failures = errors.where(F.col("feed") == QUOTE_FEED).select(
@@ -136,11 +126,7 @@ class QuoteRecovery(StreamJob):
         nearby = F.explode(F.sequence(F.date_sub("date", reach), F.date_add("date", reach)))
         touched = self.attempts.last_added().select("stock", nearby.alias("date")).distinct()
         within_reach = materialize(self.attempts.read_matching(touched))
-        self.recoveries.add(match_recoveries(within_reach), batch_id)
-
-    def result(self) -> DataFrame:
-        wait = whole_seconds_between("failed_at", "recovered_at")
-        return self.recoveries.read().withColumn("wait_seconds", wait)
+        merge_batch(self.output, match_recoveries(within_reach), _earliest_recovery, batch_id)
 
 
 def merge_bursts(bursts: DataFrame) -> DataFrame:
@@ -189,9 +175,12 @@ def match_recoveries(attempts: DataFrame) -> DataFrame:
 
 def _add_counts(windows: DataFrame) -> DataFrame:
     counts = [F.sum(name).alias(name) for name in ("n_pages", "n_ok", "n_throttled")]
-    return windows.groupBy("window_start").agg(*counts)
+    pages, ok = F.col("n_pages"), F.col("n_ok")
+    derived = {"n_failed": pages - ok - F.col("n_throttled"), "ok_share": ok / pages}
+    return windows.groupBy("window_start").agg(*counts).withColumns(derived)
 
 
 def _earliest_recovery(recoveries: DataFrame) -> DataFrame:
     errors = recoveries.groupBy("error_seq", "stock", "failed_at")
-    return errors.agg(F.min("recovered_at").alias("recovered_at"))
+    earliest = errors.agg(F.min("recovered_at").alias("recovered_at"))
+    return earliest.withColumn("wait_seconds", whole_seconds_between("failed_at", "recovered_at"))

@@ -1,5 +1,7 @@
 """Tables that follow the landing price bars."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,10 @@ from tickerloom.operators.cleaning import add_formatted_date
 from tickerloom.operators.dedupe import keep_first, keep_last
 from tickerloom.operators.ingest import filter_date_range, only_listed, sift_bars
 from tickerloom.schemas import FETCH_ORDER, OHLCV, PE_RATIOS, PRICE_BARS, STOCK_DAY
-from tickerloom.session import map_concurrently
 from tickerloom.sources.scratch import materialize
-from tickerloom.sources.store import BY_MONTH, Periods, TableStore
+from tickerloom.sources.store import BY_YEAR_AND_STOCK, Periods, TableStore
 from tickerloom.streaming.job import StreamJob
-from tickerloom.streaming.tables import MergedTable
+from tickerloom.streaming.tables import MergedTable, merge_batch
 
 _STOCK_WEEK = ("stock", "week_start")
 _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
@@ -26,9 +27,8 @@ class CleanPrices(StreamJob):
     inputs = (PRICE_BARS,)
 
     def __init__(self, store: TableStore, watchlist: DataFrame):
-        super().__init__(store)
+        super().__init__(store, "prices", BY_YEAR_AND_STOCK)
         self.watchlist = watchlist
-        self.prices = MergedTable(store.table("prices", BY_MONTH), _first_arrivals)
         self.quarantine = MergedTable(
             store.table("quarantined_prices", Periods("fetched_at")), lambda rows: rows.distinct()
         )
@@ -38,16 +38,9 @@ class CleanPrices(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sifted = sift_bars(only_listed(batch, self.watchlist))
-        additions = {
-            self.prices: sifted.accepted.select(*STOCK_DAY, "seq", *OHLCV),
-            self.quarantine: sifted.rejected,
-        }
-        map_concurrently(
-            self.store.spark, lambda table: table.add(additions[table], batch_id), additions
-        )
-
-    def result(self) -> DataFrame:
-        return self.prices.read()
+        prices = sifted.accepted.select(*STOCK_DAY, "seq", *OHLCV)
+        merge_batch(self.output, prices, _first_arrivals, batch_id)
+        self.quarantine.add(sifted.rejected, batch_id)
 
 
 class PeRatios(StreamJob):
@@ -62,10 +55,10 @@ class PeRatios(StreamJob):
     _FIGURES = ("formatted_date", "average_value", "diluted_eps", "pe_ratio")
 
     def __init__(self, store: TableStore, yearly: DataFrame):
-        super().__init__(store)
+        super().__init__(store, PE_RATIOS, Periods("formatted_date", "year"))
         self.yearly = yearly
         self.calendar = MergedTable(store.table("last_trading_days"), valuation.last_trading_day)
-        self.ratios = store.table(PE_RATIOS, Periods("formatted_date", "year"))
+        self.ratios = store.table("ratio_arrivals", self.output.periods)
 
     def prepare(self, bars: DataFrame) -> DataFrame:
         return filter_date_range(bars).select(*STOCK_DAY, "seq", "high", "low")
@@ -85,23 +78,21 @@ class PeRatios(StreamJob):
             still_valid = self.ratios.read(years).where(F.col("formatted_date").isin(last_days))
             ratios = ratios.unionByName(still_valid)
         self.ratios.replace_periods(keep_first(ratios, self._KEY, ["seq"]), years)
-
-    def result(self) -> DataFrame:
-        return self.ratios.read().drop("seq")
+        self.output.replace_periods(self.ratios.read(years).drop("seq"), years)
 
 
 class WeeklyBars(StreamJob):
     """Weekly bars from the newest fetch of each day.
 
-    A stored week keeps its seven days apart, each with the fetch that it came from. So a
-    correction replaces its day without a trace, and a batch never has to read what is stored.
+    The state keeps a week's seven days apart, each with the fetch that it came from, so a
+    correction replaces its day without a trace. A batch recomputes only the weeks that it touches.
     """
 
     inputs = (PRICE_BARS,)
 
     def __init__(self, store: TableStore):
-        super().__init__(store)
-        self.weeks = MergedTable(store.table("weekly_bars", Periods("week_start")), _newest_days)
+        super().__init__(store, "weekly_bars", replace(BY_YEAR_AND_STOCK, column="week_start"))
+        self.weeks = MergedTable(store.table("days_by_week", self.output.periods), _newest_days)
 
     def prepare(self, bars: DataFrame) -> DataFrame:
         bar = F.struct(*FETCH_ORDER, "date", *OHLCV)
@@ -111,25 +102,22 @@ class WeeklyBars(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.weeks.add(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        days = self.weeks.read().select(*_STOCK_WEEK, F.inline(F.array(*_WEEKDAYS)))
-        return combine_bars(days, _STOCK_WEEK)
+        touched = self.weeks.last_added().select(*_STOCK_WEEK)
+        days = self.weeks.read_matching(touched).select(*_STOCK_WEEK, F.inline(F.array(*_WEEKDAYS)))
+        self.output.replace_keys(touched, combine_bars(days, _STOCK_WEEK))
 
 
 class PriceCorrections(StreamJob):
-    """The trading days that the provider has sent with more than one close."""
+    """The trading days that the provider has sent with more than one close.
+
+    A batch reads only its own stocks' buckets of the closes seen so far, in its own years.
+    """
 
     inputs = (PRICE_BARS,)
 
     def __init__(self, store: TableStore):
-        super().__init__(store)
-        self.closes = MergedTable(store.table("closes", BY_MONTH), lambda rows: rows.distinct())
-        # A day only ever gains bars, so its fullest summary is its newest.
-        self.corrections = MergedTable(
-            store.table("price_corrections", BY_MONTH),
-            lambda rows: keep_last(rows, order=["n_bars"]),
-        )
+        super().__init__(store, "price_corrections", BY_YEAR_AND_STOCK)
+        self.closes = MergedTable(store.table("closes", BY_YEAR_AND_STOCK), DataFrame.distinct)
 
     def prepare(self, bars: DataFrame) -> DataFrame:
         closed = filter_date_range(bars.where(is_finite("close")))
@@ -142,10 +130,7 @@ class PriceCorrections(StreamJob):
         days = self.closes.read_periods_of(touched).groupBy(*STOCK_DAY)
         disputed = days.agg((F.min("close") < F.max("close")).alias("differ")).where("differ")
         wanted = materialize(disputed.drop("differ").join(touched, list(STOCK_DAY), "left_semi"))
-        self.corrections.add(conflicting_closes(self.closes.read_matching(wanted)), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.corrections.read()
+        self.output.replace_keys(wanted, conflicting_closes(self.closes.read_matching(wanted)))
 
 
 def conflicting_closes(deliveries: DataFrame) -> DataFrame:

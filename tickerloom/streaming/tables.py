@@ -1,11 +1,12 @@
 """Stored tables that take one micro-batch at a time, exactly once.
 
-Rewriting a table for each batch would cost as much as the table is large. Instead a batch adds
-its own reduced rows, reading merges them with what was there, and every so many batches the
-additions are folded into the periods that they touch.
+A job's own state is cheap to write: a batch adds its reduced rows, reading merges them with what
+was there, and every so many batches the additions are folded into the periods that they touch.
+A job's result is cheap to read: a batch rewrites the periods that it touches, and no others.
 """
 
 import datetime as dt
+import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.dedupe import keep_last
 from tickerloom.operators.skew import join_skewed
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import Table, TableVersion
 
 # Session setting: how many batches' additions may pile up before they are folded in.
@@ -20,6 +22,20 @@ FOLD_SETTING = "spark.tickerloom.batchesPerFold"
 DEFAULT_BATCHES_PER_FOLD = 24
 
 
+def merge_batch(
+    table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int
+) -> None:
+    """Combine a batch with the stored rows of its periods, unless the table already has it."""
+    if table.has_batch(batch_id):
+        return
+    if not table.exists():
+        table.replace(merge(rows), batch_id)
+        return
+    reduced = materialize(merge(rows))
+    touched = table.periods.of(reduced)
+    table.replace_periods(merge(reduced.unionByName(table.read(touched))), touched, batch_id)
+
+
 class MergedTable:
     """A table whose rows of one key combine by ``merge``, in any order and grouping.
 
@@ -32,13 +48,11 @@ class MergedTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch's rows into the table, unless it already has that batch."""
-        state = self.table.version()
-        if batch_id == state.batch_id:
+        if self.table.has_batch(batch_id):
             return
-        if batch_id < (state.batch_id or 0):
-            raise ValueError(f"{self.table.folder.uri} is ahead of the stream's saved progress")
+        state = self.table.version()
         limit = int(rows.sparkSession.conf.get(FOLD_SETTING, None) or DEFAULT_BATCHES_PER_FOLD)
-        folders = self._fold(state) if len(_additions(state)) >= limit else state.folders
+        folders = self._fold(state) if len(_added_batches(state)) >= limit else state.folders
         merged = self.merge(rows)
         added = self.table.write_folders(merged, by_period=False)
         self.table.commit(merged.schema, folders | added, batch_id)
@@ -46,7 +60,7 @@ class MergedTable:
     def last_added(self) -> DataFrame:
         """The reduced rows of the newest batch."""
         state = self.table.version()
-        return self.table.read_folders(state, _additions(state)[-1:])
+        return self.table.read_folders(state, _added_batches(state)[-1])
 
     def read(self, since: dt.date | None = None) -> DataFrame:
         """All current rows, or those of the periods from the one that starts on ``since``."""
@@ -63,7 +77,7 @@ class MergedTable:
     def _fold(self, state: TableVersion) -> dict[str, str | None]:
         if self.table.periods is None:
             return self.table.write_folders(self.merge(self.table.read()))
-        touched = self.table.periods.of(self.table.read_folders(state, _additions(state)))
+        touched = self.table.periods.of(self.table.read_folders(state, state.additions))
         folded = {None, *map(str, touched)}
         kept = {name: period for name, period in state.folders.items() if period not in folded}
         return kept | self.table.write_folders(self.merge(self.table.read(touched)))
@@ -85,6 +99,11 @@ class RevisedTable:
         live = current.withColumns({"_revision": F.lit(2 * batch_id + 1), "_live": F.lit(True)})
         self.revisions.add(live.unionByName(withdrawn, allowMissingColumns=True), batch_id)
 
+    def last_revision(self) -> tuple[DataFrame, DataFrame]:
+        """The keys that the newest batch touched, and the rows that it put in place."""
+        revised = self.revisions.last_added()
+        return revised.select(*self.keys), revised.where("_live").drop("_live", "_revision")
+
     def read(self, since: dt.date | None = None) -> DataFrame:
         return self.revisions.read(since).where("_live").drop("_live", "_revision")
 
@@ -107,5 +126,7 @@ class DeliveryLedger:
         return self.deliveries.last_added()
 
 
-def _additions(state: TableVersion) -> list[str]:
-    return [name for name, period in state.folders.items() if period is None]
+def _added_batches(state: TableVersion) -> list[list[str]]:
+    """The folders of each batch that has not been folded in yet."""
+    batches = itertools.groupby(state.additions, lambda name: name.partition("/")[0])
+    return [list(names) for _, names in batches]
