@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import by_stock_and_date
-from tickerloom.functions.numbers import ratio_to_positive, total_of
+from tickerloom.functions.numbers import is_finite, ratio_to_positive, total_of
 from tickerloom.operators.asof import asof_join
 from tickerloom.operators.cleaning import normalize_missing
 from tickerloom.operators.dedupe import keep_last
+from tickerloom.operators.ingest import STATEMENT_KEY, transpose_statements
 from tickerloom.operators.ordering import OrderedGroups, Running, split_by_group_size
 from tickerloom.operators.reshape import union_all, union_tagged
-from tickerloom.schemas import FETCH_ORDER, METRICS, STOCK_DAY
+from tickerloom.schemas import FETCH_ORDER, METRIC_LABELS, METRICS, STOCK_DAY
 
 # Fiscal periods need not end on the same day each time, so distances are ranges of days.
 THREE_QUARTERS_DAYS = (250, 300)
@@ -21,9 +22,16 @@ MAX_QUARTER_AGE_DAYS = 180
 
 # Sums of reported figures are cut to this many decimals, to drop floating-point dust.
 DECIMALS = 4
-# How far four quarters may miss their year: whichever of the two allows more.
+# How far a figure may miss what others add up to: whichever of the two allows more.
 ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE = 0.025, 0.005
 
+# The provider's names of the statement lines that staged figures are checked against.
+_CHECKING_LABELS = {
+    "cost": "Cost Of Revenue",
+    "net_income": "Net Income",
+    "shares": "Diluted Average Shares",
+}
+
 _STATEMENT = ("stock", "freq", "period_end")
 _CELL = (*_STATEMENT, "metric")
 
@@ -101,7 +109,7 @@ def reconcile_quarters_to_years(yearly: DataFrame, quarterly: DataFrame) -> Data
             F.round(F.col("yearly_value") - total, DECIMALS).alias("difference"),
         )
     )
-    tolerance = F.greatest(F.lit(ABSOLUTE_TOLERANCE), RELATIVE_TOLERANCE * F.abs("yearly_value"))
+    tolerance = _tolerance("yearly_value")
     status = F.when(F.col("n_quarters") != 4, "incomplete")
     status = status.when(F.abs("difference") <= tolerance, "match").otherwise("mismatch")
     return sums.withColumn("status", status)
@@ -131,6 +139,30 @@ def derive_missing_quarters(yearly: DataFrame, quarterly: DataFrame) -> DataFram
     )
 
 
+def identity_checks(facts: DataFrame) -> DataFrame:
+    """Each landed statement's gross profit and EPS against what its other lines imply.
+
+    Gross profit should be revenue less its cost, and EPS net income over diluted shares. A figure
+    gets a row only if those lines are there. Staging discards them, so this is the last chance to
+    see a wrong EPS before it becomes a P/E.
+    """
+    labels = METRIC_LABELS | _CHECKING_LABELS
+    statements = transpose_statements(facts.where(F.col("metric").isin(*labels.values())), labels)
+    finite = statements.withColumns({name: F.when(is_finite(name), F.col(name)) for name in labels})
+    implied = {
+        "gross_profit": F.col("total_revenue") - F.col("cost"),
+        "diluted_eps": ratio_to_positive("net_income", "shares"),
+    }
+    figures = [
+        F.struct(F.lit(name).alias("figure"), F.col(name).alias("reported"), it.alias("expected"))
+        for name, it in implied.items()
+    ]
+    is_close = F.abs(F.col("reported") - F.col("expected")) <= _tolerance("expected")
+    status = F.when(F.col("reported").isNull(), "missing").when(is_close, "match")
+    checks = finite.select(*STATEMENT_KEY, F.inline(F.array(*figures))).dropna(subset="expected")
+    return checks.withColumn("status", status.otherwise("mismatch"))
+
+
 def statement_versions(facts: DataFrame) -> DataFrame:
     """The point-in-time history of every statement cell: each value and when it was current.
 
@@ -168,6 +200,10 @@ def metric_coverage(aligned: DataFrame) -> DataFrame:
     )
 
 
+def _tolerance(value: str) -> Column:
+    return F.greatest(F.lit(ABSOLUTE_TOLERANCE), RELATIVE_TOLERANCE * F.abs(value))
+
+
 def _versions(facts: DataFrame, cells: OrderedGroups) -> DataFrame:
     compared = cells.scan(facts, before={"previous": Running.max(F.struct(*FETCH_ORDER, "value"))})
     is_copy = F.col("previous.seq").eqNullSafe(F.col("seq"))

@@ -97,6 +97,32 @@ FROM slots GROUP BY stock, date, metric HAVING count(reported) = 3
 """
 
 
+def statement_identity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed statement's gross profit and EPS, checked against its other lines."""
+    return fundamentals.identity_checks(MarketData(spark, data_dir).facts)
+
+
+STATEMENT_IDENTITY_CHECKS_SQL = f"""
+WITH lines AS (
+    SELECT stock, freq, period_end AS date, {sql.METRIC_COLUMNS},
+           max(value) FILTER (metric = 'Cost Of Revenue') AS cost,
+           max(value) FILTER (metric = 'Net Income') AS income,
+           max(value) FILTER (metric = 'Diluted Average Shares') AS shares
+    FROM (SELECT * FROM income_facts {sql.NEWEST_CELL}) WHERE isfinite(value) GROUP BY ALL
+),
+figures(stock, freq, date, figure, reported, expected) AS (
+    SELECT stock, freq, date, 'gross_profit', gross_profit, total_revenue - cost FROM lines
+    UNION ALL
+    SELECT stock, freq, date, 'diluted_eps', diluted_eps, income / shares
+    FROM lines WHERE shares > 0
+)
+SELECT *, CASE WHEN reported IS NULL THEN 'missing'
+               WHEN abs(reported - expected) <= greatest(0.025, 0.005 * abs(expected)) THEN 'match'
+               ELSE 'mismatch' END AS status
+FROM figures WHERE expected IS NOT NULL
+"""
+
+
 def pe_ratios_own_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical P/E on each stock's own last day of the month, so that holidays lose none."""
     data = MarketData(spark, data_dir)
