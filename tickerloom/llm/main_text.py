@@ -9,6 +9,7 @@ the distribution is worked out by Spark's array functions, and no page is shuffl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import any_true
 from tickerloom.llm.documents import map_texts
 from tickerloom.llm.page_lines import page_lines
 
@@ -23,7 +24,7 @@ def extract_main_text(
 
     A block has ``block_lines`` lines. A surge is a block with at least ``surge_share`` of the
     page's longest, so short articles are found as well as long ones. The text between the dives
-    on either side of a surge is kept, and so is what follows a dive in the same part of the page.
+    on either side of a surge is kept, and so is the next stretch within the same part of the page.
 
     Character references are decoded, white space becomes one space and lines are joined by one.
     A null or empty page, or one with nothing but links and furniture, gives an empty text.
@@ -36,17 +37,11 @@ def extract_main_text(
         .withColumn("lines", _laid_out(block_lines))
         .withColumn("blocks", _block_lengths(block_lines))
         .withColumn("stretches", _between_dives(block_lines))
-        .withColumn("surge", _once(F.array_max("stretches.peak") * surge_share))
-        .withColumn("surging", _once(F.filter("stretches", lambda run: run.peak >= F.col("surge"))))
+        .withColumn("surge", F.array_max("stretches.peak") * surge_share)
     )
     return profiled.select("page_id", "url", _kept_text().alias("text"))
 
 
-def _once(value: Column) -> Column:
-    """Keep the optimizer from moving a page's value into a loop, where each step would redo it."""
-    return F.explode(F.array(value))
-
-
 def _marked_article() -> Column:
     """Where a page marks articles that have text, whatever lies outside them is furniture."""
     has_article = F.exists("lines", lambda line: line.in_article & (line.length > 0))
@@ -96,5 +91,8 @@ def _kept_text() -> Column:
         lines = F.slice("lines", stretch["first"] + 1, stretch["last"] - stretch["first"] + 1)
         return F.concat_ws(" ", lines.text)
 
-    kept = F.filter("stretches", lambda stretch: F.array_contains("surging.part", stretch.part))
-    return F.concat_ws(" ", F.transform(kept, text_of))
+    def is_kept(stretch: Column, place: Column) -> Column:
+        nearby = (F.get("stretches", place + step) for step in (-1, 0, 1))
+        return any_true((it.peak >= F.col("surge")) & (it.part == stretch.part) for it in nearby)
+
+    return F.concat_ws(" ", F.transform(F.filter("stretches", is_kept), text_of))

@@ -17,6 +17,17 @@ _BLOCKS = _CONTAINERS | set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
+# The open elements that a start tag ends. Any block also ends a paragraph.
+_IMPLIED_ENDS = {
+    "a": ("a",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "li": ("li",),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
+
 # Elements that show no running text, and elements that surround an article.
 _UNSEEN = set(
     """audio button canvas iframe noscript object script select style svg template textarea title
@@ -91,8 +102,8 @@ class _LineReader(HTMLParser):
             return
         if tag in _BLOCKS:
             self._close("p")
-        if tag == "a" or tag in ("li", "dd", "dt", "td") and self.open[-1].tag == tag:
-            self._close(tag)
+        while self.open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
+            self._close(self.open[-1].tag)
         self.n_elements += 1
         self.open.append(self._inside(tag, dict(attrs), self.open[-1]))
         self.open_tags[tag] += 1
