@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.documents import document_key, keyed_rows, map_texts
+from tickerloom.operators.batches import whole_groups
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.skew import hot_groups, join_skewed, spread_by
 from tickerloom.session import ship_with_tasks
@@ -99,9 +100,12 @@ def link_fingerprints(
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     cell = F.xxhash64("anchor", F.least(own, "other"), F.greatest(own, "other"))
     cells = spread_by(met.select(cell.alias("cell"), "fingerprint"), ["cell"])
-    return cells.sortWithinPartitions("cell", "fingerprint").mapInArrow(
-        lambda batches: _link_cells(batches, max_distance), "one long, other long"
-    )
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_spanning_forest(rows, max_distance) for rows in whole_groups(batches, "cell"))
+
+    in_order = cells.sortWithinPartitions("cell", "fingerprint")
+    return in_order.mapInArrow(link, "one long, other long")
 
 
 def replicate_to_anchors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -158,20 +162,9 @@ def _first(document: str) -> Column:
     return F.min_by(document, F.struct(F.col(document)["doc_id"].isNull(), document))
 
 
-def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by cell. A batch's last cell may go on, so it waits for the next batch."""
-    cells = prints = np.empty(0, np.int64)
-    for batch in batches:
-        cells = np.concatenate([cells, batch["cell"].to_numpy()])
-        prints = np.concatenate([prints, batch["fingerprint"].to_numpy()])
-        whole = np.searchsorted(cells, cells[-1])
-        yield _spanning_forest(cells[:whole], prints[:whole], max_distance)
-        cells, prints = cells[whole:], prints[whole:]
-    yield _spanning_forest(cells, prints, max_distance)
-
-
-def _spanning_forest(cells: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.RecordBatch:
+def _spanning_forest(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     """Compare each row with the later ones of its cell, all cells at once, one gap at a time."""
+    cells, prints = batch["cell"].to_numpy(), batch["fingerprint"].to_numpy()
     values, nodes = np.unique(prints, return_inverse=True)
     roots, rows = np.arange(len(values)), np.arange(len(cells))
     for gap in range(1, len(cells)):
