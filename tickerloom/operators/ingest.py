@@ -16,6 +16,7 @@ from tickerloom.operators.ordering import Running, assign_ids, running_totals, s
 from tickerloom.operators.reshape import union_aligned, union_all
 from tickerloom.operators.skew import HotGroups, counted_hot_groups, join_fanning_out, join_skewed
 from tickerloom.schemas import FETCH_ORDER, INCOME_TABLES, METRIC_LABELS, METRICS, OHLCV, STOCK_DAY
+from tickerloom.session import map_concurrently, run_concurrently
 from tickerloom.sources.scratch import materialize
 
 # The first day of the price history that is kept.
@@ -160,14 +161,18 @@ def sift_prices(bars: DataFrame, watchlist: DataFrame) -> Sifted:
 
     A bar with too long a symbol uses up its id, while one without a known zone never gets any.
     """
-    numbering, datable = PriceNumbering.count(bars, watchlist), is_known_zone("exchange_tz")
-    misfits = materialize(bars.where(~datable | ~fits_width("stock")))
-    rejected = {
-        LONG_SYMBOL: numbering.number(misfits),
-        UNKNOWN_ZONE: only_listed(misfits.where(~datable), watchlist),
-    }
+    spark, datable = bars.sparkSession, is_known_zone("exchange_tz")
+    numbering, misfits = run_concurrently(
+        spark,
+        lambda: PriceNumbering.count(bars, watchlist),
+        lambda: materialize(bars.where(~datable | ~fits_width("stock"))),
+    )
+    fitting = bars.where(fits_width("stock"))
+    accepted, too_long = map_concurrently(spark, numbering.number, [fitting, misfits])
+    undatable = only_listed(misfits.where(~datable), watchlist)
+    rejected = {LONG_SYMBOL: too_long, UNKNOWN_ZONE: undatable}
     explained = (rows.withColumn("reason", F.lit(reason)) for reason, rows in rejected.items())
-    return Sifted(numbering.number(bars.where(fits_width("stock"))), union_aligned(explained))
+    return Sifted(accepted, union_aligned(explained))
 
 
 def latest_cells(facts: DataFrame, labels: Mapping[str, str] = METRIC_LABELS) -> DataFrame:

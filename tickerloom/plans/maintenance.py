@@ -22,7 +22,7 @@ from tickerloom.operators.quotes import DEFAULT_SITE, QuoteSite, scrape_quotes
 from tickerloom.operators.reshape import union_tagged
 from tickerloom.operators.skew import join_skewed
 from tickerloom.schemas import FETCH_ORDER, METRIC_LABELS, METRICS, OHLCV, QUOTE_FIELDS, STOCK_DAY
-from tickerloom.session import map_concurrently
+from tickerloom.session import map_concurrently, run_concurrently
 from tickerloom.sources.inputs import MarketData
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import BY_MONTH, BY_YEAR, BY_YEAR_AND_STOCK, Table, TableStore
@@ -104,7 +104,6 @@ def upsert_prices(
     bars are merged.
     """
     sifted = ingest.sift_bars(bars)
-    quarantine.replace(sifted.rejected)
     newest = keep_last(sifted.accepted.select(*STOCK_DAY, *OHLCV, *FETCH_ORDER))
     if watchlist is not None:
         newest = ingest.only_listed(newest, watchlist)
@@ -112,7 +111,12 @@ def upsert_prices(
     def whole_bar(stored: Column, landed: Column, name: str) -> Column:
         return F.coalesce(landed, stored)[name]
 
-    return _merge(prices, newest, STOCK_DAY, OHLCV, whole_bar)
+    merged, _ = run_concurrently(
+        bars.sparkSession,
+        lambda: _merge(prices, newest, STOCK_DAY, OHLCV, whole_bar),
+        lambda: quarantine.replace(sifted.rejected),
+    )
+    return merged
 
 
 def upsert_statements(statements: Table, facts: DataFrame) -> DataFrame:
@@ -225,8 +229,7 @@ def _merge(
     action = F.when(old.isNull(), INSERTED).when(~is_same, UPDATED)
     changed = both.withColumns(merged | {"action": action}).dropna(subset="action")
     changes = materialize(changed.drop(old, new))
-    if not changes.isEmpty():
-        table.replace_keys(changes.select(*keys), changes.drop("action"))
+    table.replace_keys(changes.select(*keys), changes.drop("action"))
 
     actions = source.select(*keys).join(changes.select(*keys, "action"), list(keys), "left")
     rows = table.read().select(*keys, *figures)

@@ -10,7 +10,7 @@ from tickerloom.operators.ingest import only_listed
 from tickerloom.operators.quotes import DEFAULT_SITE, QuoteSite
 from tickerloom.plans import maintenance
 from tickerloom.plans.publishing import publish_reports
-from tickerloom.session import map_concurrently
+from tickerloom.session import run_concurrently
 from tickerloom.sources.csv_reports import ReportFolder
 from tickerloom.sources.inputs import MarketData
 from tickerloom.sources.scratch import scratch_scope
@@ -49,7 +49,6 @@ def incremental_refresh(
         maintenance.append_quotes(quotes, only_listed(addressed, watchlist), site)
 
     with scratch_scope():
-        updates = [update_prices, update_statements, update_quotes]
-        map_concurrently(store.spark, lambda update: update(), updates)
+        run_concurrently(store.spark, update_prices, update_statements, update_quotes)
         maintenance.purge_unlisted(store, maintenance.market_tables(store), watchlist)
     return publish_reports(own_tables.cleaned, store, folder, run_ts)

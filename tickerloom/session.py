@@ -61,6 +61,11 @@ def map_concurrently(
     return [future.result() for future in futures]
 
 
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like :func:`map_concurrently`, for a few different actions."""
+    return map_concurrently(spark, lambda action: action(), actions)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

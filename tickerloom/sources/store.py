@@ -204,13 +204,13 @@ class Table:
         kept = {name: period for name, period in stored.items() if period not in replaced}
         return self.commit(rows.schema, kept | written, batch_id)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> int:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of those that match ``keys``, rewriting only the keys' periods."""
         if not self.exists():
-            return self.replace(rows)
-        touched = self.periods.of(keys)
-        others = self.read(touched).join(keys, keys.columns, "left_anti")
-        return self.replace_periods(rows.unionByName(others, allowMissingColumns=True), touched)
+            self.replace(rows)
+        elif touched := self.periods.of(keys):
+            others = self.read(touched).join(keys, keys.columns, "left_anti")
+            self.replace_periods(rows.unionByName(others, allowMissingColumns=True), touched)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the newest version took this batch. Batches come in order, and may come twice."""
