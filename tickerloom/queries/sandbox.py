@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from tickerloom.sources.csv_reports import ReportFolder
-from tickerloom.sources.scratch import new_work_folder
+from tickerloom.sources.scratch import new_passing_folder, new_work_folder
 from tickerloom.sources.store import TableStore
 
 RUN_TS = dt.datetime(2017, 4, 1, 6, 30, 5)
@@ -14,7 +14,7 @@ TRAINING_CUTOFF = dt.date(2016, 1, 1)
 
 
 def new_store(spark: SparkSession) -> TableStore:
-    return TableStore(new_work_folder(spark, "store"))
+    return TableStore(new_passing_folder(spark, "store"))
 
 
 def new_report_folder(spark: SparkSession) -> ReportFolder:

@@ -27,6 +27,14 @@ def new_work_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, root).unique_child(purpose)
 
 
+def new_passing_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new, empty work folder that is removed when the application ends."""
+    folder = new_work_folder(spark, purpose)
+    folder.file_system.mkdirs(folder.hadoop_path)
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read them from there.
 
