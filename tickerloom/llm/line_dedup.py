@@ -26,7 +26,7 @@ from tickerloom.llm.documents import (
 from tickerloom.operators.reshape import union_all
 from tickerloom.operators.skew import join_salted, shuffle_tasks, spread_over_cores
 from tickerloom.sources.files import Location
-from tickerloom.sources.scratch import materialize, new_work_folder
+from tickerloom.sources.scratch import materialize, new_passing_folder
 
 _RUN_NAME = re.compile(r"level-(\d+)-batches-(\d+)-(\d+)-buckets-(\d+)")
 
@@ -149,7 +149,7 @@ def dedupe_lines(
     A null or empty text is one empty line. Repeated rows count as one document, and so does a
     line that a document repeats.
     """
-    index = LineIndex(new_work_folder(docs.sparkSession, "line-index"), shuffle_tasks(docs))
+    index = LineIndex(new_passing_folder(docs.sparkSession, "line-index"), shuffle_tasks(docs))
     lines = hashed_lines(docs, min_chars)
     for batch in range(n_batches):
         index.add(lines.where(F.pmod(F.xxhash64("document"), n_batches) == batch), batch)

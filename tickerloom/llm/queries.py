@@ -26,7 +26,7 @@ from tickerloom.llm.url_filter import (
     label_by_host_words,
 )
 from tickerloom.sources.files import Location
-from tickerloom.sources.scratch import new_work_folder
+from tickerloom.sources.scratch import new_passing_folder
 
 # Session setting: a folder in which token counts last from run to run.
 TOKEN_CACHE_SETTING = "spark.tickerloom.tokenCache"
@@ -52,7 +52,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it is over the token limit."""
     lasting = spark.conf.get(TOKEN_CACHE_SETTING, None)
-    cache = Location(spark, lasting) if lasting else new_work_folder(spark, "token-counts")
+    cache = Location(spark, lasting) if lasting else new_passing_folder(spark, "token-counts")
     tokenizer = SharedTokenizer.load(spark, COUNTING_TOKENIZER)
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer, cache)
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
