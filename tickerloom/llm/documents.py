@@ -6,7 +6,7 @@ Operators select the columns that they name, so no other column of an input can
 """
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
 
@@ -54,6 +54,12 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return kept.select("row.*")
 
 
+def bounded_sample(table: DataFrame, keys: Sequence[str], limit: int) -> pa.Table:
+    """At most ``limit`` rows of a written table, picked by a hash of their keys, for fitting."""
+    draw = F.pmod(F.xxhash64(*keys), max(table.count(), 1))
+    return table.where(draw < 2 * limit + 20).orderBy(draw, *keys).limit(limit).toArrow()
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z only. Plain ASCII takes the built-in route, which is much faster."""
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.llm.documents import bounded_sample
 from tickerloom.operators.skew import spread_by
 from tickerloom.session import ship_with_tasks
 from tickerloom.sources.scratch import materialize
@@ -111,7 +112,7 @@ class VoronoiJoin:
 
     def _fit_pivots(self, data: DataFrame, n_vectors: int, sphere: _Sphere) -> _Sphere:
         """A few rounds of k-means on a sample that a hash picks."""
-        sample = data.orderBy(F.xxhash64("vec_id")).limit(self.max_sample_rows).toArrow()
+        sample = bounded_sample(data, ["vec_id"], self.max_sample_rows)
         points = sphere.lift(sample["vector"].combine_chunks(), are_queries=False)
         pivots = points[: min(math.isqrt(n_vectors), self.max_pivots)].copy()
         sphere = _Sphere(sphere.dimensions, sphere.max_norm, pivots)

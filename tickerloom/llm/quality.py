@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.documents import document_key, map_texts, without_documents
+from tickerloom.llm.documents import bounded_sample, document_key, map_texts, without_documents
 from tickerloom.operators.skew import join_skewed
 from tickerloom.session import ship_with_tasks
 from tickerloom.sources.scratch import materialize
@@ -176,7 +176,7 @@ def _train(described: DataFrame, labels: DataFrame, limit: int) -> tuple[TextCla
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).dropna()
     verdicts = known.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     examples = described.select("document.*", "features").dropna().join(verdicts, "doc_id")
-    sample = examples.orderBy(F.xxhash64("doc_id"), "text_hash").limit(limit).toArrow()
+    sample = bounded_sample(materialize(examples), ["doc_id", "text_hash"], limit)
     features = sample["features"].combine_chunks().flatten().to_numpy()
     good = sample["good"].to_numpy()
     classifier = TextClassifier.fit(features.reshape(-1, len(TextStatistics._fields)), good)
