@@ -34,7 +34,15 @@ PAGES = {
         TEXT,
     ),
     "table layout": (f"<table><tr><td>{LINKS}<p>{NOISE}<td>{BODY}<tr><td>{NOISE}</table>", TEXT),
-    "two surges": (f"<div><p>{ONE}</div><div>{NOISE}</div><div><p>{TWO}</div>", f"{ONE} {TWO}"),
+    "two surges": (f"<div>{BODY}</div><div>{NOISE}</div><div>{BODY}</div>", f"{TEXT} {TEXT}"),
+    "wrapped paragraphs": (
+        f"<div>{NOISE}</div><div><div><p>{ONE}</div><div><p>End.</div></div><div>{NOISE}</div>",
+        f"{ONE} End.",
+    ),
+    "unmarked comments": (
+        f"<title>Title | Site</title><div>{BODY}</div><div><p>{TWO}<p>{ONE}</div>",
+        TEXT,
+    ),
     "links in the middle": (f"<div><p>{ONE}</p>{LINKS}<p>End.</p></div>", f"{ONE} End."),
     "one link line": (f"<p>{ONE}<p><a href=x>cited</a><p>{TWO}", f"{ONE} cited {TWO}"),
     "long comments": (

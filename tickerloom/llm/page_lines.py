@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 from tickerloom.session import ship_with_tasks
@@ -59,11 +60,11 @@ class Line(NamedTuple):
 
 
 class _Context(NamedTuple):
-    """What holds inside an open element: ``part`` for its own text, ``inner_part`` for blocks'."""
+    """What holds inside an open element. One that starts a part knows the part's first line."""
 
     tag: str = ""
     part: int = 0
-    inner_part: int = 0
+    first_line: int | None = None
     is_dropped: bool = False
     in_link: bool = False
     in_article: bool = False
@@ -74,12 +75,22 @@ def page_lines(html: bytes) -> list[Line]:
 
     Some pages wrap everything in a form or an oddly named element. If the marks leave no text but
     a headline or article lies inside them, the page is read again with those wrappers unmarked.
+
+    Where no article is marked, the main element or the part around the headline counts as one,
+    provided that it holds a third of the text.
     """
     page = html.decode(errors="replace")
     reader = _LineReader(page, wrappers=set())
     if reader.around_content and not any(line.length for line in reader.lines):
         reader = _LineReader(page, wrappers=reader.around_content)
-    return reader.lines
+
+    lines = reader.lines
+    before = [0, *accumulate(line.length for line in lines)]
+    ample = [(a, b) for a, b in reader.leading_parts if 3 * (before[b] - before[a]) >= before[-1]]
+    if ample and not any(line.in_article for line in lines):
+        start, end = ample[0]
+        lines[start:end] = [line._replace(in_article=True) for line in lines[start:end]]
+    return lines
 
 
 class _LineReader(HTMLParser):
@@ -90,10 +101,13 @@ class _LineReader(HTMLParser):
         self.wrappers, self.around_content = wrappers, set()
         self.open, self.open_tags = [_Context()], Counter()
         self.n_elements, self.last_dropped = 0, None
+        self.title, self.headline, self.leading_parts = "", -1, []
         self.lines, self.pieces, self.length = [], [], 0
         self.feed(page)
         self.close()
         self._end_line()
+        while len(self.open) > 1:
+            self._close(self.open[-1].tag)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -117,37 +131,47 @@ class _LineReader(HTMLParser):
         if not self.open[-1].is_dropped:
             self.pieces.append(data)
             self.length += 0 if self.open[-1].in_link else len(data.strip())
+        elif self.open[-1].tag == "title":
+            self.title = self.title or " ".join(data.split())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
     def _inside(self, tag: str, attrs: dict[str, str | None], outer: _Context) -> _Context:
+        inner = outer._replace(tag=tag, first_line=None)
         if outer.is_dropped:
             if tag in ("article", "h1", "main") and self.last_dropped:
                 self.around_content.add(self.last_dropped)
-            return outer._replace(tag=tag)
+            return inner
         if self.n_elements not in self.wrappers and _is_furniture(tag, attrs, outer.in_article):
             self.last_dropped = self.n_elements if tag in ("div", "form") else None
-            return outer._replace(tag=tag, is_dropped=True)
-        divides = tag in _CONTAINERS and not outer.in_article
-        return _Context(
-            tag,
-            self.n_elements if tag == "article" and divides else outer.inner_part,
-            self.n_elements if divides else outer.inner_part,
-            False,
-            outer.in_link or tag == "a" and "href" in attrs,
-            outer.in_article or tag == "article",
-        )
+            return inner._replace(is_dropped=True)
+        if tag in _CONTAINERS and not outer.in_article:
+            started = inner._replace(part=self.n_elements, first_line=len(self.lines))
+            return started._replace(in_article=tag == "article")
+        return inner._replace(in_link=True) if tag == "a" and "href" in attrs else inner
 
     def _close(self, tag: str) -> None:
-        closed = None
-        while self.open_tags[tag] and closed != tag:
-            closed = self.open.pop().tag
-            self.open_tags[closed] -= 1
+        while self.open_tags[tag]:
+            closed = self.open.pop()
+            self.open_tags[closed.tag] -= 1
+            if closed.first_line is not None and not closed.in_article:
+                self._end_part(closed)
+            if closed.tag == tag:
+                break
+
+    def _end_part(self, closed: _Context) -> None:
+        """An element around a single line divides nothing: it is a paragraph in another guise."""
+        if closed.first_line == len(self.lines) - 1:
+            self.lines[-1] = self.lines[-1]._replace(part=self.open[-1].part)
+        elif closed.tag == "main" or closed.first_line <= self.headline:
+            self.leading_parts.append((closed.first_line, len(self.lines)))
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
+            if self.open_tags["h1"] and self.title.startswith(text):
+                self.headline = len(self.lines)
             self.lines.append(Line(text, self.length, self.open[-1].part, self.open[-1].in_article))
         self.pieces, self.length = [], 0
 
