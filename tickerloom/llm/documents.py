@@ -38,9 +38,13 @@ def text_of(name: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """The struct column ``document``, which tells documents apart and is never null."""
-    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64(text_of())
-    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("document")
+    """The struct column ``document``, which tells documents apart and is never null.
+
+    It has the very type that it reads back with from Parquet. Otherwise a join would cast it, and
+    an aggregate after that join would shuffle all texts a second time.
+    """
+    key = F.struct("doc_id", F.xxhash64(text_of()))
+    return key.cast("struct<doc_id: long, text_hash: long>").alias("document")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
