@@ -185,3 +185,14 @@ def test_date_filters_and_column_lists_reach_the_scan(spark):
     assert "struct<id:bigint,date:date,high:double,low:double,stock:string>" in ratios
     bars = plan_of(ingest.filter_date_range(data.bars, day("2016-10-01"), day("2017-01-01")))
     assert "GreaterThanOrEqual(ts,2016-09-30" in bars and "LessThan(ts,2017-01-02" in bars
+
+
+def test_a_symbol_that_floods_the_watchlist_gets_its_bars_for_every_entry(spark):
+    landed = [
+        (seq, stock, moment(date), "UTC", *[1.0] * 7, moment("2017-03-01"))
+        for seq, (stock, date) in enumerate([("A", "2016-01-04"), ("A", "2015-01-05")])
+    ]
+    watchlist = frame(spark, enumerate(["A"] * 300), schemas.WATCHLIST)
+    numbered = ingest.ingest_prices(frame(spark, landed, schemas.PRICE_BARS), watchlist)
+    dates = [day("2015-01-05"), day("2016-01-04")] * 300
+    assert_same_rows(numbered.select("id", "date"), list(enumerate(dates)))

@@ -14,7 +14,13 @@ from tickerloom.operators.conform import TOO_LONG, Sifted, fits_width
 from tickerloom.operators.dedupe import keep_first, keep_last
 from tickerloom.operators.ordering import Running, assign_ids, running_totals, split_by_group_size
 from tickerloom.operators.reshape import union_aligned, union_all
-from tickerloom.operators.skew import HotGroups, counted_hot_groups, join_fanning_out, join_skewed
+from tickerloom.operators.skew import (
+    HotGroups,
+    counted_hot_groups,
+    join_fanning_out,
+    join_skewed,
+    repeated_keys,
+)
 from tickerloom.schemas import FETCH_ORDER, INCOME_TABLES, METRIC_LABELS, METRICS, OHLCV, STOCK_DAY
 from tickerloom.session import map_concurrently, run_concurrently
 from tickerloom.sources.scratch import materialize
@@ -129,6 +135,7 @@ class PriceNumbering:
 
     offsets: DataFrame
     crowded: HotGroups
+    repeated: HotGroups
     start: dt.date
     end: dt.date | None
 
@@ -140,18 +147,23 @@ class PriceNumbering:
         start: dt.date = HISTORY_START,
         end: dt.date | None = None,
     ) -> "PriceNumbering":
-        sizes = materialize(_dated_by_year(bars, start, end).groupBy(*_STOCK_YEAR).count())
-        years = join_skewed(watchlist_entries(watchlist), sizes, ["stock"])
+        entries = watchlist_entries(watchlist)
+        sizes, repeated = run_concurrently(
+            bars.sparkSession,
+            lambda: materialize(_dated_by_year(bars, start, end).groupBy(*_STOCK_YEAR).count()),
+            lambda: repeated_keys(entries, ["stock"]),
+        )
+        years = join_skewed(entries, sizes, ["stock"])
         offsets = running_totals(years, ["pos", "year"], "count", "first_id")
         offsets = materialize(offsets.select(*_STOCK_YEAR, "first_id"))
-        return cls(offsets, counted_hot_groups(sizes, _STOCK_YEAR), start, end)
+        return cls(offsets, counted_hot_groups(sizes, _STOCK_YEAR), repeated, start, end)
 
     def number(self, bars: DataFrame) -> DataFrame:
         """Number all bars, or all bars of some stocks."""
         dated, earlier = _dated_by_year(bars, self.start, self.end), {"rank": Running.count()}
         parts = split_by_group_size(dated, _STOCK_YEAR, ["date", "seq"], self.crowded)
         ranked = union_all(groups.scan(part, before=earlier) for part, groups in parts)
-        listed = join_fanning_out(ranked, self.offsets, _STOCK_YEAR)
+        listed = join_fanning_out(ranked, self.offsets, _STOCK_YEAR, self.repeated)
         number = F.col("first_id") + F.zeroifnull("rank")
         return listed.select(number.alias("id"), "date", *OHLCV, "stock")
 

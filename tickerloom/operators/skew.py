@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +30,7 @@ class HotGroups:
 
     keys: Sequence[str]
     table: DataFrame
-
-    @cached_property
-    def exist(self) -> bool:
-        return not self.table.isEmpty()
+    exist: bool
 
     def total_parts(self) -> int:
         return self.table.agg(F.zeroifnull(F.sum(_PARTS))).first()[0]
@@ -67,14 +63,16 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
     sample = rows.select(*keys).sample(sightings / limit, seed=0)
     sizes = sample.groupBy(F.xxhash64(*keys).alias(_HASH)).count()
     parts = sizes.select(_HASH, F.ceil(F.col("count") / sightings).alias(_PARTS))
-    return HotGroups(keys, materialize(parts.where(F.col(_PARTS) > 1)))
+    listed = materialize(parts.where(F.col(_PARTS) > 1))
+    return HotGroups(keys, listed, not listed.isEmpty())
 
 
 def counted_hot_groups(sizes: DataFrame, keys: Sequence[str]) -> HotGroups:
     """The oversized groups, where a written table has each group's ``count`` already."""
     parts = F.ceil(F.col("count") / max_group_rows(sizes))
     listed = sizes.select(F.xxhash64(*keys).alias(_HASH), parts.alias(_PARTS)).where(parts > 1)
-    return HotGroups(keys, listed.limit(0) if listed.isEmpty() else materialize(listed))
+    exist = not listed.isEmpty()
+    return HotGroups(keys, materialize(listed) if exist else listed, exist)
 
 
 def max_group_rows(rows: DataFrame) -> int:
@@ -113,13 +111,20 @@ def join_salted(
     return hot.salted(rows).join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def join_fanning_out(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def repeated_keys(lookup: DataFrame, keys: Sequence[str]) -> HotGroups:
+    """The keys that a lookup repeats so often that :func:`join_fanning_out` must split them."""
+    return hot_groups(lookup, keys, _MAX_FAN_OUT)
+
+
+def join_fanning_out(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], repeated: HotGroups | None = None
+) -> DataFrame:
     """An inner :func:`join_skewed` in which ``lookup`` may repeat a key any number of times too.
 
     The few tasks that hold such a key's rows would have to write all of its pairs. So its lookup
     rows are dealt into lots, and the rows are copied once per lot and spread out first.
     """
-    repeated = hot_groups(lookup, keys, _MAX_FAN_OUT)
+    repeated = repeated or repeated_keys(lookup, keys)
     if not repeated.exist:
         return join_skewed(rows, lookup, keys)
     lots = materialize(repeated.salted(lookup).withColumnRenamed(_SALT, _LOT))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.operators.cleaning import add_formatted_date, clean_table
+from tickerloom.session import map_concurrently
 from tickerloom.sources.files import Location
 from tickerloom.sources.store import Table, TableStore
 from tickerloom.sources.watchlist_file import read_watchlist
@@ -81,7 +82,8 @@ class MarketData:
     @property
     def staged(self) -> dict[str, DataFrame]:
         """The four staged tables by name, uncleaned."""
-        return {table: self.read(table) for table in schemas.STAGED_TABLES}
+        tables = schemas.STAGED_TABLES
+        return dict(zip(tables, map_concurrently(self.spark, self.read, tables)))
 
     @property
     def prices(self) -> DataFrame:

@@ -9,7 +9,7 @@ from tickerloom.analytics.series import combine_bars
 from tickerloom.functions.numbers import is_finite
 from tickerloom.operators import valuation
 from tickerloom.operators.cleaning import add_formatted_date
-from tickerloom.operators.dedupe import keep_first, keep_last
+from tickerloom.operators.dedupe import keep_first
 from tickerloom.operators.ingest import filter_date_range, only_listed, sift_bars
 from tickerloom.schemas import FETCH_ORDER, OHLCV, PE_RATIOS, PRICE_BARS, STOCK_DAY
 from tickerloom.sources.scratch import materialize
