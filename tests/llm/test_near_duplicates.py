@@ -10,8 +10,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, reworded
-from tests.support import frame, rows_of, session_settings
-from tickerloom.llm import near_duplicates
+from tests.support import frame, rows_of, sample_folder, session_settings
+from tickerloom.llm import near_duplicates, queries
+from tickerloom.llm.documents import read_table
 
 BITS = 2**64 - 1
 
@@ -116,5 +117,16 @@ def test_groups_and_survivors_equal_those_of_all_pairs(spark, as_if_large):
     assert sorted(rows_of(kept.select("doc_id")), key=repr) == sorted(leaders, key=repr)
 
 
+def test_the_query_names_fingerprints_in_hex_and_groups_by_their_smallest_id(spark):
+    folder = sample_folder("sf0.001")
+    texts = rows_of(read_table(spark, folder, "documents").select("doc_id", "text"))
+    prints = {doc_id: plain_simhash(text) for doc_id, text in texts}
+    groups = groups_of(prints.values(), all_links(set(prints.values()), 4))
+    assert sorted(rows_of(queries.simhash_groups(spark, folder))) == [
+        (doc_id, f"{value & BITS:016x}", min(at for at in prints if prints[at] in groups[value]))
+        for doc_id, value in sorted(prints.items())
+    ]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, [])).collect() == []

@@ -112,4 +112,4 @@ def test_the_query_applies_the_rules_and_otherwise_blocks_only_spam_hosts(spark)
     verdicts = {(host, verdict) for _, host, _, rule, verdict, _ in judged if rule is None}
     assert {verdict for _, verdict in verdicts} == {"allow", "block"}
     for host, verdict in verdicts:
-        assert (verdict == "block") == ("casino" in host or "bets" in host)
+        assert (verdict == "block") == any(word in host for word in ("adult", "bets", "casino"))
