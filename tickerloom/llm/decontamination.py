@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.documents import document_key, text_of, without_documents
 from tickerloom.llm.window_hashes import window_fingerprints
 from tickerloom.operators.reshape import union_all
-from tickerloom.operators.skew import join_skewed, spread_over_cores
+from tickerloom.operators.skew import broadcast_within, join_skewed, spread_over_cores
 from tickerloom.sources.scratch import materialize
 
 # The window sizes in words. An item takes the largest that leaves room for the stride; a longer
@@ -30,6 +30,9 @@ from tickerloom.sources.scratch import materialize
 _WINDOW_SIZES = (1, 3, 5, 7, 9, 11, 15, 21, 29, 39, 49, 63)
 _MAX_STRIDE = 4
 
+# The items' shingles are broadcast while their files are this small, and joined otherwise.
+_MAX_PHRASE_BYTES = 32 * 2**20
+
 _BLOCKS, _BLOCK_BITS = 4, 16
 _MATCH_COLUMNS = """
     document struct<doc_id: long, text_hash: long>, item_id long, start int, similarity double
@@ -129,12 +132,13 @@ class LeakSearch:
         windows = window_fingerprints(corpus, sizes, stride)
         start = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
         passage = F.slice("words", start + 1, F.col("n_words"))
+        phrases = materialize(items.select("item", self._shingles().alias("phrases")))
         found = []
         for shard in range(n_shards):
             part = targets.where(F.pmod(F.xxhash64("item", "offset"), n_shards) == shard)
             hits = self.within_radius(windows, part)
             passages = hits.select("document", "item", start.alias("start"), passage.alias("words"))
-            found.append(materialize(passages.distinct()))
+            found.append(materialize(_sharing_a_phrase(passages, phrases).distinct()))
         return union_all(found)
 
     def _verified(self, candidates: DataFrame, items: DataFrame) -> DataFrame:
@@ -178,6 +182,19 @@ def with_remnants(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
     return items.union(remnants.where(F.size(words_of("text")) >= min_words))
 
 
+def _sharing_a_phrase(passages: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Most hits share no shingle with their item, and go here before anything is shuffled.
+
+    A plain filter would be moved to where each hit still holds all the words of its document.
+    """
+    paired = passages.join(broadcast_within(phrases, _MAX_PHRASE_BYTES), "item")
+    if_shared = F.filter(
+        F.array(F.concat_ws(" ", "words")),
+        lambda text: F.exists("phrases", lambda phrase: text.contains(phrase)),
+    )
+    return paired.withColumn("text", F.explode(if_shared)).select(*passages.columns)
+
+
 def _item_windows(items: DataFrame, stride: int) -> tuple[DataFrame, list[int]]:
     """Each item's ``target`` fingerprints at every ``offset``, and the window sizes in use."""
     room = F.size("words") - stride + 1
