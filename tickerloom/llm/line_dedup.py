@@ -30,6 +30,9 @@ from tickerloom.sources.scratch import materialize, new_passing_folder
 
 _RUN_NAME = re.compile(r"level-(\d+)-batches-(\d+)-(\d+)-buckets-(\d+)")
 
+# The copies of a common line are dealt out to tasks in lots of about this many.
+_LINES_PER_SALT = 1_000
+
 
 class Run(NamedTuple):
     """The counts of the batches ``first`` to ``last``. Its folder's name says all this."""
@@ -101,8 +104,8 @@ class LineIndex:
 
         The join is a merge join, salted for the lines that a great many documents have.
         """
-        common = self.counts().where(F.col("n_documents") >= min_documents)
-        return join_salted(lines, common.select("hash").hint("merge"), ["hash"], "left_anti")
+        common = self.counts().where(F.col("n_documents") >= min_documents).select("hash")
+        return join_salted(lines, common.hint("merge"), ["hash"], "left_anti", _LINES_PER_SALT)
 
     def _full_level(self) -> list[Run]:
         newest = self.runs()[-self.fanout :]
