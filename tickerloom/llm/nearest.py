@@ -111,7 +111,7 @@ class VoronoiJoin:
         return query_rows.unionByName(dealt(needed, "data_band", "query_band"))
 
     def _fit_pivots(self, data: DataFrame, n_vectors: int, sphere: _Sphere) -> _Sphere:
-        """A few rounds of k-means on a sample that a hash picks."""
+        """A few steps of k-means on a sample that a hash picks."""
         sample = bounded_sample(data, ["vec_id"], self.max_sample_rows)
         points = sphere.lift(sample["vector"].combine_chunks(), are_queries=False)
         pivots = points[: min(math.isqrt(n_vectors), self.max_pivots)].copy()
