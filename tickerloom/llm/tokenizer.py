@@ -48,6 +48,9 @@ _WORD_SPLITTERS = (
 _MAX_MEMO_BYTES = 110 * 2**20
 _MEMO_ENTRY_BYTES = 120
 
+# The library's results are bulky, so it gets only a few texts at a time.
+_TEXTS_PER_CALL = 64
+
 Encoder = Callable[[Sequence[bytes]], list[bytes]]
 
 
@@ -105,8 +108,9 @@ class _WordwiseEncoder:
     digit, but never inside a special string.
     """
 
-    def __init__(self, encode: Encoder, specials: Sequence[str]):
-        self.encode = encode
+    def __init__(self, encode: Encoder, specials: Sequence[str], ignores_case: bool):
+        self.encode, self.ignores_case = encode, ignores_case
+        self.specials = [special.encode().lower() for special in specials]
         self.memo: dict[bytes, bytes] = {}
         self.memo_bytes = 0
 
@@ -119,14 +123,20 @@ class _WordwiseEncoder:
             self.ends_word[special[:-1], special[1:]] = False
 
     def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
-        data, text_edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        data = b"".join(map(self._lowered, texts) if self.ignores_case else texts)
+        text_edges = np.cumsum([0, *map(len, texts)])
         word_edges = self._word_edges(np.frombuffer(data, np.uint8), text_edges)
         words = _pieces(pa.py_buffer(data), word_edges).dictionary_encode()
-        known = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = pa.array(self._ids_of(distinct), pa.large_binary())
         _, id_edges, ids = known.take(words.indices).buffers()
         words_before = np.searchsorted(word_edges, text_edges)
         return _pieces(ids, np.frombuffer(id_edges, np.int64)[words_before]).to_pylist()
 
+    def _lowered(self, text: bytes) -> bytes:
+        lowered = text.lower()
+        return text if any(special in lowered for special in self.specials) else lowered
+
     def _word_edges(self, data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = self.ends_word[data[:-1], data[1:]]
@@ -159,12 +169,17 @@ def _build_encoder(model: bytes, is_json: bool) -> Encoder:
     tokenizer.no_padding()
 
     def encode(texts: Sequence[bytes]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast([*map(_decoded, texts)], add_special_tokens=False)
-        return [_packed(encoding.ids) for encoding in encodings]
+        steps = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
+        return [
+            _packed(it.ids)
+            for step in steps
+            for it in tokenizer.encode_batch_fast([*map(_decoded, step)], add_special_tokens=False)
+        ]
 
     if not _works_wordwise(config):
         return encode
-    return _WordwiseEncoder(encode, [token["content"] for token in config["added_tokens"]])
+    specials = [token["content"] for token in config["added_tokens"]]
+    return _WordwiseEncoder(encode, specials, _LOWERCASE in _steps(config["normalizer"]))
 
 
 def _works_wordwise(config: dict) -> bool:
