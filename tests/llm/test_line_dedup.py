@@ -71,3 +71,10 @@ def test_the_query_matches_sql_on_the_sample(spark):
     folder = sample_folder("sf0.01")
     expected = run_corpus_sql(queries.DEDUPED_LINES_SQL, folder)
     assert_same_rows(queries.deduped_lines(spark, folder), expected)
+
+
+def test_a_text_of_very_many_lines_is_rebuilt_from_one_split(spark):
+    lines = [f"line {number}" for number in range(100_000)]
+    docs = documents(spark, [(1, "\nshared\n".join(lines)), (2, "shared")])
+    cleaned = line_dedup.drop_common_lines(docs, min_documents=2)
+    assert dict(rows_of(cleaned.select("doc_id", "text"))) == {1: "\n".join(lines), 2: ""}

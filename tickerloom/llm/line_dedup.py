@@ -181,13 +181,14 @@ def _rebuilt(docs: DataFrame, kept_lines: DataFrame) -> DataFrame:
     """Only line numbers are gathered per document; its text is never taken apart into rows."""
     kept = kept_lines.groupBy("document").agg(F.sort_array(F.collect_set("place")).alias("kept"))
     joined = keyed_rows(docs).join(kept, "document", "left")
-    places = F.coalesce("kept", F.array().cast("array<int>"))
-    split = joined.select("row", _lines("row.text").alias("lines"), places.alias("kept"))
-    return split.select(
+    places, lines = F.coalesce("kept", F.array().cast("array<int>")), _lines("row.text")
+    # Naming the lines in a lambda keeps Spark from splitting the text anew for each kept one.
+    picked = F.transform(F.array(lines), lambda own: F.transform(places, lambda place: own[place]))
+    return joined.select(
         "row",
-        F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
-        F.concat_ws("\n", F.transform("kept", lambda place: F.col("lines")[place])).alias("text"),
+        F.size(lines).cast("long").alias("n_lines"),
+        (F.size(lines) - F.size(places)).cast("long").alias("n_dropped"),
+        F.concat_ws("\n", picked[0]).alias("text"),
     )
 
 
