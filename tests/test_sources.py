@@ -5,6 +5,8 @@ import random
 import sys
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
@@ -25,6 +27,7 @@ from tickerloom import schemas
 from tickerloom.sources import database, scratch
 from tickerloom.sources.csv_reports import Report, ReportFolder
 from tickerloom.sources.files import Location
+from tickerloom.sources.inputs import MarketData
 from tickerloom.sources.store import BY_MONTH, BY_YEAR, TableStore
 from tickerloom.sources.ticker_folders import read_ticker_folders, write_ticker_folders
 from tickerloom.sources.watchlist_file import read_watchlist
@@ -45,6 +48,32 @@ def reports(spark, tmp_path):
     return ReportFolder(Location(spark, str(tmp_path)))
 
 
+class TestInputColumns:
+    @staticmethod
+    def deliver(spark, folder: Path, files: dict[str, dict[str, list]]) -> MarketData:
+        (folder / "watchlist.parquet").mkdir(parents=True)
+        for name, columns in files.items():
+            path = folder / "watchlist.parquet" / name
+            path.parent.mkdir(exist_ok=True)
+            pq.write_table(pa.table(columns), path)
+        return MarketData(spark, str(folder))
+
+    @pytest.mark.parametrize("renamed", ["0301.parquet", "0303.parquet"])
+    def test_the_oldest_and_the_newest_delivery_are_both_checked(self, spark, tmp_path, renamed):
+        files = {f"030{n}.parquet": {"pos": [n], "stock_symbol": ["A"]} for n in (1, 2, 3)}
+        data = self.deliver(spark, tmp_path, files | {renamed: {"pos": [0], "ticker": ["B"]}})
+        with pytest.raises(ValueError, match=f"stock_symbol.*{renamed}"):
+            data.read(schemas.WATCHLIST)
+
+    def test_a_column_may_come_from_a_folder_name_or_in_another_case(self, spark, tmp_path):
+        files = {"pos=7/part.parquet": {"Stock_Symbol": ["A"]}}
+        assert rows_of(self.deliver(spark, tmp_path / "a b%20+株", files).watchlist) == [(7, "A")]
+
+    def test_a_folder_without_files_is_not_an_empty_table(self, spark, tmp_path):
+        with pytest.raises(FileNotFoundError):
+            self.deliver(spark, tmp_path, {}).read(schemas.WATCHLIST)
+
+
 class TestStore:
     def test_every_version_stays_readable(self, spark, store):
         table = store.table("numbers")

@@ -1,12 +1,14 @@
 """Paths on any file system that Spark can reach, such as HDFS, S3 or a local disk."""
 
 import json
+import re
 import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -71,5 +73,26 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def parquet_columns(self) -> list[str]:
+        """The columns in this Parquet file's footer, and those in its ``name=value`` folders."""
+        input_file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
+        file = input_file.fromPath(self.hadoop_path, self.file_system.getConf())
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        try:
+            schema = reader.getFileMetaData().getSchema()
+        finally:
+            reader.close()
+        stored = [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+        return stored + re.findall(r"/([^/=]+)=[^/]*(?=/)", self.uri)
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
+
+
+def first_and_last_file(table: DataFrame) -> list[Location]:
+    """The files of a table whose names sort first and last; none if it has no files."""
+    spark = table.sparkSession
+    # DataFrame.inputFiles would ask the JVM for each name in a call of its own.
+    uris = spark._jvm.scala.Predef.genericWrapArray(table._jdf.inputFiles()).mkString("\n")
+    ends = {pick(uris.split("\n")) for pick in (min, max)} if uris else set()
+    return [Location(spark, unquote(uri)) for uri in sorted(ends)]

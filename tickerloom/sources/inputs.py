@@ -8,16 +8,24 @@ from pyspark.sql import functions as F
 from tickerloom import schemas
 from tickerloom.operators.cleaning import add_formatted_date, clean_table
 from tickerloom.session import map_concurrently
-from tickerloom.sources.files import Location
+from tickerloom.sources.files import Location, first_and_last_file
 from tickerloom.sources.store import Table, TableStore
 from tickerloom.sources.watchlist_file import read_watchlist
 
 
 def check_columns(found: DataFrame, table: str) -> None:
-    """Fail if a table's files lack a column, which its declared schema would read as all null."""
-    names = {name.lower() for name in found.columns}
-    if missing := [name for name in schemas.SCHEMAS[table].names if name not in names]:
-        raise ValueError(f"the files of {table} lack the columns {missing}")
+    """Fail if a table has no files, or if they lack a column, which would read as all null.
+
+    Only the footers of the first and the last file by name are read. Where deliveries are named
+    by their time, that catches a column which the newest one has renamed.
+    """
+    files = first_and_last_file(found)
+    if not files:
+        raise FileNotFoundError(f"{table} has no files")
+    for file in files:
+        names = {name.lower() for name in file.parquet_columns()}
+        if missing := [name for name in found.columns if name not in names]:
+            raise ValueError(f"the files of {table} lack the columns {missing}: see {file.uri}")
 
 
 @dataclass(frozen=True)
@@ -37,9 +45,10 @@ class MarketData:
         stored = self._stored(table)
         if stored.exists():
             return stored.read()
-        path = f"{self.folder}/{table}.parquet"
-        check_columns(self.spark.read.parquet(path), table)
-        return self.spark.read.schema(schemas.SCHEMAS[table]).parquet(path)
+        schema = schemas.SCHEMAS[table]
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        check_columns(rows, table)
+        return rows.selectExpr(*schema.names)
 
     def cleaned(self, table: str) -> DataFrame:
         """A staged table in its most current clean form.

@@ -24,12 +24,13 @@ def read_landing(
 
     Fails if those that are there already lack a column.
     """
-    with suppress(AnalysisException):  # No file has landed yet.
-        check_columns(spark.read.parquet(f"{folder}/{table}", recursiveFileLookup=True), table)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    path, schema = f"{folder}/{table}", SCHEMAS[table]
+    with suppress(AnalysisException, FileNotFoundError):  # No file has landed yet.
+        check_columns(spark.read.schema(schema).parquet(path, recursiveFileLookup=True), table)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/{table}")
+    return reader.parquet(path)
 
 
 class StreamJob(ABC):
