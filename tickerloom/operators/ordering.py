@@ -55,12 +55,14 @@ def assign_ids(
 ) -> DataFrame:
     """Put a gapless running number, in the given order, in front of the other columns."""
     sliced = _sorted_slices(rows, order)
-    # There is one row for each shuffle partition, so a single window holds them.
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(_ROW).alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("size")
-    shifts = sizes.select(_SLICE, (rows_before - F.col("first") + start).alias("_shift"))
-    number = (F.col(_ROW) + F.col("_shift")).alias(name)
-    return sliced.join(F.broadcast(shifts), _SLICE).select(number, *rows.columns)
+    # One row for each shuffle partition, counted once however often the result is read.
+    sizes = sorted(sliced.groupBy(_SLICE).agg(F.count("*"), F.min(_ROW)).collect())
+    shifts, next_id = [0] * (sizes[-1][_SLICE] + 1 if sizes else 0), start
+    for place, size, first_row in sizes:
+        shifts[place] = next_id - first_row
+        next_id += size
+    shift = F.from_json(F.lit(str(shifts)), "array<long>")[F.col(_SLICE)]
+    return sliced.select((F.col(_ROW) + shift).alias(name), *rows.columns)
 
 
 def running_totals(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
