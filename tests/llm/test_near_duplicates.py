@@ -1,5 +1,6 @@
 """SimHash groups against a comparison of all pairs."""
 
+import math
 import random
 import re
 from collections.abc import Iterable
@@ -72,8 +73,11 @@ def test_a_fingerprint_goes_to_every_code_word_within_two_bits_of_a_half(spark):
     assert sorted(rows_of(near_duplicates.replicate_to_anchors(prints, 4))) == sorted(expected)
 
 
+@pytest.mark.parametrize("divide_from", [0, 10**9])
 @pytest.mark.parametrize("distance", [1, 4, 6])
-def test_links_connect_what_all_pairs_connect_even_at_a_crowded_anchor(spark, distance):
+def test_links_connect_what_all_pairs_connect_even_at_a_crowded_anchor(
+    spark, distance, divide_from
+):
     chance, values = random.Random(distance), set()
     for _ in range(200):
         base = signed(chance.getrandbits(64))
@@ -82,10 +86,22 @@ def test_links_connect_what_all_pairs_connect_even_at_a_crowded_anchor(spark, di
 
     prints = frame(spark, [(value,) for value in values], "fingerprint long")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
-        links = rows_of(near_duplicates.link_fingerprints(prints, distance, max_anchor_rows=60))
+        links = rows_of(near_duplicates.link_fingerprints(prints, distance, 60, divide_from))
     assert groups_of(values, links) == groups_of(values, all_links(values, distance))
 
 
+@pytest.mark.parametrize("random_half", [0, 1])
+def test_dividing_anchors_spares_most_comparisons_of_unrelated_fingerprints(spark, random_half):
+    chance = random.Random(random_half)
+    values = [(signed(chance.getrandbits(32) << 32 * random_half),) for _ in range(2000)]
+    copies = near_duplicates.replicate_to_anchors(frame(spark, values, "fingerprint long"), 4)
+
+    def comparisons(rows) -> int:
+        return sum(math.comb(n, 2) for _, n in rows_of(rows.groupBy("anchor").count()))
+
+    assert comparisons(near_duplicates.divide_anchors(copies, 4)) < comparisons(copies) / 15
+
+
 def test_a_clique_gives_edges_in_proportion_to_its_size(spark):
     values = {flipped(99, (one, other)) for one in range(64) for other in range(one)}
     prints = frame(spark, [(value,) for value in values], "fingerprint long")

@@ -9,6 +9,9 @@ Two fingerprints within ``d`` bits differ in at most ``d // 2`` on one half. The
 between them lies within half of that, the *threshold*, of both, and within the covering radius of
 an anchor. So both reach that anchor if each is copied to every anchor within the covering radius
 plus the threshold. For four bits that makes at most 32 copies among 134 million anchors.
+
+Billions of fingerprints crowd even that many anchors. Each anchor is then divided by the bits of
+the other half, which for four bits takes five times the copies and a sixteenth of the comparisons.
 """
 
 import functools
@@ -35,6 +38,9 @@ ship_with_tasks(__name__)
 HASH_SEED = 42
 _SHINGLES_PER_STEP = 2**15
 
+# This many fingerprints put 256 at an average anchor. From there on, copying beats comparing.
+_DIVIDE_ANCHORS_FROM = 2**30
+
 # Bits 1 to 31 of a half are the code's places. A word is an anchor if the numbers of its set
 # places cancel out under XOR; otherwise what is left, the syndrome, names the one place to flip.
 _CODE_PLACES = range(1, 32)
@@ -86,15 +92,21 @@ def drop_near_duplicates(
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int, max_anchor_rows: int = 1000
+    fingerprints: DataFrame,
+    max_distance: int,
+    max_anchor_rows: int = 1000,
+    divide_from: int = _DIVIDE_ANCHORS_FROM,
 ) -> DataFrame:
     """Edges that connect the values of ``fingerprint`` just as all pairs within reach would.
 
     Each task emits a spanning forest of the links that it finds, never all pairs. An anchor with
     over ``max_anchor_rows`` fingerprints is cut into blocks, and every two blocks meet in a cell
-    of their own, so no task holds more than two blocks of it.
+    of their own, so no task holds more than two blocks of it. With ``divide_from`` fingerprints or
+    more, all anchors are divided first. Neither step changes what is connected.
     """
     copies = replicate_to_anchors(fingerprints, max_distance)
+    if fingerprints.count() >= divide_from:
+        copies = divide_anchors(copies, max_distance)
     sized = hot_groups(copies, ["anchor"], max_anchor_rows).with_parts(copies, "blocks")
     met = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
@@ -130,6 +142,19 @@ def replicate_to_anchors(fingerprints: DataFrame, max_distance: int) -> DataFram
     return moved.select("fingerprint", F.expr("(word ^ step) | half").alias("anchor"))
 
 
+def divide_anchors(copies: DataFrame, max_distance: int) -> DataFrame:
+    """Replace each ``anchor`` by finer ones, at which all its pairs within reach still meet.
+
+    The half that the anchor does not cover is dealt into one more set of bits than may differ, so
+    two fingerprints within ``max_distance`` agree on a whole set.
+    """
+    n_sets = max_distance + 1
+    masks = [sum(1 << bit for bit in range(first, 32, n_sets)) for first in range(n_sets)]
+    masked = copies.withColumn("mask", F.explode(F.lit(masks)))
+    bits = F.expr("shiftright(fingerprint, if(anchor & 1 = 0, 32, 0)) & mask")
+    return masked.select("fingerprint", F.xxhash64("anchor", "mask", bits).alias("anchor"))
+
+
 def _step_to_anchor(flipped: tuple[int, ...], syndrome: int) -> int:
     """The bits between a word and the nearest anchor of that word with some places flipped."""
     correction = functools.reduce(operator.xor, flipped, syndrome)
