@@ -35,7 +35,7 @@ def plain_matches(docs: list[tuple], items: list[tuple]) -> list[tuple]:
         for item_id, wanted in usable.items():
             held = (set(own[at : at + len(wanted)]) & set(wanted) for at in starts)
             best = max((sum(map(weights.get, shingles)) for shingles in held), default=0)
-            if (similarity := best / sum(map(weights.get, set(wanted)))) >= 0.8:
+            if (similarity := round(best / sum(map(weights.get, set(wanted))), 9)) >= 0.8:
                 matches.append((doc_id, item_id, similarity))
     return matches
 
@@ -98,6 +98,20 @@ def test_items_of_any_length_are_found_at_any_place(
     assert_runs_in_the_jvm(executed_plans)
 
 
+def test_most_items_with_a_changed_word_are_still_found(spark):
+    chance = random.Random(0)
+    items = [(number, prose(number, 20 + number % 40)) for number in range(120)]
+    docs = [
+        (number, f"{prose(500, 5 + number % 4)} {edited} {prose(501, 9)}")
+        for number, (_, text) in enumerate(items * 2)
+        for edited in [reworded(text, chance.randrange(len(text.split())))]
+    ]
+    expected = {match[:2] for match in plain_matches(docs, items)}
+    matches = LeakSearch().matches(documents(spark, docs), frame(spark, items, ITEM_COLUMNS))
+    found = set(rows_of(matches.select("document.doc_id", "item_id")))
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 150
+
+
 def test_a_prompt_that_all_items_share_is_no_leak(spark):
     prompt = prose(0, 50)
     items = [(number, f"{prompt} {prose(number, 8)}") for number in range(1, 30)]

@@ -81,3 +81,12 @@ def test_the_query_returns_the_articles_of_the_sample(spark):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, url, text, len(text)))
     assert_same_rows(queries.page_texts(spark, folder), expected)
+
+
+def test_line_blocks_alone_find_most_articles_of_the_sample(spark):
+    pages = read_table(spark, sample_folder("sf0.1"), "pages")
+    plain_tags = F.regexp_replace("html", "<(/?)(?:article|footer|nav)>", "<$1div>")
+    unmarked = F.regexp_replace(plain_tags, ' class="[^"]*"|<title>[^<]*</title>', "")
+    expected = set(rows_of(extract_main_text(pages)))
+    found = set(rows_of(extract_main_text(pages.withColumn("html", unmarked))))
+    assert len(found & expected) > 0.95 * len(expected)
