@@ -8,6 +8,7 @@ from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -75,15 +76,20 @@ class Location:
 
     def parquet_columns(self) -> list[str]:
         """The columns in this Parquet file's footer, and those in its ``name=value`` folders."""
+        from_folders = re.findall(r"/([^/=]+)=[^/]*(?=/)", self.uri)
         input_file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
         file = input_file.fromPath(self.hadoop_path, self.file_system.getConf())
-        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        try:
+            reader = self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        except Py4JJavaError:
+            # Spark's reader has all the session's settings, and else raises its usual error.
+            return self.spark.read.parquet(self.uri).columns + from_folders
         try:
             schema = reader.getFileMetaData().getSchema()
         finally:
             reader.close()
         stored = [schema.getFieldName(place) for place in range(schema.getFieldCount())]
-        return stored + re.findall(r"/([^/=]+)=[^/]*(?=/)", self.uri)
+        return stored + from_folders
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
