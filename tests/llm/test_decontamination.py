@@ -112,6 +112,39 @@ def test_most_items_with_a_changed_word_are_still_found(spark):
     assert found <= expected and len(found) >= 0.98 * len(expected) > 150
 
 
+def test_every_edited_or_trimmed_quote_of_the_sample_items_is_found(spark):
+    benchmark = read_table(spark, sample_folder("sf0.1"), "benchmark")
+    items, chance, docs = rows_of(benchmark), random.Random(0), []
+    for _, text in items:
+        words = re.findall(r"[^\W_]+", text)
+        at, cut = chance.randrange(len(words) - 1), (len(words) - 4) // 5
+        # The edits are made up for the test.
+        for quote in (
+            [*words[:at], "other", "words", *words[at + 2 :]],
+            [*words[:at], "added", *words[at:]],
+            words[:at] + words[at + 2 :],
+            words[at:] + words[:at],
+            words[cut:],
+            words[:-cut],
+        ):
+            before, after = (prose(len(docs), chance.choice([0, 1, 2, 3, 70])) for _ in range(2))
+            docs.append((len(docs), " ".join([before, *quote, after])))
+    expected = plain_matches(docs, items)
+    matches = LeakSearch().matches(documents(spark, docs), benchmark)
+    found = matches.select("document.doc_id", "item_id", "similarity")
+    assert found.count() == len(expected) > 900
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("shingle_words", [4, 5])
+def test_an_edited_quote_is_reported_where_it_begins(spark, as_if_large, shingle_words):
+    item = prose(1, 50)
+    docs = [(at, f"{prose(2, 80)} {reworded(item, at)} {prose(3, 80)}") for at in (0, 2, 25, 48)]
+    items = frame(spark, [(1, item)], ITEM_COLUMNS)
+    report = LeakSearch(shingle_words).report(documents(spark, docs), items)
+    assert_same_rows(report.select("doc_id", "first_word"), [(at, 80) for at, _ in docs])
+
+
 def test_a_prompt_that_all_items_share_is_no_leak(spark):
     prompt = prose(0, 50)
     items = [(number, f"{prompt} {prose(number, 8)}") for number in range(1, 30)]

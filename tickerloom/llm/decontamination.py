@@ -1,12 +1,12 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-1. Item-sized windows slide over every document, and each gets a SimHash. A window is a few words
-   shorter than its items, which are indexed at every offset. Documents can then be read in strides
-   and a verbatim item still meets one of its own windows, wherever it begins.
-2. A multi-index (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012)
-   cuts fingerprints into four blocks. Two within the radius differ in at most a quarter of it on
-   some block, and the index lists every such variant of each block, so none is missed.
-3. The item-sized passage at each hit is held against the item's weighted shingles, exactly.
+1. An item's *anchors* are its heaviest shingles, which together weigh more than a match may lack.
+   So every match holds an anchor word for word, however the quote was edited or trimmed.
+2. A shingle-sized window slides over every document word by word, and each gets a SimHash.
+3. A multi-index (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012)
+   cuts the anchors' fingerprints into four blocks. Two within the radius differ in at most a
+   quarter of it on some block, and the index lists every such variant, so none is missed.
+4. Item-sized passages around each anchor are held against the item's weighted shingles, exactly.
 
 The corpus is scanned but never shuffled. The index is broadcast in shards of a counted size, and a
 benchmark that needs several shards takes one scan for each.
@@ -16,23 +16,16 @@ import itertools
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.documents import document_key, text_of, without_documents
 from tickerloom.llm.window_hashes import window_fingerprints
 from tickerloom.operators.reshape import union_all
-from tickerloom.operators.skew import broadcast_within, join_skewed, spread_over_cores
+from tickerloom.operators.skew import join_skewed, spread_over_cores
 from tickerloom.sources.scratch import materialize
 
-# The window sizes in words. An item takes the largest that leaves room for the stride; a longer
-# one is covered by many windows of the last size.
-_WINDOW_SIZES = (1, 3, 5, 7, 9, 11, 15, 21, 29, 39, 49, 63)
-_MAX_STRIDE = 4
-
-# The items' shingles are broadcast while their files are this small, and joined otherwise.
-_MAX_PHRASE_BYTES = 32 * 2**20
-
+_SIMILARITY_DIGITS = 9
 _BLOCKS, _BLOCK_BITS = 4, 16
 _MATCH_COLUMNS = """
     document struct<doc_id: long, text_hash: long>, item_id long, start int, similarity double
@@ -43,9 +36,9 @@ _MATCH_COLUMNS = """
 class LeakSearch:
     """How to look for benchmark items.
 
-    Words are runs of letters, marks and digits, in lower case. Candidates are windows within
-    ``radius`` bits of an item's. A candidate's similarity is the share of the item's shingle
-    weight that its passage holds, where a shingle weighs less the more items have it.
+    Words are runs of letters, marks and digits, in lower case. A passage's similarity is the share
+    of the item's shingle weight that it holds, where a shingle weighs less the more items have it.
+    Windows within ``radius`` bits of an anchor are compared with it; no radius loses a match.
     At most about ``max_index_rows`` index entries of 50 bytes are broadcast at a time.
     """
 
@@ -59,18 +52,18 @@ class LeakSearch:
 
         ``benchmark`` has ``item_id`` and ``text``. Null and empty texts match nothing, and neither
         does an item with fewer words than a shingle. Repeated rows count once, several texts may
-        share an ``item_id``, and of equally similar passages the first is named.
+        share an ``item_id``, and of equally similar passages the first is named that lines up with
+        the item or begins with one of its shingles.
         """
         texts = benchmark.select(F.col("item_id").cast("long"), words_of("text")).distinct()
         texts = texts.where(F.size("words") >= self.shingle_words)
         items = materialize(texts.withColumn("item", F.xxhash64("item_id", "words")))
-        shortest = items.agg(F.min(F.size("words"))).first()[0]
-        if shortest is None:
+        if items.isEmpty():
             return docs.sparkSession.createDataFrame([], _MATCH_COLUMNS).limit(0)
 
         corpus = spread_over_cores(docs).select(document_key(), words_of("text"))
-        candidates = self._candidates(corpus, items, min(max(shortest // 3, 1), _MAX_STRIDE))
-        verified = self._verified(candidates, items)
+        shingles = self._weighted_shingles(items)
+        verified = self._verified(self._candidates(corpus, self._anchors(shingles)), shingles)
         best = F.min(F.struct(-F.col("similarity"), "start"))["start"].alias("start")
         by_item = verified.groupBy("document", "item_id")
         return by_item.agg(best, F.max("similarity").alias("similarity"))
@@ -124,40 +117,69 @@ class LeakSearch:
             for bits in itertools.combinations(range(_BLOCK_BITS), count)
         ]
 
-    def _candidates(self, corpus: DataFrame, items: DataFrame, stride: int) -> DataFrame:
-        """``document``, ``item``, and the ``start`` and ``words`` of the passage that lines up."""
-        targets, sizes = _item_windows(items, stride)
+    def _weighted_shingles(self, items: DataFrame) -> DataFrame:
+        """Each item's distinct shingles, with their ``weight`` and first ``offset``.
+
+        Inverse item frequency keeps a prompt that many items share from counting as a leak.
+        """
+        placed = F.posexplode(self._shingles()).alias("offset", "shingle")
+        every = items.select("item", "item_id", F.size("words").alias("n_words"), placed)
+        by_shingle = every.groupBy("item", "item_id", "n_words", "shingle")
+        shingles = by_shingle.agg(F.min("offset").alias("offset"))
+        holders = F.greatest(F.count_distinct("item_id"), F.lit(1))
+        weights = every.groupBy("shingle").agg(F.log1p(items.count() / holders).alias("weight"))
+        return materialize(join_skewed(shingles, weights, ["shingle"]))
+
+    def _anchors(self, shingles: DataFrame) -> DataFrame:
+        """The fewest shingles of each item without which no passage is similar enough."""
+        item = Window.partitionBy("item")
+        ranked = item.orderBy(F.desc("weight"), "offset")
+        heavier = F.sum("weight").over(ranked) - F.col("weight")
+        shares = shingles.withColumn("heavier", heavier / F.sum("weight").over(item))
+        may_lack = 1 - self.min_similarity + 10**-_SIMILARITY_DIGITS
+        anchors = shares.where(F.col("heavier") <= may_lack)
+        return anchors.select("item", "n_words", "offset", "shingle")
+
+    def _candidates(self, corpus: DataFrame, anchors: DataFrame) -> DataFrame:
+        """The surroundings of each place at which a document holds an anchor."""
+        odd_size = self.shingle_words - 1 + self.shingle_words % 2
+        targets = _anchor_windows(anchors, odd_size)
         index_rows = targets.count() * _BLOCKS * len(self._block_flips)
         n_shards = math.ceil(index_rows / self.max_index_rows)
-        windows = window_fingerprints(corpus, sizes, stride)
-        start = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-        passage = F.slice("words", start + 1, F.col("n_words"))
-        phrases = materialize(items.select("item", self._shingles().alias("phrases")))
+        windows = window_fingerprints(corpus, [odd_size], 1)
+        shingle = F.concat_ws(" ", F.slice("words", F.col("start") + 1, self.shingle_words))
         found = []
         for shard in range(n_shards):
             part = targets.where(F.pmod(F.xxhash64("item", "offset"), n_shards) == shard)
-            hits = self.within_radius(windows, part)
-            passages = hits.select("document", "item", start.alias("start"), passage.alias("words"))
-            found.append(materialize(_sharing_a_phrase(passages, phrases).distinct()))
+            hits = self.within_radius(windows, part).where(shingle == F.col("shingle"))
+            found.append(materialize(_surroundings(hits).distinct()))
         return union_all(found)
 
-    def _verified(self, candidates: DataFrame, items: DataFrame) -> DataFrame:
-        paired = join_skewed(candidates, self._weighted_shingles(items), ["item"])
-        lacking = F.array_except(F.map_keys("weights"), self._shingles())
-        lost = F.aggregate(lacking, F.lit(0.0), lambda total, key: total + F.col("weights")[key])
-        scored = paired.withColumn("similarity", F.round(1 - lost / F.col("total_weight"), 9))
-        return scored.where(F.col("similarity") >= self.min_similarity)
+    def _verified(self, candidates: DataFrame, shingles: DataFrame) -> DataFrame:
+        """The ``start`` and ``similarity`` of the candidates' passages that are similar enough.
 
-    def _weighted_shingles(self, items: DataFrame) -> DataFrame:
-        """Inverse item frequency keeps a prompt that many items share from counting as a leak."""
-        shingle = F.explode(F.array_distinct(self._shingles())).alias("shingle")
-        shingles = items.select("item", "item_id", shingle)
-        holders = F.greatest(F.count_distinct("item_id"), F.lit(1))
-        weights = shingles.groupBy("shingle").agg(F.log1p(items.count() / holders).alias("weight"))
-        entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
-        by_item = join_skewed(shingles, weights, ["shingle"]).groupBy("item", "item_id")
-        total = F.sum("weight").alias("total_weight")
-        return materialize(by_item.agg(F.map_from_entries(entries).alias("weights"), total))
+        A passage loses nothing by moving on to the first of the item's shingles that it holds, so
+        the best one is among those that begin with such a shingle.
+        """
+        entries = F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("entries")
+        by_item = shingles.groupBy("item", "item_id", "n_words")
+        items = materialize(by_item.agg(entries, F.sum("weight").alias("total_weight")))
+        listed = items.withColumn("own", F.col("entries.shingle"))
+        paired = join_skewed(spread_over_cores(candidates), listed, ["item"])
+
+        # Each shingle becomes its number among the item's own, or 0 if it is none of them.
+        numbers = F.transform(self._shingles(), lambda it: F.array_position("own", it).cast("int"))
+        numbered = paired.withColumns({"numbers": numbers, "weights": F.col("entries.weight")})
+        held = F.array_compact(F.transform("numbers", lambda number, at: F.when(number > 0, at)))
+        passages = numbered.withColumn("at", F.explode(F.array_union(held, F.array("lined_up"))))
+
+        passage = F.slice("numbers", F.col("at") + 1, F.col("n_words") - self.shingle_words + 1)
+        lacking = F.array_except(F.sequence(F.lit(1), F.size("weights")), passage)
+        lost = F.aggregate(lacking, F.lit(0.0), lambda total, n: total + F.get("weights", n - 1))
+        similarity = F.round(1 - lost / F.col("total_weight"), _SIMILARITY_DIGITS)
+        start = (F.col("first") + F.col("at")).alias("start")
+        scored = passages.select("document", "item_id", start, similarity.alias("similarity"))
+        return scored.where(F.col("similarity") >= self.min_similarity)
 
     def _shingles(self) -> Column:
         """Those of ``words``. Fewer words than a shingle give one that no item can have."""
@@ -182,28 +204,29 @@ def with_remnants(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
     return items.union(remnants.where(F.size(words_of("text")) >= min_words))
 
 
-def _sharing_a_phrase(passages: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Most hits share no shingle with their item, and go here before anything is shuffled.
+def _anchor_windows(anchors: DataFrame, size: int) -> DataFrame:
+    """The anchors, each with the ``target`` fingerprint of the window that it begins."""
+    windows = window_fingerprints(anchors.withColumn("words", F.split("shingle", " ")), [size], 1)
+    first = windows.where(F.col("start") == 0)
+    return materialize(first.select(*anchors.columns, "size", F.col("fingerprint").alias("target")))
+
+
+def _surroundings(hits: DataFrame) -> DataFrame:
+    """The ``words``, from word ``first`` on, of all item-sized passages that could hold each hit.
 
-    A plain filter would be moved to where each hit still holds all the words of its document.
+    They are cut around the passage that is ``lined_up`` with the item, so that the hits of one
+    quote give equal rows.
     """
-    paired = passages.join(broadcast_within(phrases, _MAX_PHRASE_BYTES), "item")
-    if_shared = F.filter(
-        F.array(F.concat_ws(" ", "words")),
-        lambda text: F.exists("phrases", lambda phrase: text.contains(phrase)),
+    length = F.col("n_words")
+    lined_up = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
+    first = F.greatest(lined_up - length, F.lit(0))
+    return hits.select(
+        "document",
+        "item",
+        first.alias("first"),
+        (lined_up - first).alias("lined_up"),
+        F.slice("words", first + 1, 3 * length).alias("words"),
     )
-    return paired.withColumn("text", F.explode(if_shared)).select(*passages.columns)
-
-
-def _item_windows(items: DataFrame, stride: int) -> tuple[DataFrame, list[int]]:
-    """Each item's ``target`` fingerprints at every ``offset``, and the window sizes in use."""
-    room = F.size("words") - stride + 1
-    fitting = F.array_max(F.filter(F.lit(list(_WINDOW_SIZES)), lambda size: size <= room))
-    sized = items.select("item", "words", F.size("words").alias("n_words"), fitting.alias("fit"))
-    sizes = sorted(sized.agg(F.collect_set("fit")).first()[0])
-    windows = window_fingerprints(sized, sizes, 1).where("size = fit AND start + size <= n_words")
-    columns = "item", "n_words", "size", "start AS offset", "fingerprint AS target"
-    return materialize(windows.selectExpr(*columns)), sizes
 
 
 def _block(bits: str, block: int | str) -> Column:
