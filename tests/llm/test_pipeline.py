@@ -43,6 +43,21 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert {row[0] for row in rows_of(packed.select(F.inline("pieces")))} == texts.keys()
 
 
+def test_a_quote_goes_when_line_removal_leaves_only_one_of_its_outer_lines(spark, tmp_path):
+    two_lines = f"{prose(90, 25)}\n{prose(91, 30)}"
+    three_lines = f"{prose(92, 20)}\n{prose(93, 9)}\n{prose(94, 20)}"
+    items = [(1, two_lines), (2, three_lines)]
+    write_table(tmp_path, "benchmark", items, "item_id long, text string")
+    texts = [prose(1, 50)]
+    texts += [f"{prose(100 + n, 50)}\n{two_lines} {prose(200 + n, 50)}" for n in range(10)]
+    texts += [f"{prose(300 + n, 50)} {three_lines}\n{prose(400 + n, 50)}" for n in range(10)]
+
+    docs = documents(spark, list(enumerate(texts)))
+    for stage in (corpus_pipeline.remove_common_lines, corpus_pipeline.remove_benchmark_leaks):
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert rows_of(docs.select("doc_id")) == [(0,)]
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     write_table(tmp_path, "documents", [], "doc_id long, text string, lang string, source string")
     write_table(tmp_path, "labels", [], "doc_id long, quality int")

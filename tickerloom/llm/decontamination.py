@@ -194,13 +194,16 @@ def words_of(name: str) -> Column:
 
 
 def with_remnants(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
-    """Add what line deduplication leaves of a much-quoted item: its first and last line.
+    """Add what line deduplication leaves of a much-quoted item: its first line, its last or both.
 
     Its inner lines are common and go, while the outer ones run on into each document's own text.
+    An outer line goes too where enough quotes begin or end at a line break.
     """
     items, lines = benchmark.select("item_id", text_of().alias("text")), F.split("text", "\n")
-    outer = F.concat_ws("\n", F.element_at(lines, 1), F.element_at(lines, -1))
-    remnants = items.where(F.size(lines) > 2).withColumn("text", outer)
+    first, last = F.element_at(lines, 1), F.element_at(lines, -1)
+    both = F.when(F.size(lines) > 2, F.concat_ws("\n", first, last))
+    outer = F.explode(F.array_compact(F.array(first, last, both))).alias("text")
+    remnants = items.where(F.size(lines) > 1).select("item_id", outer)
     return items.union(remnants.where(F.size(words_of("text")) >= min_words))
 
 
