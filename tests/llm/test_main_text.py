@@ -14,6 +14,8 @@ from tickerloom.llm.main_text import extract_main_text
 ONE, TWO, NOISE = prose(1, 60), prose(2, 50), prose(3, 8)
 BODY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>Short.<p>{TWO}</p>", f"Title {ONE} Short. {TWO}"
 LINKS = "<ul>" + f"<li><a href='/'>{NOISE}</a></li>" * 30 + "</ul>"
+SECTIONS = f"<section><h2>First</h2><p>{ONE}</section><section><h2>Next</h2><p>End.</section>"
+SECTIONS_TEXT = f"First {ONE} Next End."
 
 # Each layout's page and its main text.
 PAGES = {
@@ -44,6 +46,23 @@ PAGES = {
         TEXT,
     ),
     "links in the middle": (f"<div><p>{ONE}</p>{LINKS}<p>End.</p></div>", f"{ONE} End."),
+    "many links in the middle": (
+        f"<div><p>{ONE}</p>{LINKS}<p>More.</p>{LINKS}<p>End.</p></div>",
+        f"{ONE} More. End.",
+    ),
+    "sections of the main element": (
+        f"<div>{NOISE}</div><main><h1>Title</h1>{SECTIONS}</main>",
+        f"Title {SECTIONS_TEXT}",
+    ),
+    "sections under the headline": (
+        f"<title>Title</title><div><h1>Title</h1>{SECTIONS}</div><div>{NOISE}</div>",
+        f"Title {SECTIONS_TEXT}",
+    ),
+    "headline in the first section": (
+        f"<title>First</title><main>{SECTIONS.replace('h2', 'h1')}</main><div>{NOISE}</div>",
+        SECTIONS_TEXT,
+    ),
+    "empty main element": ("<main></main>", ""),
     "one link line": (f"<p>{ONE}<p><a href=x>cited</a><p>{TWO}", f"{ONE} cited {TWO}"),
     "long comments": (
         f"<main>{BODY}</main><section id=userComments><article><p>{ONE * 9}</article></section>",

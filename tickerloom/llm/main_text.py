@@ -6,10 +6,11 @@ that length surges, and it lasts until the length dives to nothing. Python only
 the distribution is worked out by Spark's array functions, and no page is shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import any_true
 from tickerloom.llm.documents import map_texts
 from tickerloom.llm.page_lines import page_lines
 
@@ -24,7 +25,7 @@ def extract_main_text(
 
     A block has ``block_lines`` lines. A surge is a block with at least ``surge_share`` of the
     page's longest, so short articles are found as well as long ones. The text between the dives
-    on either side of a surge is kept, and so is the next stretch within the same part of the page.
+    on either side of a surge is kept, and so is every other stretch in that part of the page.
 
     Character references are decoded, white space becomes one space and lines are joined by one.
     A null or empty page, or one with nothing but links and furniture, gives an empty text.
@@ -37,9 +38,8 @@ def extract_main_text(
         .withColumn("lines", _laid_out(block_lines))
         .withColumn("blocks", _block_lengths(block_lines))
         .withColumn("stretches", _between_dives(block_lines))
-        .withColumn("surge", F.array_max("stretches.peak") * surge_share)
     )
-    return profiled.select("page_id", "url", _kept_text().alias("text"))
+    return profiled.select("page_id", "url", _kept_text(surge_share).alias("text"))
 
 
 def _marked_article() -> Column:
@@ -86,13 +86,21 @@ def _between_dives(block_lines: int) -> Column:
     return F.zip_with(edges(-1), edges(1), stretch)
 
 
-def _kept_text() -> Column:
+def _kept_text(surge_share: float) -> Column:
     def text_of(stretch: Column) -> Column:
         lines = F.slice("lines", stretch["first"] + 1, stretch["last"] - stretch["first"] + 1)
         return F.concat_ws(" ", lines.text)
 
-    def is_kept(stretch: Column, place: Column) -> Column:
-        nearby = (F.get("stretches", place + step) for step in (-1, 0, 1))
-        return any_true((it.peak >= F.col("surge")) & (it.part == stretch.part) for it in nearby)
+    def parts_reaching(surge: Column) -> Column:
+        return F.array_distinct(F.filter("stretches", lambda it: it.peak >= surge).part)
+
+    def stretches_in(parts: Column) -> Column:
+        return F.filter("stretches", lambda it: F.array_contains(parts, it.part))
+
+    surging = _once(F.array_max("stretches.peak") * surge_share, parts_reaching)
+    return F.concat_ws(" ", F.transform(_once(surging, stretches_in), text_of))
+
 
-    return F.concat_ws(" ", F.transform(F.filter("stretches", is_kept), text_of))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where Spark would otherwise work out ``value`` for each array element."""
+    return F.transform(F.array(value), use)[0]

@@ -77,7 +77,7 @@ def page_lines(html: bytes) -> list[Line]:
     a headline or article lies inside them, the page is read again with those wrappers unmarked.
 
     Where no article is marked, the main element or the part around the headline counts as one,
-    provided that it holds a third of the text.
+    provided that it holds a third of the text. Like a marked article, it is a single part.
     """
     page = html.decode(errors="replace")
     reader = _LineReader(page, wrappers=set())
@@ -89,7 +89,8 @@ def page_lines(html: bytes) -> list[Line]:
     ample = [(a, b) for a, b in reader.leading_parts if 3 * (before[b] - before[a]) >= before[-1]]
     if ample and not any(line.in_article for line in lines):
         start, end = ample[0]
-        lines[start:end] = [line._replace(in_article=True) for line in lines[start:end]]
+        article = lines[start:end]
+        lines[start:end] = [it._replace(part=article[0].part, in_article=True) for it in article]
     return lines
 
 
@@ -162,10 +163,14 @@ class _LineReader(HTMLParser):
                 break
 
     def _end_part(self, closed: _Context) -> None:
-        """An element around a single line divides nothing: it is a paragraph in another guise."""
+        """An element around a single line divides nothing: it is a paragraph in another guise.
+
+        A section of the main element is only a piece of the article, even if it has the headline.
+        """
+        is_piece = closed.tag == "section" and self.open_tags["main"]
         if closed.first_line == len(self.lines) - 1:
             self.lines[-1] = self.lines[-1]._replace(part=self.open[-1].part)
-        elif closed.tag == "main" or closed.first_line <= self.headline:
+        elif closed.tag == "main" or closed.first_line <= self.headline and not is_piece:
             self.leading_parts.append((closed.first_line, len(self.lines)))
 
     def _end_line(self) -> None:
