@@ -65,6 +65,25 @@ class TestInputColumns:
         with pytest.raises(ValueError, match=f"stock_symbol.*{renamed}"):
             data.read(schemas.WATCHLIST)
 
+    @pytest.mark.parametrize("n_files", [4, 100])
+    def test_the_first_faulty_delivery_in_between_is_named(self, spark, tmp_path, n_files):
+        files = {f"{n:03}.parquet": {"pos": [n], "stock_symbol": ["A"]} for n in range(n_files)}
+        faulty = {"001.parquet": {"pos": [1], "ticker": ["B"]}, "002.parquet": {"pos": [2]}}
+        with pytest.raises(ValueError, match="stock_symbol.*001.parquet"):
+            self.deliver(spark, tmp_path, files | faulty).read(schemas.WATCHLIST)
+
+    def test_many_sound_files_are_cleared_by_tasks_alone(self, spark, tmp_path, monkeypatch):
+        files = {f"pos={n}/part.parquet": {"Stock_Symbol": ["A"]} for n in range(40)}
+        monkeypatch.delattr(Location, "parquet_columns")
+        assert self.deliver(spark, tmp_path / "a b%20+株", files).watchlist.count() == 40
+
+    def test_files_that_only_spark_reaches_are_all_checked(self, spark, tmp_path):
+        files = {f"{n:03}.parquet": {"pos": [n], "stock_symbol": ["A"]} for n in range(40)}
+        self.deliver(spark, tmp_path, files | {"020.parquet": {"pos": [20]}})
+        mount = {"fs.viewfs.mounttable.deliveries.link./in": tmp_path.as_uri()}
+        with session_settings(spark, mount), pytest.raises(ValueError, match="020.parquet"):
+            MarketData(spark, "viewfs://deliveries/in").read(schemas.WATCHLIST)
+
     def test_a_column_may_come_from_a_folder_name_or_in_another_case(self, spark, tmp_path):
         files = {"pos=7/part.parquet": {"Stock_Symbol": ["A"]}}
         assert rows_of(self.deliver(spark, tmp_path / "a b%20+株", files).watchlist) == [(7, "A")]

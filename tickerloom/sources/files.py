@@ -3,14 +3,25 @@
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# A task reads about this many footers, and no job is started for fewer.
+_FOOTERS_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class Location:
@@ -76,7 +87,7 @@ class Location:
 
     def parquet_columns(self) -> list[str]:
         """The columns in this Parquet file's footer, and those in its ``name=value`` folders."""
-        from_folders = re.findall(r"/([^/=]+)=[^/]*(?=/)", self.uri)
+        from_folders = _folder_columns(self.uri)
         input_file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
         file = input_file.fromPath(self.hadoop_path, self.file_system.getConf())
         try:
@@ -95,10 +106,45 @@ class Location:
         return getattr(self.spark._jvm, class_name)
 
 
-def first_and_last_file(table: DataFrame) -> list[Location]:
-    """The files of a table whose names sort first and last; none if it has no files."""
-    spark = table.sparkSession
+def input_uris(table: DataFrame) -> list[str]:
+    """The sorted, percent-encoded URIs of a table's files."""
     # DataFrame.inputFiles would ask the JVM for each name in a call of its own.
-    uris = spark._jvm.scala.Predef.genericWrapArray(table._jdf.inputFiles()).mkString("\n")
-    ends = {pick(uris.split("\n")) for pick in (min, max)} if uris else set()
-    return [Location(spark, unquote(uri)) for uri in sorted(ends)]
+    files = table.sparkSession._jvm.scala.Predef.genericWrapArray(table._jdf.inputFiles())
+    return sorted(filter(None, files.mkString("\n").split("\n")))
+
+
+def first_file_lacking(
+    spark: SparkSession, uris: Sequence[str], columns: Sequence[str]
+) -> tuple[Location, list[str]] | None:
+    """The first Parquet file that lacks any of the lower-case ``columns``, and those it lacks.
+
+    Tasks clear the files of a large table. What they cannot clear, also because Arrow does not
+    reach every file system, is read here with the session's settings.
+    """
+    if len(uris) > _FOOTERS_PER_TASK:
+        dealt = spark.sparkContext.parallelize(uris, len(uris) // _FOOTERS_PER_TASK)
+        uris = dealt.filter(lambda uri: not _surely_has(uri, columns)).collect()
+    for uri in uris:
+        file = Location(spark, unquote(uri))
+        if missing := _missing(columns, file.parquet_columns()):
+            return file, missing
+    return None
+
+
+def _surely_has(uri: str, columns: Sequence[str]) -> bool:
+    try:
+        # Java leaves letters beyond ASCII unescaped, which Arrow refuses.
+        file_system, path = FileSystem.from_uri(quote(uri, safe="%/:@"))
+        stored = pq.read_schema(path, filesystem=file_system).names
+    except (OSError, pa.ArrowException):
+        return False
+    return not _missing(columns, stored + _folder_columns(unquote(uri)))
+
+
+def _missing(columns: Sequence[str], present: Sequence[str]) -> list[str]:
+    names = {name.lower() for name in present}
+    return [name for name in columns if name not in names]
+
+
+def _folder_columns(uri: str) -> list[str]:
+    return re.findall(r"/([^/=]+)=[^/]*(?=/)", uri)

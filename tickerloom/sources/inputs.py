@@ -8,24 +8,19 @@ from pyspark.sql import functions as F
 from tickerloom import schemas
 from tickerloom.operators.cleaning import add_formatted_date, clean_table
 from tickerloom.session import map_concurrently
-from tickerloom.sources.files import Location, first_and_last_file
+from tickerloom.sources.files import Location, first_file_lacking, input_uris
 from tickerloom.sources.store import Table, TableStore
 from tickerloom.sources.watchlist_file import read_watchlist
 
 
 def check_columns(found: DataFrame, table: str) -> None:
-    """Fail if a table has no files, or if they lack a column, which would read as all null.
-
-    Only the footers of the first and the last file by name are read. Where deliveries are named
-    by their time, that catches a column which the newest one has renamed.
-    """
-    files = first_and_last_file(found)
-    if not files:
+    """Fail if a table has no files, or if any of them lacks a column, which would read as null."""
+    uris = input_uris(found)
+    if not uris:
         raise FileNotFoundError(f"{table} has no files")
-    for file in files:
-        names = {name.lower() for name in file.parquet_columns()}
-        if missing := [name for name in found.columns if name not in names]:
-            raise ValueError(f"the files of {table} lack the columns {missing}: see {file.uri}")
+    if lacking := first_file_lacking(found.sparkSession, uris, found.columns):
+        file, missing = lacking
+        raise ValueError(f"the files of {table} lack the columns {missing}: see {file.uri}")
 
 
 @dataclass(frozen=True)
