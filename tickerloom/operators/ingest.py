@@ -1,10 +1,10 @@
 """From the provider's landed bars and statement cells to numbered rows for the watchlist."""
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import is_known_zone, local_date, local_time, timestamp_literal
@@ -96,9 +96,30 @@ def sift_bars(
     )
 
 
-def latest_bars(bars: DataFrame, *figures: str) -> DataFrame:
-    """The given figures of the newest fetch of each stock and local date."""
-    return keep_last(filter_date_range(bars).select(*STOCK_DAY, *figures, *FETCH_ORDER))
+def latest_bars(bars: DataFrame, *figures: str, per: Sequence[str] = ()) -> DataFrame:
+    """The given figures of the newest fetch of each stock, local date and value of ``per``."""
+    keys = [*STOCK_DAY, *per]
+    return keep_last(filter_date_range(bars).select(*keys, *figures, *FETCH_ORDER), keys)
+
+
+def latest_bars_as_of(
+    bars: DataFrame, times: Sequence[dt.datetime], *figures: str
+) -> dict[dt.datetime, DataFrame]:
+    """For each time, the figures of the newest bars fetched by then. All share one pass."""
+    moments = {time: timestamp_literal(time) for time in sorted(times)}
+    first_known = F.coalesce(*[F.when(F.col("fetched_at") <= it, it) for it in moments.values()])
+    fetched = bars.withColumn("known_from", first_known).dropna(subset="known_from")
+    # A stock has one row for each day and time at most. Side by side, they compress far better.
+    newest = latest_bars(fetched, *figures, per=["known_from"]).repartition("stock")
+    replaced_at = F.lead("known_from").over(Window.partitionBy(*STOCK_DAY).orderBy("known_from"))
+    known = materialize(newest.withColumn("replaced_at", replaced_at).drop(*FETCH_ORDER))
+
+    def as_of(moment: Column) -> DataFrame:
+        still_newest = F.col("replaced_at").isNull() | (F.col("replaced_at") > moment)
+        current = known.where((F.col("known_from") <= moment) & still_newest)
+        return current.select(*STOCK_DAY, *figures)
+
+    return {time: as_of(moment) for time, moment in moments.items()}
 
 
 def first_listed_bars(

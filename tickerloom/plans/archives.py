@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -18,6 +18,9 @@ _PRICE_TYPES = StructType(
     [*schemas.SCHEMAS[schemas.HISTORY], StructField("formatted_date", DateType())]
 )
 
+# A checksum has this many independent parts of 32 bits.
+_CHECKSUM_PARTS = 4
+
 
 def combine_ticker_files(folder: str, combined: Table) -> DataFrame:
     """Replace ``combined`` by all tickers' price files, and return control totals per stock."""
@@ -76,6 +79,9 @@ def rebuild_price_export(versions: DataFrame, run_ts: dt.datetime) -> DataFrame:
 def retire_price_exports(reports: ReportFolder, versions: DataFrame) -> list[str]:
     """Give up the price reports, but for the newest, that ``versions`` rebuilds exactly.
 
+    Every row is rebuilt, and each report is compared with its rebuilt form by the number of rows
+    and a 128-bit checksum of all their values, so that neither has to be shuffled.
+
     Those that ``reports`` wrote itself are deleted. The others may still have readers, so their
     URIs are returned for a retention policy to delete.
     """
@@ -89,17 +95,26 @@ def retire_price_exports(reports: ReportFolder, versions: DataFrame) -> list[str
 
     sides = [(exported, 1), (rebuilt, -1)]
     signed = union_all(rows.withColumn("sign", F.lit(sign)) for rows, sign in sides)
-    balances = signed.groupBy(*exported.columns).agg(F.sum("sign").alias("balance"))
-    differing = balances.where("balance != 0").agg(F.collect_set("run_ts")).first()[0]
+    terms = [F.lit(1), *_checksum_terms(exported.columns)]
+    balances = signed.groupBy("run_ts").agg(*[F.sum(F.col("sign") * term) for term in terms])
+    differing = {run for run, *balance in balances.collect() if any(balance)}
     exact = [run for run in older if run not in differing]
     left = [run for run in exact if not reports.withdraw(PRICE_REPORT, run)]
     return [reports.location(PRICE_REPORT, run).uri for run in left]
 
 
+def _checksum_terms(columns: list[str]) -> list[Column]:
+    """A row's share of each part of a checksum that does not depend on the order of rows."""
+    # Hashing skips nulls, so without the flags a price could move to an empty column unnoticed.
+    content = [*columns, *[F.isnull(name) for name in columns]]
+    return [F.shiftright(F.xxhash64(F.lit(part), *content), 32) for part in range(_CHECKSUM_PARTS)]
+
+
 def _joined_spans(spans: DataFrame, runs: list[dt.datetime]) -> DataFrame:
     """Join the spans that have the same prices in neighbouring ``runs``.
 
     An export has one row for each stock and date, so a window is bounded by the number of runs.
+    The rows of a stock travel together, because neighbouring days compress well.
     """
     in_order, prices = Window.partitionBy(*STOCK_DAY).orderBy("first_run"), F.struct(*OHLC)
     all_runs = F.array(*map(timestamp_literal, runs))
@@ -109,7 +124,8 @@ def _joined_spans(spans: DataFrame, runs: list[dt.datetime]) -> DataFrame:
     )
     opened = F.max(F.when(~F.col("goes_on").eqNullSafe(True), F.col("first_run"))).over(in_order)
     return (
-        spans.withColumn("goes_on", goes_on)
+        spans.repartition("stock")
+        .withColumn("goes_on", goes_on)
         .withColumn("first_run", opened)
         .groupBy(*STOCK_DAY, *OHLC, "first_run")
         .agg(F.max("last_run").alias("last_run"))
