@@ -14,13 +14,14 @@ import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A task reads about this many footers, and no job is started for fewer.
-_FOOTERS_PER_TASK = 32
+# No job is started to read this many footers or fewer.
+_FEW_FOOTERS = 32
 
 
 @dataclass(frozen=True)
@@ -121,9 +122,8 @@ def first_file_lacking(
     Tasks clear the files of a large table. What they cannot clear, also because Arrow does not
     reach every file system, is read here with the session's settings.
     """
-    if len(uris) > _FOOTERS_PER_TASK:
-        dealt = spark.sparkContext.parallelize(uris, len(uris) // _FOOTERS_PER_TASK)
-        uris = dealt.filter(lambda uri: not _surely_has(uri, columns)).collect()
+    if len(uris) > _FEW_FOOTERS:
+        uris = _uncleared(spark, uris, columns)
     for uri in uris:
         file = Location(spark, unquote(uri))
         if missing := _missing(columns, file.parquet_columns()):
@@ -131,6 +131,18 @@ def first_file_lacking(
     return None
 
 
+def _uncleared(spark: SparkSession, uris: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """A UDF shares its Python workers with the job's other UDFs. An RDD would start its own."""
+
+    @F.arrow_udf("boolean")
+    def is_cleared(files: pa.Array) -> pa.Array:
+        return pa.array([_surely_has(uri, columns) for uri in files.to_pylist()], pa.bool_())
+
+    files = spark.createDataFrame(pa.table({"uri": uris}))
+    left = {file.uri for file in files.where(~is_cleared("uri")).collect()}
+    return [uri for uri in uris if uri in left]
+
+
 def _surely_has(uri: str, columns: Sequence[str]) -> bool:
     try:
         # Java leaves letters beyond ASCII unescaped, which Arrow refuses.
