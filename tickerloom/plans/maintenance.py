@@ -19,8 +19,8 @@ from tickerloom.operators import ingest
 from tickerloom.operators.conform import fits_width
 from tickerloom.operators.dedupe import keep_first, keep_last
 from tickerloom.operators.quotes import DEFAULT_SITE, QuoteSite, scrape_quotes
-from tickerloom.operators.reshape import union_tagged
-from tickerloom.operators.skew import join_skewed
+from tickerloom.operators.reshape import union_aligned, union_tagged
+from tickerloom.operators.skew import fits_broadcast, join_skewed
 from tickerloom.schemas import FETCH_ORDER, METRIC_LABELS, METRICS, OHLCV, QUOTE_FIELDS, STOCK_DAY
 from tickerloom.session import map_concurrently, run_concurrently
 from tickerloom.sources.inputs import MarketData
@@ -91,7 +91,9 @@ def apply_splits(prices: Table, bars: DataFrame) -> None:
         return
     splitting = stored.drop("last_split").join(factors, "stock")
     adjusted = materialize(rescaled(splitting, F.col("split_factor")).drop("split_factor"))
-    prices.replace_keys(adjusted.select(*STOCK_DAY), adjusted)
+    touched = prices.periods.of(adjusted)
+    rows = union_aligned([adjusted, prices.read(touched).join(factors, "stock", "left_anti")])
+    prices.replace_periods(rows, touched, clustered=fits_broadcast(factors))
 
 
 def upsert_prices(
@@ -193,7 +195,8 @@ def _purge(table: Table, listed: DataFrame) -> None:
         if not unlisted.isEmpty():
             table.replace(remaining(table.read()))
     elif touched := table.periods.of(unlisted):
-        table.replace_periods(remaining(table.read(touched)), touched)
+        rows = remaining(table.read(touched))
+        table.replace_periods(rows, touched, clustered=fits_broadcast(listed))
 
 
 def _purge_report(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -10,14 +10,16 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerloom.operators.reshape import union_aligned
+from tickerloom.operators.skew import fits_broadcast
 from tickerloom.session import map_concurrently
 from tickerloom.sources.files import Location
 
-_PERIOD = "_period"
+_PERIOD, _ROLE, _REPLACED = "_period", "_role", "_replaced"
 _RECORDS = "_versions"
 
 # A period's first day. In a table with buckets, an underscore and the bucket's number follow.
@@ -191,26 +193,37 @@ class Table:
         return self.commit(rows.schema, self.version().folders | self.write_folders(rows))
 
     def replace_periods(
-        self, rows: DataFrame, periods: Collection[Period], batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        periods: Collection[Period],
+        batch_id: int | None = None,
+        clustered: bool = False,
     ) -> int:
-        """Make ``rows`` the content of the given periods; the files of all others stay put."""
+        """Make ``rows`` the content of the given periods; the files of all others stay put.
+
+        ``clustered`` rows lie together by period already, as after a read, and are not shuffled.
+        """
         replaced = set(map(str, periods))
         stored = self.version().folders
         if self.periods is None or None in stored.values():
             raise ValueError(f"{self.folder.uri} is not partitioned by period")
-        written = self.write_folders(rows)
+        written = self.write_folders(rows, clustered=clustered)
         if strays := set(written.values()) - replaced:
             raise ValueError(f"rows lie outside the periods being replaced: {sorted(strays)}")
         kept = {name: period for name, period in stored.items() if period not in replaced}
-        return self.commit(rows.schema, kept | written, batch_id)
+        return self.commit(rows.drop(_PERIOD).schema, kept | written, batch_id)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of those that match ``keys``, rewriting only the keys' periods."""
         if not self.exists():
             self.replace(rows)
         elif touched := self.periods.of(keys):
-            others = self.read(touched).join(keys, keys.columns, "left_anti")
-            self.replace_periods(rows.unionByName(others, allowMissingColumns=True), touched)
+            stored = self.read(touched)
+            if fits_broadcast(keys) or self.periods == BY_YEAR:
+                others = stored.join(keys, keys.columns, "left_anti")
+                self.replace_periods(rows.unionByName(others, allowMissingColumns=True), touched)
+            else:
+                self.replace_periods(self._sorted_in(stored, keys, rows), touched, clustered=True)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the newest version took this batch. Batches come in order, and may come twice."""
@@ -230,7 +243,9 @@ class Table:
                 unused.append(name)
         return [(self.folder / name).uri for name in unused]
 
-    def write_folders(self, rows: DataFrame, by_period: bool = True) -> dict[str, str | None]:
+    def write_folders(
+        self, rows: DataFrame, by_period: bool = True, clustered: bool = False
+    ) -> dict[str, str | None]:
         """Write ``rows`` to new folders, which readers ignore until :meth:`commit` names them."""
         target, periods = self.folder.unique_child("data"), self.periods
         name = target.uri.rpartition("/")[2]
@@ -238,10 +253,14 @@ class Table:
             rows.write.parquet(target.uri)
         else:
             label = periods.period if by_period else F.concat(F.lit("any_"), periods.bucket)
-            labelled = rows.withColumn(_PERIOD, label)
+            labelled = rows if _PERIOD in rows.columns else rows.withColumn(_PERIOD, label)
             # Rebalancing avoids tiny files. Whole years are too few to cause any.
-            clustered = labelled if periods == BY_YEAR else labelled.hint("rebalance", _PERIOD)
-            clustered.write.partitionBy(_PERIOD).parquet(target.uri)
+            if not clustered and periods != BY_YEAR:
+                labelled = labelled.hint("rebalance", _PERIOD)
+                if by_period and periods.buckets > 1:
+                    # A stock's neighbouring days compress well.
+                    labelled = labelled.sortWithinPartitions(_PERIOD, "stock", periods.column)
+            labelled.write.partitionBy(_PERIOD).parquet(target.uri)
 
         parts = self._parts_of(name) if periods else []
         self._written.update((self.folder / folder).uri for folder in [name, *parts])
@@ -262,6 +281,22 @@ class Table:
         self._record(number).write_json(asdict(state))
         return number
 
+    def _sorted_in(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """``rows`` and the stored rows that match no key, labelled with and ordered by period.
+
+        One shuffle both matches the keys and gathers each period. A join would need a second one.
+        """
+        roles = {"new": rows, "stored": stored, "key": keys.dropna()}
+        together = union_aligned(it.withColumn(_ROLE, F.lit(name)) for name, it in roles.items())
+        place, role = [_PERIOD, *keys.columns], F.col(_ROLE)
+        return (
+            together.withColumn(_PERIOD, self.periods.period)
+            .repartitionByRange(*place)
+            .withColumn(_REPLACED, F.max(role == "key").over(Window.partitionBy(*place)))
+            .where((role == "new") | ~F.col(_REPLACED))
+            .drop(_ROLE, _REPLACED)
+        )
+
     def _parts_of(self, name: str) -> list[str]:
         inside = (self.folder / name).names()
         return [f"{name}/{part}" for part in inside if part.startswith(f"{_PERIOD}=")]
