@@ -223,17 +223,20 @@ def _merge(
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*keys, F.struct(*figures).alias(name))
 
-    source = materialize(landed.select(*keys, *figures))
-    stored = table.read(table.periods.of(source))
-    both = side(source, "new").join(side(stored, "old"), list(keys), "left")
+    stored = table.read(table.periods.of(landed))
+    # Picking one landed row per key has partitioned them as this join needs them.
+    both = side(landed, "new").join(side(stored, "old"), list(keys), "left")
     old, new = F.col("old"), F.col("new")
     merged = {name: resolve(old, new, name) for name in figures}
     is_same = all_of(old[name].eqNullSafe(value) for name, value in merged.items())
     action = F.when(old.isNull(), INSERTED).when(~is_same, UPDATED)
-    changed = both.withColumns(merged | {"action": action}).dropna(subset="action")
-    changes = materialize(changed.drop(old, new))
-    table.replace_keys(changes.select(*keys), changes.drop("action"))
-
-    actions = source.select(*keys).join(changes.select(*keys, "action"), list(keys), "left")
+    is_changed = F.col("action").isNotNull()
+    if_changed = [F.when(is_changed, value).alias(name) for name, value in merged.items()]
+    outcomes = materialize(both.withColumn("action", action).select(*keys, *if_changed, "action"))
+    changes = outcomes.where(is_changed).drop("action")
+    table.replace_keys(changes.select(*keys), changes)
+
+    # Keys compress so well that Spark would take millions of them for a table to broadcast.
+    actions = outcomes.select(*keys, "action").hint("merge")
     rows = table.read().select(*keys, *figures)
     return rows.join(actions.fillna(UNCHANGED, "action"), list(keys), "left").fillna(KEPT, "action")
