@@ -9,7 +9,7 @@ from tickerloom.operators.ingest import STATEMENT_KEY, latest_cells
 from tickerloom.operators.quotes import DEFAULT_SITE, QuoteSite, filter_ok_pages, scrape_quotes
 from tickerloom.schemas import INCOME_FACTS, METRIC_LABELS, METRICS, QUOTE_PAGES
 from tickerloom.sources.store import BY_YEAR, TableStore
-from tickerloom.streaming.job import StreamJob
+from tickerloom.streaming.job import StreamJob, in_session
 from tickerloom.streaming.tables import MergedTable
 
 
@@ -56,7 +56,8 @@ class LatestQuotes(StreamJob):
         return filter_ok_pages(pages)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.quotes.add(scrape_quotes(batch, self.site), batch_id)
+        pages = in_session(batch, self.store.spark)
+        self.quotes.add(scrape_quotes(pages, self.site), batch_id)
         self.output.replace(self.quotes.read().drop("seq"))
 
 

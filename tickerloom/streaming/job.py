@@ -1,6 +1,7 @@
 """Reading landing folders as streams, and running a job over them with saved progress."""
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from contextlib import suppress
 from typing import ClassVar
@@ -33,6 +34,20 @@ def read_landing(
     return reader.parquet(path)
 
 
+def in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """A batch's rows, without copying them, as a DataFrame of the given session.
+
+    Every start of a stream clones the session, and each clone gets Python workers of its own while
+    those of the others stay in memory. Work in one session reuses one set.
+    """
+    name = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 class StreamJob(ABC):
     """A job that owns one store, which holds its tables and its progress.
 
