@@ -262,6 +262,28 @@ def test_folder_names_carry_symbols_exactly(spark, as_if_large, tmp_path, symbol
     assert_same_rows(read_ticker_folders(spark, str(tmp_path / "tickers"), table.schema), rows)
 
 
+def test_many_tickers_cost_one_file_each_and_few_tasks(spark, tmp_path):
+    context, folder = spark.sparkContext, tmp_path / "tickers"
+    n_tasks = 2 * context.defaultParallelism
+    rows = [(number, f"S{number}") for number in range(n_tasks + 40)]
+    table = frame(spark, rows, "seq long, stock string")
+    write_ticker_folders(table, str(folder))
+    assert len(list(folder.glob("stock=*/*"))) == len(rows)
+
+    tracker, settings = context.statusTracker(), spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        combined = read_ticker_folders(spark, str(folder), table.schema)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    [listing] = tracker.getJobIdsForGroup("listing")
+    assert tracker.getStageInfo(tracker.getJobInfo(listing).stageIds[0]).numTasks <= n_tasks
+    assert spark.conf.getAll == settings
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert combined.rdd.getNumPartitions() <= n_tasks
+    assert_same_rows(combined, rows)
+
+
 class TestDatabase:
     """Against Derby inside the test's own process. No server is started."""
 

@@ -161,6 +161,15 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     return rows if fills_cores else rows.repartition(cores)
 
 
+def gather_small_files(rows: DataFrame) -> DataFrame:
+    """Scan very many small files in as many tasks as their bytes need, but two for each core.
+
+    Spark counts every file as several megabytes, so a task would get only a few dozen of them.
+    """
+    full_splits = _estimated_bytes(rows) // _sql_settings(rows).filesMaxPartitionBytes()
+    return rows.coalesce(max(full_splits, 2 * rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
